@@ -1,0 +1,68 @@
+"""Intermediate results on shared storage, so that a lost executor costs a task and not the job."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from filingmill.sources.storage import Location
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+
+
+class ScratchFolder(Location):
+    """A new, empty folder on shared storage, removed at the end of a ``with`` block or of the application."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_root(spark)}/filingmill-{uuid.uuid4().hex}")
+        self.create_folder()
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def move(self, old_name: str, new_name: str) -> None:
+        """Rename something within this folder."""
+        if not self._files.rename((self / old_name)._path, (self / new_name)._path):
+            raise OSError(f"Cannot move {old_name} to {new_name} in {self.uri}")
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows here and return a plain scan of them."""
+        target = f"{self.uri}/rows"
+        rows.write.parquet(target)
+        return self.spark.read.schema(rows.schema).parquet(target)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. Spark then also knows their real size when it plans a join."""
+    return ScratchFolder(rows.sparkSession).store(rows)
+
+
+def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """As ``materialize``, counting in the same pass all rows or those that meet a condition."""
+    observation = Observation()
+    counter = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(observation, counter.alias("n")))
+    return stored, observation.get["n"]
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for jobs that never end: the space is freed when the block is left."""
+    with ScratchFolder(rows.sparkSession) as folder:
+        yield folder.store(rows)

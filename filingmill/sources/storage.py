@@ -1,0 +1,72 @@
+"""Folder operations on any file system that the cluster's Hadoop configuration can reach."""
+
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder in a listing."""
+
+    name: str
+    n_bytes: int
+    is_file: bool
+
+
+class Location:
+    """A file or folder, named by a path or a URI such as ``hdfs://...`` or ``s3a://...``."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        if not uri:
+            raise ValueError("A storage location is required")
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        self.spark = spark
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.uri: str = self._path.toString()
+
+    @staticmethod
+    def from_encoded(spark: SparkSession, uri: str) -> "Location":
+        """A location from a percent-encoded URI, the form in which Spark reports input files."""
+        return Location(spark, unquote(uri))
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    def __repr__(self) -> str:
+        return self.uri
+
+    def exists(self) -> bool:
+        """False only for not-found; any other storage error is raised."""
+        return self._files.exists(self._path)
+
+    def entries(self) -> list[Entry]:
+        """What lies directly in this folder, zero-byte files included; nothing if the folder is absent."""
+        if not self.exists():
+            return []
+        listing = self._files.listStatus(self._path)
+        return [Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in listing]
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders in this folder."""
+        prefix = f"{column}="
+        return [entry.name.removeprefix(prefix) for entry in self.entries() if entry.name.startswith(prefix)]
+
+    def n_bytes(self) -> int:
+        """The size of this file, or of everything under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def starts_with(self, signature: bytes) -> bool:
+        """Whether this file opens with the given bytes."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(len(signature))) == signature
+        finally:
+            stream.close()
+
+    def create_folder(self) -> "Location":
+        """Create this folder and its parents unless they exist."""
+        self._files.mkdirs(self._path)
+        return self
