@@ -1,0 +1,9 @@
+"""Bit masks."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def single_bit(number: Column) -> Column:
+    """A bigint in which only the bit at ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

@@ -1,20 +1,16 @@
 """Strict reading of HTTP answers and of the JSON in them."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # The HTTP statuses that mean a request failed.
 FAILED_STATUSES = range(400, 600)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-
 
 def request_failed(status_code: Column) -> Column:
     """Whether a request was refused, broke or, with a null status, timed out."""
@@ -24,28 +20,21 @@ def request_failed(status_code: Column) -> Column:
 def json_object(body: Column, schema: StructType, required: Sequence[str] = ()) -> Column:
     """The declared fields of a text that is exactly one valid JSON object with the ``required`` keys, else null.
 
-    ``from_json`` alone stops after the first value and returns what it had read before an error. So the body
-    is parsed inside an envelope that ends with the body's checksum, which is reached only if all of it parses.
+    Spark's JSON parsers stop after the first value and ignore what trails it. So the body is parsed as the first
+    element of an array whose second is the body's checksum, which no trailing text can imitate.
     """
     checksum = F.xxhash64(body)
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}"))
-    envelope_schema = StructType(
-        [
-            StructField("values", ArrayType(schema)),
-            StructField("checksum", LongType()),
-            StructField("malformed", StringType()),
-        ]
-    )
-
-    def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        usable = parsed["malformed"].isNull() & (parsed["checksum"] == checksum) & (F.size(parsed["values"]) == 1)
-        for key in required:
-            usable &= value[key].isNotNull()
-        return F.when(usable, value)
-
-    # Passing the parsed envelope through a lambda has it parsed once, not once for each use.
-    return F.transform(F.array(F.from_json(envelope, envelope_schema, _STRICT_JSON)), unwrap)[0]
+    envelope = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]")))
+
+    def first_element(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema.simpleString()))
+
+    def is_complete(fields: Column) -> Column:
+        return reduce(operator.and_, (fields[key].isNotNull() for key in required), fields.isNotNull())
+
+    # Passing the value through lambdas has it parsed once, not once for each use.
+    return F.get(F.filter(F.transform(F.array(envelope), first_element), is_complete), 0)
 
 
 def json_string(value: Column) -> Column:

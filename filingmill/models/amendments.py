@@ -74,23 +74,20 @@ class AmendmentModel:
         Their outcomes look 30 days ahead, so scores are free of hindsight from 30 days after ``until`` on.
         """
         training = all_cases.where(F.col("day") <= F.lit(until))
-        outcomes = [
-            F.coalesce(F.sum(F.when(F.col("amended") == outcome, F.col("originals"))), F.lit(0)) for outcome in (True, False)
-        ]
-        n_amended, n_unchanged = training.agg(*outcomes).first()
+        amended = F.zeroifnull(F.sum(F.when(F.col("amended"), F.col("originals"))))
+        unchanged = F.zeroifnull(F.sum("originals")) - amended
+        n_amended, n_unchanged = training.agg(amended, unchanged).first()
         rate = (n_amended + 1) / (n_amended + n_unchanged + 2)
         overall_log_odds = math.log(rate / (1 - rate))
-        odds = (outcomes[0] + FORM_PRIOR_FILINGS * rate) / (outcomes[1] + FORM_PRIOR_FILINGS * (1 - rate))
-        self.form_rates.replace(training.groupBy("form_type").agg((F.log(odds) - overall_log_odds).alias("form_log_odds")))
+        odds = (amended + FORM_PRIOR_FILINGS * rate) / (unchanged + FORM_PRIOR_FILINGS * (1 - rate))
+        form_log_odds = (F.log(odds) - overall_log_odds).alias("form_log_odds")
+        self.form_rates.replace(training.groupBy("form_type").agg(form_log_odds))
 
-        intercept, weights = overall_log_odds, [0.0] * len(FEATURES)
         if n_amended and n_unchanged:
-            points = self._with_form_rate(training).select(
-                array_to_vector(F.array(*FEATURES)).alias("features"), F.col("amended").cast("double"), "originals"
-            )
-            fitted = LogisticRegression(labelCol="amended", weightCol="originals", regParam=1e-3, maxIter=25).fit(points)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        self.weights.replace(local_frame(all_cases.sparkSession, [(intercept, weights)], self.weights.schema))
+            parameters = _regress(self._with_form_rate(training))
+        else:
+            parameters = overall_log_odds, [0.0] * len(FEATURES)
+        self.weights.replace(local_frame(all_cases.sparkSession, [parameters], self.weights.schema))
         return self
 
     def score(self, filings: DataFrame, all_cases: DataFrame, first: date, last: date) -> DataFrame:
@@ -106,3 +103,11 @@ class AmendmentModel:
 
     def _with_form_rate(self, some_cases: DataFrame) -> DataFrame:
         return lookup_join(some_cases, self.form_rates.read(), ["form_type"], "left").fillna(0.0, "form_log_odds")
+
+
+def _regress(training: DataFrame) -> tuple[float, list[float]]:
+    points = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("amended").cast("double"), "originals"
+    )
+    fitted = LogisticRegression(labelCol="amended", weightCol="originals", regParam=1e-3, maxIter=25).fit(points)
+    return fitted.intercept, fitted.coefficients.toArray().tolist()

@@ -22,24 +22,23 @@ def forecast(raw: DataFrame, test_from: date) -> DataFrame:
 
     ``predicted_rows`` stands beside ``actual_rows`` and ``baseline_rows``, the plain mean of the training days.
     """
-    day = F.col("index_day")
-    in_training = day < F.lit(test_from)
+    in_training = F.col("index_day") < F.lit(test_from)
     counts = materialize(daily_counts(raw.dropna(subset="form_type"), "form_type"))
-
-    days = counts.groupBy(day).agg(F.sum("n_rows").alias("n_rows"))
-    days = days.withColumns(
-        {"week": F.floor(F.datediff(day, F.trunc(day, "quarter")) / 7), "weekday": F.weekday(day), "expected": F.lit(1.0)}
-    )
-    days = _fit_factors(days, in_training, [], SHARED_PRIOR_ROWS)
+    days = _fit_factors(_calendar(counts, in_training), [], SHARED_PRIOR_ROWS)
 
     # The calendar, one short list, is laid out for each form type so that days without rows count as zeros.
-    all_days = days.agg(F.collect_list(F.struct(day, "week", "weekday", "expected"))).scalar()
-    grid = counts.where(in_training).select("form_type").distinct().withColumn("days", all_days)
-    grid = grid.select("form_type", F.inline("days")).join(counts, ["index_day", "form_type"], "left").fillna(0, "n_rows")
-    baseline = F.avg(F.when(in_training, F.col("n_rows"))).over(Window.partitionBy("form_type"))
-    fitted = _fit_factors(grid.withColumn("baseline_rows", baseline), in_training, ["form_type"], FORM_PRIOR_ROWS)
+    all_days = days.drop("n_rows").agg(F.collect_list(F.struct("*"))).scalar()
+    form_types = counts.where(in_training).select("form_type").distinct()
+    grid = (
+        form_types.withColumn("days", all_days)
+        .select("form_type", F.inline("days"))
+        .join(counts, ["index_day", "form_type"], "left")
+        .fillna(0, "n_rows")
+        .withColumn("baseline_rows", F.avg(F.when(in_training, F.col("n_rows"))).over(Window.partitionBy("form_type")))
+    )
+    fitted = _fit_factors(grid, ["form_type"], FORM_PRIOR_ROWS)
     return fitted.where(~in_training).select(
-        day,
+        "index_day",
         "form_type",
         F.col("n_rows").alias("actual_rows"),
         "baseline_rows",
@@ -47,12 +46,32 @@ def forecast(raw: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def _fit_factors(rows: DataFrame, in_training: Column, series: list[str], prior_rows: float) -> DataFrame:
+def _calendar(counts: DataFrame, in_training: Column) -> DataFrame:
+    """The loaded days with their season and the ``weight`` of their rows in training, which is null on test days.
+
+    The weight pulls a day to within a factor of two of the median day, so that one botched load teaches little.
+    """
+    day, n_rows = F.col("index_day"), F.col("n_rows")
+    days = counts.groupBy(day).agg(F.sum(n_rows).alias("n_rows"))
+    usual = days.where(in_training).agg(F.median(n_rows)).scalar()
+    return days.withColumns(
+        {
+            "week": F.floor(F.datediff(day, F.trunc(day, "quarter")) / 7),
+            "weekday": F.weekday(day),
+            "weight": F.when(in_training, F.least(F.greatest(n_rows, usual / 2), usual * 2) / n_rows),
+            "expected": F.lit(1.0),
+        }
+    )
+
+
+def _fit_factors(rows: DataFrame, series: list[str], prior_rows: float) -> DataFrame:
     """Scale ``expected`` towards the training rows of each series: overall, then per week, then per weekday."""
+    weight, expected = F.col("weight"), F.col("expected")
     for season, prior in (([], 0.0), (["week"], prior_rows), (["weekday"], prior_rows)):
         peers = Window.partitionBy(*series, *season)
-        seen, expected = (F.sum(F.when(in_training, F.col(name)).otherwise(0)).over(peers) for name in ("n_rows", "expected"))
-        rows = rows.withColumn("expected", F.col("expected") * F.try_divide(seen + prior, expected + prior))
+        seen = F.sum(F.coalesce(weight * F.col("n_rows"), F.lit(0.0))).over(peers)
+        foreseen = F.sum(F.when(weight.isNotNull(), expected).otherwise(0.0)).over(peers)
+        rows = rows.withColumn("expected", expected * F.try_divide(seen + prior, foreseen + prior))
     return rows
 
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingmill.functions.bits import single_bit
 from filingmill.operators.joins import lookup_join
 
 FILTER_SCHEMA = "word bigint, bits bigint, n_words bigint"
@@ -44,5 +45,5 @@ def _word(column: str, n_words: int) -> Column:
 def _mask(column: str) -> Column:
     # Every six bits of a second hash name one bit of the word.
     second_hash = F.xxhash64(F.lit("bits"), column)
-    places = (F.shiftright(second_hash, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_VALUE))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in places))
+    bits = (single_bit(F.shiftright(second_hash, 6 * index)) for index in range(BITS_PER_VALUE))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingmill.functions.bits import single_bit
 from filingmill.operators.joins import find_hot_keys, lookup_join, tiled_join
 from filingmill.sources.scratch import materialize
 
@@ -28,32 +29,8 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1")
-    t = Fraction(str(threshold))
     sets = _rarest_first(items)
-    size = F.col("size")
-
-    # A pair uses the classes of its smaller set, so the larger side covers every size that partner can have.
-    smaller = _triples(sets.withColumn("tier", _tier(size)), _at_least(size, 2 * t / (1 + t)))
-    tiers = F.explode(F.sequence(_tier(_at_least(size, t)), _tier(size)))
-    larger = _triples(sets.withColumn("tier", tiers), _at_least(size, t))
-    smaller, larger = (
-        side.toDF("triple", f"id_{end}", f"size_{end}", f"bitmap_{end}") for side, end in ((smaller, "a"), (larger, "b"))
-    )
-
-    hot = find_hot_keys(smaller, ["triple"], HOT_TRIPLE_SETS)
-    if hot is None:
-        matches = smaller.hint("merge").join(larger, "triple")
-    else:
-        matches = tiled_join(smaller, larger, ["triple"], F.when(hot, HOT_TRIPLE_TILES).otherwise(1))
-    both_sizes = F.col("size_a") + F.col("size_b")
-    most_unshared = both_sizes - 2 * _at_least(both_sizes, t / (1 + t))
-    candidates = matches.where(
-        (F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b"))) <= most_unshared)
-        & (F.col("size_b") - F.col("size_a")).between(0, most_unshared)
-        & ((F.col("size_a") < F.col("size_b")) | (F.col("id_a") < F.col("id_b")))
-    )
-
-    pairs = materialize(candidates.select("id_a", "id_b").distinct())
+    pairs = materialize(_candidates(sets, Fraction(str(threshold))))
     for end in "ab":
         side = sets.select(*(F.col(name).alias(f"{name}_{end}") for name in ("id", "item", "tokens")))
         pairs = lookup_join(pairs, side, [f"id_{end}"])
@@ -70,16 +47,42 @@ def _rarest_first(items: DataFrame) -> DataFrame:
     """The stored sets with their tokens sorted by frequency, an ``id``, a ``size`` and a ``bitmap``."""
     members = materialize(items).select("item", F.explode("tokens").alias("token"))
     counted = lookup_join(members, materialize(members.groupBy("token").count()), ["token"])
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("token"), F.lit(64)))
     sets = counted.groupBy("item").agg(
         F.sort_array(F.collect_list(F.shiftleft("count", TOKEN_BITS) + F.col("token"))).alias("tokens"),
         F.count("*").cast("int").alias("size"),
-        F.bit_xor(bit).alias("bitmap"),
+        F.bit_xor(single_bit(F.hash("token"))).alias("bitmap"),
     )
     return materialize(sets.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _triples(sets: DataFrame, min_shared: Column) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` that share a triple and that sizes and bitmaps do not rule out."""
+    size = F.col("size")
+    # Similar sets share at least this part of their two sizes added up.
+    overlap = threshold / (1 + threshold)
+    # A pair uses the classes of its smaller set, so the larger side covers every size that partner can have.
+    tiers = F.explode(F.sequence(_tier(_at_least(size, threshold)), _tier(size)))
+    smaller = _triples(sets.withColumn("tier", _tier(size)), _at_least(2 * size, overlap), "a")
+    larger = _triples(sets.withColumn("tier", tiers), _at_least(size, threshold), "b")
+
+    # Spark would judge the triples by the size of the sets, which is many times less, and might broadcast them.
+    smaller = smaller.hint("merge")
+    hot = find_hot_keys(smaller, ["triple"], HOT_TRIPLE_SETS)
+    if hot is None:
+        matches = smaller.join(larger, "triple")
+    else:
+        matches = tiled_join(smaller, larger, ["triple"], F.when(hot, HOT_TRIPLE_TILES).otherwise(1))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    most_unshared = size_a + size_b - 2 * _at_least(size_a + size_b, overlap)
+    possible = matches.where(
+        (F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b"))) <= most_unshared)
+        & (size_b - size_a).between(0, most_unshared)
+        & ((size_a < size_b) | (F.col("id_a") < F.col("id_b")))
+    )
+    return possible.select("id_a", "id_b").distinct()
+
+
+def _triples(sets: DataFrame, min_shared: Column, end: str) -> DataFrame:
     """Hash the triples in each set's prefix. Of 2c + 1 shared tokens, three must fall in one of c classes."""
     n_classes = F.call_function("shiftleft", F.lit(1), F.col("tier"))
     # Two fillers that all sets share give even a set of one token a triple.
@@ -90,7 +93,8 @@ def _triples(sets: DataFrame, min_shared: Column) -> DataFrame:
     for name in ("first", "second", "third"):
         rows = rows.select("*", F.posexplode("rest").alias("index", name))
         rows = rows.withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest"))).drop("index")
-    return rows.select(F.xxhash64("tier", "first", "second", "third"), "id", "size", "bitmap")
+    triple = F.xxhash64("tier", "first", "second", "third").alias("triple")
+    return rows.select(triple, *(F.col(name).alias(f"{name}_{end}") for name in ("id", "size", "bitmap")))
 
 
 def _tier(size: Column) -> Column:

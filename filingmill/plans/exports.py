@@ -83,20 +83,20 @@ def export_index_files(staged: DataFrame, destination: FolderArchive) -> ExportR
     which strings a date's finished parts together, is a sequential copy.
     """
     spark = staged.sparkSession
-    ds = F.col("index_file_date")
-    lines = staged.select("filename", ds, render_record().alias("line"))
-    lines = lines.select(F.when(is_digits(ds, 8) & F.col("line").isNotNull(), ds).alias("ds"), "filename", "line")
+    ds, line = F.col("ds"), F.col("line")
     observation = Observation()
     ordered = (
-        lines.repartitionByRange("ds", "filename")
+        staged.withColumnRenamed("index_file_date", "ds")
+        .repartitionByRange(ds, "filename")
+        .withColumn("line", F.when(is_digits(ds, 8), render_record()))
         .observe(
             observation,
-            F.collect_set("ds").alias("dates"),
-            F.count("ds").alias("n_written"),
-            F.count_if(F.col("ds").isNull()).alias("n_left_out"),
+            F.collect_set(F.when(line.isNotNull(), ds)).alias("dates"),
+            F.count(line).alias("n_written"),
+            F.count_if(line.isNull()).alias("n_left_out"),
         )
-        .dropna(subset="ds")
-        .sortWithinPartitions("ds", "filename")
+        .dropna(subset="line")
+        .sortWithinPartitions(ds, "filename")
     )
     with ScratchFolder(spark) as scratch:
         parts_folder = f"{scratch.uri}/parts"

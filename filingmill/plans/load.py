@@ -62,11 +62,13 @@ def load_dates(
     wanted = archived if dates is None else set(dates)
     present, without_file = sorted(wanted & archived), sorted(wanted - archived, key=str)
     if without_file:
-        log.warning("No index file for %d of %d dates; their rows stay as they are", len(without_file), len(wanted))
+        log.warning("%d dates have no index file and keep their rows: %.300s", len(without_file), without_file)
     if not present:
         return LoadResult([], [], without_file, 0)
     loaded, n_records = table.replace_dates(with_load_time(archive.records(present), loaded_at), present)
-    return LoadResult(sorted(loaded), sorted(set(present) - loaded), without_file, n_records)
+    emptied = sorted(set(present) - loaded)
+    log.info("%s: loaded %d records of %d dates, emptied %d dates", table.name, n_records, len(loaded), len(emptied))
+    return LoadResult(sorted(loaded), emptied, without_file, n_records)
 
 
 def held_table(warehouse: Warehouse) -> RawTable:

@@ -104,7 +104,8 @@ judged AS (
          count(*) FILTER (NOT (regexp_full_match(cik, '[0-9]+') AND company_name <> '' AND form_type <> ''
            AND regexp_full_match(date_filed, '[0-9]{{8}}') AND starts_with(filename, 'filings/data/'))) AS bad_records
   FROM files LEFT JOIN records ON index_file_date = ds GROUP BY ds)
-SELECT *, CASE WHEN n_records = 0 THEN 'held_empty' WHEN bad_records > 0 THEN 'held_bad' ELSE 'published' END AS verdict,
+SELECT *,
+       CASE WHEN n_records = 0 THEN 'held_empty' WHEN bad_records > 0 THEN 'held_bad' ELSE 'published' END AS verdict,
        CASE WHEN n_records > 0 AND bad_records = 0 THEN n_records
             ELSE (SELECT count(*) FROM raw_filings WHERE index_file_date = ds) END AS rows_after
 FROM judged
@@ -113,7 +114,8 @@ FROM judged
 BACKFILL_REPORT = f"""
 WITH {INDEX_RECORDS},
 days AS (
-  SELECT strftime(day, '%Y%m%d') AS ds FROM generate_series(DATE '2023-12-01', DATE '2024-03-31', INTERVAL 1 DAY) t(day)),
+  SELECT strftime(day, '%Y%m%d') AS ds
+  FROM generate_series(DATE '2023-12-01', DATE '2024-03-31', INTERVAL 1 DAY) t(day)),
 stored AS (
   SELECT index_file_date, filename FROM raw_filings ANTI JOIN files ON ds = index_file_date
   UNION ALL SELECT index_file_date, filename FROM records)

@@ -20,8 +20,9 @@ def precedence(columns: Sequence[str]) -> list[str]:
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """The winning row of each filename, unchanged. All null filenames together count as one."""
-    return latest_per_key(raw, ["filename"], precedence(raw.columns)).select(*RAW_COLUMNS)
+    """The winning row of each filename, with ``cik`` as text. All null filenames together count as one."""
+    winners = latest_per_key(raw, ["filename"], precedence(raw.columns))
+    return winners.withColumn("cik", F.col("cik").cast("string")).select(*RAW_COLUMNS)
 
 
 def valid_filings(raw: DataFrame) -> DataFrame:

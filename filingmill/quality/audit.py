@@ -14,6 +14,8 @@ from filingmill.sources.scratch import materialize
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
 
+SUSPECT_SCHEMA = "ds string, line_no bigint, reason string, n_fields int, line string"
+# Objects are compared in pages of this size.
 PAGE_BYTES = 2**18
 
 
@@ -46,7 +48,7 @@ def suspect_lines(archive: Archive) -> DataFrame:
 
 def suspect_lines_table(warehouse: Warehouse) -> SnapshotTable:
     """Where ``suspect_lines`` are kept for someone to look at."""
-    return warehouse.snapshot_table("suspect_lines", "ds string, line_no bigint, reason string, n_fields int, line string")
+    return warehouse.snapshot_table("suspect_lines", SUSPECT_SCHEMA)
 
 
 def duplicate_objects(archive: BlockArchive, page_bytes: int = PAGE_BYTES) -> DataFrame:
@@ -126,11 +128,9 @@ def _fingerprints(blocks: DataFrame, page_bytes: int) -> DataFrame:
     pages_touched = F.sequence(F.floor(offset / page_bytes), F.floor((offset + F.col("size") - 1) / page_bytes))
     start = F.greatest(page * page_bytes - offset, F.lit(0))
     piece = F.col("content").substr((start + 1).cast("int"), ((page + 1) * page_bytes - offset - start).cast("int"))
-    pages = (
-        placed.withColumn("page", F.explode(pages_touched))
-        .groupBy("object_key", "page")
-        .agg(F.sort_array(F.collect_list(F.struct(offset, F.decode(piece, "ISO-8859-1").alias("text")))).alias("pieces"))
-    )
+    # Latin-1 maps bytes to characters one to one, which lets the pieces be joined as text.
+    pieces = F.sort_array(F.collect_list(F.struct(offset, F.decode(piece, "ISO-8859-1").alias("text"))))
+    pages = placed.withColumn("page", F.explode(pages_touched)).groupBy("object_key", page).agg(pieces.alias("pieces"))
     digests = pages.select("object_key", F.sha2(F.concat_ws("", page, F.lit(":"), "pieces.text"), 256).alias("digest"))
     words = [F.conv(F.substring("digest", 15 * word + 1, 15), 16, 10).cast("bigint") for word in range(4)]
     return digests.groupBy("object_key").agg(F.array(*map(F.bit_xor, words)).alias("fingerprint"))

@@ -28,9 +28,10 @@ BASELINE_DAYS = 20
 
 def daily_counts(raw: DataFrame, *by: str) -> DataFrame:
     """``n_rows`` per ``index_day`` and any further columns, for rows whose index date is a real day."""
+    # A filter for real days would be pushed below the aggregate and parse every row; exploding parses each date once.
+    index_day = real_day(F.col("index_file_date"))
     counts = raw.groupBy("index_file_date", *by).agg(F.count("*").alias("n_rows"))
-    dated = counts.select(real_day(F.col("index_file_date")).alias("index_day"), *by, "n_rows")
-    return dated.dropna(subset="index_day")
+    return counts.select(F.explode(F.array_compact(F.array(index_day))).alias("index_day"), *by, "n_rows")
 
 
 def freshness(raw: DataFrame, now: datetime, stale_after: timedelta = STALE_AFTER) -> DataFrame:
@@ -87,9 +88,9 @@ def form_mix_drift(raw: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFr
     """How far each day's mix of form types is from that of the days before, from 0 (same) to 1 (disjoint)."""
     counts = daily_counts(raw, "form_type").withColumnRenamed("n_rows", "form_rows")
     in_order = Window.orderBy("index_day")
-    recent = in_order.rowsBetween(-baseline_days, -1)
     days = counts.groupBy("index_day").agg(F.sum("form_rows").alias("n_rows"))
-    days = days.withColumn("judged", F.struct("index_day", "n_rows", F.sum("n_rows").over(recent).alias("baseline_rows")))
+    baseline_rows = F.sum("n_rows").over(in_order.rowsBetween(-baseline_days, -1)).alias("baseline_rows")
+    days = days.withColumn("judged", F.struct("index_day", "n_rows", baseline_rows))
     # A day's counts are needed to judge that day itself and each of the next few.
     reach = days.select(
         F.col("index_day").alias("source_day"),

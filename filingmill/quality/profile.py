@@ -85,7 +85,8 @@ def load_lineage(raw: DataFrame, archive: Archive) -> DataFrame:
     winners = latest_per_key(raw, ["filename"], ["loaded_at", "index_file_date"])
     wins = winners.groupBy(ds.alias("winning_date")).count()
     files = archive.files().select(F.col("ds").alias("file_date"))
-    traced = loads.join(wins, ds.eqNullSafe(F.col("winning_date")), "left").join(files, ds == F.col("file_date"), "left")
+    traced = loads.join(wins, ds.eqNullSafe(F.col("winning_date")), "left")
+    traced = traced.join(files, ds == F.col("file_date"), "left")
     staged_rows = F.coalesce("count", F.lit(0))
     return traced.select(
         ds,

@@ -1,8 +1,9 @@
-"""Data-quality rules as declarations, evaluated together in one pass over each table."""
+"""Data-quality rules as declarations. All row rules of a table are evaluated in one pass over it."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,16 @@ from filingmill.functions.text import is_blank
 REPORT_SCHEMA = "target string, column_name string, rule string, failures bigint, status string"
 
 
+class Rule(Protocol):
+    """Something that can be counted as going wrong in a table."""
+
+    column: str
+    name: str
+
+    def failures(self, table: DataFrame, tables: Mapping[str, DataFrame]) -> Column:
+        """The number of failures, as an aggregate over ``table``; ``tables`` has all tables of the suite."""
+
+
 @dataclass(frozen=True, eq=False)
 class RowRule:
     """A condition that every row, or every row in ``scope``, must meet. Each is a Column or SQL text.
@@ -29,6 +40,9 @@ class RowRule:
         scope, condition = (F.expr(part) if isinstance(part, str) else part for part in (self.scope, self.condition))
         return F.coalesce(scope & ~condition, F.lit(False))
 
+    def failures(self, table: DataFrame, tables: Mapping[str, DataFrame]) -> Column:
+        return F.count_if(self.is_broken())
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -37,6 +51,10 @@ class Unique:
     column: str
     name: str = "unique"
 
+    def failures(self, table: DataFrame, tables: Mapping[str, DataFrame]) -> Column:
+        counts = table.groupBy(F.col(self.column).alias("value")).count()
+        return counts.where(F.col("count") > 1).agg(F.count("value")).scalar()
+
 
 @dataclass(frozen=True)
 class NoMoreRowsThan:
@@ -47,8 +65,9 @@ class NoMoreRowsThan:
     column: str = "*"
     name: str = "row_count"
 
-
-Rule = RowRule | Unique | NoMoreRowsThan
+    def failures(self, table: DataFrame, tables: Mapping[str, DataFrame]) -> Column:
+        allowed = tables[self.other].agg(F.count("*")).scalar() - int(self.strict)
+        return F.greatest(F.count("*") - allowed, F.lit(0))
 
 
 def not_null(column: str) -> RowRule:
@@ -73,7 +92,7 @@ def evaluate(tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Rule]
     Nothing is raised for a failing rule. Pass the report to ``gates.enforce`` for that.
     """
     reports = [
-        _failures(tables[target], rules, tables).select(F.lit(target).alias("target"), "*")
+        _results(tables[target], rules, tables).select(F.lit(target).alias("target"), "*")
         for target, rules in suite.items()
         if rules
     ]
@@ -90,35 +109,9 @@ def failures_by(rows: DataFrame, group: str, rules: Sequence[RowRule]) -> DataFr
     return tallies.select(group, F.inline("results"), "n_rows").where(F.col("failures") > 0)
 
 
-def _failures(table: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
-    # Tallying per value of the first unique column lets that rule share the pass of the row rules.
-    shared_key = [rule.column for rule in rules if isinstance(rule, Unique)][:1]
-    tallies = table.groupBy(*shared_key).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(rule.is_broken()).alias(f"_broken_{i}") for i, rule in enumerate(rules) if isinstance(rule, RowRule)),
-    )
-
-    def total(tally: str) -> Column:
-        return F.coalesce(F.sum(tally), F.lit(0))
-
-    def repeated(column: str) -> Column:
-        return F.count_if(F.col(column).isNotNull() & (F.col("_rows") > 1))
-
-    def failures(index: int, rule: Rule) -> Column:
-        match rule:
-            case RowRule():
-                return total(f"_broken_{index}")
-            case Unique(column) if column in shared_key:
-                return repeated(column)
-            case Unique(column):
-                return table.groupBy(column).agg(F.count("*").alias("_rows")).agg(repeated(column)).scalar()
-            case NoMoreRowsThan(other, strict):
-                allowed = tables[other].agg(F.count("*")).scalar() - int(strict)
-                return F.greatest(total("_rows") - allowed, F.lit(0))
-        raise TypeError(f"{rule!r} is not a rule")
-
-    results = F.array(*(_result(rule, failures(index, rule)) for index, rule in enumerate(rules)))
-    return tallies.agg(results.alias("results")).select(F.inline("results"))
+def _results(table: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
+    results = F.array(*(_result(rule, rule.failures(table, tables)) for rule in rules))
+    return table.groupBy().agg(results.alias("results")).select(F.inline_outer("results"))
 
 
 def _result(rule: Rule, failures: Column) -> Column:

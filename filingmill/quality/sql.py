@@ -28,7 +28,8 @@ ROW_COUNT = "SELECT count(*) AS total_rows FROM raw_filings"
 DUPLICATE_SURPLUS = "SELECT count(*) - count(DISTINCT filename) AS duplicate_surplus FROM raw_filings"
 
 ROWS_PER_RUN_DATE = """
-SELECT DISTINCT ds, CASE WHEN ds <> '' THEN (SELECT count(*) FROM raw_filings WHERE index_file_date = ds) END AS date_rows
+SELECT DISTINCT ds,
+       CASE WHEN ds <> '' THEN (SELECT count(*) FROM raw_filings WHERE index_file_date = ds) END AS date_rows
 FROM run_requests
 """
 
@@ -176,7 +177,8 @@ FROM files LEFT JOIN fields USING (ds) GROUP BY ALL
 
 SUSPECT_LINES = f"""
 WITH {INDEX_RECORDS}
-SELECT ds, line_no, CASE WHEN n_fields < 5 THEN 'short' ELSE 'surplus' END AS reason, n_fields::INTEGER AS n_fields, line
+SELECT ds, line_no, CASE WHEN n_fields < 5 THEN 'short' ELSE 'surplus' END AS reason,
+       n_fields::INTEGER AS n_fields, line
 FROM fields WHERE n_fields NOT IN (1, 5) AND NOT is_header
 """
 

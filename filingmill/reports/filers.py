@@ -38,7 +38,8 @@ def name_history(raw: DataFrame) -> DataFrame:
     """The names each filer was listed under, and between which index days. Within a day the majority decides."""
     listed = raw.where(is_digits(F.col("cik")) & (F.col("company_name") != ""))
     votes = listed.groupBy("cik", real_day(F.col("index_file_date")).alias("day"), "company_name").count()
-    daily = votes.dropna(subset="day").groupBy("cik", "day").agg(most_frequent("company_name", "count").alias("company_name"))
+    majority = most_frequent("company_name", "count").alias("company_name")
+    daily = votes.dropna(subset="day").groupBy("cik", "day").agg(majority)
     return value_periods(daily, ["cik"], "day", ["company_name"])
 
 

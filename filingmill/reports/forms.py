@@ -1,6 +1,6 @@
 """Reports by form type. ``filings`` is the result of ``staging.valid_filings``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmill.functions.dates import real_day
@@ -44,15 +44,29 @@ def listing_lag(raw: DataFrame) -> DataFrame:
 
 
 def activity_rollup(filings: DataFrame) -> DataFrame:
-    """Filings, filers and amendments per month, quarter, year and overall; a null form type totals all forms."""
-    monthly = filings.groupBy("cik", "form_type", F.trunc("day", "month").alias("month")).count()
-    month = F.col("month").cast("string")
-    quarter = F.concat(month.substr(1, 4), F.lit("-Q"), F.quarter("month").cast("string"))
-    periods = monthly.withColumn("period", F.explode(F.array(month.substr(1, 7), quarter, month.substr(1, 4), F.lit("all"))))
-    return periods.groupingSets([["period", "form_type"], ["period"]], "period", "form_type").agg(
-        F.sum("count").alias("n_filings"),
-        F.count_distinct("cik").alias("n_filers"),
-        F.sum(F.when(is_amendment(F.col("form_type")), F.col("count")).otherwise(0)).alias("n_amendments"),
+    """Filings, filers and amendments per month, quarter, year and overall; a null form type totals all forms.
+
+    A filer is counted in a period at its first month there. That makes the exact distinct counts additive, so
+    rows are fanned out to the periods only after the filers have been summed away.
+    """
+    form_type, n = F.col("form_type"), F.col("count")
+    monthly = filings.groupBy("cik", form_type, F.trunc("day", "month").alias("month")).count()
+    monthly = monthly.withColumn("previous_any", F.lag("month").over(Window.partitionBy("cik").orderBy("month")))
+    monthly = monthly.withColumn("previous", F.lag("month").over(Window.partitionBy("cik", form_type).orderBy("month")))
+    tallies = monthly.groupBy(form_type, "month", "previous", "previous_any").agg(
+        F.sum(n).alias("n_filings"),
+        F.count("*").alias("n_filers"),
+        F.sum(F.when(is_amendment(form_type), n).otherwise(0)).alias("n_amendments"),
+    )
+    all_forms = F.struct(F.lit(None).alias("form_type"), F.col("previous_any").alias("previous"))
+    scopes = F.inline(F.array(F.struct(form_type, "previous"), all_forms))
+    periods = tallies.select("month", "n_filings", "n_filers", "n_amendments", scopes)
+    periods = periods.withColumn("period", F.explode(_periods_of(F.col("month"))))
+    counted_before = F.col("previous").isNotNull() & F.array_contains(_periods_of(F.col("previous")), F.col("period"))
+    return periods.groupBy("period", form_type).agg(
+        F.sum("n_filings").alias("n_filings"),
+        F.sum(F.when(~counted_before, F.col("n_filers"))).alias("n_filers"),
+        F.sum("n_amendments").alias("n_amendments"),
     )
 
 
@@ -85,3 +99,9 @@ def top_filers(filings: DataFrame, k: int = 10) -> DataFrame:
     ranked = counts.withColumn("position", position_by_count(["form_type"], "n_filings", "cik"))
     top = ranked.where(F.col("position") <= k).join(totals, "form_type")
     return top.select("form_type", "position", "cik", "n_filings", (F.col("n_filings") / F.col("total")).alias("share"))
+
+
+def _periods_of(month: Column) -> Column:
+    text = month.cast("string")
+    year = text.substr(1, 4)
+    return F.array(text.substr(1, 7), F.concat(year, F.lit("-Q"), F.quarter(month).cast("string")), year, F.lit("all"))

@@ -135,7 +135,8 @@ WITH loads AS (
   SELECT *, [cik, company_name, form_type, date_filed] AS state FROM raw_filings
   WHERE filename IS NOT NULL AND loaded_at IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY filename, loaded_at ORDER BY {WINNER_FIRST}) = 1),
-starts AS (SELECT * FROM loads QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY filename ORDER BY loaded_at))
+starts AS (
+  SELECT * FROM loads QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY filename ORDER BY loaded_at))
 SELECT filename, (row_number() OVER w)::INTEGER AS version_no, cik, company_name, form_type, date_filed,
        loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
 FROM starts WINDOW w AS (PARTITION BY filename ORDER BY loaded_at)

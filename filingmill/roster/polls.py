@@ -15,8 +15,7 @@ from filingmill.functions.payloads import json_elements, json_integer, json_obje
 # Both keys are required. They are read as variants so that a null or mistyped value still counts as present.
 ROSTER_SCHEMA = StructType().add("number", VariantType()).add("people", VariantType())
 
-# The message for one person (name, craft, greeting), and the usual greeting.
-MESSAGE_FORMAT = "%s is currently in space flying on the %s! %s"
+# What each message ends with, unless the caller has something else to say.
 GREETING = "Hello! :)"
 
 
@@ -28,10 +27,14 @@ class RosterRun:
     head_counts: DataFrame
 
 
-def parsed_roster() -> Column:
-    """A poll's roster, or null if the request failed or the body is not a JSON object with both keys."""
+def with_roster(polls: DataFrame) -> DataFrame:
+    """Add ``roster``, which is null if the request failed or the body is not a JSON object with both keys.
+
+    JSON lets an object repeat a key. Spark accepts that only by a session setting, so this turns it on.
+    """
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     roster = json_object(F.col("body"), ROSTER_SCHEMA, required=ROSTER_SCHEMA.names)
-    return F.when(~request_failed(F.col("status_code")), roster)
+    return polls.withColumn("roster", F.when(~request_failed(F.col("status_code")), roster))
 
 
 def head_counts(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def head_counts(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
     roster = F.col("roster")
     n_seats = default_roster.agg(F.count("*")).scalar()
     # Copies are dropped after parsing, so that the bodies stay out of the shuffle.
-    counts = polls.withColumn("roster", parsed_roster()).select(
+    counts = with_roster(polls).select(
         "payload_id",
         "fetched_at",
         roster.isNull().alias("used_fallback"),
@@ -57,13 +60,13 @@ def messages(polls: DataFrame, default_roster: DataFrame, greeting: str = GREETI
     seats = F.sort_array(F.collect_list(F.struct("seat_id", F.struct("person_name", "craft").alias("person"))))
     listed = F.transform(json_elements(roster["people"]), _person)
     people = F.when(roster.isNull(), default_roster.agg(seats["person"]).scalar()).otherwise(listed)
-    rosters = polls.distinct().withColumn("roster", parsed_roster())
-    rosters = rosters.select("payload_id", people.alias("people"), roster.isNull().alias("used_fallback"))
-    name, craft = F.col("person.person_name"), F.col("person.craft")
-    message = F.when(name.isNotNull() & craft.isNotNull(), F.format_string(MESSAGE_FORMAT, name, craft, F.lit(greeting)))
-    return rosters.select("*", F.posexplode("people").alias("index", "person")).select(
-        "payload_id", (F.col("index") + 1).alias("position"), name, craft, message.alias("message"), "used_fallback"
+    persons = with_roster(polls.dropDuplicates(["payload_id"])).select(
+        "payload_id", roster.isNull().alias("used_fallback"), F.posexplode(people).alias("index", "person")
     )
+    name, craft = F.col("person.person_name"), F.col("person.craft")
+    message = F.concat(name, F.lit(" is currently in space flying on the "), craft, F.lit(f"! {greeting}"))
+    position = (F.col("index") + 1).alias("position")
+    return persons.select("payload_id", position, name, craft, message.alias("message"), "used_fallback")
 
 
 def run(polls: DataFrame, default_roster: DataFrame, greeting: str = GREETING) -> RosterRun:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingmill.functions.dates import midnight, real_day, whole_seconds
@@ -20,17 +20,19 @@ QUANTILE_ACCURACY = 1_000
 class DistinctCounts:
     """Stored per-date sketches of filers and filings, from which any period is answered without reading raw."""
 
+    SCHEMA = "ds string, n_rows bigint, filers binary, filings binary"
+
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.snapshot_table("date_sketches", "ds string, n_rows bigint, filers binary, filings binary")
+        self.table = warehouse.snapshot_table("date_sketches", self.SCHEMA)
 
     def update(self, raw: DataFrame, dates: Collection[str] | None = None) -> None:
         """Sketch all dates of ``raw``, or only the given reloaded ones while keeping the other stored sketches."""
         rows = raw.withColumnRenamed("index_file_date", "ds").where(is_digits(F.col("ds"), 8))
-        # Values are hashed first, because the sketch would skip the empty string.
-        filers, filings = (
-            F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), HLL_BITS) for name in ("cik", "filename")
+        sketches = rows.groupBy("ds").agg(
+            F.count("*").alias("n_rows"),
+            _distinct_sketch("cik").alias("filers"),
+            _distinct_sketch("filename").alias("filings"),
         )
-        sketches = rows.groupBy("ds").agg(F.count("*").alias("n_rows"), filers.alias("filers"), filings.alias("filings"))
         if dates is not None:
             reloaded = F.col("ds").isin(list(dates))
             sketches = sketches.where(reloaded).unionByName(self.table.read().where(~reloaded))
@@ -103,3 +105,8 @@ def load_delay_quantiles(raw: DataFrame) -> DataFrame:
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))]
     return summary.where(F.col("n_rows") > 0).select("form_type", "n_rows", "min_delay", *quantiles, "max_delay")
+
+
+def _distinct_sketch(column: str) -> Column:
+    # Values are hashed first, because the sketch would skip the empty string.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_BITS)

@@ -178,9 +178,10 @@ class BlockArchive(Archive):
 
     def unpack_into(self, folder: FolderArchive) -> FolderArchive:
         """Write the objects of the index folder out as files, byte for byte."""
-        plainly_named = F.col("object_key").rlike(rf"^{INDEX_FOLDER}/\w[\w.-]{{0,200}}\z")
-        blocks = self.blocks.where(plainly_named).repartition("object_key").sortWithinPartitions("object_key", "block_id")
-        contents = blocks.select(folder.target(F.col("object_key")).alias("target"), "content")
+        key = F.col("object_key")
+        plainly_named = key.rlike(rf"^{INDEX_FOLDER}/\w[\w.-]{{0,200}}\z")
+        blocks = self.blocks.where(plainly_named).repartition(key).sortWithinPartitions(key, "block_id")
+        contents = blocks.select(folder.target(key).alias("target"), "content")
         contents.mapInArrow(transfer.join_blocks, "target string").count()
         return folder
 

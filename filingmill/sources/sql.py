@@ -12,7 +12,8 @@ lines AS (
 fields AS (
   SELECT *, string_split(line, '|') AS padded, len(padded) AS n_fields,
          [regexp_replace(field, '^[\t\x1F\p{Zs}]+|[\t\x1F\p{Zs}]+$', '', 'g') FOR field IN padded] AS f,
-         n_fields >= 5 AND translate(f[1], 'CIK' || chr(8490), 'cikk') = 'cik' AND lower(f[2]) = 'company name' AS is_header
+         n_fields >= 5 AND translate(f[1], 'CIK' || chr(8490), 'cikk') = 'cik'
+           AND lower(f[2]) = 'company name' AS is_header
   FROM lines),
 records AS (
   SELECT f[1] AS cik, f[2] AS company_name, f[3] AS form_type, f[4] AS date_filed, f[5] AS filename,

@@ -1,5 +1,6 @@
 """Stored Parquet tables: one that is replaced date by date, and one that is replaced as a whole."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingmill.functions.text import is_digits
+from filingmill.operators.layout import gather_for_write
 from filingmill.schema import POSITION, RAW_COLUMNS, raw_schema_with
 from filingmill.sources.storage import Location
 
@@ -28,14 +30,16 @@ class RawTable:
 
     def create_if_absent(self) -> "RawTable":
         """Register the table. Dates that already lie in its folder become visible again."""
-        if not self.spark.catalog.tableExists(self.name):
-            schema = raw_schema_with(f"{POSITION} {_POSITION_TYPE}, {_PARTITION} string")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) "
-                f"USING parquet PARTITIONED BY ({_PARTITION}) LOCATION {{folder}}",
-                folder=self.location.create_folder().uri,
-            )
-            self._register(self._stored_partitions())
+        if self.spark.catalog.tableExists(self.name):
+            self._require_same_folder()
+            return self
+        columns = raw_schema_with(f"{POSITION} {_POSITION_TYPE}, {_PARTITION} string").toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
+            f"USING parquet PARTITIONED BY ({_PARTITION}) LOCATION {{folder}}",
+            folder=self.location.create_folder().uri,
+        )
+        self._register(self._stored_partitions())
         return self
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
@@ -56,15 +60,21 @@ class RawTable:
 
     def import_rows(self, rows: DataFrame) -> None:
         """Add rows that were loaded elsewhere. Each date is gathered into few files, a large one into several."""
-        written, _ = self._write(self._laid_out(rows).hint("rebalance", _PARTITION), "append")
+        written, _ = self._write(gather_for_write(self._laid_out(rows), _PARTITION), "append")
         self._register(written)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> tuple[set[str], int]:
         """Make ``rows`` the whole content of ``dates``; return the dates that now have rows, and the row count.
 
         New partitions are swapped in only after all are written, so a failed write keeps every old row.
+        A row of any other date fails the write, since it would replace that date too.
         """
-        written, n_rows = self._write(self._laid_out(rows), "overwrite")
+        if malformed := [ds for ds in dates if not re.fullmatch("[0-9]{8}", ds)]:
+            raise ValueError(f"Only dates of eight digits can be replaced, not {malformed}")
+        partition = F.col(_PARTITION)
+        stray = F.raise_error(F.concat(F.lit("Got a row of a date that is not being replaced: "), partition))
+        checked = F.when(partition.isin(list(dates)), partition).otherwise(stray)
+        written, n_rows = self._write(self._laid_out(rows).withColumn(_PARTITION, checked), "overwrite")
         self._register(written)
         self.clear_dates(set(dates) - written)
         return written, n_rows
@@ -75,6 +85,12 @@ class RawTable:
         for ds in sorted(self._stored_partitions().intersection(dates)) if dates else ():
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({_PARTITION} = '{ds}') {no_rows}")
 
+    def _require_same_folder(self) -> None:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        registered = [row.data_type for row in details if row.col_name == "Location"]
+        if [Location(self.spark, uri).uri for uri in registered] != [self.location.uri]:
+            raise ValueError(f"{self.name} already stands for {registered}, not for {self.location}")
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         ds = F.col("index_file_date")
         position = F.col(POSITION) if POSITION in rows.columns else F.lit(None)
@@ -89,7 +105,8 @@ class RawTable:
         observation = Observation()
         observed = rows.observe(observation, F.collect_set(_PARTITION).alias("written"), F.count("*").alias("n_rows"))
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(_PARTITION)
-        writer.parquet(self.location.uri)
+        # Filenames hardly repeat within a date, so a dictionary of them would only cost time.
+        writer.option("parquet.enable.dictionary#filename", "false").parquet(self.location.uri)
         metrics = observation.get
         return set(metrics["written"]), metrics["n_rows"]
 

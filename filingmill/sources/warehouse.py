@@ -12,6 +12,9 @@ from filingmill.sources.scratch import ScratchFolder
 from filingmill.sources.storage import Location
 from filingmill.sources.tables import RawTable, SnapshotTable
 
+# Unique to this process, so that it can tell the namespaces it made from everyone else's.
+_SCRATCH_PREFIX = f"scratch_{uuid.uuid4().hex[:12]}_"
+
 
 class Warehouse:
     """Folder, namespace and tables are created on first use.
@@ -29,7 +32,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse whose files last as long as the application."""
-        return cls(spark, ScratchFolder(spark).uri, f"scratch_{uuid.uuid4().hex}")
+        return cls(spark, ScratchFolder(spark).uri, f"{_SCRATCH_PREFIX}{uuid.uuid4().hex[:12]}")
 
     @cached_property
     def raw(self) -> RawTable:
@@ -61,3 +64,9 @@ class Warehouse:
         table_name = self.table_name(name)
         self.spark.catalog.createTable(table_name, path=Location(self.spark, uri).uri, source="parquet")
         return table_name
+
+
+def drop_scratch_warehouses(spark: SparkSession) -> None:
+    """Take the scratch warehouses of this process out of the catalog, which may outlive the application."""
+    for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE '{_SCRATCH_PREFIX}*'").collect():
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")

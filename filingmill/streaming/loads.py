@@ -96,7 +96,9 @@ class RequestedReloads:
         self.outcomes.append(local_frame(spark, decisions, self.outcomes.schema).coalesce(1), batch_id)
 
     def _decide(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        latest = requests.groupBy("ds").agg(F.max("requested_at").alias("requested_at"), F.count("*").alias("n_requests"))
+        latest = requests.groupBy("ds").agg(
+            F.max("requested_at").alias("requested_at"), F.count("*").alias("n_requests")
+        )
         applied = self.outcomes.read(before=batch_id).where(F.col("outcome") == "applied")
         outcome = (
             F.when(F.col("requested_at") <= F.col("applied_at"), "superseded")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingmill.functions.payloads import request_failed
-from filingmill.roster.polls import parsed_roster
+from filingmill.roster.polls import with_roster
 from filingmill.sources.warehouse import Warehouse
 from filingmill.streaming.sinks import UpsertTable, each_batch
 
@@ -32,11 +32,11 @@ class RosterHealth:
 
     def writer(self, polls: DataFrame) -> DataStreamWriter:
         """The job, ready to start. Polls are judged before the shuffle, so their bodies never enter the state."""
-        judged = polls.select(
+        judged = with_roster(polls).select(
             "payload_id",
             "fetched_at",
             request_failed(F.col("status_code")).alias("failed"),
-            parsed_roster().isNull().alias("unusable"),
+            F.col("roster").isNull().alias("unusable"),
         )
         tallies = first_arrivals(judged).select(
             F.col("fetched_at").cast("date").alias("poll_day"),

@@ -74,7 +74,9 @@ class LoadRuns:
     are found by joining neighbouring slots, and a date's rows never have to be ordered in one task.
     """
 
-    SCHEMA = "index_file_date string, slot timestamp_ntz, n_rows bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
+    SCHEMA = (
+        "index_file_date string, slot timestamp_ntz, n_rows bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
+    )
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)):
         self.folder = warehouse.location / "streams/load_runs"
@@ -84,10 +86,10 @@ class LoadRuns:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """The job, ready to start."""
-        slots = (
-            rows.dropna(subset=["index_file_date", "loaded_at"])
-            .groupBy("index_file_date", F.window("loaded_at", f"{self.gap.total_seconds()} seconds").start.alias("slot"))
-            .agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("started_at"), F.max("loaded_at").alias("ended_at"))
+        slot = F.window("loaded_at", f"{self.gap.total_seconds()} seconds")["start"].alias("slot")
+        timed = rows.dropna(subset=["index_file_date", "loaded_at"])
+        slots = timed.groupBy("index_file_date", slot).agg(
+            F.count("*").alias("n_rows"), F.min("loaded_at").alias("started_at"), F.max("loaded_at").alias("ended_at")
         )
         return each_batch(slots, self.slots.upsert, self.folder)
 
@@ -100,7 +102,11 @@ class LoadRuns:
             .withColumn("opens_run", pause > F.lit(self.gap))
             .withColumn("run_no", F.count_if("opens_run").over(in_order))
             .groupBy("index_file_date", "run_no")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_rows").alias("n_rows"))
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("n_rows").alias("n_rows"),
+            )
             .drop("run_no")
         )
 

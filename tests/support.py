@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
 import math
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from filingmill.schema import RAW_COLUMNS, RAW_SCHEMA
 from filingmill.sources.archive import INDEX_FOLDER, FolderArchive
 from filingmill.sources.frames import local_frame
+from filingmill.sources.publisher import HttpPublisher
+from filingmill.sources.transfer import Retries
+from filingmill.sources.warehouse import Warehouse
 
 TABLES = ("index_blocks", "raw_filings", "run_requests", "fetch_responses", "roster_payloads", "default_roster")
 NOW = datetime(2024, 2, 1)
@@ -76,6 +80,28 @@ def write_archive(spark: SparkSession, root: Path, files: Mapping[str, bytes]) -
     return FolderArchive(spark, str(root))
 
 
+def mirror(root: Path, files: Mapping[str, bytes], requests_per_second: float = 1000) -> HttpPublisher:
+    """A publisher that serves the given files, by date, from a folder and does not wait after failures."""
+    for ds, content in files.items():
+        path = root / ds[:4] / f"QTR{(int(ds[4:6]) + 2) // 3}" / f"master.{ds}.idx"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return HttpPublisher(root.as_uri(), "tests", requests_per_second=requests_per_second, retries=Retries(first_wait=0))
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a later application with an empty catalog would see it."""
+    return Warehouse(warehouse.spark, warehouse.location.uri, f"reopened_{uuid.uuid4().hex}")
+
+
+def documents(rows: DataFrame) -> dict[str | None, list[str]]:
+    """The sorted document names of each index date."""
+    names = defaultdict(list)
+    for row in rows.orderBy("filename").collect():
+        names[row.index_file_date].append(row.filename.removeprefix("filings/data/"))
+    return dict(names)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
