@@ -26,9 +26,14 @@ def decode_dropping_invalid(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def split_lines(text: Column) -> Column:
-    """The non-empty lines of a text, in order."""
-    return F.array_remove(F.split(text, f"[{LINE_ENDS}]"), "")
+def invalid_bytes(content: Column) -> Column:
+    """How many bytes decoding leaves out."""
+    return F.octet_length(content) - F.octet_length(decode_dropping_invalid(content))
+
+
+def decoded_lines(content: Column) -> Column:
+    """The non-empty lines of some bytes, in order."""
+    return F.array_remove(F.split(decode_dropping_invalid(content), f"[{LINE_ENDS}]"), "")
 
 
 def strip_padding(text: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(_choose_merges(edges, seed=len(merges)))
         edges, n_edges = materialize_and_count(_simple(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])))
     labels = nodes.withColumn("label", F.col("node"))
-    for merge in merges:
-        labels = relabel(labels, "label", merge)
+    if merges:
+        # Composed from the last and smallest step backwards, so that all the nodes are joined only once.
+        final = reduce(lambda later, merge: materialize(relabel(merge, "label", later)), reversed(merges))
+        labels = relabel(labels, "label", final)
     return name_groups(labels)
 
 
@@ -51,8 +55,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks the first among itself and its neighbours in a random order, then follows that one's pick."""
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
-    picks = both_directions(edges).groupBy(F.col("a").alias("node")).agg(F.min(F.least(own, other)).node.alias("label"))
-    picks = materialize(picks)
-    return materialize(relabel(relabel(picks, "label", picks), "label", picks))
+    """Each node picks its first neighbour in a random order, and merges into where a few such picks lead.
+
+    A path of picks ends in two nodes that pick each other, so the smaller of two successive stops is taken.
+    """
+    first_neighbour = F.min(F.struct(F.xxhash64(F.lit(seed), "b"), "b"))["b"]
+    picks = materialize(both_directions(edges).groupBy(F.col("a").alias("node")).agg(first_neighbour.alias("label")))
+    stops = relabel(relabel(picks, "label", picks).withColumn("next", F.col("label")), "next", picks)
+    return materialize(stops.select("node", F.least("label", "next").alias("label")))

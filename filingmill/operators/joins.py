@@ -11,7 +11,7 @@ from filingmill.sources.storage import Location
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 # The largest stored table that is sent to every executor.
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:

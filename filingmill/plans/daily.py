@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filingmill.functions.dates import utc_now
@@ -90,6 +90,7 @@ class DailyRun:
 
     def run(self) -> RunReport:
         """Run the tasks. Bad or missing data fails a task; an error of the storage or the cluster is raised."""
+        self.warn_if_stale()
         results: list[TaskResult] = []
         for task in (self.fetch, self.load, self.gate, self.stage, self.test, self.smoke):
             if results and results[-1].status != "success":
@@ -104,6 +105,12 @@ class DailyRun:
             log.info("Run %s: %s", self.ds, results[-1])
         return RunReport(results)
 
+    def warn_if_stale(self) -> None:
+        """Warn if loading had stalled before this run, whose own load would hide that."""
+        age = freshness(self.warehouse.raw.read(), self.now).first()
+        if age.status == "warn":
+            log.warning("Nothing was loaded in the last seven days; the newest load is %s", age.newest_load or "absent")
+
     def fetch(self) -> int:
         """Archive the date's file and return its size."""
         outcome = fetch(self.request, self.publisher, self.archive).first()
@@ -116,15 +123,10 @@ class DailyRun:
         return load_dates(self.archive, self.warehouse.raw, [self.ds], self.now).require_all_files().n_records
 
     def gate(self) -> int:
-        """Check that raw holds rows of the date and return its size. Being small or stale only warns."""
-        raw = self.warehouse.raw.read()
-        age = freshness(raw, self.now).first()
-        if age.status == "warn":
-            log.warning("The raw table is stale: its newest load is from %s", age.newest_load)
-        verdict = post_load_gate(raw, self.request).first()
+        """Check that raw holds rows of the date and return its size. A small table only warns."""
+        verdict = _logged_gate(self.warehouse, self.ds)
         if verdict.status.startswith("fail"):
             raise RunFailed(verdict.status, verdict.total_rows)
-        log.log(logging.INFO if verdict.status == "pass" else logging.WARNING, "Post-load gate: %s", verdict.asDict())
         return verdict.total_rows
 
     def stage(self) -> int:
@@ -166,8 +168,13 @@ def rebuild(
     """
     spark, now = warehouse.spark, now or utc_now()
     load_dates(archive, warehouse.raw, loaded_at=now)
-    verdict = post_load_gate(warehouse.raw.read(), date_frame(spark, [None])).first()
-    log.log(logging.INFO if verdict.status == "pass" else logging.WARNING, "Post-load gate: %s", verdict.asDict())
+    _logged_gate(warehouse, None)
     staging = publish_view(spark, warehouse.raw.name, warehouse.staging_view)
     run_rule_suite(warehouse, now, document_prefix)
     return staging
+
+
+def _logged_gate(warehouse: Warehouse, ds: str | None) -> Row:
+    verdict = post_load_gate(warehouse.raw.read(), date_frame(warehouse.spark, [ds])).first()
+    log.log(logging.INFO if verdict.status == "pass" else logging.WARNING, "Post-load gate: %s", verdict.asDict())
+    return verdict

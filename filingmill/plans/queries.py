@@ -12,9 +12,12 @@ from filingmill.sources.warehouse import Warehouse
 
 
 def validate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct requested run date, with the reason if it is refused."""
-    dates = Dataset(spark, data_dir).run_requests.select("ds").distinct()
-    return dates.withColumn("error", fetch.run_date_error(F.col("ds")))
+    """Each date that was requested or loaded, its raw rows, and the reason if a run would refuse it."""
+    data = Dataset(spark, data_dir)
+    requested = data.run_requests.select("ds", F.lit(0).alias("raw_rows"))
+    dates = requested.union(data.raw_filings.select("index_file_date", F.lit(1)))
+    counted = dates.groupBy("ds").agg(F.sum("raw_rows").alias("raw_rows"))
+    return counted.withColumn("error", fetch.run_date_error(F.col("ds")))
 
 
 def index_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

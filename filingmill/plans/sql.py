@@ -57,11 +57,14 @@ restaged AS (
   QUALIFY row_number() OVER (PARTITION BY filename ORDER BY {_BY_LOAD}, line_no DESC, {_BY_VALUE}) = 1)
 """
 
-_MANIFEST = """
+_DATE_ERROR = """
+CASE WHEN ds IS NULL THEN 'missing' WHEN length(ds) <> 8 THEN 'bad_length'
+     WHEN NOT regexp_full_match(ds[5:6], '0[1-9]|1[0-2]') THEN 'bad_month' END
+"""
+
+_MANIFEST = f"""
 manifest AS (
-  SELECT request_id, ds,
-         CASE WHEN ds IS NULL THEN 'missing' WHEN length(ds) <> 8 THEN 'bad_length'
-              WHEN NOT regexp_full_match(ds[5:6], '0[1-9]|1[0-2]') THEN 'bad_month' END AS error,
+  SELECT request_id, ds, {_DATE_ERROR} AS error,
          CASE WHEN error IS NULL THEN (ds[5:6]::INTEGER + 2) // 3 END AS quarter,
          'https://index.example/daily-index/' || ds[1:4] || '/QTR' || quarter || '/master.' || ds || '.idx' AS url,
          CASE WHEN error IS NULL THEN 'raw/master_index/' || ds || '.idx' END AS object_key
@@ -75,7 +78,11 @@ objects AS (
 
 REQUEST_MANIFEST = f"WITH {_MANIFEST} SELECT * FROM manifest"
 
-RUN_DATE_ERRORS = f"WITH {_MANIFEST} SELECT DISTINCT ds, error FROM manifest"
+RUN_DATE_ERRORS = f"""
+SELECT ds, (SELECT count(*) FROM raw_filings WHERE index_file_date IS NOT DISTINCT FROM ds) AS raw_rows,
+       {_DATE_ERROR} AS error
+FROM (SELECT ds FROM run_requests UNION SELECT index_file_date FROM raw_filings)
+"""
 
 ARCHIVE_PRESENCE = f"""
 WITH {_MANIFEST}, {OBJECTS}

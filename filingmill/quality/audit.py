@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingmill.functions.text import decode_dropping_invalid
+from filingmill.functions.text import decoded_lines, invalid_bytes
 from filingmill.operators.joins import lookup_join
 from filingmill.operators.sequences import running_offset
 from filingmill.schema import RECORD_FIELDS
 from filingmill.sources.archive import Archive, BlockArchive
 from filingmill.sources.frames import date_frame
-from filingmill.sources.index_format import n_fields, starts_like_header
+from filingmill.sources.index_format import line_kind, n_fields
 from filingmill.sources.scratch import materialize
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
@@ -21,29 +21,34 @@ PAGE_BYTES = 2**18
 
 def file_audit(archive: Archive) -> DataFrame:
     """Account for every line and every dropped byte of each file."""
-    content, kind = F.col("content"), F.col("kind")
-    dropped = F.octet_length(content) - F.octet_length(decode_dropping_invalid(content))
-    damage = archive.stretches().groupBy("ds").agg(F.sum(dropped).alias("invalid_bytes"))
-    kinds = _classify(archive.lines()).groupBy("ds", "kind").count()
+    content = F.col("content")
+    stretches = archive.stretches().withColumn("invalid_bytes", invalid_bytes(content))
+    lines = stretches.select("ds", "invalid_bytes", F.posexplode_outer(decoded_lines(content)).alias("index", "line"))
+    once_per_stretch = F.when(F.zeroifnull("index") == 0, F.col("invalid_bytes"))
+    kinds = lines.groupBy("ds", line_kind(F.col("line")).alias("kind")).agg(
+        F.count("line").alias("n_lines"), F.sum(once_per_stretch).alias("invalid_bytes")
+    )
 
     def lines_of(*wanted: str) -> Column:
-        return F.sum(F.when(kind.isin(*wanted), F.col("count")))
+        return F.sum(F.when(F.col("kind").isin(*wanted), F.col("n_lines")))
 
-    lines = kinds.groupBy("ds").agg(
-        F.sum("count").alias("n_lines"),
+    files = kinds.groupBy("ds").agg(
+        F.sum("invalid_bytes").alias("invalid_bytes"),
+        F.sum("n_lines").alias("n_lines"),
         lines_of("no_pipe").alias("no_pipe_lines"),
         lines_of("short").alias("short_lines"),
         lines_of("header").alias("header_lines"),
         lines_of("record", "surplus").alias("n_records"),
         lines_of("surplus").alias("surplus_records"),
     )
-    return archive.files().join(damage, "ds", "left").join(lines, "ds", "left").fillna(0)
+    return archive.files().join(files, "ds", "left").fillna(0)
 
 
 def suspect_lines(archive: Archive) -> DataFrame:
     """The lines that the loader drops as too short or cuts to five fields, with their place in the file."""
-    suspects = _classify(archive.numbered_lines()).where(F.col("kind").isin("short", "surplus"))
-    return suspects.select("ds", "line_no", F.col("kind").alias("reason"), "n_fields", "line")
+    line = F.col("line")
+    suspects = archive.numbered_lines(keep=line_kind(line).isin("short", "surplus"))
+    return suspects.select("ds", "line_no", line_kind(line).alias("reason"), n_fields(line).alias("n_fields"), line)
 
 
 def suspect_lines_table(warehouse: Warehouse) -> SnapshotTable:
@@ -54,7 +59,7 @@ def suspect_lines_table(warehouse: Warehouse) -> SnapshotTable:
 def duplicate_objects(archive: BlockArchive, page_bytes: int = PAGE_BYTES) -> DataFrame:
     """For each object, how many objects have exactly its bytes and the first of their keys.
 
-    Only objects that share their size with another are read a second time.
+    Only objects that share their size with another are hashed, and no task has to take in a whole object.
     """
     sizes = materialize(archive.objects().withColumn("n_same_size", F.count("*").over(Window.partitionBy("n_bytes"))))
     suspects = lookup_join(archive.blocks, sizes.where(F.col("n_same_size") > 1), ["object_key"], "left_semi")
@@ -104,18 +109,6 @@ def reconcile(archive: Archive, raw: DataFrame) -> DataFrame:
     return totals.withColumn("status", status)
 
 
-def _classify(lines: DataFrame) -> DataFrame:
-    count = F.col("n_fields")
-    kind = (
-        F.when(count == 1, "no_pipe")
-        .when(count < len(RECORD_FIELDS), "short")
-        .when(starts_like_header(F.col("line")), "header")
-        .when(count > len(RECORD_FIELDS), "surplus")
-        .otherwise("record")
-    )
-    return lines.withColumn("n_fields", n_fields(F.col("line"))).withColumn("kind", kind)
-
-
 def _fingerprints(blocks: DataFrame, page_bytes: int) -> DataFrame:
     """A fingerprint of each object's bytes that does not depend on where they were cut into blocks.
 

@@ -35,8 +35,11 @@ def post_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the raw table has each expected column with the expected type."""
-    return gates.check_schema(spark, _attach_raw(spark, data_dir))
+    """Whether the raw table has each expected column with the expected type, and how many values it reads."""
+    table_name = _attach_raw(spark, data_dir)
+    raw = spark.table(table_name)
+    counts = raw.agg(*(F.count(name).alias(name) for name in raw.columns)).unpivot([], None, "column_name", "n_values")
+    return gates.check_schema(spark, table_name).join(counts, "column_name", "left")
 
 
 def sample_row(spark: SparkSession, data_dir: str) -> DataFrame:

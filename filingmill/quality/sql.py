@@ -43,8 +43,10 @@ FROM (SELECT ds, ({ROW_COUNT}) AS total_rows, date_rows, ({DUPLICATE_SURPLUS}) A
 COLUMN_KINDS = """
 SELECT column_name, CASE column_name WHEN 'loaded_at' THEN 'timestamp' ELSE 'text' END AS expected_kind,
        CASE column_type WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'VARCHAR' THEN 'text' END AS actual_kind,
-       CASE WHEN actual_kind = expected_kind THEN 'ok' ELSE 'wrong_type' END AS status
+       CASE WHEN actual_kind = expected_kind THEN 'ok' ELSE 'wrong_type' END AS status, n_values
 FROM (DESCRIBE raw_filings)
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM raw_filings) ON COLUMNS(*) INTO NAME column_name VALUE n_values)
+USING (column_name)
 """
 
 FIRST_ROW = "SELECT * FROM raw_filings ORDER BY ALL NULLS LAST LIMIT 1"

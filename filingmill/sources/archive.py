@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingmill.functions.text import decode_dropping_invalid, split_lines
+from filingmill.functions.text import decoded_lines
 from filingmill.operators.sequences import running_offset
 from filingmill.sources import transfer
 from filingmill.sources.frames import local_frame
@@ -74,10 +74,24 @@ class Archive(ABC):
         """The parsed records, with their file's date and their position in it."""
         return parse_records(self.lines(dates))
 
-    def numbered_lines(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The decoded lines with their number in the file: ``ds``, ``line_no`` and ``line``."""
+    def numbered_lines(self, dates: Collection[str] | None = None, keep: Column | None = None) -> DataFrame:
+        """``ds``, ``line_no`` and ``line`` of all lines, or of those whose ``line`` meets the condition ``keep``.
+
+        A line's number is its place in its part plus the lines of the parts before, so no task orders a file.
+        Two scans need not cut the files into the same parts, which is why one scan is stored and used twice.
+        """
         lines = self.lines(dates)
-        return _number_lines(lines, _line_shifts(lines))
+        if keep is None:
+            tallies = lines.withColumn("n_lines", F.lit(1))
+        else:
+            kept = [F.when(keep, F.col("seq")).alias("kept_seq"), F.when(keep, F.col("line")).alias("line")]
+            tallies = lines.groupBy("ds", "part", *kept).agg(F.min("seq").alias("seq"), F.count("*").alias("n_lines"))
+        tallies = materialize(tallies)
+        parts = tallies.groupBy("ds", "part").agg(F.sum("n_lines").alias("n_lines"), F.min("seq").alias("first_seq"))
+        placed = running_offset(materialize(parts), "ds", "part", "n_lines")
+        shifts = placed.select("ds", "part", (F.col("offset") + 1 - F.col("first_seq")).alias("shift"))
+        numbered = tallies.dropna(subset="line").join(materialize(shifts), ["ds", "part"])
+        return numbered.select("ds", (F.col("seq") + F.col("shift")).alias("line_no"), "line")
 
     def _require(self, dates: Collection[str]) -> None:
         if missing := set(dates).difference(self.dates()):
@@ -123,16 +137,11 @@ class FolderArchive(Archive):
         return _restore_byte_order_marks(stretches, marked) if marked else stretches
 
     def lines(self, dates: Collection[str] | None = None) -> DataFrame:
-        lines = self.stretches(dates).select("ds", "part", F.explode(_lines_of("content")).alias("line"))
+        lines = self.stretches(dates).select("ds", "part", F.explode(decoded_lines(F.col("content"))).alias("line"))
         return lines.select("ds", "part", F.monotonically_increasing_id().alias("seq"), "line")
 
-    def numbered_lines(self, dates: Collection[str] | None = None) -> DataFrame:
-        # Two scans need not split the files alike, so the lines are stored once before they are counted.
-        lines = materialize(self.lines(dates))
-        return _number_lines(lines, materialize(_line_shifts(lines)))
-
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """A stream with the date ``ds`` of each index file that lands in the folder."""
+        """A stream with the date ``ds`` of each new index file in the folder. Spark skips files of zero bytes."""
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -173,8 +182,8 @@ class BlockArchive(Archive):
         return self.blocks.where(wanted).select(file_date(key).alias("ds"), F.col("block_id").alias("part"), "content")
 
     def lines(self, dates: Collection[str] | None = None) -> DataFrame:
-        lines = self.stretches(dates).select("ds", "part", F.posexplode(_lines_of("content")).alias("seq", "line"))
-        return lines.withColumn("seq", F.col("seq").cast("bigint"))
+        lines = F.posexplode(decoded_lines(F.col("content"))).alias("seq", "line")
+        return self.stretches(dates).select("ds", "part", lines).withColumn("seq", F.col("seq").cast("bigint"))
 
     def unpack_into(self, folder: FolderArchive) -> FolderArchive:
         """Write the objects of the index folder out as files, byte for byte."""
@@ -190,21 +199,6 @@ class BlockArchive(Archive):
         return sorted(row.ds for row in self.files().select("ds").collect())
 
 
-def _lines_of(content: str) -> Column:
-    return split_lines(decode_dropping_invalid(F.col(content)))
-
-
-def _line_shifts(lines: DataFrame) -> DataFrame:
-    """Per part, what must be added to ``seq`` to get the line's number in its file."""
-    parts = lines.groupBy("ds", "part").agg(F.count("*").alias("n_lines"), F.min("seq").alias("first_seq"))
-    placed = running_offset(materialize(parts), "ds", "part", "n_lines")
-    return placed.select("ds", "part", (F.col("offset") + 1 - F.col("first_seq")).alias("shift"))
-
-
-def _number_lines(lines: DataFrame, shifts: DataFrame) -> DataFrame:
-    return lines.join(shifts, ["ds", "part"]).select("ds", (F.col("seq") + F.col("shift")).alias("line_no"), "line")
-
-
 def _restore_byte_order_marks(stretches: DataFrame, dates: list[str]) -> DataFrame:
     """Put back the U+FEFF that Spark's text reader removes from the start of these dates' files."""
     in_first_part = F.col("ds").isin(dates) & (F.col("part") == 0)

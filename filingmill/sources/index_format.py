@@ -23,6 +23,18 @@ def starts_like_header(line: Column) -> Column:
     return line.rlike(_HEADER_START)
 
 
+def line_kind(line: Column) -> Column:
+    """What the parser makes of a line: no_pipe, short or header if it is dropped, else record or surplus."""
+    count = n_fields(line)
+    return (
+        F.when(~line.contains(SEPARATOR), "no_pipe")
+        .when(count < len(RECORD_FIELDS), "short")
+        .when(starts_like_header(line), "header")
+        .when(count > len(RECORD_FIELDS), "surplus")
+        .otherwise("record")
+    )
+
+
 def keep_full_lines(lines: DataFrame) -> DataFrame:
     """Drop preambles, junk and cut-off lines: whatever has too few fields to be a record."""
     return lines.where(n_fields(F.col("line")) >= len(RECORD_FIELDS))

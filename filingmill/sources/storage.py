@@ -21,7 +21,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         if not uri:
             raise ValueError("A storage location is required")
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
         self.spark = spark
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)

@@ -13,7 +13,6 @@ from filingmill.operators.joins import lookup_join
 from filingmill.plans.load import load_dates, requested_dates
 from filingmill.schema import POSITION
 from filingmill.sources.archive import Archive, FolderArchive
-from filingmill.sources.frames import local_frame
 from filingmill.sources.scratch import materialized
 from filingmill.sources.warehouse import Warehouse
 from filingmill.streaming.sinks import AppendTable, each_batch
@@ -87,13 +86,13 @@ class RequestedReloads:
 
     def serve(self, requests: DataFrame, batch_id: int) -> None:
         """Serve one batch. Its outcomes are recorded last, so a batch that stopped earlier is served again."""
-        spark = self.table.spark
-        decisions = self._decide(requests, batch_id).collect()
-        load_times = {row.ds: row.requested_at for row in decisions if row.outcome == "applied"}
-        if load_times:
-            stamps = local_frame(spark, list(load_times.items()), "index_file_date string, loaded_at timestamp_ntz")
-            self.table.replace_dates(self.archive.records(load_times).join(stamps, "index_file_date"), load_times)
-        self.outcomes.append(local_frame(spark, decisions, self.outcomes.schema).coalesce(1), batch_id)
+        with materialized(self._decide(requests, batch_id)) as decisions:
+            applied = decisions.where(F.col("outcome") == "applied")
+            if dates := requested_dates(applied):
+                load_times = applied.select("ds", "requested_at").toDF("index_file_date", "loaded_at")
+                records = lookup_join(self.archive.records(dates), load_times, ["index_file_date"])
+                self.table.replace_dates(records, dates)
+            self.outcomes.append(decisions, batch_id)
 
     def _decide(self, requests: DataFrame, batch_id: int) -> DataFrame:
         latest = requests.groupBy("ds").agg(

@@ -1,13 +1,14 @@
 """The daily run and the command line, end to end."""
 
 import logging
+from datetime import timedelta
 
 import pytest
 
 from filingmill.cli import main, named_queries
 from filingmill.plans.daily import DailyRun, RunFailed, rule_report_table
 from filingmill.sources.archive import FolderArchive
-from tests.support import NOW, documents, index_file, mirror, reopened, write_archive
+from tests.support import NOW, documents, index_file, mirror, raw_frame, raw_row, reopened, write_archive
 
 GOOD_FILE = index_file("a", "b", "a")
 
@@ -34,6 +35,13 @@ def test_a_good_day_passes_all_tasks_however_often_it_runs(run_day, caplog):
     assert any(record.levelno == logging.WARNING and "warn_low" in record.message for record in caplog.records)
 
 
+@pytest.mark.parametrize(("days_idle", "warns"), [(6, False), (8, True)])
+def test_a_stall_is_warned_of_but_fails_nothing(spark, run_day, warehouse, caplog, days_idle, warns):
+    warehouse.raw.import_rows(raw_frame(spark, [raw_row(loaded_at=NOW - timedelta(days_idle))]))
+    run_day({"20240131": GOOD_FILE}).raise_on_failure()
+    assert ("Nothing was loaded in the last seven days" in caplog.text) == warns
+
+
 def test_a_failed_fetch_skips_everything(run_day):
     report = run_day({})
     assert outcomes(report) == [("failed", None)]

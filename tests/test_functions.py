@@ -27,8 +27,7 @@ def apply(spark, function, values, kind="string"):
 @given(st.lists(contents, min_size=20, max_size=40))
 def test_decoded_lines_are_those_of_python(spark, values):
     def lines_and_size(value):
-        decoded = text.decode_dropping_invalid(value)
-        return F.struct(text.split_lines(decoded), F.octet_length(decoded))
+        return F.struct(text.decoded_lines(value), F.octet_length(value) - text.invalid_bytes(value))
 
     decoded = [value.decode(errors="ignore") for value in values]
     expected = [(list(filter(None, value.splitlines())), len(value.encode())) for value in decoded]

@@ -31,6 +31,7 @@ def test_the_first_load_creates_folder_namespace_and_table(spark, tmp_path):
     assert result == LoadResult(["20240131"], [], [], 2)
     rows = spark.table("first_load.raw_filings").collect()
     assert [before <= row.loaded_at <= utc_now() for row in rows] == [True, True]
+    assert Warehouse(spark, warehouse.location.uri, "first_load").raw.read().count() == 2
 
 
 def test_loading_twice_equals_loading_once(spark, tmp_path, warehouse):
