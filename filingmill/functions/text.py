@@ -43,7 +43,7 @@ def strip_padding(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether a text is empty or holds only space separators. A tab is not blank."""
-    return F.ltrim(text, F.lit(SPACES)) == ""
+    return text.rlike(rf"^[{SPACES}]*\z")
 
 
 def is_digits(text: Column, length: int | None = None) -> Column:
@@ -54,7 +54,7 @@ def is_digits(text: Column, length: int | None = None) -> Column:
 
 def without_leading_zeros(digits: Column) -> Column:
     """A number of any length, written without its zero padding."""
-    return F.ltrim(digits, F.lit("0"))
+    return F.regexp_replace(digits, "^0+", "")
 
 
 def name_key(name: Column) -> Column:

@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.functions.bits import single_bit
-from filingmill.operators.joins import lookup_join
+from filingmill.functions.hashing import single_bit
 
 FILTER_SCHEMA = "word bigint, bits bigint, n_words bigint"
 
@@ -29,12 +28,15 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def probe_filter(rows: DataFrame, column: str, stored_filter: DataFrame, output: str) -> DataFrame:
-    """Add the boolean ``output``: false only where the column's value is certainly not in the filter."""
+    """Add the boolean ``output``: false only where the column's value is certainly not in the filter.
+
+    Pass each value once. Distinct values hash evenly over the words, so the join has no hot key.
+    """
     any_word = stored_filter.first()
     if any_word is None:
         return rows.withColumn(output, F.lit(False))
     probes = rows.withColumn("word", _word(column, any_word.n_words))
-    found = lookup_join(probes, stored_filter.select("word", "bits"), ["word"], "left")
+    found = probes.join(stored_filter, "word", "left")
     return found.select(*rows.columns, F.col("bits").bitwiseAND(_mask(column)).eqNullSafe(_mask(column)).alias(output))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingmill.functions.hashing import sort_lead
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], also: Sequence[Column] = ()
@@ -14,5 +16,6 @@ def latest_per_key(
     The result has the keys, the ``order`` columns and any aggregates in ``also``. Null is a key like any other.
     Being an aggregate, it sends one row per key and task to the shuffle, however often a key repeats.
     """
-    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"), *also)
-    return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+    grouped = rows.groupBy(sort_lead(keys[0]), *keys).agg(F.max(F.struct(*order)).alias("_latest"), *also)
+    extras = grouped.columns[grouped.columns.index("_latest") + 1 :]
+    return grouped.select(*keys, "_latest.*", *extras)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 4_000_000
 # Rows count as gathered if writing them as they lie makes at most this many times the fewest possible files.
-TOLERATED_SCATTER = 8
+TOLERATED_SCATTER = 4
 
 
 def gather_for_write(rows: DataFrame, column: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def top_values(rows: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` most frequent values of a column: ``position``, the value and its count ``c``.
 
-    Null is a value. Ties go to the smaller value, null last. Only the ``k`` winners are numbered in one task.
+    Null is a value. Ties go to the smaller value, null last.
     """
-    order = [F.desc("c"), F.asc_nulls_last(column)]
-    winners = rows.groupBy(column).agg(F.count("*").alias("c")).orderBy(*order).limit(k)
-    return winners.select(F.row_number().over(Window.orderBy(*order)).alias("position"), column, "c")
+    value = F.col(column)
+    counts = rows.groupBy(value).agg(F.count("*").alias("c"))
+    ranked = counts.select(F.struct(-F.col("c"), value.isNull(), value, "c").alias("entry"))
+    winners = ranked.orderBy("entry").limit(k).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    listed = winners.select(F.posexplode("entries").alias("index", "entry"))
+    return listed.select((F.col("index") + 1).alias("position"), f"entry.{column}", "entry.c")
 
 
 def position_by_count(group: Sequence[str], count: str, value: str) -> Column:

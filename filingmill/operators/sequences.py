@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingmill.functions.hashing import sort_lead
 from filingmill.sources.scratch import materialize
 
 
@@ -37,7 +38,7 @@ def value_periods(rows: DataFrame, keys: Sequence[str], order: str, values: Sequ
     ``order`` is non-null and unique per key. Periods have ``period_no`` from 1, ``valid_from`` and ``valid_to``,
     which is null for the last. Each key is ordered in one task, so use ``long_value_periods`` for large keys.
     """
-    history = Window.partitionBy(*keys).orderBy(order)
+    history = Window.partitionBy(sort_lead(keys[0]), *keys).orderBy(order)
     state = F.struct(*values)
     changes = rows.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(history))).where("_changed")
     return changes.select(

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.functions.bits import single_bit
+from filingmill.functions.hashing import single_bit
 from filingmill.operators.joins import find_hot_keys, lookup_join, tiled_join
 from filingmill.sources.scratch import materialize
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmill.functions.dates import real_day
+from filingmill.functions.hashing import sort_lead
 from filingmill.functions.text import is_digits
 from filingmill.operators.joins import fits_broadcast
 from filingmill.operators.latest import latest_per_key
@@ -38,7 +39,7 @@ def publish_view(spark: SparkSession, table_name: str, view_name: str) -> DataFr
     columns = ", ".join(name if name == "filename" else f"latest.{name} AS {name}" for name in RAW_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {view_name} AS SELECT {columns} "
-        f"FROM (SELECT filename, max(struct({order})) AS latest FROM {table_name} GROUP BY filename)"
+        f"FROM (SELECT filename, max(struct({order})) AS latest FROM {table_name} GROUP BY hash(filename), filename)"
     )
     return spark.table(view_name)
 
@@ -57,7 +58,7 @@ def change_feed(raw: DataFrame, new_rows: DataFrame, dates: Collection[str]) ->
         new_rows.withColumns({"before": F.lit(False), "after": F.lit(True)}), allowMissingColumns=True
     )
     rank = F.struct(*precedence(candidates.columns))
-    winners = candidates.groupBy("filename").agg(
+    winners = candidates.groupBy(sort_lead("filename"), "filename").agg(
         F.max(F.when(F.col("before"), rank)).alias("old"), F.max(F.when(F.col("after"), rank)).alias("new")
     )
     old, new = F.col("old"), F.col("new")

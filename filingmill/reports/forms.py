@@ -72,11 +72,9 @@ def activity_rollup(filings: DataFrame) -> DataFrame:
 
 def monthly_top(filings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most filed form types of each month, with their count and position in the month before."""
-    ranked = (
-        filings.groupBy(F.trunc("day", "month").alias("month_start"), "form_type")
-        .agg(F.count("*").alias("n_filings"))
-        .withColumn("position", position_by_count(["month_start"], "n_filings", "form_type"))
-    )
+    months = filings.groupBy(F.trunc("day", "month").alias("month_start"), "form_type")
+    counts = materialize(months.agg(F.count("*").alias("n_filings")))
+    ranked = counts.withColumn("position", position_by_count(["month_start"], "n_filings", "form_type"))
     month_before = ranked.select(
         F.add_months("month_start", 1).alias("month_start"),
         "form_type",

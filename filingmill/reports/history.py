@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmill.functions.dates import midnight
+from filingmill.functions.hashing import sort_lead
 from filingmill.operators.joins import find_hot_keys
 from filingmill.operators.latest import latest_per_key
 from filingmill.operators.sequences import long_value_periods, value_periods
@@ -45,7 +46,8 @@ def staging_snapshots(raw: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     first_cutoff = F.coalesce(*(F.when(F.col("loaded_at") <= midnight(day), index) for index, day in enumerate(days)))
     visible = raw.where(F.col("loaded_at") <= midnight(days[-1])).withColumn("since", first_cutoff)
     winners = latest_per_key(visible, ["filename", "since"], precedence(raw.columns))
-    superseded = F.lead("since", default=len(days)).over(Window.partitionBy("filename").orderBy("since"))
+    in_order = Window.partitionBy(sort_lead("filename"), "filename").orderBy("since")
+    superseded = F.lead("since", default=len(days)).over(in_order)
     spans = winners.withColumn("until", superseded).groupBy("form_type", "since", "until").count()
     as_of = F.explode(F.slice(F.array(*days), F.col("since") + 1, F.col("until") - F.col("since")))
     return spans.withColumn("as_of", as_of).groupBy("as_of", "form_type").agg(F.sum("count").alias("n_filings"))

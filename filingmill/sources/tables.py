@@ -60,8 +60,8 @@ class RawTable:
 
     def import_rows(self, rows: DataFrame) -> None:
         """Add rows that were loaded elsewhere. Each date is gathered into few files, a large one into several."""
-        written, _ = self._write(gather_for_write(self._laid_out(rows), _PARTITION), "append")
-        self._register(written)
+        self._write(gather_for_write(self._laid_out(rows), _PARTITION), "append")
+        self._register(self._stored_partitions())
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> tuple[set[str], int]:
         """Make ``rows`` the whole content of ``dates``; return the dates that now have rows, and the row count.
@@ -74,7 +74,10 @@ class RawTable:
         partition = F.col(_PARTITION)
         stray = F.raise_error(F.concat(F.lit("Got a row of a date that is not being replaced: "), partition))
         checked = F.when(partition.isin(list(dates)), partition).otherwise(stray)
-        written, n_rows = self._write(self._laid_out(rows).withColumn(_PARTITION, checked), "overwrite")
+        observation = Observation()
+        metrics = [F.collect_set(partition).alias("dates"), F.count("*").alias("n_rows")]
+        self._write(self._laid_out(rows).withColumn(_PARTITION, checked).observe(observation, *metrics), "overwrite")
+        written, n_rows = set(observation.get["dates"]), observation.get["n_rows"]
         self._register(written)
         self.clear_dates(set(dates) - written)
         return written, n_rows
@@ -100,15 +103,11 @@ class RawTable:
             F.when(is_digits(ds, 8), ds).otherwise("undated").alias(_PARTITION),
         )
 
-    def _write(self, rows: DataFrame, mode: str) -> tuple[set[str], int]:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # The dynamic mode is honoured on a write to the path. insertInto would ignore it and drop all other dates.
-        observation = Observation()
-        observed = rows.observe(observation, F.collect_set(_PARTITION).alias("written"), F.count("*").alias("n_rows"))
-        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(_PARTITION)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(_PARTITION)
         # Filenames hardly repeat within a date, so a dictionary of them would only cost time.
         writer.option("parquet.enable.dictionary#filename", "false").parquet(self.location.uri)
-        metrics = observation.get
-        return set(metrics["written"]), metrics["n_rows"]
 
     def _stored_partitions(self) -> set[str]:
         return set(self.location.partition_values(_PARTITION))

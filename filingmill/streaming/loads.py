@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingmill.operators.joins import lookup_join
+from filingmill.operators.latest import latest_per_key
 from filingmill.plans.load import load_dates, requested_dates
-from filingmill.schema import POSITION
 from filingmill.sources.archive import Archive, FolderArchive
 from filingmill.sources.scratch import materialized
 from filingmill.sources.warehouse import Warehouse
@@ -57,10 +57,9 @@ class NewFilingAlerts:
     def alert(self, arrivals: DataFrame, batch_id: int) -> None:
         """Append the alerts of one batch. The history is scanned for the batch's filenames, not shuffled."""
         records = self.archive.records(requested_dates(arrivals)).where(F.col("filename") != "")
-        first_listing = F.min(F.struct("index_file_date", POSITION, "cik", "form_type"))
-        listings = records.groupBy("filename").agg(first_listing.alias("first")).select("filename", "first.*")
+        listings = latest_per_key(records, ["filename"], ["index_file_date", "cik", "form_type"])
         history = self.known.select("filename").union(self.alerts.read(before=batch_id).select("filename"))
-        with materialized(listings.drop(POSITION)) as candidates:
+        with materialized(listings) as candidates:
             seen = lookup_join(history, candidates.select("filename"), ["filename"], "left_semi").distinct()
             self.alerts.append(candidates.join(seen, "filename", "left_anti"), batch_id)
 
