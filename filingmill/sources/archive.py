@@ -123,17 +123,13 @@ class FolderArchive(Archive):
             self._require(dates)
         if not dates:
             return local_frame(self.spark, [], "ds string, part bigint, content string")
-        name = F.col("_metadata.file_name")
-        stretches = (
-            self.spark.read.text(self.folder.uri, pathGlobFilter=_FILE_GLOB)
-            .where(name.isin([ds + INDEX_SUFFIX for ds in dates]))
-            .select(
-                name.substr(1, 8).alias("ds"),
-                F.col("_metadata.file_block_start").alias("part"),
-                F.col("value").alias("content"),
-            )
+        files = {ds: self.folder / (ds + INDEX_SUFFIX) for ds in dates}
+        stretches = self.spark.read.text([file.uri for file in files.values()]).select(
+            _date_from_file_name().alias("ds"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.col("value").alias("content"),
         )
-        marked = [ds for ds in dates if (self.folder / (ds + INDEX_SUFFIX)).starts_with(codecs.BOM_UTF8)]
+        marked = [ds for ds, file in files.items() if file.starts_with(codecs.BOM_UTF8)]
         return _restore_byte_order_marks(stretches, marked) if marked else stretches
 
     def lines(self, dates: Collection[str] | None = None) -> DataFrame:
@@ -146,11 +142,14 @@ class FolderArchive(Archive):
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(pathGlobFilter=_FILE_GLOB, maxFilesPerTrigger=files_per_batch)
+            # Without this, a subfolder named like a partition would hide the files beside it.
+            .option("recursiveFileLookup", "true")
             # A file that is copied in with its old modification time still counts as new.
             .option("maxFileAge", "36500d")
             .load(self.folder.create_folder().uri)
         )
-        return files.select(F.col("_metadata.file_name").substr(1, 8).alias("ds"))
+        in_index_folder = F.col("path") == F.concat(F.lit(f"{self.folder.uri}/"), "_metadata.file_name")
+        return files.where(in_index_folder).select(_date_from_file_name().alias("ds"))
 
     def _listing(self) -> list[tuple[str, int]]:
         return [(f"{INDEX_FOLDER}/{entry.name}", entry.n_bytes) for entry in self.folder.entries() if entry.is_file]
@@ -199,6 +198,10 @@ class BlockArchive(Archive):
         return sorted(row.ds for row in self.files().select("ds").collect())
 
 
+def _date_from_file_name() -> Column:
+    return F.substring_index("_metadata.file_name", ".", 1)
+
+
 def _restore_byte_order_marks(stretches: DataFrame, dates: list[str]) -> DataFrame:
     """Put back the U+FEFF that Spark's text reader removes from the start of these dates' files."""
     in_first_part = F.col("ds").isin(dates) & (F.col("part") == 0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from filingmill.functions.dates import utc_literal
 from filingmill.operators.joins import lookup_join
 from filingmill.operators.latest import latest_per_key
 from filingmill.plans.load import load_dates, requested_dates
@@ -67,41 +68,37 @@ class NewFilingAlerts:
 class RequestedReloads:
     """Replace each requested date in the raw table, with the request's time as its load time.
 
-    ``outcomes`` records, per batch and date, whether the latest request was applied, was superseded by one
-    applied before, or named no file.
+    ``outcomes`` records every request as applied, as superseded by one of the same or a later time, or as no_file.
     """
 
+    SCHEMA = "request_id bigint, ds string, requested_at timestamp_ntz, outcome string"
+
     def __init__(self, archive: Archive, warehouse: Warehouse):
         self.archive = archive
         self.table = warehouse.raw
         self.folder = warehouse.location / "streams/requested_reloads"
-        self.outcomes = AppendTable(
-            self.folder / "outcomes", "ds string, requested_at timestamp_ntz, n_requests bigint, outcome string"
-        )
+        self.outcomes = AppendTable(self.folder / "outcomes", self.SCHEMA)
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        """The job on a stream of ``ds`` and ``requested_at``, ready to start."""
+        """The job on a stream of ``request_id``, ``ds`` and ``requested_at``, ready to start."""
         return each_batch(requests, self.serve, self.folder)
 
     def serve(self, requests: DataFrame, batch_id: int) -> None:
         """Serve one batch. Its outcomes are recorded last, so a batch that stopped earlier is served again."""
-        with materialized(self._decide(requests, batch_id)) as decisions:
-            applied = decisions.where(F.col("outcome") == "applied")
-            if dates := requested_dates(applied):
-                load_times = applied.select("ds", "requested_at").toDF("index_file_date", "loaded_at")
-                records = lookup_join(self.archive.records(dates), load_times, ["index_file_date"])
-                self.table.replace_dates(records, dates)
-            self.outcomes.append(decisions, batch_id)
-
-    def _decide(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        latest = requests.groupBy("ds").agg(
-            F.max("requested_at").alias("requested_at"), F.count("*").alias("n_requests")
-        )
-        applied = self.outcomes.read(before=batch_id).where(F.col("outcome") == "applied")
-        outcome = (
-            F.when(F.col("requested_at") <= F.col("applied_at"), "superseded")
-            .when(F.col("ds").isin(self.archive.dates()), "applied")
-            .otherwise("no_file")
-        )
-        compared = latest.join(applied.groupBy("ds").agg(F.max("requested_at").alias("applied_at")), "ds", "left")
-        return compared.select("ds", "requested_at", "n_requests", outcome.alias("outcome"))
+        has_file = F.col("ds").isin(self.archive.dates())
+        due = self._due(requests.where(has_file), batch_id).collect()
+        if due:
+            load_times = F.create_map(*(cell for row in due for cell in (F.lit(row.ds), utc_literal(row.requested_at))))
+            dates = [row.ds for row in due]
+            records = self.archive.records(dates).withColumn("loaded_at", load_times[F.col("index_file_date")])
+            self.table.replace_dates(records, dates)
+        applied = F.col("request_id").isin([row.request_id for row in due])
+        outcome = F.when(applied, "applied").when(has_file, "superseded").otherwise("no_file")
+        self.outcomes.append(requests.withColumn("outcome", outcome), batch_id)
+
+    def _due(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """At most one request per date: the latest, if it is later than all that were applied before."""
+        earlier = self.outcomes.read(before=batch_id).where(F.col("outcome") == "applied")
+        applied_at = earlier.groupBy("ds").agg(F.max("requested_at").alias("applied_at"))
+        latest = latest_per_key(requests, ["ds"], ["requested_at", "request_id"]).join(applied_at, "ds", "left")
+        return latest.where(F.col("applied_at").isNull() | (F.col("requested_at") > F.col("applied_at")))

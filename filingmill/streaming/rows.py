@@ -125,7 +125,7 @@ class QualityRouting:
         return each_batch(rows.withColumn("broken_rules", broken_rules(self.rules)), self.route, self.folder)
 
     def route(self, judged: DataFrame, batch_id: int) -> None:
-        """Store one batch of judged rows."""
+        """Store one batch of judged rows. Its source is read twice, which needs no room for a cache."""
         self.accepted.append(judged.where(F.col("broken_rules") == ""), batch_id)
         self.rejected.append(judged.where(F.col("broken_rules") != ""), batch_id)
 

@@ -6,6 +6,13 @@ from filingmill.sources.sql import INDEX_RECORDS
 
 ARRIVED_RECORDS = f"WITH {INDEX_RECORDS} SELECT * EXCLUDE (loaded_at, line_no) FROM records"
 
+# Every record that may become its filename's one alert.
+UNKNOWN_LISTINGS = f"""
+WITH {INDEX_RECORDS}
+SELECT filename, cik, form_type, index_file_date FROM records ANTI JOIN raw_filings USING (filename)
+WHERE filename <> ''
+"""
+
 DATES_AFTER_REQUESTS = f"""
 WITH {INDEX_RECORDS},
 served AS (SELECT ds, max(requested_at) AS requested_at FROM run_requests JOIN files USING (ds) GROUP BY ds)

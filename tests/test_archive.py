@@ -61,6 +61,7 @@ def test_only_exactly_named_files_count_and_empty_ones_do(spark, tmp_path):
     archive = write_archive(spark, root, {"20240131": b"", "20240130": index_file("a"), "2024013": index_file("b")})
     (root / INDEX_FOLDER / "20240201.idx.tmp").write_bytes(index_file("c"))
     (root / INDEX_FOLDER / "20240202.idx").mkdir()
+    write_archive(spark, root / INDEX_FOLDER / "year=2024", {"20240130": index_file("d", "e")})
     assert archive.dates() == ["20240130", "20240131"]
     assert archive.records().count() == 1
 

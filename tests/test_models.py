@@ -8,8 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from filingmill.models import amendments, anomalies, queries, segments, volume
-from filingmill.plans.sql import FILINGS, real_day
+from filingmill.models import amendments, anomalies, queries, segments, sql, volume
 from filingmill.plans.staging import valid_filings
 from filingmill.sources.dataset import Dataset
 from filingmill.sources.frames import local_frame
@@ -18,37 +17,6 @@ from tests.support import assert_matches_sql, connect
 
 TEST_FROM = date(2023, 10, 1)
 
-FORECAST_FACTS = f"""
-WITH dated AS (
-  SELECT {real_day("index_file_date")} AS day, form_type, day < DATE '{TEST_FROM}' AS training FROM raw_filings
-  WHERE form_type IS NOT NULL AND day IS NOT NULL),
-forms AS (
-  SELECT form_type, count(*) / (SELECT count(DISTINCT day) FROM dated WHERE training) AS baseline_rows,
-         unnest((SELECT list(DISTINCT day) FROM dated WHERE NOT training)) AS index_day
-  FROM dated WHERE training GROUP BY form_type)
-SELECT index_day, form_type,
-       (SELECT count(*) FROM dated WHERE day = index_day AND form_type = forms.form_type) AS actual_rows, baseline_rows
-FROM forms
-"""
-
-AMENDMENT_FACTS = f"""
-WITH {FILINGS}
-SELECT filename, cik, form_type, day AS filed_on,
-       EXISTS (SELECT 1 FROM filings WHERE cik = f.cik AND form_type = f.form_type || '/A'
-               AND day BETWEEN f.day + 1 AND f.day + 30) AS amended
-FROM filings AS f WHERE NOT ends_with(form_type, '/A') AND day BETWEEN DATE '2023-10-01' AND DATE '2023-11-30'
-"""
-
-PROFILE_COUNTS = """
-WITH combinations AS (
-  SELECT DISTINCT cik, form_type, filename FROM raw_filings
-  WHERE regexp_full_match(cik, '[0-9]+') AND form_type IS NOT NULL AND filename IS NOT NULL),
-slots AS (
-  SELECT form_type, least(row_number() OVER (ORDER BY count(*) DESC, form_type), 21) AS slot
-  FROM combinations GROUP BY form_type)
-SELECT cik, slot, count(*) FROM combinations JOIN slots USING (form_type) GROUP BY ALL
-"""
-
 
 def error_ratio(forecast):
     errors = (F.sum(F.abs(F.col(name) - F.col("actual_rows"))) for name in ("predicted_rows", "baseline_rows"))
@@ -58,7 +26,7 @@ def error_ratio(forecast):
 @pytest.mark.parametrize(("dataset", "ceiling"), [("sf0.001", 1.0), ("sf0.1", 0.7), ("awkward", 1.1), ("empty", None)])
 def test_the_forecast_beats_the_plain_mean(spark, datasets, dataset, ceiling):
     forecast = queries.daily_volume_forecast(spark, datasets[dataset])
-    assert_matches_sql(forecast.drop("predicted_rows"), FORECAST_FACTS, datasets[dataset])
+    assert_matches_sql(forecast.drop("predicted_rows"), sql.ACTUAL_AND_BASELINE_ROWS, datasets[dataset])
     assert all(0 <= row.predicted_rows < np.inf for row in forecast.collect())
     assert ceiling is None or error_ratio(forecast) <= ceiling
 
@@ -79,7 +47,7 @@ def test_the_forecast_ignores_the_counts_of_test_days(spark, datasets):
 
 @pytest.mark.parametrize(("dataset", "ceiling"), [("sf0.001", 0.4), ("sf0.01", 0.4), ("awkward", 0.65)])
 def test_segments_are_compact_and_filers_sit_nearest_their_own_centre(spark, datasets, dataset, ceiling):
-    counts = pd.DataFrame(connect(datasets[dataset]).sql(PROFILE_COUNTS).fetchall(), columns=["cik", "slot", "n"])
+    counts = pd.DataFrame(connect(datasets[dataset]).sql(sql.PROFILE_COUNTS).fetchall(), columns=["cik", "slot", "n"])
     counts = counts.pivot_table("n", "cik", "slot", "sum", fill_value=0)
     filers = pd.DataFrame(map(tuple, queries.filer_segments(spark, datasets[dataset]).collect()))
     filers = filers.set_axis(["cik", "n_filings", "segment"], axis=1).set_index("cik")
@@ -107,7 +75,7 @@ def test_stored_centres_place_new_filers(spark, warehouse):
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward", "empty"])
 def test_amendment_risk_ranks_later_filings(spark, datasets, dataset):
     scored = queries.amendment_risk(spark, datasets[dataset])
-    assert_matches_sql(scored.drop("risk"), AMENDMENT_FACTS, datasets[dataset])
+    assert_matches_sql(scored.drop("risk"), sql.AMENDMENT_OUTCOMES, datasets[dataset])
     rows = scored.collect()
     assert all(0 <= row.risk <= 1 for row in rows)
     if dataset == "sf0.01":

@@ -4,10 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from filingmill.plans.sql import real_day
-from filingmill.sketches import queries
+from filingmill.sketches import queries, sql
 from filingmill.sketches.summaries import DistinctCounts
-from filingmill.sources.sql import INDEX_RECORDS
 from tests.support import connect, raw_frame, raw_row
 
 
@@ -16,17 +14,12 @@ def data_dir(request, datasets):
     return datasets[request.param]
 
 
-def exact(data_dir, sql):
-    return connect(data_dir).sql(sql).fetchall()
+def exact(data_dir, statement):
+    return connect(data_dir).sql(statement).fetchall()
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    truth = exact(
-        data_dir,
-        """SELECT period, count(*), count(DISTINCT cik), count(DISTINCT filename)
-           FROM (SELECT *, unnest([index_file_date, index_file_date[1:6], 'all']) AS period FROM raw_filings
-                 WHERE regexp_full_match(index_file_date, '[0-9]{8}')) GROUP BY period""",
-    )
+    truth = exact(data_dir, sql.DISTINCT_COUNTS)
     assert {row.period: row[1:] for row in queries.approx_distinct_counts(spark, data_dir).collect()} == {
         period: (n_rows, pytest.approx(filers, rel=0.05, abs=2), pytest.approx(filings, rel=0.05, abs=2))
         for period, n_rows, filers, filings in truth
@@ -44,12 +37,7 @@ def test_a_reloaded_date_is_sketched_alone(spark, warehouse):
 
 
 def test_frequent_values_are_all_found_and_closely_counted(spark, data_dir):
-    truth = exact(
-        data_dir,
-        """SELECT name, value, count(*), sum(count(*)) OVER (PARTITION BY name)
-           FROM raw_filings UNPIVOT (value FOR name IN (cik, company_name, form_type, filename))
-           GROUP BY name, value""",
-    )
+    truth = exact(data_dir, sql.VALUE_COUNTS)
     reported = {(row.column_name, row.value): row for row in queries.approx_frequent_values(spark, data_dir).collect()}
     for name, value, count, total in truth:
         if row := reported.pop((name, value), None):
@@ -60,13 +48,7 @@ def test_frequent_values_are_all_found_and_closely_counted(spark, data_dir):
 
 
 def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    truth = exact(
-        data_dir,
-        f"""SELECT form_type, list(delay ORDER BY delay) FROM (
-              SELECT form_type, date_diff('second', ({real_day("date_filed")})::TIMESTAMP,
-                                          date_trunc('second', loaded_at)) AS delay FROM raw_filings)
-            WHERE form_type IS NOT NULL AND delay IS NOT NULL GROUP BY form_type""",
-    )
+    truth = exact(data_dir, sql.SORTED_DELAYS)
     rows = {row.form_type: row for row in queries.approx_load_delay_quantiles(spark, data_dir).collect()}
     assert rows.keys() == dict(truth).keys()
     for form_type, delays in truth:
@@ -79,12 +61,7 @@ def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
 
 
 def test_the_filename_screen_never_misses_and_seldom_cries_wolf(spark, data_dir):
-    truth = exact(
-        data_dir,
-        f"""WITH {INDEX_RECORDS}
-            SELECT filename, count(*), EXISTS (SELECT 1 FROM raw_filings WHERE filename = records.filename)
-            FROM records WHERE filename <> '' GROUP BY filename""",
-    )
+    truth = exact(data_dir, sql.LOADED_FILENAMES)
     rows = {row.filename: row for row in queries.approx_seen_filenames(spark, data_dir).collect()}
     assert {name: row.n_records for name, row in rows.items()} == {name: count for name, count, _ in truth}
     assert all(rows[name].maybe_loaded for name, _, loaded in truth if loaded)

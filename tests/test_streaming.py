@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from filingmill.schema import REQUEST_SCHEMA
+from filingmill.sources.archive import INDEX_FOLDER
 from filingmill.sources.frames import local_frame
-from filingmill.sources.sql import INDEX_RECORDS
 from filingmill.streaming import loads, queries, replay, roster, rows, sinks, sql
 from tests.support import assert_matches_sql, connect, documents, index_file, raw_frame, raw_row, write_archive
 
@@ -65,16 +65,20 @@ def test_a_batch_that_runs_twice_counts_once(spark, datasets, crashes, query, ex
 
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.001"])
 def test_each_unknown_filing_raises_exactly_one_alert(spark, datasets, crashes, dataset):
-    listings = f"""
-        WITH {INDEX_RECORDS}
-        SELECT filename, cik, form_type, index_file_date FROM records ANTI JOIN raw_filings USING (filename)
-        WHERE filename <> ''"""
-    possible = set(connect(datasets[dataset]).sql(listings).fetchall())
+    possible = set(connect(datasets[dataset]).sql(sql.UNKNOWN_LISTINGS).fetchall())
     alerts = queries.stream_new_filings(spark, datasets[dataset]).collect()
     assert sorted(row.filename for row in alerts) == sorted({listing[0] for listing in possible})
     assert possible.issuperset(alerts)
 
 
+def test_only_files_directly_in_the_watched_folder_are_loaded(spark, tmp_path, warehouse):
+    root = tmp_path / "watched folder"
+    archive = write_archive(spark, root, {"20240130": index_file("a")})
+    write_archive(spark, root / INDEX_FOLDER / "year=2024", {"20240131": index_file("b")})
+    sinks.run_until_idle(loads.IndexLoad(archive, warehouse).writer())
+    assert documents(warehouse.raw.read()) == {"20240130": ["a"]}
+
+
 def test_a_late_row_joins_two_load_runs(spark, tmp_path, warehouse):
     job = rows.LoadRuns(warehouse)
     deliver(raw_frame(spark, [raw_row(loaded_at=NOON + timedelta(minutes=m)) for m in (0, 60)]), tmp_path, job)
@@ -89,12 +93,8 @@ def test_stale_requests_and_those_without_a_file_are_only_recorded(spark, tmp_pa
     write_archive(spark, tmp_path, {"20240131": index_file("second")})
     deliver(local_frame(spark, [(3, "20240131", NOON), (4, "20240201", NOON)], REQUEST_SCHEMA), tmp_path / "inbox", job)
     assert documents(warehouse.raw.read()) == {"20240131": ["first"]}
-    assert set(job.outcomes.read().select("ds", "outcome").collect()) == {
-        ("20240131", "applied"),
-        ("20240131", "superseded"),
-        ("20240201", "no_file"),
-        (None, "no_file"),
-    }
+    outcomes = dict(job.outcomes.read().select("request_id", "outcome").collect())
+    assert outcomes == {1: "applied", 2: "no_file", 3: "superseded", 4: "no_file"}
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, warehouse):
