@@ -17,10 +17,10 @@ from filingmill.session import get_session
 from filingmill.sources.archive import FolderArchive, MissingFiles
 from filingmill.sources.frames import date_frame
 from filingmill.sources.publisher import HttpPublisher
-from filingmill.sources.scratch import materialized
 from filingmill.sources.warehouse import Warehouse, drop_scratch_warehouses
+from filingmill.storage.scratch import materialized
 from filingmill.streaming.loads import IndexLoad
-from filingmill.streaming.sinks import run_until_idle
+from filingmill.streaming.running import run_until_idle
 
 log = logging.getLogger(__name__)
 

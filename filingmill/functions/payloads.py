@@ -8,13 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The HTTP statuses that mean a request failed.
-FAILED_STATUSES = range(400, 600)
-
 
 def request_failed(status_code: Column) -> Column:
-    """Whether a request was refused, broke or, with a null status, timed out."""
-    return status_code.isNull() | status_code.between(FAILED_STATUSES[0], FAILED_STATUSES[-1])
+    """Whether a request met a client or server error or, with a null status, timed out."""
+    return status_code.isNull() | status_code.between(400, 599)
 
 
 def json_object(body: Column, schema: StructType, required: Sequence[str] = ()) -> Column:

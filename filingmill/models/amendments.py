@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from filingmill.functions.filings import base_form, is_amendment
 from filingmill.operators.joins import lookup_join
 from filingmill.sources.frames import local_frame
-from filingmill.sources.scratch import materialize
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import materialize
 
 HORIZON_DAYS = 30
 # A form type's rate starts from this many imaginary filings with the overall rate.

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filingmill.models import amendments, anomalies, segments, volume
 from filingmill.plans.staging import valid_filings
 from filingmill.sources.dataset import Dataset
-from filingmill.sources.scratch import materialize
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import materialize
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, test_from: date = date(2023, 10, 1)) -> DataFrame:

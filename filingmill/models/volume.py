@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmill.quality.monitors import daily_counts
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 # Each factor starts from this many imaginary rows that match the forecast, so thin evidence leaves it near 1.
 SHARED_PRIOR_ROWS = 30.0

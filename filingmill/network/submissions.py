@@ -9,7 +9,7 @@ from filingmill.operators.affiliations import Affiliations
 from filingmill.operators.communities import communities
 from filingmill.operators.joins import lookup_join
 from filingmill.operators.ranking import share_of_total
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 
 def listings(raw: DataFrame) -> DataFrame:

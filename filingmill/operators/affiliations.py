@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filingmill.operators.components import both_directions, connected_components
 from filingmill.operators.joins import find_hot_keys, lookup_join, salted_join, tiled_join
-from filingmill.sources.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import materialize, materialize_and_count
 
 # A group with more members than this is a crowd, and its members are not linked pair by pair.
 CROWD_SIZE = 128
@@ -36,15 +36,17 @@ class Affiliations:
 
     def pairs(self) -> DataFrame:
         """Every pair of partners, ``a`` before ``b``, with the number of groups they share as ``count``."""
-        return _pairs_within_groups(self._joint).groupBy("a", "b").count()
+        pairs = self._small_group_pairs().select("a", "b")
+        if self._n_crowded:
+            pairs = pairs.union(_crowd_pairs(self._joint.where(self._is_crowd)))
+        return pairs.groupBy("a", "b").count()
 
     def weighted_edges(self) -> DataFrame:
         """Edges ``a``, ``b`` and ``weight``; each member divides one unit of weight among its partners in a group.
 
         A crowd is represented by a star around its smallest member.
         """
-        small = _pairs_within_groups(self._joint.where(~self._is_crowd))
-        edges = small.select("a", "b", (1 / (F.col("size") - 1)).alias("weight"))
+        edges = self._small_group_pairs().select("a", "b", (1 / (F.col("size") - 1)).alias("weight"))
         if self._n_crowded:
             edges = edges.unionByName(_stars(self._joint.where(self._is_crowd)).withColumn("weight", F.lit(0.5)))
         return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
@@ -88,6 +90,11 @@ class Affiliations:
             rings.append(frontier)
         return reduce(DataFrame.union, (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))
 
+    def _small_group_pairs(self) -> DataFrame:
+        members = self._joint.where(~self._is_crowd)
+        left, right = (members.withColumnRenamed("node", end) for end in "ab")
+        return left.join(right, ["group", "size"]).where(F.col("a") < F.col("b"))
+
     def _sum_over_partners(self, values: DataFrame) -> DataFrame:
         """Per node, the sums of the other columns over its distinct partners."""
         names = [name for name in values.columns if name != "node"]
@@ -118,7 +125,7 @@ class Affiliations:
 
     @cached_property
     def _links(self) -> DataFrame:
-        links = _pairs_within_groups(self._joint.where(~self._is_crowd)).select("a", "b").distinct()
+        links = self._small_group_pairs().select("a", "b").distinct()
         if self._n_crowded:
             for end in "ab":
                 links = lookup_join(links, self._cohorts.toDF(end, f"cohort_{end}"), [end], "left")
@@ -146,13 +153,14 @@ class Affiliations:
         members = lookup_join(self._joint.where(self._is_crowd), self._cohorts, ["node"])
         members = materialize(members.select("group", F.col("cohort").alias("node")).distinct())
         sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
-        pairs = both_directions(_pairs_within_groups(lookup_join(members, sizes, ["group"])).select("a", "b"))
+        pairs = both_directions(_crowd_pairs(lookup_join(members, sizes, ["group"])))
         return materialize(pairs.union(members.select("node", "node")).distinct())
 
 
-def _pairs_within_groups(members: DataFrame) -> DataFrame:
+def _crowd_pairs(members: DataFrame) -> DataFrame:
     sides = (members.select("group", "size", F.col("node").alias(end)) for end in "ab")
-    return tiled_join(*sides, ["group", "size"], F.ceil(F.col("size") / TILE_SIZE)).where(F.col("a") < F.col("b"))
+    matches = tiled_join(*sides, ["group", "size"], F.ceil(F.col("size") / TILE_SIZE))
+    return matches.where(F.col("a") < F.col("b")).select("a", "b")
 
 
 def _stars(members: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filingmill.operators.components import both_directions, name_groups, relabel
 from filingmill.operators.joins import lookup_join
-from filingmill.sources.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import materialize, materialize_and_count
 
 
 def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4, resolution: float = 1.0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingmill.operators.joins import lookup_join
-from filingmill.sources.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import materialize, materialize_and_count
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.sources.storage import Location
+from filingmill.storage.locations import Location
 
 # A key is hot from about this many rows, and at most this many of the hottest keys are treated apart.
 HOT_KEY_ROWS = 100_000
@@ -48,7 +48,7 @@ def salted_join(
     """
     if hot is None:
         return rows.join(table, list(keys), how)
-    n_salts = F.when(hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    n_salts = F.when(hot, _shuffle_width(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -66,10 +66,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], n_tiles:
 
     ``n_tiles`` must have the same value on both sides for a key. Where it is 1, nothing is repeated.
     """
+    tile_keys = [*keys, "_row", "_column"]
 
     def tile(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), n_tiles))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_tiles.cast("bigint") - 1)))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_tiles.cast("bigint") - 1)))
+        # The inputs are small beside the output. Left to itself, Spark would pack all tiles into a few tasks.
+        return repeated.repartition(_shuffle_width(side), *tile_keys).hint("merge")
 
-    matches = tile(left, "_row", "_column").join(tile(right, "_column", "_row"), [*keys, "_row", "_column"])
-    return matches.drop("_row", "_column")
+    return tile(left, "_row", "_column").join(tile(right, "_column", "_row"), tile_keys).drop("_row", "_column")
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

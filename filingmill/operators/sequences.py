@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmill.functions.hashing import sort_lead
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 
 def running_offset(

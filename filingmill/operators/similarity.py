@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filingmill.functions.hashing import single_bit
 from filingmill.operators.joins import find_hot_keys, lookup_join, tiled_join
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 TOKEN_BITS = 20
 # Triples are formed within classes of tokens, one class per this many tokens, so their number stays linear.

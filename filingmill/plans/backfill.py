@@ -11,9 +11,9 @@ from filingmill.functions.dates import day_texts, utc_now
 from filingmill.plans.load import LoadResult, load_dates
 from filingmill.sources.archive import Archive
 from filingmill.sources.frames import local_frame
-from filingmill.sources.scratch import materialize
 from filingmill.sources.tables import RawTable
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import materialize
 
 
 def backfill_range(

@@ -16,9 +16,9 @@ from filingmill.schema import RAW_SCHEMA, raw_schema_with
 from filingmill.sources import transfer
 from filingmill.sources.archive import FolderArchive, object_key
 from filingmill.sources.index_format import HEADER, render_record
-from filingmill.sources.scratch import ScratchFolder, materialized
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import ScratchFolder, materialized
 
 log = logging.getLogger(__name__)
 

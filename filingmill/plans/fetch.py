@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filingmill.sources.archive import Archive, FolderArchive, object_key
 from filingmill.sources.publisher import Publisher
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 # Where the publisher keeps a date's file: base address, year, quarter and date.
 URL_FORMAT = "%s/%s/QTR%s/master.%s.idx"

@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.functions.dates import utc_literal, utc_now
+from filingmill.functions.dates import utc_now
 from filingmill.functions.filings import DOCUMENT_PREFIX
 from filingmill.quality.presets import record_rules
 from filingmill.quality.rules import broken_rules
 from filingmill.sources.archive import Archive, MissingFiles
 from filingmill.sources.frames import date_frame, local_frame
+from filingmill.sources.index_format import with_load_time
 from filingmill.sources.tables import RawTable
 from filingmill.sources.warehouse import Warehouse
 
@@ -46,11 +47,6 @@ def requested_dates(requests: DataFrame) -> list[str | None]:
     return [row.ds for row in requests.select("ds").distinct().collect()]
 
 
-def with_load_time(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Stamp records with the time of their load, by default now."""
-    return records.withColumn("loaded_at", utc_literal(loaded_at or utc_now()))
-
-
 def load_dates(
     archive: Archive, table: RawTable, dates: Collection[str | None] | None = None, loaded_at: datetime | None = None
 ) -> LoadResult:

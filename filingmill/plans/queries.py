@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingmill.plans import backfill, daily, exports, fetch, load, staging
 from filingmill.quality.presets import row_rules
 from filingmill.sources.dataset import AS_OF, BASE_URL, Dataset
+from filingmill.sources.index_format import with_load_time
 from filingmill.sources.warehouse import Warehouse
 
 
@@ -118,7 +119,7 @@ def staging_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     archive = data.archive
     dates = set(archive.dates()).intersection(load.requested_dates(data.run_requests))
-    return staging.change_feed(data.raw_filings, load.with_load_time(archive.records(dates), AS_OF), dates)
+    return staging.change_feed(data.raw_filings, with_load_time(archive.records(dates), AS_OF), dates)
 
 
 def quarantine_bad_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from filingmill.functions.text import is_digits
 from filingmill.operators.joins import fits_broadcast
 from filingmill.operators.latest import latest_per_key
 from filingmill.schema import FILING_VALUES, POSITION, RAW_COLUMNS, RAW_SCHEMA
-from filingmill.sources.scratch import materialize, materialized
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import materialize, materialized
 
 
 def precedence(columns: Sequence[str]) -> list[str]:

@@ -10,9 +10,9 @@ from filingmill.schema import RECORD_FIELDS
 from filingmill.sources.archive import Archive, BlockArchive
 from filingmill.sources.frames import date_frame
 from filingmill.sources.index_format import line_kind, n_fields
-from filingmill.sources.scratch import materialize
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import materialize
 
 SUSPECT_SCHEMA = "ds string, line_no bigint, reason string, n_fields int, line string"
 # Objects are compared in pages of this size.

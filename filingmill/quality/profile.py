@@ -12,7 +12,7 @@ from filingmill.operators.ranking import most_frequent
 from filingmill.schema import FILING_VALUES
 from filingmill.sources.archive import Archive, object_key
 from filingmill.sources.frames import local_frame
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

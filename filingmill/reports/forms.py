@@ -7,7 +7,7 @@ from filingmill.functions.dates import real_day
 from filingmill.functions.filings import is_amendment
 from filingmill.operators.ranking import position_by_count, share_of_total
 from filingmill.plans.staging import stage
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 
 def raw_and_staged_counts(raw: DataFrame) -> DataFrame:

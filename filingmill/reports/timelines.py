@@ -18,7 +18,7 @@ from filingmill.functions.filings import (
     is_amendment,
 )
 from filingmill.operators.joins import lookup_join
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 
 
 def amendment_links(filings: DataFrame) -> DataFrame:

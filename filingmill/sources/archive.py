@@ -14,8 +14,8 @@ from filingmill.operators.sequences import running_offset
 from filingmill.sources import transfer
 from filingmill.sources.frames import local_frame
 from filingmill.sources.index_format import parse_records
-from filingmill.sources.scratch import materialize
-from filingmill.sources.storage import Location
+from filingmill.storage.locations import Location
+from filingmill.storage.scratch import materialize
 
 # The file of a date DS has the key raw/master_index/DS.idx. Objects with any other key are not index files.
 INDEX_FOLDER = "raw/master_index"
@@ -23,6 +23,8 @@ INDEX_SUFFIX = ".idx"
 _FILE_KEY = rf"{INDEX_FOLDER}/([0-9]{{8}}){re.escape(INDEX_SUFFIX)}"
 _FILE_GLOB = "[0-9]" * 8 + INDEX_SUFFIX
 
+_STRETCH_SCHEMA = "ds string, part bigint, content string"
+
 
 class MissingFiles(FileNotFoundError):
     """Some of the named dates have no file in the archive."""
@@ -122,7 +124,7 @@ class FolderArchive(Archive):
         else:
             self._require(dates)
         if not dates:
-            return local_frame(self.spark, [], "ds string, part bigint, content string")
+            return local_frame(self.spark, [], _STRETCH_SCHEMA)
         files = {ds: self.folder / (ds + INDEX_SUFFIX) for ds in dates}
         stretches = self.spark.read.text([file.uri for file in files.values()]).select(
             _date_from_file_name().alias("ds"),
@@ -205,11 +207,10 @@ def _date_from_file_name() -> Column:
 def _restore_byte_order_marks(stretches: DataFrame, dates: list[str]) -> DataFrame:
     """Put back the U+FEFF that Spark's text reader removes from the start of these dates' files."""
     in_first_part = F.col("ds").isin(dates) & (F.col("part") == 0)
-    opens_file = F.row_number().over(Window.partitionBy("ds").orderBy("scan_order")) == 1
-    restored = (
-        stretches.where(in_first_part)
-        .withColumn("scan_order", F.monotonically_increasing_id())
-        .withColumn("content", F.concat(F.when(opens_file, "\ufeff").otherwise(""), "content"))
-        .drop("scan_order")
-    )
+    first_parts = stretches.where(in_first_part).withColumn("scan_order", F.monotonically_increasing_id())
+    # An empty last stretch carries the mark of a file that holds nothing else.
+    empties = local_frame(stretches.sparkSession, [(ds, 0, "") for ds in dates], _STRETCH_SCHEMA)
+    opens_file = F.row_number().over(Window.partitionBy("ds").orderBy(F.asc_nulls_last("scan_order"))) == 1
+    content = F.concat(F.when(opens_file, "\ufeff").otherwise(""), "content").alias("content")
+    restored = first_parts.unionByName(empties, allowMissingColumns=True).select("ds", "part", content)
     return stretches.where(~in_first_part).unionByName(restored)

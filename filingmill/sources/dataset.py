@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from filingmill import schema
 from filingmill.sources.archive import BlockArchive, FolderArchive
 from filingmill.sources.publisher import RecordedPublisher
-from filingmill.sources.scratch import ScratchFolder
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import ScratchFolder
 
 # The moment that jobs on a recorded dataset take as now, and the address that its answers were recorded for.
 AS_OF = datetime(2024, 5, 1)

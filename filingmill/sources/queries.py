@@ -5,7 +5,6 @@ The step queries show where the parser loses or changes a line.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingmill.plans.load import with_load_time
 from filingmill.schema import RAW_COLUMNS
 from filingmill.sources import index_format
 from filingmill.sources.dataset import AS_OF, Dataset
@@ -38,7 +37,7 @@ def trim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load would store: each record with its load time and its file's date."""
-    return with_load_time(Dataset(spark, data_dir).archive.records(), AS_OF).select(*RAW_COLUMNS)
+    return index_format.with_load_time(Dataset(spark, data_dir).archive.records(), AS_OF).select(*RAW_COLUMNS)
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from filingmill.functions.text import is_digits
 from filingmill.operators.layout import gather_for_write
 from filingmill.schema import POSITION, RAW_COLUMNS, raw_schema_with
-from filingmill.sources.storage import Location
+from filingmill.storage.locations import Location
 
 _PARTITION = "date_partition"
 _POSITION_TYPE = "struct<part: bigint, seq: bigint>"

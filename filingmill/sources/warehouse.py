@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from filingmill.sources.scratch import ScratchFolder
-from filingmill.sources.storage import Location
 from filingmill.sources.tables import RawTable, SnapshotTable
+from filingmill.storage.locations import Location
+from filingmill.storage.scratch import ScratchFolder
 
 # Unique to this process, so that it can tell the namespaces it made from everyone else's.
 _SCRATCH_PREFIX = f"scratch_{uuid.uuid4().hex[:12]}_"

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filingmill.sources.storage import Location
+from filingmill.storage.locations import Location
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """Jobs that react to index files landing in the archive and to run requests.
 
-Each job's ``writer`` is started with any trigger, for example by ``sinks.run_until_idle``.
+Each job's ``writer`` is started with any trigger, for example by ``running.run_until_idle``.
 """
 
 from datetime import datetime
@@ -14,9 +14,10 @@ from filingmill.operators.joins import lookup_join
 from filingmill.operators.latest import latest_per_key
 from filingmill.plans.load import load_dates, requested_dates
 from filingmill.sources.archive import Archive, FolderArchive
-from filingmill.sources.scratch import materialized
 from filingmill.sources.warehouse import Warehouse
-from filingmill.streaming.sinks import AppendTable, each_batch
+from filingmill.storage.scratch import materialized
+from filingmill.streaming.running import each_batch
+from filingmill.streaming.sinks import AppendTable
 
 
 class IndexLoad:

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingmill.sources.archive import BlockArchive, FolderArchive
-from filingmill.sources.scratch import ScratchFolder
-from filingmill.streaming.sinks import run_until_idle
+from filingmill.storage.scratch import ScratchFolder
+from filingmill.streaming.running import arriving_rows, run_until_idle
 
 DELIVERIES = 3
 
 
 def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES) -> None:
     """Run a job on a stream of all ``rows``. They are dealt out in turn, so every delivery brings late ones."""
-    spark = rows.sparkSession
-    with ScratchFolder(spark) as scratch:
+    with ScratchFolder(rows.sparkSession) as scratch:
         waiting, inbox = scratch / "waiting", (scratch / "inbox").create_folder()
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(waiting.uri)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+        stream = arriving_rows(inbox, rows.schema)
         for delivery in waiting.partition_values("delivery"):
             scratch.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
             run_until_idle(job(stream))

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from filingmill.functions.payloads import request_failed
 from filingmill.roster.polls import with_roster
 from filingmill.sources.warehouse import Warehouse
-from filingmill.streaming.sinks import UpsertTable, each_batch
+from filingmill.streaming.running import each_batch
+from filingmill.streaming.sinks import UpsertTable
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from filingmill.plans.staging import precedence
 from filingmill.quality.rules import RowRule, broken_rules
 from filingmill.schema import RAW_COLUMNS, RAW_SCHEMA, raw_schema_with
 from filingmill.sources.warehouse import Warehouse
-from filingmill.streaming.sinks import AppendTable, UpsertTable, each_batch
+from filingmill.streaming.running import each_batch
+from filingmill.streaming.sinks import AppendTable, UpsertTable
 
 
 class LatestFilings:

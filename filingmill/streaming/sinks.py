@@ -4,21 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from filingmill.sources.storage import Location
-
-
-def each_batch(stream: DataFrame, action: Callable[[DataFrame, int], None], job_folder: Location) -> DataStreamWriter:
-    """A writer that hands every batch, or the changed rows of an aggregate, to ``action`` and notes its progress."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(action)
-    return writer.option("checkpointLocation", (job_folder / "checkpoint").uri)
-
-
-def run_until_idle(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+from filingmill.storage.locations import Location
 
 
 class AppendTable:

@@ -1,5 +1,7 @@
 """Reading index files from a folder and from a table of blocks. The corrupted lines are made up."""
 
+import codecs
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def test_a_file_read_by_many_tasks_keeps_its_order(spark, tmp_path):
     assert [row.filename for row in records] == [f"filings/data/{name}" for name in names]
 
 
+def test_a_lone_byte_order_mark_is_a_line(spark, tmp_path):
+    archive = write_archive(spark, tmp_path, {"20240131": codecs.BOM_UTF8})
+    assert archive.numbered_lines().collect() == [("20240131", 1, codecs.BOM_UTF8.decode())]
+
+
 def test_folder_and_blocks_hold_the_same_archive(spark, datasets):
     data = Dataset(spark, datasets["awkward"])
     folder = data.unpack_archive()

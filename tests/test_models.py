@@ -12,7 +12,7 @@ from filingmill.models import amendments, anomalies, queries, segments, sql, vol
 from filingmill.plans.staging import valid_filings
 from filingmill.sources.dataset import Dataset
 from filingmill.sources.frames import local_frame
-from filingmill.sources.scratch import materialize
+from filingmill.storage.scratch import materialize
 from tests.support import assert_matches_sql, connect
 
 TEST_FROM = date(2023, 10, 1)

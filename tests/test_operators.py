@@ -12,7 +12,7 @@ from filingmill.operators import joins, similarity
 from filingmill.operators.layout import gather_for_write
 from filingmill.operators.sequences import long_value_periods, running_offset, value_periods
 from filingmill.sources.frames import local_frame
-from filingmill.sources.scratch import materialize, materialized, shared_root
+from filingmill.storage.scratch import materialize, materialized, shared_root
 from tests.support import bag, settings
 
 
@@ -48,7 +48,7 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark, monkeypatch):
     assert not joins.fits_broadcast(stored)
 
 
-def test_a_tiled_join_spreads_one_key_without_changing_the_matches(spark, as_if_large):
+def test_a_tiled_join_spreads_one_key_without_changing_the_matches(spark):
     rows = spark.range(120).select(F.greatest(F.col("id") - 100, F.lit(0)), "id")
     left, right = rows.toDF("key", "a"), rows.toDF("key", "b")
     tiled = joins.tiled_join(left, right, ["key"], F.when(F.col("key") == 0, 8).otherwise(1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filingmill.schema import REQUEST_SCHEMA
 from filingmill.sources.archive import INDEX_FOLDER
 from filingmill.sources.frames import local_frame
-from filingmill.streaming import loads, queries, replay, roster, rows, sinks, sql
+from filingmill.streaming import loads, queries, replay, roster, rows, running, sinks, sql
 from tests.support import assert_matches_sql, connect, documents, index_file, raw_frame, raw_row, write_archive
 
 NOON = datetime(2024, 1, 31, 12)
@@ -27,13 +27,13 @@ def crashes(monkeypatch):
                 crashed.append(batch_id)
                 raise RuntimeError("crash")
 
-        return sinks.each_batch(stream, store_then_crash, job_folder)
+        return running.each_batch(stream, store_then_crash, job_folder)
 
     def run_with_restart(writer):
         try:
-            sinks.run_until_idle(writer)
+            running.run_until_idle(writer)
         except StreamingQueryException:
-            sinks.run_until_idle(writer)
+            running.run_until_idle(writer)
 
     for module in (loads, rows, roster):
         monkeypatch.setattr(module, "each_batch", each_batch)
@@ -44,7 +44,7 @@ def crashes(monkeypatch):
 
 def deliver(batch, inbox, job):
     batch.write.mode("append").parquet(str(inbox))
-    sinks.run_until_idle(job.writer(batch.sparkSession.readStream.schema(batch.schema).parquet(str(inbox))))
+    running.run_until_idle(job.writer(batch.sparkSession.readStream.schema(batch.schema).parquet(str(inbox))))
 
 
 @pytest.mark.parametrize(
@@ -75,7 +75,7 @@ def test_only_files_directly_in_the_watched_folder_are_loaded(spark, tmp_path, w
     root = tmp_path / "watched folder"
     archive = write_archive(spark, root, {"20240130": index_file("a")})
     write_archive(spark, root / INDEX_FOLDER / "year=2024", {"20240131": index_file("b")})
-    sinks.run_until_idle(loads.IndexLoad(archive, warehouse).writer())
+    running.run_until_idle(loads.IndexLoad(archive, warehouse).writer())
     assert documents(warehouse.raw.read()) == {"20240130": ["a"]}
 
 
