@@ -139,7 +139,7 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a named query on a recorded dataset."""
+    """Run a named query on a recorded dataset or, if it reads only the raw table, on a warehouse."""
     try:
         result = named_queries()[options.name](spark, options.data)
         if options.output:
@@ -192,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = add("query", _query)
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--data", required=True, help="folder of the dataset's Parquet tables")
+    querying.add_argument("--data", required=True, help="folder of the dataset or the warehouse")
     querying.add_argument("--output", help="new folder for the whole result as Parquet; else its start is shown")
     return parser
 

@@ -28,7 +28,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a scan of a stored table are small enough to broadcast."""
+    """Whether the files behind a stored table, or behind any reduction of it, are small enough to broadcast."""
     files = stored.inputFiles()
     budget = BROADCAST_BYTES
     for folder in {file.rpartition("/")[0] for file in files}:

@@ -1,5 +1,6 @@
 """Load many dates in one job: a whole range, only what is missing, or what an interrupted run left."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime
 from itertools import batched
@@ -15,6 +16,8 @@ from filingmill.sources.tables import RawTable
 from filingmill.sources.warehouse import Warehouse
 from filingmill.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def backfill_range(
     archive: Archive, table: RawTable, first: date, last: date, loaded_at: datetime | None = None
@@ -27,7 +30,7 @@ def backfill_range(
     days = day_texts(first, last)
     ds = F.col("index_file_date").alias("ds")
     before = materialize(table.read(days).groupBy(ds).agg(F.count("*").alias("rows_before")))
-    result = load_dates(archive, table, days, loaded_at)
+    result = _report_skipped(load_dates(archive, table, days, loaded_at))
     after = (
         table.read(days)
         .groupBy(ds)
@@ -44,7 +47,7 @@ def backfill_missing(
 ) -> LoadResult:
     """Load the days from ``first`` to ``last`` that have no rows yet. Existing rows are never touched."""
     days = day_texts(first, last)
-    return load_dates(archive, table, set(days) - table.loaded_dates(days), loaded_at)
+    return _report_skipped(load_dates(archive, table, set(days) - table.loaded_dates(days), loaded_at))
 
 
 class ResumableBackfill:
@@ -100,3 +103,10 @@ class ResumableBackfill:
     def _record(self, run_no: int, dates: Collection[str | None]) -> None:
         entries = local_frame(self.spark, [(run_no, ds) for ds in dates], self.LEDGER_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(self.ledger_folder.uri)
+
+
+def _report_skipped(result: LoadResult) -> LoadResult:
+    # Weekends and holidays have no file, so in a range this is no error.
+    if result.without_file:
+        log.info("Skipped %d days without a file: %s", len(result.without_file), ", ".join(result.without_file))
+    return result

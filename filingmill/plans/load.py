@@ -52,13 +52,11 @@ def load_dates(
 ) -> LoadResult:
     """Replace the given dates, by default all archived ones, by the records of their files, without a shuffle.
 
-    A file without records empties its date. A date without a file keeps its rows and is reported.
+    A file without records empties its date. A date without a file keeps its rows and is named in the result.
     """
     archived = set(archive.dates())
     wanted = archived if dates is None else set(dates)
     present, without_file = sorted(wanted & archived), sorted(wanted - archived, key=str)
-    if without_file:
-        log.warning("%d dates have no index file and keep their rows: %.300s", len(without_file), without_file)
     if not present:
         return LoadResult([], [], without_file, 0)
     loaded, n_records = table.replace_dates(with_load_time(archive.records(present), loaded_at), present)
@@ -67,6 +65,16 @@ def load_dates(
     return LoadResult(sorted(loaded), emptied, without_file, n_records)
 
 
+def reload_requested(
+    archive: Archive, table: RawTable, requests: DataFrame, loaded_at: datetime | None = None
+) -> LoadResult:
+    """Replace every requested date that has a file. The others are reported as errors, but hold nothing up."""
+    result = load_dates(archive, table, requested_dates(requests), loaded_at)
+    if result.without_file:
+        log.error("%s", MissingFiles(result.without_file))
+    return result
+
+
 def held_table(warehouse: Warehouse) -> RawTable:
     """The records of the files that ``gated_load`` refused."""
     return warehouse.dated_table("held_filings")

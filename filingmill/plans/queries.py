@@ -49,7 +49,7 @@ def reload_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the requested dates of the raw table from their files and return the whole table."""
     data = Dataset(spark, data_dir)
     raw = data.copy_warehouse().raw
-    load.load_dates(data.archive, raw, load.requested_dates(data.run_requests), AS_OF)
+    load.reload_requested(data.archive, raw, data.run_requests, AS_OF)
     return raw.read()
 
 
@@ -110,7 +110,7 @@ def staging_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.copy_warehouse()
     stored = staging.StoredStaging(warehouse)
     stored.rebuild()
-    reload = load.load_dates(data.archive, warehouse.raw, load.requested_dates(data.run_requests), AS_OF)
+    reload = load.reload_requested(data.archive, warehouse.raw, data.run_requests, AS_OF)
     return stored.merge(reload.replaced)
 
 

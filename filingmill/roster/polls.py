@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from filingmill.functions.payloads import json_elements, json_integer, json_object, json_string, request_failed
+from filingmill.sources.tables import SnapshotTable
+from filingmill.sources.warehouse import Warehouse
 
 # Both keys are required. They are read as variants so that a null or mistyped value still counts as present.
 ROSTER_SCHEMA = StructType().add("number", VariantType()).add("people", VariantType())
+STORED_SCHEMA = (
+    "payload_id bigint, fetched_at timestamp_ntz, used_fallback boolean, head_count bigint, n_people bigint, "
+    "people array<struct<person_name: string, craft: string>>"
+)
 
 # What each message ends with, unless the caller has something else to say.
 GREETING = "Hello! :)"
@@ -37,41 +43,48 @@ def with_roster(polls: DataFrame) -> DataFrame:
     return polls.withColumn("roster", F.when(~request_failed(F.col("status_code")), roster))
 
 
-def head_counts(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
-    """Per poll, the stated ``head_count`` and the listed ``n_people``. If either key is missing, both fall back."""
-    roster = F.col("roster")
-    n_seats = default_roster.agg(F.count("*")).scalar()
+def read_polls(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
+    """Each poll once, with the stated ``head_count``, the listed ``people`` and their number ``n_people``.
+
+    If either key is missing, all three come from the default roster and ``used_fallback`` says so.
+    """
+    roster, used_fallback = F.col("roster"), F.col("used_fallback")
+    elements = json_elements(roster["people"])
     # Copies are dropped after parsing, so that the bodies stay out of the shuffle.
-    counts = with_roster(polls).select(
+    parsed = with_roster(polls).select(
         "payload_id",
         "fetched_at",
         roster.isNull().alias("used_fallback"),
         json_integer(roster["number"]).alias("head_count"),
-        F.array_size(json_elements(roster["people"])).cast("bigint").alias("n_people"),
+        F.array_size(elements).cast("bigint").alias("n_people"),
+        F.transform(elements, _person).alias("people"),
     )
-    return counts.distinct().withColumns(
-        {name: F.when(F.col("used_fallback"), n_seats).otherwise(F.col(name)) for name in ("head_count", "n_people")}
+    seats = F.sort_array(F.collect_list(F.struct("seat_id", F.struct("person_name", "craft").alias("person"))))
+    n_seats = default_roster.agg(F.count("*")).scalar()
+    defaults = {"head_count": n_seats, "n_people": n_seats, "people": default_roster.agg(seats["person"]).scalar()}
+    return parsed.dropDuplicates(["payload_id"]).withColumns(
+        {name: F.when(used_fallback, default).otherwise(F.col(name)) for name, default in defaults.items()}
     )
 
 
-def messages(polls: DataFrame, default_roster: DataFrame, greeting: str = GREETING) -> DataFrame:
-    """One row per poll and listed person, with a ``message`` if both name and craft are known."""
-    roster = F.col("roster")
-    seats = F.sort_array(F.collect_list(F.struct("seat_id", F.struct("person_name", "craft").alias("person"))))
-    listed = F.transform(json_elements(roster["people"]), _person)
-    people = F.when(roster.isNull(), default_roster.agg(seats["person"]).scalar()).otherwise(listed)
-    persons = with_roster(polls.dropDuplicates(["payload_id"])).select(
-        "payload_id", roster.isNull().alias("used_fallback"), F.posexplode(people).alias("index", "person")
-    )
+def messages(rosters: DataFrame, greeting: str = GREETING) -> DataFrame:
+    """One row per person in the result of ``read_polls``, with a ``message`` if name and craft are both known."""
+    persons = rosters.select("payload_id", "used_fallback", F.posexplode("people").alias("index", "person"))
     name, craft = F.col("person.person_name"), F.col("person.craft")
     message = F.concat(name, F.lit(" is currently in space flying on the "), craft, F.lit(f"! {greeting}"))
     position = (F.col("index") + 1).alias("position")
     return persons.select("payload_id", position, name, craft, message.alias("message"), "used_fallback")
 
 
-def run(polls: DataFrame, default_roster: DataFrame, greeting: str = GREETING) -> RosterRun:
-    """The whole job: the messages, and each poll's head count for whatever runs next."""
-    return RosterRun(messages(polls, default_roster, greeting), head_counts(polls, default_roster))
+def rosters_table(warehouse: Warehouse) -> SnapshotTable:
+    """The result of ``read_polls`` as the job last stored it."""
+    return warehouse.snapshot_table("rosters", STORED_SCHEMA)
+
+
+def run(polls: DataFrame, default_roster: DataFrame, warehouse: Warehouse, greeting: str = GREETING) -> RosterRun:
+    """Parse the polls once and store them; return the messages, and the head counts for whatever runs next."""
+    rosters = rosters_table(warehouse).replace(read_polls(polls, default_roster))
+    return RosterRun(messages(rosters, greeting), rosters.select("payload_id", "fetched_at", "head_count"))
 
 
 def _person(element: Column) -> Column:

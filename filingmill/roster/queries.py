@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingmill.roster import polls
 from filingmill.sources.dataset import Dataset
+from filingmill.sources.warehouse import Warehouse
 
 
 def roster_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's head count and number of people, or the default roster's if the poll is unusable."""
     data = Dataset(spark, data_dir)
-    return polls.head_counts(data.roster_payloads, data.default_roster)
+    return polls.read_polls(data.roster_payloads, data.default_roster).drop("people")
 
 
 def roster_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message per poll and person."""
+    """Store each poll's people and head count, and return one message per poll and person."""
     data = Dataset(spark, data_dir)
-    return polls.run(data.roster_payloads, data.default_roster).messages
+    return polls.run(data.roster_payloads, data.default_roster, Warehouse.scratch(spark)).messages

@@ -1,6 +1,7 @@
 """A recorded dataset: one folder of Parquet tables that stands in for a publisher, an archive and a warehouse.
 
 The ``queries`` module of each package runs that package's jobs on such a folder and never changes it.
+The folder of a live warehouse will do too, for the queries that read only the raw table.
 """
 
 from datetime import datetime
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from filingmill import schema
 from filingmill.sources.archive import BlockArchive, FolderArchive
 from filingmill.sources.publisher import RecordedPublisher
-from filingmill.sources.warehouse import Warehouse
+from filingmill.sources.warehouse import RAW_TABLE, Warehouse
+from filingmill.storage.locations import Location
 from filingmill.storage.scratch import ScratchFolder
 
 # The moment that jobs on a recorded dataset take as now, and the address that its answers were recorded for.
@@ -33,7 +35,11 @@ class Dataset:
     @property
     def raw_filings(self) -> DataFrame:
         """The raw table as earlier loads left it."""
-        return self._read("raw_filings", schema.RAW_SCHEMA)
+        live_table = Location(self.spark, self.folder) / RAW_TABLE
+        if not live_table.exists():
+            return self._read("raw_filings", schema.RAW_SCHEMA)
+        stored = schema.raw_schema_with(f"{schema.POSITION} {schema.POSITION_TYPE}")
+        return self.spark.read.schema(stored).parquet(live_table.uri).select(*stored.names)
 
     @property
     def run_requests(self) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql.types import StructType
 
 from filingmill.functions.text import is_digits
 from filingmill.operators.layout import gather_for_write
-from filingmill.schema import POSITION, RAW_COLUMNS, raw_schema_with
+from filingmill.schema import POSITION, POSITION_TYPE, RAW_COLUMNS, raw_schema_with
 from filingmill.storage.locations import Location
 
 _PARTITION = "date_partition"
-_POSITION_TYPE = "struct<part: bigint, seq: bigint>"
 
 
 class RawTable:
@@ -33,7 +32,7 @@ class RawTable:
         if self.spark.catalog.tableExists(self.name):
             self._require_same_folder()
             return self
-        columns = raw_schema_with(f"{POSITION} {_POSITION_TYPE}, {_PARTITION} string").toDDL()
+        columns = raw_schema_with(f"{POSITION} {POSITION_TYPE}, {_PARTITION} string").toDDL()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
             f"USING parquet PARTITIONED BY ({_PARTITION}) LOCATION {{folder}}",
@@ -99,7 +98,7 @@ class RawTable:
         position = F.col(POSITION) if POSITION in rows.columns else F.lit(None)
         return rows.select(
             *RAW_COLUMNS,
-            position.cast(_POSITION_TYPE).alias(POSITION),
+            position.cast(POSITION_TYPE).alias(POSITION),
             F.when(is_digits(ds, 8), ds).otherwise("undated").alias(_PARTITION),
         )
 

@@ -12,6 +12,8 @@ from filingmill.sources.tables import RawTable, SnapshotTable
 from filingmill.storage.locations import Location
 from filingmill.storage.scratch import ScratchFolder
 
+RAW_TABLE = "raw_filings"
+
 # Unique to this process, so that it can tell the namespaces it made from everyone else's.
 _SCRATCH_PREFIX = f"scratch_{uuid.uuid4().hex[:12]}_"
 
@@ -37,7 +39,7 @@ class Warehouse:
     @cached_property
     def raw(self) -> RawTable:
         """Every loaded record, repeats included."""
-        return self.dated_table("raw_filings")
+        return self.dated_table(RAW_TABLE)
 
     @cached_property
     def staging_view(self) -> str:

@@ -7,7 +7,9 @@ import pytest
 
 from filingmill.cli import main, named_queries
 from filingmill.plans.daily import DailyRun, RunFailed, rule_report_table
+from filingmill.plans.load import load_dates
 from filingmill.sources.archive import FolderArchive
+from filingmill.sources.warehouse import Warehouse
 from tests.support import NOW, documents, index_file, mirror, raw_frame, raw_row, reopened, write_archive
 
 GOOD_FILE = index_file("a", "b", "a")
@@ -105,5 +107,12 @@ def test_a_named_query_runs_and_leaves_the_catalog_clean(spark, datasets, tmp_pa
     assert spark.read.parquet(f"{datasets['awkward']}/raw_filings.parquet").count() > 0
 
 
+def test_a_report_on_a_live_warehouse_lets_the_last_line_win(spark, tmp_path):
+    live = Warehouse(spark, str(tmp_path / "live"), "live")
+    twice = index_file("a", form_type="Z") + b"\n" + index_file("a", form_type="A")
+    load_dates(write_archive(spark, tmp_path, {"20240131": twice}), live.raw)
+    assert named_queries()["filer_directory"](spark, live.location.uri).first().main_form == "A"
+
+
 def test_every_named_query_says_what_it_does():
     assert all(query.__doc__ for query in named_queries().values())

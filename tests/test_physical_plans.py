@@ -8,7 +8,7 @@ from filingmill.plans.load import load_dates
 from filingmill.plans.staging import stage
 from filingmill.quality import queries as quality
 from filingmill.reports import queries as reports
-from filingmill.roster import queries as roster
+from filingmill.roster.polls import read_polls
 from filingmill.sources.dataset import Dataset
 from tests.support import index_file, write_archive
 
@@ -63,6 +63,6 @@ def test_versions_of_ordinary_filings_take_one_shuffle(spark, data_dir, plan):
     assert plan(reports.filing_versions(spark, data_dir)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("query", [roster.roster_with_fallback, roster.roster_messages])
-def test_each_poll_is_parsed_once(spark, data_dir, plan, query):
-    assert len(re.findall("parse_json|parseJson", plan(query(spark, data_dir)))) == 1
+def test_each_poll_is_parsed_once(spark, data_dir, plan):
+    data = Dataset(spark, data_dir)
+    assert len(re.findall("parse_json|parseJson", plan(read_polls(data.roster_payloads, data.default_roster)))) == 1
