@@ -131,7 +131,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _watch(spark: SparkSession, options: Options) -> None:
     """Load index files as they land in the archive."""
-    writer = IndexLoad(_archive(spark, options), _warehouse(spark, options)).writer()
+    writer = IndexLoad(_warehouse(spark, options)).writer(_archive(spark, options))
     if options.once:
         run_until_idle(writer)
     else:

@@ -38,7 +38,7 @@ class ScratchFolder(Location):
 
     def move(self, old_name: str, new_name: str) -> None:
         """Rename something within this folder."""
-        if not self._files.rename((self / old_name)._path, (self / new_name)._path):
+        if not self._files.rename(self._path.suffix(f"/{old_name}"), self._path.suffix(f"/{new_name}")):
             raise OSError(f"Cannot move {old_name} to {new_name} in {self.uri}")
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Each job's ``writer`` is started with any trigger, for example by ``running.run_
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from filingmill.functions.dates import utc_literal
 from filingmill.operators.joins import lookup_join
 from filingmill.operators.latest import latest_per_key
-from filingmill.plans.load import load_dates, requested_dates
+from filingmill.plans.load import reload_requested, requested_dates
 from filingmill.sources.archive import Archive, FolderArchive
 from filingmill.sources.warehouse import Warehouse
 from filingmill.storage.scratch import materialized
@@ -26,39 +27,37 @@ class IndexLoad:
     A batch replaces its files' dates, so a batch that runs twice still leaves every record once.
     """
 
-    def __init__(self, archive: FolderArchive, warehouse: Warehouse, loaded_at: datetime | None = None):
-        self.archive = archive
+    def __init__(self, warehouse: Warehouse, loaded_at: datetime | None = None):
         self.table = warehouse.raw
         self.folder = warehouse.location / "streams/index_load"
         self.loaded_at = loaded_at
 
-    def writer(self) -> DataStreamWriter:
-        """The job, ready to start."""
-        return each_batch(self.archive.arrivals(), self.load, self.folder)
+    def writer(self, archive: FolderArchive) -> DataStreamWriter:
+        """The job on a watched archive, ready to start."""
+        return each_batch(archive.arrivals(), partial(self.load, archive), self.folder)
 
-    def load(self, arrivals: DataFrame, batch_id: int) -> None:
+    def load(self, archive: FolderArchive, arrivals: DataFrame, batch_id: int) -> None:
         """Load one batch of files."""
-        load_dates(self.archive, self.table, requested_dates(arrivals), self.loaded_at).require_all_files()
+        reload_requested(archive, self.table, arrivals, self.loaded_at).require_all_files()
 
 
 class NewFilingAlerts:
     """Raise one alert for each filename in arriving files that is not among the ``known`` filings."""
 
-    def __init__(self, archive: FolderArchive, known: DataFrame, warehouse: Warehouse):
-        self.archive = archive
+    def __init__(self, known: DataFrame, warehouse: Warehouse):
         self.known = known
         self.folder = warehouse.location / "streams/new_filings"
         self.alerts = AppendTable(
             self.folder / "alerts", "filename string, cik string, form_type string, index_file_date string"
         )
 
-    def writer(self) -> DataStreamWriter:
-        """The job, ready to start."""
-        return each_batch(self.archive.arrivals(), self.alert, self.folder)
+    def writer(self, archive: FolderArchive) -> DataStreamWriter:
+        """The job on a watched archive, ready to start."""
+        return each_batch(archive.arrivals(), partial(self.alert, archive), self.folder)
 
-    def alert(self, arrivals: DataFrame, batch_id: int) -> None:
+    def alert(self, archive: FolderArchive, arrivals: DataFrame, batch_id: int) -> None:
         """Append the alerts of one batch. The history is scanned for the batch's filenames, not shuffled."""
-        records = self.archive.records(requested_dates(arrivals)).where(F.col("filename") != "")
+        records = archive.records(requested_dates(arrivals)).where(F.col("filename") != "")
         listings = latest_per_key(records, ["filename"], ["index_file_date", "cik", "form_type"])
         history = self.known.select("filename").union(self.alerts.read(before=batch_id).select("filename"))
         with materialized(listings) as candidates:

@@ -14,18 +14,16 @@ from filingmill.streaming.rows import FormCounts, LatestFilings, LoadRuns, Quali
 
 def stream_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived files as they land in a watched folder, and return the records loaded."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    watched = data.new_archive_folder()
-    replay_objects(data.archive, watched, IndexLoad(watched, warehouse).writer)
+    warehouse = Warehouse.scratch(spark)
+    replay_objects(Dataset(spark, data_dir).archive, IndexLoad(warehouse).writer)
     return warehouse.raw.read().drop("loaded_at")
 
 
 def stream_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for the filings in arriving files that the raw table does not know."""
     data = Dataset(spark, data_dir)
-    watched = data.new_archive_folder()
-    job = NewFilingAlerts(watched, data.raw_filings, Warehouse.scratch(spark))
-    replay_objects(data.archive, watched, job.writer)
+    job = NewFilingAlerts(data.raw_filings, Warehouse.scratch(spark))
+    replay_objects(data.archive, job.writer)
     return job.alerts.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filingmill.sources.archive import BlockArchive, FolderArchive
+from filingmill.sources.archive import INDEX_FOLDER, BlockArchive, FolderArchive
 from filingmill.storage.scratch import ScratchFolder
 from filingmill.streaming.running import arriving_rows, run_until_idle
 
@@ -29,10 +29,15 @@ def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], d
 
 
 def replay_objects(
-    source: BlockArchive, watched: FolderArchive, job: Callable[[], DataStreamWriter], deliveries: int = DELIVERIES
+    source: BlockArchive, job: Callable[[FolderArchive], DataStreamWriter], deliveries: int = DELIVERIES
 ) -> None:
-    """Run a job that watches a folder while all objects of ``source`` land there, in no particular date order."""
-    dealt = source.blocks.withColumn("delivery", F.pmod(F.xxhash64("object_key"), F.lit(deliveries)))
-    for delivery in range(deliveries):
-        BlockArchive(dealt.where(F.col("delivery") == delivery)).unpack_into(watched)
-        run_until_idle(job())
+    """Run a job on a folder while all objects of ``source`` land there, dealt out in turn and each one whole."""
+    spark = source.spark
+    with ScratchFolder(spark) as scratch:
+        waiting, watched = (FolderArchive(spark, (scratch / name).uri) for name in ("waiting", "watched"))
+        names = sorted(entry.name for entry in source.unpack_into(waiting).folder.entries())
+        watched.folder.create_folder()
+        for delivery in range(deliveries):
+            for name in names[delivery::deliveries]:
+                scratch.move(f"waiting/{INDEX_FOLDER}/{name}", f"watched/{INDEX_FOLDER}/{name}")
+            run_until_idle(job(watched))

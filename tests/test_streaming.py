@@ -75,7 +75,7 @@ def test_only_files_directly_in_the_watched_folder_are_loaded(spark, tmp_path, w
     root = tmp_path / "watched folder"
     archive = write_archive(spark, root, {"20240130": index_file("a")})
     write_archive(spark, root / INDEX_FOLDER / "year=2024", {"20240131": index_file("b")})
-    running.run_until_idle(loads.IndexLoad(archive, warehouse).writer())
+    running.run_until_idle(loads.IndexLoad(warehouse).writer(archive))
     assert documents(warehouse.raw.read()) == {"20240130": ["a"]}
 
 
