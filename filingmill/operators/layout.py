@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 4_000_000
 # Rows count as gathered if writing them as they lie makes at most this many times the fewest possible files.
 TOLERATED_SCATTER = 4
 
@@ -15,12 +14,10 @@ def gather_for_write(rows: DataFrame, column: str) -> DataFrame:
     of a table filled in date order do, are not shuffled at all; a pass over the one column finds out.
     """
     tagged = rows.withColumn("_task", F.spark_partition_id())
-    files = tagged.groupBy(column, "_task").count()
-    n_rows, n_files, n_values, n_tasks = files.agg(
-        F.sum("count"), F.count("*"), F.approx_count_distinct(column), F.approx_count_distinct("_task")
-    ).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not n_rows or (2 * n_tasks > cores and n_files <= TOLERATED_SCATTER * max(n_values, n_tasks)):
+    files = tagged.select(column, "_task").distinct()
+    n_files, n_values, n_tasks = files.agg(F.count("*"), F.count_distinct(column), F.count_distinct("_task")).first()
+    # Opening a file takes time, so even a small input is worth sharing out if it has many values.
+    n_writers = max(n_tasks, min(n_values, rows.sparkSession.sparkContext.defaultParallelism))
+    if 2 * n_tasks >= n_writers and n_files <= TOLERATED_SCATTER * max(n_values, n_tasks):
         return rows
-    n_writers = max(cores, n_rows // ROWS_PER_TASK)
     return tagged.repartitionByRange(n_writers, column, "_task", F.xxhash64(*rows.columns)).drop("_task")

@@ -50,7 +50,7 @@ def requested_dates(requests: DataFrame) -> list[str | None]:
 def load_dates(
     archive: Archive, table: RawTable, dates: Collection[str | None] | None = None, loaded_at: datetime | None = None
 ) -> LoadResult:
-    """Replace the given dates, by default all archived ones, by the records of their files, without a shuffle.
+    """Replace the given dates, by default all archived ones, by the records of their files.
 
     A file without records empties its date. A date without a file keeps its rows and is named in the result.
     """
@@ -59,7 +59,8 @@ def load_dates(
     present, without_file = sorted(wanted & archived), sorted(wanted - archived, key=str)
     if not present:
         return LoadResult([], [], without_file, 0)
-    loaded, n_records = table.replace_dates(with_load_time(archive.records(present), loaded_at), present)
+    records = archive.gathered(present).records(present)
+    loaded, n_records = table.replace_dates(with_load_time(records, loaded_at), present)
     emptied = sorted(set(present) - loaded)
     log.info("%s: loaded %d records of %d dates, emptied %d dates", table.name, n_records, len(loaded), len(emptied))
     return LoadResult(sorted(loaded), emptied, without_file, n_records)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingmill.functions.text import decoded_lines
+from filingmill.operators.layout import gather_for_write
 from filingmill.operators.sequences import running_offset
 from filingmill.sources import transfer
 from filingmill.sources.frames import local_frame
@@ -76,6 +77,10 @@ class Archive(ABC):
         """The parsed records, with their file's date and their position in it."""
         return parse_records(self.lines(dates))
 
+    def gathered(self, dates: Collection[str]) -> "Archive":
+        """The given dates' files, laid out so that each task reads few of them and so writes few partitions."""
+        return self
+
     def numbered_lines(self, dates: Collection[str] | None = None, keep: Column | None = None) -> DataFrame:
         """``ds``, ``line_no`` and ``line`` of all lines, or of those whose ``line`` meets the condition ``keep``.
 
@@ -174,18 +179,18 @@ class BlockArchive(Archive):
         return list(self._dates)
 
     def stretches(self, dates: Collection[str] | None = None) -> DataFrame:
-        key = F.col("object_key")
-        if dates is None:
-            wanted = file_date(key).isNotNull()
-        else:
-            self._require(dates)
-            wanted = key.isin([f"{INDEX_FOLDER}/{ds}{INDEX_SUFFIX}" for ds in dates])
-        return self.blocks.where(wanted).select(file_date(key).alias("ds"), F.col("block_id").alias("part"), "content")
+        ds = file_date(F.col("object_key")).alias("ds")
+        return self._blocks_of(dates).select(ds, F.col("block_id").alias("part"), "content")
 
     def lines(self, dates: Collection[str] | None = None) -> DataFrame:
         lines = F.posexplode(decoded_lines(F.col("content"))).alias("seq", "line")
         return self.stretches(dates).select("ds", "part", lines).withColumn("seq", F.col("seq").cast("bigint"))
 
+    def gathered(self, dates: Collection[str]) -> "BlockArchive":
+        subset = type(self)(gather_for_write(self._blocks_of(dates), "object_key"))
+        subset._dates = sorted(dates)
+        return subset
+
     def unpack_into(self, folder: FolderArchive) -> FolderArchive:
         """Write the objects of the index folder out as files, byte for byte."""
         key = F.col("object_key")
@@ -195,6 +200,13 @@ class BlockArchive(Archive):
         contents.mapInArrow(transfer.join_blocks, "target string").count()
         return folder
 
+    def _blocks_of(self, dates: Collection[str] | None) -> DataFrame:
+        key = F.col("object_key")
+        if dates is None:
+            return self.blocks.where(file_date(key).isNotNull())
+        self._require(dates)
+        return self.blocks.where(key.isin([f"{INDEX_FOLDER}/{ds}{INDEX_SUFFIX}" for ds in dates]))
+
     @cached_property
     def _dates(self) -> list[str]:
         return sorted(row.ds for row in self.files().select("ds").collect())

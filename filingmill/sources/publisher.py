@@ -36,7 +36,7 @@ class HttpPublisher:
     user_agent: str
     timeout: float = 30.0
     requests_per_second: float = 10.0
-    connections: int = 4
+    connections: int = 5
     retries: Retries = Retries()
 
     def download(self, wanted: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ class RequestedReloads:
         if due:
             load_times = F.create_map(*(cell for row in due for cell in (F.lit(row.ds), utc_literal(row.requested_at))))
             dates = [row.ds for row in due]
-            records = self.archive.records(dates).withColumn("loaded_at", load_times[F.col("index_file_date")])
-            self.table.replace_dates(records, dates)
+            records = self.archive.gathered(dates).records(dates)
+            self.table.replace_dates(records.withColumn("loaded_at", load_times[F.col("index_file_date")]), dates)
         applied = F.col("request_id").isin([row.request_id for row in due])
         outcome = F.when(applied, "applied").when(has_file, "superseded").otherwise("no_file")
         self.outcomes.append(requests.withColumn("outcome", outcome), batch_id)

@@ -57,16 +57,16 @@ def test_a_tiled_join_spreads_one_key_without_changing_the_matches(spark):
 
 
 def test_rows_are_gathered_evenly_and_only_if_scattered(spark):
-    cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(40_000, numPartitions=4 * max(cores, 8))
+    n_tasks = 50
+    rows = spark.range(40_000, numPartitions=n_tasks)
     in_order = rows.withColumn("day", F.floor(F.col("id") / 400))
     assert gather_for_write(in_order, "day") is in_order
 
     scattered = rows.select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100).alias("day"))
     gathered = gather_for_write(scattered, "day")
     assert bag(gathered) == bag(scattered)
-    assert gathered.select("day", F.spark_partition_id()).distinct().count() < 100 + cores
-    assert largest_share(gathered) < 2 / cores
+    assert gathered.select("day", F.spark_partition_id()).distinct().count() < 100 + gathered.rdd.getNumPartitions()
+    assert largest_share(gathered) < 2 / n_tasks
 
 
 @pytest.mark.parametrize("bucket_bits", [(), (2,), (3, 4)])
