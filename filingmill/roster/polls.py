@@ -50,8 +50,7 @@ def read_polls(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
     """
     roster, used_fallback = F.col("roster"), F.col("used_fallback")
     elements = json_elements(roster["people"])
-    # Copies are dropped after parsing, so that the bodies stay out of the shuffle.
-    parsed = with_roster(polls).select(
+    parsed = with_roster(polls.dropDuplicates(["payload_id"])).select(
         "payload_id",
         "fetched_at",
         roster.isNull().alias("used_fallback"),
@@ -62,7 +61,7 @@ def read_polls(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
     seats = F.sort_array(F.collect_list(F.struct("seat_id", F.struct("person_name", "craft").alias("person"))))
     n_seats = default_roster.agg(F.count("*")).scalar()
     defaults = {"head_count": n_seats, "n_people": n_seats, "people": default_roster.agg(seats["person"]).scalar()}
-    return parsed.dropDuplicates(["payload_id"]).withColumns(
+    return parsed.withColumns(
         {name: F.when(used_fallback, default).otherwise(F.col(name)) for name, default in defaults.items()}
     )
 
