@@ -1,7 +1,9 @@
 """The batch jobs, run on a recorded dataset. Whatever they store goes to scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,14 +79,17 @@ def backfill_missing_dates(
 
 
 def daily_index_run(spark: SparkSession, data_dir: str, ds: str = "20240131") -> DataFrame:
-    """The task report of one day's run on a ``new`` store and on the ``existing`` one."""
+    """The task report of one day's run on a ``new`` store and, side by side with it, on the ``existing`` one."""
     data = Dataset(spark, data_dir)
 
-    def run_on(store: str, warehouse: Warehouse) -> DataFrame:
+    def run_on(store: str) -> DataFrame:
+        warehouse = Warehouse.scratch(spark) if store == "new" else data.copy_warehouse()
         report = daily.DailyRun(ds, data.publisher, data.new_archive_folder(), warehouse, AS_OF).run()
         return report.to_frame(spark).select(F.lit(store).alias("store"), "*")
 
-    return run_on("new", Warehouse.scratch(spark)).union(run_on("existing", data.copy_warehouse()))
+    with ThreadPoolExecutor() as pool:
+        new, existing = (pool.submit(inheritable_thread_target(spark)(run_on), store) for store in ("new", "existing"))
+    return new.result().union(existing.result())
 
 
 def archive_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
