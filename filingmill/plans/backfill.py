@@ -89,7 +89,7 @@ class ResumableBackfill:
 
     def progress(self) -> DataFrame:
         """Per finished date: the run it was ``finished_in``, its stored ``n_rows`` and their ``loaded_at``."""
-        finished = self._ledger().dropna(subset="ds").select("ds", F.col("run_no").alias("finished_in"))
+        finished = self._ledger().dropna(subset="ds").groupBy("ds").agg(F.max("run_no").alias("finished_in"))
         stored = (
             self.table.read()
             .groupBy(F.col("index_file_date").alias("ds"))
