@@ -30,7 +30,7 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1")
     sets = _rarest_first(items)
-    pairs = materialize(_candidates(sets, Fraction(str(threshold))))
+    pairs = materialize(_candidates(sets, Fraction(threshold).limit_denominator()))
     for end in "ab":
         side = sets.select(*(F.col(name).alias(f"{name}_{end}") for name in ("id", "item", "tokens")))
         pairs = lookup_join(pairs, side, [f"id_{end}"])

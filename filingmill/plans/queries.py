@@ -43,7 +43,8 @@ def fetch_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files of an archive folder into a new raw table and return the table."""
     raw = Warehouse.scratch(spark).raw
-    load.load_dates(Dataset(spark, data_dir).unpack_archive(), raw, loaded_at=AS_OF)
+    with Dataset(spark, data_dir).unpacked_archive() as archive:
+        load.load_dates(archive, raw, loaded_at=AS_OF)
     return raw.read()
 
 
@@ -94,7 +95,8 @@ def daily_index_run(spark: SparkSession, data_dir: str, ds: str = "20240131") ->
 
 def archive_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from an archive folder and return the latest record of each filing."""
-    return daily.rebuild(Dataset(spark, data_dir).unpack_archive(), Warehouse.scratch(spark), AS_OF).drop("loaded_at")
+    with Dataset(spark, data_dir).unpacked_archive() as archive:
+        return daily.rebuild(archive, Warehouse.scratch(spark), AS_OF).drop("loaded_at")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

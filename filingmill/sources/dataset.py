@@ -4,6 +4,8 @@ The ``queries`` module of each package runs that package's jobs on such a folder
 The folder of a live warehouse will do too, for the queries that read only the raw table.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +72,11 @@ class Dataset:
         """An empty archive in scratch space."""
         return FolderArchive(self.spark, ScratchFolder(self.spark).uri)
 
-    def unpack_archive(self) -> FolderArchive:
-        """The archived objects as files in scratch space."""
-        return self.archive.unpack_into(self.new_archive_folder())
+    @contextmanager
+    def unpacked_archive(self) -> Iterator[FolderArchive]:
+        """The archived objects as files in scratch space, for the length of a ``with`` block."""
+        with ScratchFolder(self.spark) as scratch:
+            yield self.archive.unpack_into(FolderArchive(self.spark, scratch.uri))
 
     def copy_warehouse(self) -> Warehouse:
         """A warehouse in scratch space whose raw table starts as ``raw_filings``."""

@@ -12,7 +12,8 @@ from filingmill.sources.dataset import AS_OF, Dataset
 
 def scan_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all files in an archive folder."""
-    return Dataset(spark, data_dir).unpack_archive().numbered_lines()
+    with Dataset(spark, data_dir).unpacked_archive() as archive:
+        return archive.numbered_lines()
 
 
 def filter_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class NewFilingAlerts:
         return each_batch(archive.arrivals(), partial(self.alert, archive), self.folder)
 
     def alert(self, archive: FolderArchive, arrivals: DataFrame, batch_id: int) -> None:
-        """Append the alerts of one batch. The history is scanned for the batch's filenames, not shuffled."""
+        """Append the alerts of one batch. For a small batch the history is only scanned, not shuffled."""
         records = archive.records(requested_dates(arrivals)).where(F.col("filename") != "")
         listings = latest_per_key(records, ["filename"], ["index_file_date", "cik", "form_type"])
         history = self.known.select("filename").union(self.alerts.read(before=batch_id).select("filename"))

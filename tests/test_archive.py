@@ -57,7 +57,7 @@ def test_a_lone_byte_order_mark_is_a_line(spark, tmp_path):
 
 def test_folder_and_blocks_hold_the_same_archive(spark, datasets):
     data = Dataset(spark, datasets["awkward"])
-    folder = data.unpack_archive()
+    folder = data.archive.unpack_into(data.new_archive_folder())
     assert folder.dates() == data.archive.dates()
     assert bag(folder.numbered_lines()) == bag(data.archive.numbered_lines())
     assert bag(audit.file_audit(folder)) == bag(audit.file_audit(data.archive))

@@ -100,7 +100,9 @@ def test_periods_survive_being_cut_into_slices(spark, as_if_large, periods_of, c
     assert sorted(periods) == sorted(expected)
 
 
-@pytest.mark.parametrize(("threshold", "hot_triple_sets"), [(0.8, 2000), (0.8, 3), (0.6, 2000), (1.0, 2000)])
+@pytest.mark.parametrize(
+    ("threshold", "hot_triple_sets"), [(0.8, 2000), (0.8, 3), (0.6, 2000), (2 / 3, 2000), (1.0, 2000)]
+)
 def test_the_similarity_join_finds_every_pair(spark, monkeypatch, threshold, hot_triple_sets):
     monkeypatch.setattr(similarity, "HOT_TRIPLE_SETS", hot_triple_sets)
     rng = random.Random(3)
