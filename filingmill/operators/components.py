@@ -1,12 +1,10 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingmill.operators.joins import lookup_join
-from filingmill.storage.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import Rolling, ScratchFolder, materialize, materialize_and_count, materialized
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -36,17 +34,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each step merges every node into a neighbour, which removes a constant share of the nodes whatever the shape
     of the graph. So even a long chain takes a logarithmic number of steps, each on less data than the last.
     """
-    merges: list[DataFrame] = []
-    edges, n_edges = materialize_and_count(_simple(edges))
-    while n_edges:
-        merges.append(_choose_merges(edges, seed=len(merges)))
-        edges, n_edges = materialize_and_count(_simple(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])))
-    labels = nodes.withColumn("label", F.col("node"))
-    if merges:
-        # Composed from the last and smallest step backwards, so that all the nodes are joined only once.
-        final = reduce(lambda later, merge: materialize(relabel(merge, "label", later)), reversed(merges))
-        labels = relabel(labels, "label", final)
-    return name_groups(labels)
+    spark = nodes.sparkSession
+    with ScratchFolder(spark) as steps, Rolling(spark) as state:
+        merges: list[DataFrame] = []
+        edges, n_edges = materialize_and_count(_simple(edges), into=state)
+        while n_edges:
+            merges.append(merge := _choose_merges(edges, seed=len(merges), into=steps))
+            edges, n_edges = materialize_and_count(_simple(relabel(relabel(edges, "a", merge), "b", merge)), into=state)
+        labels = nodes.withColumn("label", F.col("node"))
+        if merges:
+            # Composed from the last and smallest step backwards, so that all the nodes are joined only once.
+            final = merges.pop()
+            for merge in reversed(merges):
+                final = state.store(relabel(merge, "label", final))
+            labels = relabel(labels, "label", final)
+        return name_groups(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -54,12 +56,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_merges(edges: DataFrame, seed: int, into: ScratchFolder) -> DataFrame:
     """Each node picks its first neighbour in a random order, and merges into where a few such picks lead.
 
     A path of picks ends in two nodes that pick each other, so the smaller of two successive stops is taken.
     """
     first_neighbour = F.min(F.struct(F.xxhash64(F.lit(seed), "b"), "b"))["b"]
-    picks = materialize(both_directions(edges).groupBy(F.col("a").alias("node")).agg(first_neighbour.alias("label")))
-    stops = relabel(relabel(picks, "label", picks).withColumn("next", F.col("label")), "next", picks)
-    return materialize(stops.select("node", F.least("label", "next").alias("label")))
+    choices = both_directions(edges).groupBy(F.col("a").alias("node")).agg(first_neighbour.alias("label"))
+    with materialized(choices) as picks:
+        stops = relabel(relabel(picks, "label", picks).withColumn("next", F.col("label")), "next", picks)
+        return into.store(stops.select("node", F.least("label", "next").alias("label")))

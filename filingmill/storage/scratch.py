@@ -33,6 +33,10 @@ class ScratchFolder(Location):
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Free the folder now."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
@@ -42,22 +46,50 @@ class ScratchFolder(Location):
             raise OSError(f"Cannot move {old_name} to {new_name} in {self.uri}")
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write rows here and return a plain scan of them."""
-        target = f"{self.uri}/rows"
+        """Write rows into a new table here and return a plain scan of them."""
+        target = f"{self.uri}/rows-{uuid.uuid4().hex}"
         rows.write.parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
 
+class Rolling:
+    """The state of a loop. Storing a new state frees the one before; the last goes at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: ScratchFolder | None = None
+
+    def __enter__(self) -> "Rolling":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._replace(None)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows, which may be computed from the state before, and return a plain scan of them."""
+        folder = ScratchFolder(self._spark)
+        stored = folder.store(rows)
+        self._replace(folder)
+        return stored
+
+    def _replace(self, folder: ScratchFolder | None) -> None:
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Spark then also knows their real size when it plans a join."""
     return ScratchFolder(rows.sparkSession).store(rows)
 
 
-def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    rows: DataFrame, condition: Column | None = None, into: ScratchFolder | Rolling | None = None
+) -> tuple[DataFrame, int]:
     """As ``materialize``, counting in the same pass all rows or those that meet a condition."""
     observation = Observation()
     counter = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, counter.alias("n")))
+    stored = (into or ScratchFolder(rows.sparkSession)).store(rows.observe(observation, counter.alias("n")))
     return stored, observation.get["n"]
 
 
