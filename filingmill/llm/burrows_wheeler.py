@@ -22,7 +22,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
         order, sorted_depth = np.argsort(keys), sorted_depth * n_parts
         if sorted_depth >= depth:
             return order
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
