@@ -9,7 +9,6 @@ A hash collision only sends some text that need not have been sent.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,13 +20,10 @@ from pyspark.sql import functions as F
 
 from filingmill.llm import batches
 
-# The anchors of this much text are compared in one task.
-BUCKET_TEXT_BYTES = 10 * 2**20
+# Texts are dealt into blocks of about this size, and anchors into as many buckets as there are blocks.
+BLOCK_TEXT_BYTES = 6 * 2**20
 # Homes and passages cover at most this many windows, so that long documents are spread like short ones.
 STRETCH = 8192
-# An anchor that one block of documents has more often than this is known to be common without asking.
-COMMON_COUNT = 128
-COMMON = -1
 HASHED_AT_ONCE = 2**15
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,21 +32,23 @@ def shared_passages(texts: DataFrame, min_length: int) -> DataFrame:
     """The passages of ``text`` (bytes) that may share ``min_length`` bytes with a text of another ``rank``.
 
     Returns ``rank``, ``digest``, ``start``, ``home`` and ``text``. No window is in two passages of its text, and all
-    the passages that hold one window have one home. Only hashes are shuffled to find them.
+    the passages that hold one window have one home. A block asks about each of its anchors once, however many of its
+    texts have it, so no bucket grows with a group of copies.
     """
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    anchoring = _Anchoring(min_length, max(math.ceil(n_bytes / BUCKET_TEXT_BYTES), 1), COMMON_COUNT, STRETCH)
-    # One shuffle serves both passes over the texts. It makes each block a fair sample of the corpus, and the order
-    # makes it the same block when a task runs again.
-    texts = texts.repartition("rank").sortWithinPartitions("rank", "digest")
-    sightings = texts.mapInArrow(
-        anchoring.sightings, "bucket long, salt long, hashes array<int>, ranks array<long>, stretches array<int>"
+    rows = texts.groupBy("rank", "digest", F.length("text").alias("size")).count()
+    n_bytes, most_repeats = rows.agg(F.sum("size"), F.max("count")).first()
+    if most_repeats != 1:
+        texts = texts.distinct()
+    anchoring = _Anchoring(min_length, math.ceil((n_bytes or 1) / BLOCK_TEXT_BYTES), STRETCH)
+    # Both passes over the blocks read the same shuffle.
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("rank", "digest"), F.lit(anchoring.n_buckets))).groupBy("block")
+    questions = blocks.applyInArrow(
+        lambda block: anchoring.first_sightings(block),
+        "bucket long, block long, hashes array<int>, ranks array<long>, stretches array<int>, shared array<boolean>",
     )
-    homes = sightings.groupBy("bucket", "salt").applyInArrow(_homes, "rank long, anchors array<long>, homes array<long>")
-    replies = F.collect_list(F.struct("anchors", "homes"))
-    per_text = homes.groupBy("rank").agg(*(F.flatten(replies[name]).alias(name) for name in ("anchors", "homes")))
-    return texts.join(per_text.hint("merge"), "rank").mapInArrow(
-        anchoring.passages, "rank long, digest long, start long, home long, text binary"
+    answers = questions.groupBy("bucket").applyInArrow(_homes, "block long, anchors array<long>, homes array<long>")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, homes: anchoring.passages(block, homes), "rank long, digest long, start long, home long, text binary"
     )
 
 
@@ -69,50 +67,43 @@ class _Anchoring:
 
     min_length: int
     n_buckets: int
-    common_count: int
     stretch: int
 
-    def sightings(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors of each block, as one row of arrays per bucket.
-
-        A common anchor sends one sighting to its bucket, which makes it common for all blocks. Its other sightings
-        go to a salted bucket of this block alone, so no bucket grows with a hot group of copies.
-        """
-        for block in batches.text_blocks(rows, 2 * batches.BLOCK_BYTES):
-            found = self._segments(*batches.text_bytes(block["text"]))
-            distinct, counts = np.unique(found.anchor, return_counts=True)
-            is_common = np.isin(found.anchor, distinct[counts > self.common_count], kind="sort")
-            salted = is_common.copy()
-            salted[np.flatnonzero(is_common)[np.unique(found.anchor[is_common], return_index=True)[1]]] = False
-            group = (found.anchor >> 32) * 2 + salted
-            order = np.argsort(group.astype(np.min_scalar_type(2 * self.n_buckets)), kind="stable")
-            bounds = batches.run_bounds(group[order])
-            groups = group[order[bounds[:-1]]]
-            lists = {
-                "hashes": found.anchor.astype(np.int32),
-                "ranks": block["rank"].to_numpy()[found.text],
-                "stretches": np.where(is_common, COMMON, found.start // self.stretch).astype(np.int32),
-            }
-            salt = (block["rank"][0].as_py() ^ block["digest"][0].as_py()) | 1
-            arrays = {name: batches.list_array(values[order], bounds) for name, values in lists.items()}
-            yield pa.record_batch({"bucket": groups // 2, "salt": groups % 2 * salt, **arrays})
-
-    def passages(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_sightings(self, block: pa.Table) -> pa.Table:
+        """Where a block first has each anchor and whether another of its texts has it, as a row of arrays per bucket."""
+        block = block.sort_by("rank")
+        found = self._segments(*batches.text_bytes(block["text"].combine_chunks()))
+        ranks, order = block["rank"].to_numpy()[found.text], np.argsort(found.anchor)
+        groups = batches.run_bounds(found.anchor[order])[:-1]
+        firsts, shared = np.minimum.reduceat(order, groups), np.zeros(len(order), bool)
+        shared[firsts] = ranks[firsts] != ranks[np.maximum.reduceat(order, groups)]
+        # Within a bucket they keep the order of the texts, in which the ranks compress well.
+        firsts = np.sort(found.anchor[firsts] >> 32 << 32 | firsts) & 0xFFFFFFFF
+        buckets = found.anchor[firsts] >> 32
+        bounds = batches.run_bounds(buckets)
+        lists = {
+            "hashes": found.anchor.astype(np.int32),
+            "ranks": ranks,
+            "stretches": (found.start // self.stretch).astype(np.int32),
+            "shared": shared,
+        }
+        arrays = {name: batches.list_array(values[firsts], bounds) for name, values in lists.items()}
+        return pa.table({"bucket": buckets[bounds[:-1]], "block": pa.repeat(block["block"][0], len(bounds) - 1), **arrays})
+
+    def passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Cut out the runs of windows whose anchors are shared and have one home."""
-        for block in batches.text_blocks(rows):
-            data, offsets = batches.text_bytes(block["text"])
-            found = self._segments(data, offsets)
-            reply = pc.index_in(found.anchor, value_set=block["anchors"].flatten()).fill_null(-1).to_numpy()
-            homes = block["homes"].flatten().to_numpy()[reply]
-            bounds = batches.run_bounds(found.text, found.start // self.stretch, reply >= 0, homes)
-            shared = reply[bounds[:-1]] >= 0
-            first, last = bounds[:-1][shared], bounds[1:][shared] - 1
-            text, start = found.text[first], found.start[first]
-            lengths = found.end[last] - start + self.min_length - 1
-            content = data[batches.ranges(offsets[text] + start, lengths)]
-            passages = batches.binary_array(content, batches.offsets_of(lengths))
-            owners = {name: block[name].take(text) for name in ("rank", "digest")}
-            yield pa.record_batch({**owners, "start": start, "home": homes[first], "text": passages})
+        data, offsets = batches.text_bytes(block["text"].combine_chunks())
+        found = self._segments(data, offsets)
+        answer = pc.index_in(found.anchor, value_set=pc.list_flatten(answers["anchors"])).fill_null(-1).to_numpy()
+        homes = np.append(pc.list_flatten(answers["homes"]).to_numpy(), 0)[answer]
+        bounds = batches.run_bounds(found.text, found.start // self.stretch, answer >= 0, homes)
+        shared = answer[bounds[:-1]] >= 0
+        first, last = bounds[:-1][shared], bounds[1:][shared] - 1
+        text, start = found.text[first], found.start[first]
+        lengths = found.end[last] - start + self.min_length - 1
+        content = batches.substrings(data, offsets[text] + start, lengths)
+        owners = {name: block[name].take(text) for name in ("rank", "digest")}
+        return pa.table({**owners, "start": start, "home": homes[first], "text": content})
 
     def _segments(self, data: np.ndarray, offsets: np.ndarray) -> _Segments:
         n_windows = np.maximum(np.diff(offsets) - self.min_length + 1, 0)
@@ -153,28 +144,23 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _homes(bucket: pa.Table) -> pa.Table:
-    """Tell each text which of its anchors in this bucket are shared, and their homes."""
-    hashes, ranks, stretches = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "ranks", "stretches"))
+    """Tell each block which of its anchors in this bucket are shared, and their homes."""
+    hashes, ranks, stretches, shared = (
+        pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "ranks", "stretches", "shared")
+    )
     order = np.sort(hashes.astype(np.int64) << 32 | np.arange(len(hashes))) & 0xFFFFFFFF
-    hashes, ranks, stretches = hashes[order], ranks[order], stretches[order]
-    bounds = batches.run_bounds(hashes)
+    bounds = batches.run_bounds(hashes[order])
+    anchor = np.empty_like(order)
+    anchor[order] = batches.owners(np.diff(bounds))
 
     def least(values: np.ndarray) -> np.ndarray:
-        return np.repeat(np.minimum.reduceat(values, bounds[:-1]), np.diff(bounds))
-
-    first_rank, is_common = least(ranks), least(stretches) == COMMON
-    in_first = ranks == first_rank
-    first_stretch = least(np.where(in_first, stretches, np.iinfo(np.int32).max))
-    shared = np.flatnonzero(is_common | ~least(in_first))
-    shared = shared[np.argsort(ranks[shared], kind="stable")]
-    shared = shared[batches.run_bounds(ranks[shared], hashes[shared])[:-1]]
-    homes = _scramble(first_rank[shared].view(np.uint64)).view(np.int64) + first_stretch[shared]
-    anchors = bucket["bucket"][0].as_py() << 32 | hashes[shared].view(np.uint32).astype(np.int64)
-    per_text = batches.run_bounds(ranks[shared])
-    return pa.table(
-        {
-            "rank": ranks[shared[per_text[:-1]]],
-            "anchors": batches.list_array(anchors, per_text),
-            "homes": batches.list_array(np.where(is_common[shared], COMMON, homes), per_text),
-        }
-    )
+        return np.minimum.reduceat(values[order], bounds[:-1])[anchor]
+
+    first_rank = least(ranks)
+    first_stretch = least(np.where(ranks == first_rank, stretches, np.iinfo(np.int32).max))
+    answered = np.flatnonzero(~least((ranks == first_rank) & ~shared))
+    anchors = bucket["bucket"][0].as_py() << 32 | hashes[answered].view(np.uint32).astype(np.int64)
+    homes = _scramble(first_rank[answered].view(np.uint64)).view(np.int64) + first_stretch[answered]
+    per_block = np.searchsorted(answered, batches.offsets_of(pc.list_value_length(bucket["hashes"]).to_numpy()))
+    arrays = {"anchors": batches.list_array(anchors, per_block), "homes": batches.list_array(homes, per_block)}
+    return pa.table({"block": bucket["block"], **arrays}).filter(np.diff(per_block) > 0)

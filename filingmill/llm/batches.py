@@ -62,6 +62,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of some stretches of bytes, which may overlap."""
+    parts = [data[ranges(starts[first:end], lengths[first:end])] for first, end in block_bounds(lengths, BLOCK_BYTES)]
+    return binary_array(np.concatenate([data[:0], *parts]), offsets_of(lengths))
+
+
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated elements of some lists of numbers, and the lists' offsets in them."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -103,8 +103,7 @@ def _search_shard(shard: pa.Table, min_length: int) -> pa.Table:
     results = [spans(runs[:-1][removed], np.diff(runs)[removed], pa.nulls(removed.sum(), pa.binary()))]
     if shard["is_split"][0].as_py():
         kept = np.flatnonzero(~is_repeat)
-        windows = np.lib.stride_tricks.sliding_window_view(data, min_length)[place[kept]]
-        results.append(spans(kept, 1, batches.binary_array(windows.ravel(), np.arange(len(kept) + 1) * min_length)))
+        results.append(spans(kept, 1, batches.substrings(data, place[kept], np.full(len(kept), min_length))))
     return pa.concat_tables(results)
 
 
