@@ -72,7 +72,8 @@ def _secret(random: Random) -> Finding:
 
 def _look_alike(random: Random) -> Finding:
     words = random.choices(DICTIONARY, k=random.randint(2, 5))
-    identifier = random.choice(["_".join(words), "_".join(words).upper(), "/".join(words), "".join(map(str.title, words))])
+    case = random.choice([str.lower, str.upper, str.title])
+    one_word, identifier = case(words[0]), random.choice(["", "_", "/"]).join(map(case, words))
     placeholder = random.choice(
         [identifier, f"<{'-'.join(words)}>", f"${{{'_'.join(words).upper()}}}", "".join(words), "0123456789abcdef"]
     )
@@ -83,7 +84,7 @@ def _look_alike(random: Random) -> Finding:
     bare = (identifier, long_word.upper(), long_word[:2].upper() + long_word[2:], number, random_id, _opaque(random))
     return random.choice(
         [
-            *(_assigned(random, SECRET_NAMES, value) for value in (placeholder, placeholder, masked)),
+            *(_assigned(random, SECRET_NAMES, value) for value in (placeholder, placeholder, masked, one_word)),
             *(_assigned(random, HARMLESS_NAMES, value) for value in (_opaque(random), random_id)),
             *(_assigned(random, OTHER_NAMES, value) for value in (identifier, _word(random) + _word(random), number)),
             *(("", value, "") for value in bare),

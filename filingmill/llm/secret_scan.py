@@ -33,13 +33,13 @@ NEIGHBOURHOOD = 48
 
 # Words that are common in identifiers and placeholders, and that a random key has only by chance.
 DICTIONARY = tuple(
-    """access account admin api application auth base buffer build cache change class client code config connection
-    content context control create data default delete demo dummy enter env error event example factory fake false
-    field file format function get goes group handler header here host index input insert internal item key length
-    list load local login manager message method model module name none null number object option output page pass
-    password path placeholder private process project provider public read redacted replace request required resource
-    response result sample secret server service session set setting source state store string system table temp test
-    text the this time todo token true type update user util value version view word write your""".split()
+    """access account admin api application auth base basic bearer buffer build cache change class client code config
+    connection content context control create data default delete demo dummy enter env error event example factory
+    fake false field file format function get goes group handler header here host index input insert internal item key
+    length list load local login manager message method model module name none null number object option output page
+    pass password path placeholder private process project provider public read redacted replace request required
+    resource response result sample secret server service session set setting source state store string system table
+    temp test text the this time todo token true type update user util value version view word write your""".split()
 )
 
 
@@ -127,8 +127,11 @@ def _split(text: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """A text's candidate ``values``, the ``gaps`` around them, and their ``features``."""
 
     def described(values: Column, gaps: Column) -> Column:
-        features = F.transform(values, lambda value, i: _features(value, gaps[i], gaps[i + 1], path, dictionary))
-        return F.struct(values.alias("values"), gaps.alias("gaps"), features.alias("features"))
+        def features(value: Column, index: Column) -> Column:
+            before = F.concat_ws("", F.get(values, index - 1), gaps[index])
+            return _features(value, before, gaps[index + 1], path, dictionary)
+
+        return F.struct(values.alias("values"), gaps.alias("gaps"), F.transform(values, features).alias("features"))
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array())
