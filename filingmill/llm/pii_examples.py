@@ -44,14 +44,15 @@ REPEATS = (
     "The file is marked {shouted_surname} on the cover.",
 )
 LOOK_ALIKES = (
-    "{Thing} did not work.",
-    "Later, {Thing} was closed.",
-    "Nobody had used {Thing} since. It was {Thing}'s last release.",
     "{Thing} {Other} {Organisation} published the figures in {year}.",
     "It is sold by the {Thing} {Organisation}, Version {small}.{small}.",
     "We flew from {Thing} to {Other} in {year}.",
     "The {Thing} {Other} Festival drew {small} bands and {large} guests.",
     "Order {large} holds {small} parts of type {code}.",
+    "The best one {link} {Thing} and not {Other}.",
+    "It was stopped {link} {Other} for a week.",
+    "The serial {link} {code} on the box.",
+    "{Link} {Link} {Link} {Other} is only a headline.",
     "{Greeting} all, the {street} was closed.",
     "Take the {identifier} into the next room. {Role} and date are missing.",
 )
@@ -76,7 +77,9 @@ def starter_annotations(docs: DataFrame, n_examples: int = 1_000, *, text_col: s
 
 
 def _example(excerpt: str, random: Random) -> tuple[str, list[dict]]:
+    # Things are repeated in the very sentences that people are, so only an introduction can tell the two apart.
     templates = random.sample(LOOK_ALIKES, random.randint(0, 2))
+    templates += [repeat.replace("surname", "Thing") for repeat in random.sample(REPEATS, random.randint(0, 3))]
     if random.random() < 0.7:
         templates += [random.choice(INTRODUCTIONS), *random.sample(REPEATS, random.randint(0, 3))]
     if random.random() < 0.5:
@@ -106,7 +109,8 @@ def _values(random: Random) -> dict[str, str]:
 
     words = {name: random.choice(listed.split()) for name, listed in WORD_CLASSES.items()}
     words |= {name.capitalize(): word.capitalize() for name, word in words.items()}
-    surname, letter, number = proper_noun(), random.choice(string.ascii_uppercase), random.randint(1, 2_000)
+    surname, thing = proper_noun(), proper_noun()
+    letter, number = random.choice(string.ascii_uppercase), random.randint(1, 2_000)
     given_name = random.choice([words["Given_name"], proper_noun(), f"{words['Given_name']} {letter}."])
     addresses = [
         f"{number} {proper_noun()} {words['Street']}",
@@ -122,10 +126,11 @@ def _values(random: Random) -> dict[str, str]:
         "common_name": f"{words['Given_name']} {surname}",
         "address": random.choice(addresses),
         "account": random.choice([digits(9), letter + digits(8), f"{digits(3)}-{digits(2)}-{digits(4)}"]),
-        "Thing": proper_noun(),
+        "Thing": thing,
+        "shouted_Thing": thing.upper(),
         "Other": proper_noun(),
         "year": str(random.randint(1900, 2030)),
         "small": str(random.randint(1, 40)),
         "large": digits(random.randint(4, 12)),
-        "code": letter + digits(random.randint(1, 8)),
+        "code": letter + digits(random.randint(1, 16)),
     }
