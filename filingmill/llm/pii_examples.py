@@ -53,6 +53,8 @@ LOOK_ALIKES = (
     "It was stopped {link} {Other} for a week.",
     "The serial {link} {code} on the box.",
     "{Link} {Link} {Link} {Other} is only a headline.",
+    "The choices are:\n{letter}. {Thing} comes first.\n",
+    "We went with plan {letter}. {Other} was the next step.",
     "{Greeting} all, the {street} was closed.",
     "Take the {identifier} into the next room. {Role} and date are missing.",
 )
@@ -129,6 +131,7 @@ def _values(random: Random) -> dict[str, str]:
         "Thing": thing,
         "shouted_Thing": thing.upper(),
         "Other": proper_noun(),
+        "letter": letter,
         "year": str(random.randint(1900, 2030)),
         "small": str(random.randint(1, 40)),
         "large": digits(random.randint(4, 12)),
