@@ -14,8 +14,11 @@ from tokenizers import Tokenizer
 from filingmill.llm import batches, bin_completion, columns, vocabularies
 from filingmill.storage.scratch import materialize_and_count
 
+PIECE = "piece int, start long, length long, token_ids binary"
 TOKEN_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 256
+# No word holds this, so as a special token it shows where the ids of one word end.
+SEPARATOR = "\n"
 # A tokenizer that encodes this as it encodes its words one by one is taken to ignore white space.
 PROBE = " It's  two\twords,\r\n\nor 12 3?\x0b\x0c(Über-all) "
 
@@ -39,7 +42,7 @@ def tokenize(
     definition = vocabularies.read(docs.sparkSession, tokenizer_path)
 
     def to_pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(Tokenizer.from_buffer(definition))
+        encode = _encoder(definition)
         for block in batches.text_blocks(rows, 2 * batches.BLOCK_BYTES):
             ids, offsets = encode(block["text"])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
@@ -51,7 +54,7 @@ def tokenize(
             yield pa.record_batch(arrays, names=schema.names)
 
     texts = docs.select(F.col(id_col).alias("id"), columns.readable(text_col).alias("text"))
-    schema = StructType([texts.schema["id"], *StructType.fromDDL("piece int, start long, length long, token_ids binary")])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(PIECE)])
     return texts.mapInArrow(to_pieces, schema).withColumnRenamed("id", id_col)
 
 
@@ -69,9 +72,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_000, st
     numbering = F.when(length.between(1, capacity), F.monotonically_increasing_id()).otherwise(unfit)
     # Storing the rows fixes their numbers, whichever tasks run again later.
     stored, n_short = materialize_and_count(pieces.withColumn(number, numbering), length < capacity)
-    shard = F.pmod(F.xxhash64(number), F.lit(max(math.ceil(n_short / shard_pieces), 1)))
+    n_shards = max(math.ceil(n_short / shard_pieces), 1)
+    shard = F.pmod(F.xxhash64(number), F.lit(n_shards))
     short = stored.where(length < capacity).select(F.col(number).alias("key"), length, shard.alias("shard"))
-    places = short.groupBy("shard").applyInArrow(
+    # A shard is little data and much work. Left to itself, Spark would pack all of them into a few tasks.
+    n_tasks = min(4 * n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = short.repartition(n_tasks, "shard").groupBy("shard")
+    places = shards.applyInArrow(
         lambda rows: _pack_shard(rows, capacity, steps_per_piece), "key long, sequence_id long, offset long"
     )
     place = columns.unused_name(stored, "place")
@@ -102,11 +109,11 @@ def _pack_shard(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Tabl
     return pa.table({"key": keys, "sequence_id": keys[first_slot], "offset": starts - starts[first_slot]})
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """From texts to ids and offsets. Where white space only separates words, each distinct word is encoded once."""
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    cache = batches.WordCache(partial(_encode_words, tokenizer))
+    tokenizer, separating = _load(definition), _load(definition)
+    separating.add_special_tokens([SEPARATOR])
+    cache = batches.WordCache(partial(_encode_words, separating))
 
     def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
@@ -121,11 +128,20 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.
     return word_by_word if np.array_equal(word_by_word(probe)[0], whole_texts(probe)[0]) else whole_texts
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, n_tokens = [], np.zeros(len(words), np.int64)
+def _load(definition: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def _encode_words(separating: Tokenizer, words: pa.Array) -> pa.Array:
+    """Encode many words per call, and cut the ids at the separators."""
+    parts = [np.empty(0, np.uint32)]
     for first in range(0, len(words), WORDS_PER_CALL):
-        chunk = words[first : first + WORDS_PER_CALL].cast(pa.string()).to_pylist()
-        encoding = tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        np.add.at(n_tokens[first:], encoding.word_ids, 1)
-    return batches.list_array(np.array(ids, np.uint32), batches.offsets_of(n_tokens))
+        chunk = words[first : first + WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False)
+        (encoding,) = separating.encode_batch_fast([SEPARATOR.join(chunk) + SEPARATOR], add_special_tokens=False)
+        parts.append(np.array(encoding.ids, np.uint32))
+    ids = np.concatenate(parts)
+    ends = np.flatnonzero(ids == separating.token_to_id(SEPARATOR))
+    return batches.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
