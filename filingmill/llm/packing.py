@@ -1,26 +1,20 @@
 """Pack tokenized documents into training sequences, cutting only the documents that are longer than a sequence."""
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from filingmill.llm import batches, bin_completion, columns, vocabularies
+from filingmill.llm.token_ids import encoder
 from filingmill.storage.scratch import materialize_and_count
 
 PIECE = "piece int, start long, length long, token_ids binary"
 TOKEN_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 256
-# No word holds this, so as a special token it shows where the ids of one word end.
-SEPARATOR = "\n"
-# A tokenizer that encodes this as it encodes its words one by one is taken to ignore white space.
-PROBE = " It's  two\twords,\r\n\nor 12 3?\x0b\x0c(Über-all) "
 
 
 def tokenize(
@@ -42,7 +36,7 @@ def tokenize(
     definition = vocabularies.read(docs.sparkSession, tokenizer_path)
 
     def to_pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
+        encode = encoder(definition)
         for block in batches.text_blocks(rows, 2 * batches.BLOCK_BYTES):
             ids, offsets = encode(block["text"])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
@@ -107,41 +101,3 @@ def _pack_shard(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Tabl
     keys[np.argsort(sizes, kind="stable")] = shard["key"].to_numpy()
     first_slot, starts = np.repeat(batches.offsets_of(n_slots)[:-1], n_slots), batches.offsets_of(sizes)[:-1]
     return pa.table({"key": keys, "sequence_id": keys[first_slot], "offset": starts - starts[first_slot]})
-
-
-def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """From texts to ids and offsets. Where white space only separates words, each distinct word is encoded once."""
-    tokenizer, separating = _load(definition), _load(definition)
-    separating.add_special_tokens([SEPARATOR])
-    cache = batches.WordCache(partial(_encode_words, separating))
-
-    def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return batches.list_values(pa.array(ids, pa.list_(pa.uint32())))
-
-    def word_by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = batches.split_words(*batches.text_bytes(texts))
-        ids, word_offsets = batches.list_values(cache.look_up(words.values))
-        return ids, word_offsets[words.text_offsets]
-
-    probe = pa.array([PROBE])
-    return word_by_word if np.array_equal(word_by_word(probe)[0], whole_texts(probe)[0]) else whole_texts
-
-
-def _load(definition: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
-
-
-def _encode_words(separating: Tokenizer, words: pa.Array) -> pa.Array:
-    """Encode many words per call, and cut the ids at the separators."""
-    parts = [np.empty(0, np.uint32)]
-    for first in range(0, len(words), WORDS_PER_CALL):
-        chunk = words[first : first + WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False)
-        (encoding,) = separating.encode_batch_fast([SEPARATOR.join(chunk) + SEPARATOR], add_special_tokens=False)
-        parts.append(np.array(encoding.ids, np.uint32))
-    ids = np.concatenate(parts)
-    ends = np.flatnonzero(ids == separating.token_to_id(SEPARATOR))
-    return batches.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
