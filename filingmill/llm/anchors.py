@@ -41,14 +41,16 @@ def shared_passages(texts: DataFrame, min_length: int) -> DataFrame:
         texts = texts.distinct()
     anchoring = _Anchoring(min_length, math.ceil((n_bytes or 1) / BLOCK_TEXT_BYTES), STRETCH)
     # Both passes over the blocks read the same shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("rank", "digest"), F.lit(anchoring.n_buckets))).groupBy("block")
+    number = F.pmod(F.xxhash64("rank", "digest"), F.lit(anchoring.n_buckets))
+    blocks = texts.withColumn("block", number).groupBy("block")
     questions = blocks.applyInArrow(
         lambda block: anchoring.first_sightings(block),
         "bucket long, block long, hashes array<int>, ranks array<long>, stretches array<int>, shared array<boolean>",
     )
     answers = questions.groupBy("bucket").applyInArrow(_homes, "block long, anchors array<long>, homes array<long>")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, homes: anchoring.passages(block, homes), "rank long, digest long, start long, home long, text binary"
+        lambda block, homes: anchoring.passages(block, homes),
+        "rank long, digest long, start long, home long, text binary",
     )
 
 
@@ -70,7 +72,7 @@ class _Anchoring:
     stretch: int
 
     def first_sightings(self, block: pa.Table) -> pa.Table:
-        """Where a block first has each anchor and whether another of its texts has it, as a row of arrays per bucket."""
+        """Where a block first has each anchor and whether another of its texts has it too; one row per bucket."""
         block = block.sort_by("rank")
         found = self._segments(*batches.text_bytes(block["text"].combine_chunks()))
         ranks, order = block["rank"].to_numpy()[found.text], np.argsort(found.anchor)
@@ -88,7 +90,8 @@ class _Anchoring:
             "shared": shared,
         }
         arrays = {name: batches.list_array(values[firsts], bounds) for name, values in lists.items()}
-        return pa.table({"bucket": buckets[bounds[:-1]], "block": pa.repeat(block["block"][0], len(bounds) - 1), **arrays})
+        sender = pa.repeat(block["block"][0], len(bounds) - 1)
+        return pa.table({"bucket": buckets[bounds[:-1]], "block": sender, **arrays})
 
     def passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Cut out the runs of windows whose anchors are shared and have one home."""

@@ -132,8 +132,8 @@ def gradients(weights: Weights, features: np.ndarray, bag_sizes: np.ndarray, lab
     by_relevance = by_value * (value - np.repeat(pooled, bag_sizes))
     by_product = np.outer(by_relevance, weights["relevance"])
     by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-    by_encoding = np.outer(by_value, weights["output"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
-    by_encoding *= 1 - encoding**2
+    through_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+    by_encoding = (np.outer(by_value, weights["output"]) + through_attention) * (1 - encoding**2)
     return {
         "encoder": features.T @ by_encoding,
         "encoder_bias": by_encoding.sum(axis=0),

@@ -1,4 +1,4 @@
-"""Each corpus operator with its usual settings, on the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
+"""Each corpus operator with its usual settings, on a folder's ``documents``, ``labels`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -17,7 +17,7 @@ from filingmill.llm.columns import count_characters, let
 
 # Candidates: a private key block, a value after "=" or ":", and a long run of token characters that is no plain word.
 KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
-ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[\x21-\x7E&&[^"'`,;:=&@()\[\]]]{6,}+={0,2}(?<!\.)"""
+ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[\x21-\x7E&&[^"'`,;:=&@()\[\]]]{6,}={0,2}(?<!\.)"""
 TOKEN_RUN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,4}(?:={1,2}+(?![\w\"']))?"
 CANDIDATE = rf"(?<![\w+/-])(?:{KEY_BLOCK}|{ASSIGNED_VALUE}|{TOKEN_RUN})"
 

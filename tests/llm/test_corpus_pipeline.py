@@ -22,21 +22,22 @@ def data_dir(spark, tmp_path):
 
 
 def documents(spark, rows):
-    nothing = F.lit(None).cast("string")
-    return corpus(spark, rows).withColumns({"lang": nothing, "source": nothing, "n_chars": F.length("text").cast("long")})
+    nothing, length = F.lit(None).cast("string"), F.length("text").cast("long")
+    return corpus(spark, rows).withColumns({"lang": nothing, "source": nothing, "n_chars": length})
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     one_line = prose(4, 300, line_words=300)
     rows = [(1, prose(1, 50) + FOOTER), (2, prose(2, 50) + FOOTER), (3, f'{prose(3, 50)} token = "{TOKEN}"')]
     rows += [(4, one_line), (5, one_line.replace(" ", "  ")), (6, prose(6, 50).replace(" ", "### ")), *odd_rows(9_000)]
-    rows += [(n, prose(n, 40 + n % 30) if n % 2 else prose(n, 40 + n % 30).replace(" ", "$$$ ")) for n in range(100, 130)]
+    rows += [(n, prose(n, 40 + n % 30).replace(" ", " " if n % 2 else "$$$ ")) for n in range(100, 130)]
     docs, results = documents(spark, rows), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, data_dir))
         assert result.dtypes == docs.dtypes
         docs, results[name] = result, result.collect()
-        assert all(row.n_chars == len(row.text) and {row.kept, row.n_lines, row.redacted} == {"mine"} for row in results[name])
+        assert all(row.n_chars == len(row.text) for row in results[name])
+        assert all(row.kept == row.n_lines == row.redacted == "mine" for row in results[name])
     ids = {name: Counter(row.doc_id for row in kept) for name, kept in results.items()}
     texts = {name: {row.doc_id: row.text for row in kept} for name, kept in results.items()}
 

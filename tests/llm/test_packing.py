@@ -4,12 +4,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from filingmill.llm import bin_completion, packing, queries
+from filingmill.llm.token_ids import encoder
 from filingmill.llm.vocabularies import in_tokenizer_folder
 from filingmill.sources.frames import local_frame
 from tests.llm.support import corpus, odd_rows, prose, table
@@ -50,8 +53,8 @@ def test_the_search_is_optimal_where_best_fit_is_not():
     rng, n_improved = random.Random(1), 0
     for _ in range(400):
         capacity = rng.choice([10, 31, 100])
-        smallest, largest = rng.choice([(1, capacity), (capacity // 5, capacity // 2), (capacity // 6, capacity * 2 // 3)])
-        sizes = [rng.randint(smallest, largest) for _ in range(rng.randint(0, 11))]
+        low, high = rng.choice([(1, capacity), (capacity // 5, capacity // 2), (capacity // 6, capacity * 2 // 3)])
+        sizes = [rng.randint(low, high) for _ in range(rng.randint(0, 11))]
         bins = bin_completion.pack(sizes, capacity, 10**6)
         assert sorted(size for filled in bins for size in filled) == sorted(sizes)
         assert all(sum(filled) <= capacity for filled in bins)
@@ -83,6 +86,16 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark, name):
         assert sequences[row.sequence_id].token_ids[4 * row.offset : 4 * (row.offset + row.length)] == row.token_ids
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    rng, path = random.Random(3), Path.from_uri(in_tokenizer_folder("word_bpe_49k.json"))
+    parts = [*"aBİéßǅΣςя漢1.,!  \n\xa0\x1c\x85", "e\u0301", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5_000)]
+    texts += [f"A{chr(code)}{ending}" for code in range(0x21, 0x600) for ending in ("", ".", "b!?")]
+    ids, offsets = encoder(path.read_bytes())(pa.array(texts))
+    expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_equal_rows_are_spread_over_shards_and_keep_their_columns(spark):
     pieces = local_frame(spark, [(5, "mine", "mine")] * 600, "length long, number string, place string")
     placed = packing.pack(pieces, 20, shard_pieces=100).collect()

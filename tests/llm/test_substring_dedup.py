@@ -34,7 +34,7 @@ def brute_force(rows, length=50):
 def results(spark, rows, length=50):
     found = remove_repeated_substrings(corpus(spark, rows), length).collect()
     assert all(row.rank == row.found == "mine" for row in found)
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed_runs)), bytes(row.kept_bytes)) for row in found)
+    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed_runs)), row.kept_bytes) for row in found)
 
 
 def patchwork(n_documents):
@@ -72,7 +72,8 @@ def test_many_blocks_and_crowded_homes_give_the_same_result(spark, as_if_large,
     monkeypatch.setattr(anchors, "BLOCK_TEXT_BYTES", 20_000)
     monkeypatch.setattr(anchors, "STRETCH", 500)
     popular = prose(7, 80)
-    rows = [*patchwork(200), *((900 - n, f"{popular[: 5 * n]}{n}{popular[5 * n :]}") for n in range(100)), *odd_rows(99)]
+    near_copies = [(900 - n, f"{popular[: 5 * n]}{n}{popular[5 * n :]}") for n in range(100)]
+    rows = [*patchwork(200), *near_copies, *odd_rows(99)]
     assert results(spark, rows) == Counter(brute_force(rows))
 
 
