@@ -5,6 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from filingmill.network import names, submissions
 from filingmill.network.submissions import JointFilers
 from filingmill.sources.dataset import Dataset
+from filingmill.sources.warehouse import Warehouse
+
+
+def submission_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each submission once, with all its filers and one document path, and return the table."""
+    table = submissions.catalog_table(Warehouse.scratch(spark))
+    return table.replace(submissions.catalog(Dataset(spark, data_dir).raw_filings))
 
 
 def submitter_shares(spark: SparkSession, data_dir: str) -> DataFrame:

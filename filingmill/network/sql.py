@@ -1,8 +1,10 @@
 """DuckDB SQL for what this package's queries return, over views named after the tables. Tests compare with it."""
 
+from filingmill.plans.sql import real_day
+
 _LINKS = r"""
 listings AS (
-  SELECT cik, form_type, regexp_extract(filename, '/(\d{10}-\d\d-\d{6})\.txt$', 1) AS accession FROM raw_filings
+  SELECT *, regexp_extract(filename, '/(\d{10}-\d\d-\d{6})\.txt$', 1) AS accession FROM raw_filings
   WHERE regexp_full_match(cik, '[0-9]+') AND accession <> ''),
 members AS (SELECT DISTINCT cik, accession FROM listings),
 links AS (
@@ -81,3 +83,13 @@ SELECT x.name AS name_a, y.name AS name_b, count(*) / (x.n + y.n - count(*)) AS
 FROM grams AS x JOIN grams AS y ON x.gram = y.gram AND x.name < y.name
 GROUP BY x.name, y.name, x.n, y.n HAVING similarity >= 0.8
 """
+
+SUBMISSION_CATALOG = f"""
+WITH {_LINKS}
+SELECT accession, array_to_string(list_sort(list(DISTINCT cik) OVER w), ',') AS ciks,
+       count(DISTINCT cik) OVER w AS n_filers, count(DISTINCT filename) OVER w AS n_filenames,
+       filename, form_type, date_filed, min({real_day("index_file_date")}) OVER w AS first_listed
+FROM listings WINDOW w AS (PARTITION BY accession)
+QUALIFY row_number() OVER (PARTITION BY accession ORDER BY loaded_at DESC NULLS LAST, index_file_date DESC NULLS LAST,
+                           filename DESC, form_type DESC NULLS LAST, date_filed DESC NULLS LAST) = 1
+"""

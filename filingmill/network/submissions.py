@@ -3,19 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingmill.functions.dates import real_day
 from filingmill.functions.filings import DELAY_NOTICES, accession, submitter
 from filingmill.functions.text import is_digits, without_leading_zeros
 from filingmill.operators.affiliations import Affiliations
 from filingmill.operators.communities import communities
 from filingmill.operators.joins import lookup_join
 from filingmill.operators.ranking import share_of_total
+from filingmill.sources.tables import SnapshotTable
+from filingmill.sources.warehouse import Warehouse
 from filingmill.storage.scratch import materialize
 
+CATALOG_SCHEMA = (
+    "accession string, ciks string, n_filers bigint, n_filenames bigint, filename string, form_type string, "
+    "date_filed string, first_listed date"
+)
+
 
 def listings(raw: DataFrame) -> DataFrame:
-    """``cik``, ``accession`` and ``form_type`` of the raw rows that name a numeric filer and a submission."""
+    """The raw rows that name a numeric filer and a submission, with its ``accession``."""
     numbered = raw.where(is_digits(F.col("cik"))).withColumn("accession", accession(F.col("filename")))
-    return numbered.dropna(subset="accession").select("cik", "accession", "form_type")
+    return numbered.dropna(subset="accession")
+
+
+def catalog_table(warehouse: Warehouse) -> SnapshotTable:
+    """The result of ``catalog`` as it was last stored."""
+    return warehouse.snapshot_table("submissions", CATALOG_SCHEMA)
+
+
+def catalog(raw: DataFrame) -> DataFrame:
+    """One row per submission, so that a joint one is counted and downloaded once.
+
+    It lists all the filers, even those whose rows staging drops. Path, form and date are those of the row loaded
+    last. Sets are merged in every task before the one shuffle, so repeated rows cost nothing.
+    """
+    latest = F.max(F.struct("loaded_at", "index_file_date", "filename", "form_type", "date_filed"))
+    ciks = F.sort_array(F.collect_set("cik"))
+    return (
+        listings(raw)
+        .groupBy("accession")
+        .agg(
+            F.array_join(ciks, ",").alias("ciks"),
+            F.size(ciks).cast("bigint").alias("n_filers"),
+            F.size(F.collect_set("filename")).cast("bigint").alias("n_filenames"),
+            *(latest[name].alias(name) for name in ("filename", "form_type", "date_filed")),
+            F.min(real_day(F.col("index_file_date"))).alias("first_listed"),
+        )
+    )
 
 
 def submitter_shares(raw: DataFrame) -> DataFrame:
@@ -67,8 +101,8 @@ class JointFilers:
     def communities(self) -> DataFrame:
         """Every filer that has a partner, with its close community: that one's smallest cik and its size.
 
-        A tie grows with the logarithm of the submissions behind it, so that one prolific pair cannot outweigh
-        the rest of the network.
+        A set of filers weighs the logarithm of the number of its submissions, so that one prolific pair cannot
+        outweigh the rest of the network.
         """
-        members = communities(self.network.weighted_edges().withColumn("weight", F.log1p("weight")))
+        members = communities(self.network.distinct_groups().withColumn("weight", F.log1p("count")))
         return members.select("node", "group", "size").toDF("cik", "community_cik", "community_size")

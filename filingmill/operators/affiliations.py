@@ -5,9 +5,9 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.operators.components import both_directions, connected_components
+from filingmill.operators.components import both_directions, connected_components, stars
 from filingmill.operators.joins import find_hot_keys, lookup_join, salted_join, tiled_join
-from filingmill.storage.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import Rolling, ScratchFolder, materialize, materialize_and_count
 
 # A group with more members than this is a crowd, and its members are not linked pair by pair.
 CROWD_SIZE = 128
@@ -41,15 +41,11 @@ class Affiliations:
             pairs = pairs.union(_crowd_pairs(self._joint.where(self._is_crowd)))
         return pairs.groupBy("a", "b").count()
 
-    def weighted_edges(self) -> DataFrame:
-        """Edges ``a``, ``b`` and ``weight``; each member divides one unit of weight among its partners in a group.
-
-        A crowd is represented by a star around its smallest member.
-        """
-        edges = self._small_group_pairs().select("a", "b", (1 / (F.col("size") - 1)).alias("weight"))
-        if self._n_crowded:
-            edges = edges.unionByName(_stars(self._joint.where(self._is_crowd)).withColumn("weight", F.lit(0.5)))
-        return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    def distinct_groups(self) -> DataFrame:
+        """``group``, ``node``, ``size`` and ``count``, where the ``count`` groups with the same members are one."""
+        member_sets = materialize(self._joint.groupBy("group").agg(_set_fingerprint("node").alias("members")))
+        firsts = member_sets.groupBy("members").agg(F.min("group").alias("group"), F.count("*").alias("count"))
+        return lookup_join(self._joint, materialize(firsts.drop("members")), ["group"])
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -59,7 +55,8 @@ class Affiliations:
 
     def components(self) -> DataFrame:
         """``node``, ``group`` (the smallest node of its component) and ``size``, for all nodes."""
-        return connected_components(self.memberships.select("node").distinct(), _stars(self._joint))
+        with ScratchFolder(self._joint.sparkSession) as scratch:
+            return connected_components(self.memberships.select("node").distinct(), stars(self._joint, scratch))
 
     def page_rank(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """``node``, ``degree`` and ``score`` of every node with a partner. The scores sum to 1."""
@@ -67,6 +64,7 @@ class Affiliations:
         scores = self.degrees.withColumn("score", F.lit(1 / n_nodes))
         # Crossing a crowd uses the scores twice, which would double the plan with every iteration.
         stride = 1 if self._n_crowded else ITERATIONS_PER_QUERY
+        state = Rolling(scores.sparkSession)
         for iteration in range(1, iterations + 1):
             # Every partner also sends a 1, so the degree arrives with the score and needs no join of its own.
             shares = scores.select(
@@ -75,18 +73,26 @@ class Affiliations:
             received = self._sum_over_partners(shares)
             scores = received.withColumn("score", (1 - damping) / n_nodes + damping * F.col("score"))
             if iteration % stride == 0:
-                scores = materialize(scores)
+                scores = state.store(scores)
         return scores.select("node", "degree", "score")
 
     def distances(self, sources: DataFrame) -> DataFrame:
-        """For each ``node`` that can reach a source: the fewest ``hops`` and the smallest ``source`` that near."""
-        frontier, n_reached = materialize_and_count(sources.select("node", F.col("node").alias("source")).distinct())
+        """For each ``node`` that can reach a source: the fewest ``hops`` and the smallest ``source`` that near.
+
+        The smallest source is handed from nodes to their groups and on to the members, so no pair is formed.
+        """
+        smallest = F.min("source").alias("source")
+        hot_nodes, hot_groups = (find_hot_keys(self._joint, [key]) for key in ("node", "group"))
+        result = ScratchFolder(sources.sparkSession)
+        start = sources.select("node", F.col("node").alias("source")).distinct()
+        frontier, n_reached = materialize_and_count(start, into=result)
         rings = [frontier]
         while n_reached:
-            offers = self._offer_to_partners(frontier)
+            groups = salted_join(self._joint, frontier, ["node"], hot_nodes).groupBy("group").agg(smallest)
+            offers = salted_join(self._joint, groups, ["group"], hot_groups).groupBy("node").agg(smallest)
             # A partner of the newest ring is new, or lies in that ring or the one before.
             settled = reduce(DataFrame.union, rings[-2:])
-            frontier, n_reached = materialize_and_count(offers.join(settled, "node", "left_anti"))
+            frontier, n_reached = materialize_and_count(offers.join(settled, "node", "left_anti"), into=result)
             rings.append(frontier)
         return reduce(DataFrame.union, (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))
 
@@ -105,13 +111,6 @@ class Affiliations:
             received = received.unionByName(self._across_crowds(values, sums)).unionByName(own)
         return received.groupBy("node").agg(*sums)
 
-    def _offer_to_partners(self, sources: DataFrame) -> DataFrame:
-        smallest = [F.min("source").alias("source")]
-        received = self._along_links(sources)
-        if self._n_crowded:
-            received = received.unionByName(self._across_crowds(sources, smallest))
-        return received.groupBy("node").agg(*smallest)
-
     def _along_links(self, values: DataFrame) -> DataFrame:
         """Each node's values, addressed to every partner that it shares no crowd with."""
         sent = salted_join(self._links, values.withColumnRenamed("node", "a"), ["a"], self._hubs)
@@ -140,8 +139,8 @@ class Affiliations:
     @cached_property
     def _cohorts(self) -> DataFrame:
         """``node`` and ``cohort``, a 128-bit fingerprint of the set of crowds that the node is in."""
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")]
-        return materialize(self._joint.where(self._is_crowd).groupBy("node").agg(F.struct(*halves).alias("cohort")))
+        in_crowds = self._joint.where(self._is_crowd)
+        return materialize(in_crowds.groupBy("node").agg(_set_fingerprint("group").alias("cohort")))
 
     @cached_property
     def _large_cohorts(self) -> Column | None:
@@ -163,8 +162,6 @@ def _crowd_pairs(members: DataFrame) -> DataFrame:
     return matches.where(F.col("a") < F.col("b")).select("a", "b")
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Edges from each group's smallest member to the others, which connect it as well as all pairs would."""
-    centres = materialize(members.groupBy("group").agg(F.min("node").alias("a")))
-    spokes = lookup_join(members, centres, ["group"]).select("a", F.col("node").alias("b"))
-    return spokes.where(F.col("a") != F.col("b"))
+def _set_fingerprint(column: str) -> Column:
+    """An aggregate of 128 bits that tells sets of distinct values apart."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in ("high", "low")))

@@ -1,57 +1,117 @@
-"""Communities of a weighted graph by greedy modularity (the Louvain method; Blondel and others, 2008)."""
+"""Communities of nodes that meet in groups, by greedy modularity (the Louvain method; Blondel and others, 2008).
 
-from pyspark.sql import DataFrame
+A group of n members and weight w ties every two of them by w / (n - 1). Those ties are never written out: a node's
+tie to a community is a sum over its groups of how many members the community has there.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from filingmill.operators.components import both_directions, name_groups, relabel
+from filingmill.operators.components import connected_components, relabel, stars
 from filingmill.operators.joins import lookup_join
-from filingmill.storage.scratch import materialize, materialize_and_count
+from filingmill.storage.scratch import Rolling, ScratchFolder
+
+# The search has converged when modularity, which is at most 1, rises by less than this.
+MIN_GAIN = 1e-3
+
+
+def communities(memberships: DataFrame, resolution: float = 1.0, min_gain: float = MIN_GAIN) -> DataFrame:
+    """For each ``node``: ``group``, the smallest node of its community, and that community's ``size``.
+
+    A membership is a ``node`` and a ``group``, with the group's ``size`` (two or more) and ``weight``. Nodes move
+    while that raises modularity, then each community becomes one node of the next level, until a level gains nothing.
+    Last, a community that has fallen apart is split. A lower ``resolution`` gives larger communities.
+    """
+    spark = memberships.sparkSession
+    tie = (F.col("weight") / (F.col("size") - 1)).alias("tie")
+    with ScratchFolder(spark) as scratch, Rolling(spark) as levels, Rolling(spark) as assignments:
+        members = original = scratch.store(memberships.select("group", "node", "weight", tie, F.lit(1).alias("n")))
+        total_weight = members.agg(F.sum("weight")).first()[0] or 1.0
+        labels = members.select("node", F.col("node").alias("label")).distinct()
+        while True:
+            with ScratchFolder(spark) as level:
+                moves, gain = _move_nodes(members, total_weight, resolution, min_gain, level)
+                labels = assignments.store(relabel(labels, "label", moves))
+                if gain < min_gain:
+                    break
+                merged = relabel(members, "node", moves).groupBy("group", "node", "weight", "tie")
+                members = levels.store(merged.agg(F.sum("n").alias("n")))
+        inside = lookup_join(original, labels, ["node"]).select(F.struct("group", "label").alias("group"), "node")
+        return connected_components(labels.select("node"), stars(inside, scratch))
 
 
-def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4, resolution: float = 1.0) -> DataFrame:
-    """For each ``node`` of ``edges`` (``a``, ``b``, ``weight``): its community's smallest node and ``size``.
+def _move_nodes(
+    members: DataFrame, total_weight: float, resolution: float, min_gain: float, into: ScratchFolder
+) -> tuple[DataFrame, float]:
+    """The ``label`` of each ``node`` in the best state reached, and the modularity gained.
 
-    Nodes move to the neighbouring community that raises modularity most, for up to ``sweeps`` sweeps. Then each
-    community becomes one node of the next level. More levels, or a lower ``resolution``, give larger communities.
+    Nodes move at once and can get in each other's way, so a sweep that lowers modularity is taken back.
     """
-    links = materialize(both_directions(edges))
-    total_weight = links.agg(F.sum("weight")).first()[0] or 1.0
-    labels = links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
-    for level in range(levels):
-        moves = _move_nodes(links, resolution / total_weight, sweeps)
-        labels = relabel(labels, "label", moves)
-        if level + 1 < levels:
-            merged = relabel(relabel(links, "a", moves), "b", moves)
-            links = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    return name_groups(labels)
-
-
-def _move_nodes(links: DataFrame, penalty: float, sweeps: int) -> DataFrame:
-    strengths = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    state = materialize(strengths.withColumn("label", F.col("node")))
-    for sweep in range(sweeps):
-        state, n_restless = materialize_and_count(_sweep(links, state, penalty, sweep), F.col("restless"))
-        if not n_restless:
+    spark = members.sparkSession
+    strengths = members.groupBy("node").agg(F.sum(F.col("weight") * F.col("n")).alias("strength"))
+    proposal, best, history = strengths.withColumn("label", F.col("node")), None, []
+    for sweep in count():
+        trial = _Partition(members, proposal, total_weight, resolution, ScratchFolder(spark))
+        if best is None or trial.modularity > best.modularity:
+            best, trial = trial, best
+        if trial:
+            trial.folder.remove()
+        history.append(best.modularity)
+        if len(history) > 2 and history[-1] - history[-3] < min_gain:
             break
-    return state
-
-
-def _sweep(links: DataFrame, state: DataFrame, penalty: float, sweep: int) -> DataFrame:
-    """Move all nodes at once. Sweeps allow moves to heavier and to lighter communities in turn, so none swap."""
-    volumes = materialize(state.groupBy(F.col("label").alias("b")).agg(F.sum("strength").alias("volume")))
-    staying = state.select(F.col("node").alias("a"), F.col("label").alias("b"), F.lit(0.0).alias("weight"))
-    options = relabel(links.where(F.col("a") != F.col("b")), "b", state).unionByName(staying)
-    options = options.groupBy(F.col("a").alias("node"), "b").agg(F.sum("weight").alias("weight"))
-    options = lookup_join(lookup_join(options, volumes, ["b"]), state, ["node"])
-
-    is_home, strength = F.col("b") == F.col("label"), F.col("strength")
-    others_volume = F.col("volume") - F.when(is_home, strength).otherwise(0.0)
-    gain = F.round(F.col("weight") - penalty * strength * others_volume, 9)
-    community = F.struct(F.round("volume", 6).alias("volume"), F.col("b").alias("label"))
-    choices = options.groupBy("node", "strength").agg(
-        F.max(F.struct(gain, is_home, community.alias("community")))["community"].alias("best"),
-        F.max(F.when(is_home, community)).alias("home"),
-    )
-    best, home = F.col("best"), F.col("home")
-    destination = F.least(best, home) if sweep % 2 else F.greatest(best, home)
-    return choices.select("node", "strength", destination["label"].alias("label"), (best != home).alias("restless"))
+        # Among single nodes the lightest draws most, so starting that way gathers a group of any size in one sweep.
+        proposal = best.moved(to_heavier=sweep % 2 == 1)
+    with best.folder:
+        return into.store(best.state), history[-1] - history[0]
+
+
+class _Partition:
+    """Nodes with labels, the totals per group and label, and their modularity up to a constant."""
+
+    def __init__(
+        self, members: DataFrame, state: DataFrame, total_weight: float, resolution: float, folder: ScratchFolder
+    ):
+        self.folder = folder
+        self.state = folder.store(state)
+        self._penalty = resolution / total_weight
+        self._placed = lookup_join(members, self.state, ["node"])
+        expected, inside = Observation(), Observation()
+        volumes = self.state.groupBy("label").agg(F.round(F.sum("strength"), 6).alias("volume"))
+        volumes = folder.store(volumes.observe(expected, F.sum(F.col("volume") ** 2).alias("sum")))
+        totals = self._placed.groupBy("group", "weight", "tie", "label").agg(F.sum("n").alias("total"))
+        totals = lookup_join(totals, volumes, ["label"])
+        self._totals = folder.store(totals.observe(inside, F.sum(F.col("tie") * F.col("total") ** 2).alias("sum")))
+        surplus = (inside.get["sum"] or 0) - self._penalty * (expected.get["sum"] or 0)
+        self.modularity = round(surplus / total_weight, 9)
+
+    def moved(self, to_heavier: bool) -> DataFrame:
+        """The state after every node's best move. Moves go only to heavier or only to lighter ones, so none swap.
+
+        A group offers each member the community, other than its own, that draws most there. So it needs its first two.
+        """
+        draw = F.round(F.col("tie") * F.col("total") - self._penalty * F.col("weight") * F.col("volume"), 9)
+        strongest_first = Window.partitionBy("group").orderBy(-draw, "label")
+        ranked = self._totals.withColumn("rank", F.row_number().over(strongest_first))
+        own = F.struct("volume", "label", "total")
+        leading = F.sort_array(F.collect_list(F.struct("rank", own.alias("option"))))["option"]
+        leaders = ranked.where(F.col("rank") <= 2).groupBy("group").agg(leading.alias("leaders"))
+        informed = lookup_join(self._placed, self._totals.drop("weight", "tie"), ["group", "label"])
+        informed = lookup_join(informed, self.folder.store(leaders), ["group"])
+        offers = informed.withColumn("option", F.explode(F.slice(F.array_union(F.array(own), "leaders"), 1, 2)))
+
+        is_home, strength = F.col("option.label") == F.col("label"), F.col("strength")
+        others = F.col("option.total") - F.when(is_home, F.col("n")).otherwise(0)
+        community = F.struct("option.volume", "option.label").alias("community")
+        options = offers.groupBy("node", "strength", is_home.alias("is_home"), community).agg(
+            F.sum(F.col("tie") * others).alias("tie")
+        )
+        others_volume = F.col("community.volume") - F.when(F.col("is_home"), strength).otherwise(0.0)
+        gain = F.round(F.col("tie") - self._penalty * strength * others_volume, 9)
+        choices = options.groupBy("node", "strength").agg(
+            F.max(F.struct(gain, "is_home", "community"))["community"].alias("best"),
+            F.max(F.when(F.col("is_home"), F.col("community"))).alias("home"),
+        )
+        destination = F.greatest("best", "home") if to_heavier else F.least("best", "home")
+        return choices.select("node", "strength", destination["label"].alias("label"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingmill.operators.joins import lookup_join
-from filingmill.storage.scratch import Rolling, ScratchFolder, materialize, materialize_and_count, materialized
+from filingmill.storage.scratch import Rolling, ScratchFolder, materialize_and_count, materialized
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -23,9 +23,16 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """From ``node`` and any ``label`` to ``node``, ``group`` (the smallest node with that label) and ``size``."""
-    labels = materialize(labels)
+    result = ScratchFolder(labels.sparkSession)
+    labels = result.store(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return lookup_join(labels, materialize(groups), ["label"]).drop("label")
+    return lookup_join(labels, result.store(groups), ["label"]).drop("label")
+
+
+def stars(members: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Edges from the smallest ``node`` of each ``group`` to the others, which connect it as well as all pairs would."""
+    centres = scratch.store(members.groupBy("group").agg(F.min("node").alias("a")))
+    return lookup_join(members, centres, ["group"]).select("a", F.col("node").alias("b"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from filingmill.operators.affiliations import Affiliations
 from filingmill.operators.communities import communities
 from filingmill.operators.components import connected_components
 from filingmill.sources.frames import local_frame
+from filingmill.storage import scratch
 
 
 def search(partners, sources):
@@ -26,6 +27,12 @@ def search(partners, sources):
     return found
 
 
+def communities_of(spark, groups):
+    rows = [(group, node, len(members), 1.0) for group, members in enumerate(groups) for node in members]
+    found = communities(local_frame(spark, rows, "group bigint, node bigint, size bigint, weight double"))
+    return {row.node: row.group for row in found.collect()}
+
+
 @pytest.mark.parametrize("crowd_size", [1, 6, 1000])
 def test_results_do_not_depend_on_which_groups_count_as_crowds(spark, crowd_size):
     rng = random.Random(4)
@@ -71,10 +78,22 @@ def test_a_long_chain_is_one_component(spark):
 def test_planted_communities_are_recovered(spark):
     rng = random.Random(5)
     families = [range(start, start + 12) for start in range(0, 96, 12)]
-    edges = [(a, b, 1.0) for family in families for a, b in combinations(family, 2) if rng.random() < 0.7]
-    edges += [(family[0], (family[5] + 12) % 96, 1.0) for family in families]
-    found = communities(local_frame(spark, edges, "a bigint, b bigint, weight double")).collect()
-    assert {row.node: row.group for row in found} == {node: family[0] for family in families for node in family}
+    edges = [pair for family in families for pair in combinations(family, 2) if rng.random() < 0.7]
+    edges += [(family[0], (family[5] + 12) % 96) for family in families]
+    assert communities_of(spark, edges) == {node: family[0] for family in families for node in family}
+
+
+def test_a_group_counts_alike_whatever_its_size(spark):
+    crowds = [range(start, start + size) for start, size in ((0, 128), (200, 129), (400, 3000))]
+    pairs = [(node, -node - 1) for crowd in crowds for node in crowd]
+    assert communities_of(spark, crowds + pairs * 30) == {node: pair[1] for pair in pairs for node in pair}
+    assert communities_of(spark, crowds) == {node: crowd[0] for crowd in crowds for node in crowd}
+
+
+def test_loops_keep_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    assert len(communities_of(spark, [(1, 2), (2, 3), (4, 5)])) == 5
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
