@@ -118,6 +118,19 @@ def test_planted_anomalies_score_highest_and_a_shared_season_does_not(spark):
     assert unusual["company 0", 7].surprising_form == "497K"
 
 
+def test_a_switch_between_two_rare_forms_is_flagged_and_quiet_months_are_scored(spark):
+    common = [f"form {number}" for number in range(25)]
+    months = {(f"filer {number}", month): common * 2 for number in range(35) for month in range(1, 7)}
+    months |= {("switcher", month): ["rare B" if month == 4 else "rare A"] * 6 for month in range(1, 7)}
+    months["once", 2] = common[:1]
+    rows = [(cik, form, date(2023, month, 15)) for (cik, month), forms in months.items() for form in forms]
+
+    scored = anomalies.unusual_months(local_frame(spark, rows, "cik string, form_type string, day date")).collect()
+    unusual = [(row.cik, row.month_start.month, row.surprising_form) for row in scored if row.is_unusual]
+    assert unusual == [("switcher", 4, "rare B")]
+    assert sorted(row.n_filings for row in scored if row.cik == "once") == [0, 0, 0, 0, 0, 1]
+
+
 def test_every_month_of_awkward_data_gets_one_finite_score(spark, datasets):
     rows = queries.unusual_filer_activity(spark, datasets["awkward"]).collect()
     assert len({(row.cik, row.month_start) for row in rows}) == len(rows)
