@@ -1,8 +1,12 @@
 """Arrange rows for a partitioned write."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingmill.sources.frames import local_frame
+
 # Rows count as gathered if writing them as they lie makes at most this many times the fewest possible files.
 TOLERATED_SCATTER = 4
 
@@ -10,14 +14,27 @@ TOLERATED_SCATTER = 4
 def gather_for_write(rows: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each value of a partition column together, in tasks of even size.
 
-    A value with a large share of the rows is spread over several tasks. Rows that already lie that way, as those
-    of a table filled in date order do, are not shuffled at all; a pass over the one column finds out.
+    One pass over that column counts each value's rows and the tasks they lie in. Rows that are gathered already, as
+    those of a table filled in date order are, stay where they are. Otherwise the values are laid end to end and cut
+    into equal shares, so a large one is spread over several tasks. There is one count per folder to be written.
     """
     tagged = rows.withColumn("_task", F.spark_partition_id())
-    files = tagged.select(column, "_task").distinct()
-    n_files, n_values, n_tasks = files.agg(F.count("*"), F.count_distinct(column), F.count_distinct("_task")).first()
+    files = tagged.groupBy(column, "_task").count()
+    values = files.groupBy(column).agg(F.sum("count"), F.min("_task"), F.max("_task") + 1, F.count("*")).collect()
+    if not values:
+        return rows
+    names, n_rows, first_tasks, end_tasks, n_files = zip(*sorted(values, key=str))
+    n_tasks = max(end_tasks) - min(first_tasks)
     # Opening a file takes time, so even a small input is worth sharing out if it has many values.
-    n_writers = max(n_tasks, min(n_values, rows.sparkSession.sparkContext.defaultParallelism))
-    if 2 * n_tasks >= n_writers and n_files <= TOLERATED_SCATTER * max(n_values, n_tasks):
+    n_writers = max(n_tasks, min(len(values), rows.sparkSession.sparkContext.defaultParallelism))
+    if 2 * n_tasks >= n_writers and sum(n_files) <= TOLERATED_SCATTER * max(len(values), n_tasks):
         return rows
-    return tagged.repartitionByRange(n_writers, column, "_task", F.xxhash64(*rows.columns)).drop("_task")
+
+    stretches = list(zip(names, accumulate([0, *n_rows]), n_rows, first_tasks, end_tasks))
+    schema = f"_value {rows.schema[column].dataType.simpleString()}, _start long, _size long, _first int, _end int"
+    plan = local_frame(rows.sparkSession, stretches, schema)
+    placed = tagged.join(F.broadcast(plan), F.col(column).eqNullSafe(F.col("_value")))
+    within_task = F.pmod(F.xxhash64(*rows.columns), F.lit(1024)) / 1024
+    within_value = (F.col("_task") - F.col("_first") + within_task) / (F.col("_end") - F.col("_first"))
+    writer = (F.col("_start") + within_value * F.col("_size")) * n_writers / sum(n_rows)
+    return placed.repartitionById(n_writers, writer.cast("int")).select(*rows.columns)

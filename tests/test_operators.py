@@ -67,6 +67,7 @@ def test_rows_are_gathered_evenly_and_only_if_scattered(spark):
     assert bag(gathered) == bag(scattered)
     assert gathered.select("day", F.spark_partition_id()).distinct().count() < 100 + gathered.rdd.getNumPartitions()
     assert largest_share(gathered) < 2 / n_tasks
+    assert "rangepartitioning" not in gathered._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("bucket_bits", [(), (2,), (3, 4)])
