@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from filingmill.functions.payloads import json_elements, json_integer, json_object, json_string, request_failed
+from filingmill.session import accept_repeated_json_keys
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
 
@@ -36,9 +37,8 @@ class RosterRun:
 def with_roster(polls: DataFrame) -> DataFrame:
     """Add ``roster``, which is null if the request failed or the body is not a JSON object with both keys.
 
-    JSON lets an object repeat a key. Spark accepts that only by a session setting, so this turns it on.
+    A body that repeats a key is readable only in a session with ``session.JSON_SETTINGS``.
     """
-    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     roster = json_object(F.col("body"), ROSTER_SCHEMA, required=ROSTER_SCHEMA.names)
     return polls.withColumn("roster", F.when(~request_failed(F.col("status_code")), roster))
 
@@ -46,11 +46,12 @@ def with_roster(polls: DataFrame) -> DataFrame:
 def read_polls(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
     """Each poll once, with the stated ``head_count``, the listed ``people`` and their number ``n_people``.
 
-    If either key is missing, all three come from the default roster and ``used_fallback`` says so.
+    If either key is missing, all three come from the default roster and ``used_fallback`` says so. Bodies are parsed
+    where they are read, so only the columns that a caller uses are shuffled.
     """
     roster, used_fallback = F.col("roster"), F.col("used_fallback")
     elements = json_elements(roster["people"])
-    parsed = with_roster(polls.dropDuplicates(["payload_id"])).select(
+    parsed = with_roster(polls).select(
         "payload_id",
         "fetched_at",
         roster.isNull().alias("used_fallback"),
@@ -61,7 +62,7 @@ def read_polls(polls: DataFrame, default_roster: DataFrame) -> DataFrame:
     seats = F.sort_array(F.collect_list(F.struct("seat_id", F.struct("person_name", "craft").alias("person"))))
     n_seats = default_roster.agg(F.count("*")).scalar()
     defaults = {"head_count": n_seats, "n_people": n_seats, "people": default_roster.agg(seats["person"]).scalar()}
-    return parsed.withColumns(
+    return parsed.dropDuplicates(["payload_id"]).withColumns(
         {name: F.when(used_fallback, default).otherwise(F.col(name)) for name, default in defaults.items()}
     )
 
@@ -82,6 +83,7 @@ def rosters_table(warehouse: Warehouse) -> SnapshotTable:
 
 def run(polls: DataFrame, default_roster: DataFrame, warehouse: Warehouse, greeting: str = GREETING) -> RosterRun:
     """Parse the polls once and store them; return the messages, and the head counts for whatever runs next."""
+    accept_repeated_json_keys(warehouse.spark)
     rosters = rosters_table(warehouse).replace(read_polls(polls, default_roster))
     return RosterRun(messages(rosters, greeting), rosters.select("payload_id", "fetched_at", "head_count"))
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filingmill.roster import polls
+from filingmill.session import accept_repeated_json_keys
 from filingmill.sources.dataset import Dataset
 from filingmill.sources.warehouse import Warehouse
 
 
 def roster_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's head count and number of people, or the default roster's if the poll is unusable."""
+    accept_repeated_json_keys(spark)
     data = Dataset(spark, data_dir)
     return polls.read_polls(data.roster_payloads, data.default_roster).drop("people")
 

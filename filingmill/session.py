@@ -4,7 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# JSON lets an object repeat a key. Spark's parser accepts that only by this setting.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,6 +20,12 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("filingmill").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Apply ``JSON_SETTINGS`` to a session that was made elsewhere. The jobs that read JSON do so as they start."""
+    for key, value in JSON_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
     return get_session(

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filingmill.functions.payloads import request_failed
 from filingmill.roster.polls import with_roster
+from filingmill.session import accept_repeated_json_keys
 from filingmill.sources.warehouse import Warehouse
 from filingmill.streaming.running import each_batch
 from filingmill.streaming.sinks import UpsertTable
@@ -28,6 +29,7 @@ class RosterHealth:
     SCHEMA = "poll_day date, n_polls bigint, n_failed_requests bigint, n_fallbacks bigint, last_usable_at timestamp_ntz"
 
     def __init__(self, warehouse: Warehouse):
+        accept_repeated_json_keys(warehouse.spark)
         self.folder = warehouse.location / "streams/roster_health"
         self.table = UpsertTable(self.folder, self.SCHEMA, _add_up_days)
 

@@ -2,8 +2,9 @@
 
 from filingmill.roster import polls
 from filingmill.schema import POLL_SCHEMA, SEAT_SCHEMA
+from filingmill.session import JSON_SETTINGS
 from filingmill.sources.frames import local_frame
-from tests.support import NOW
+from tests.support import NOW, settings
 
 
 def test_greeting_and_default_roster_are_settings_and_head_counts_are_handed_on(spark, warehouse):
@@ -18,3 +19,17 @@ def test_greeting_and_default_roster_are_settings_and_head_counts_are_handed_on(
     ]
     assert sorted(result.head_counts.collect()) == [(0, NOW, 5), (1, NOW, 1)]
     assert polls.rosters_table(warehouse).read().count() == 2
+
+
+def test_a_poll_falls_back_only_beyond_the_limits_of_the_json_parser(spark):
+    within = ["9" * 1000, "[" * 990 + "]" * 990, f'"{"x" * 10**6}"']
+    beyond = ["9" * 1200, "[" * 1100 + "]" * 1100, f'"{"x" * 21 * 10**6}"']
+    rows = [(n, NOW, 200, f'{{"number": 0, "people": [], "x": {value}}}') for n, value in enumerate(within + beyond)]
+    read = polls.read_polls(local_frame(spark, rows, POLL_SCHEMA), local_frame(spark, [], SEAT_SCHEMA))
+    assert [row.used_fallback for row in read.orderBy("payload_id").collect()] == [False] * 3 + [True] * 3
+
+
+def test_building_a_plan_changes_no_setting(spark):
+    with settings(spark, dict.fromkeys(JSON_SETTINGS, "false")):
+        polls.read_polls(local_frame(spark, [], POLL_SCHEMA), local_frame(spark, [], SEAT_SCHEMA))
+        assert all(spark.conf.get(key) == "false" for key in JSON_SETTINGS)
