@@ -113,10 +113,11 @@ def _fingerprints(blocks: DataFrame, page_bytes: int) -> DataFrame:
     """A fingerprint of each object's bytes that does not depend on where they were cut into blocks.
 
     The bytes are cut again into pages of a fixed size. Each page is hashed with its number by SHA-256, in any
-    task, and the hashes are combined by XOR.
+    task, and the hashes are combined by XOR. Only the blocks' sizes are put in order, never their bytes.
     """
     ended = blocks.select("object_key", "block_id", F.concat("content", F.lit(b"\n")).alias("content"))
-    placed = running_offset(ended.withColumn("size", F.octet_length("content")), "object_key", "block_id", "size")
+    sizes = materialize(ended.select("object_key", "block_id", F.octet_length("content").alias("size")))
+    placed = ended.join(running_offset(sizes, "object_key", "block_id", "size").drop("object_key"), "block_id")
     offset, page = F.col("offset"), F.col("page")
     pages_touched = F.sequence(F.floor(offset / page_bytes), F.floor((offset + F.col("size") - 1) / page_bytes))
     start = F.greatest(page * page_bytes - offset, F.lit(0))
