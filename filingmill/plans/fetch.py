@@ -1,17 +1,40 @@
 """Get the index files of requested run dates from the publisher into the archive."""
 
+import sys
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmill.sources.archive import Archive, FolderArchive, object_key
+from filingmill.functions.text import is_digits
+from filingmill.sources.archive import Archive, FolderArchive, object_key, task_storage
 from filingmill.sources.publisher import Publisher
 from filingmill.storage.scratch import materialize
 
 # Where the publisher keeps a date's file: base address, year, quarter and date.
 URL_FORMAT = "%s/%s/QTR%s/master.%s.idx"
 
+MonthReader = Callable[[Column], Column]
+
+
+def typed_month(ds: Column) -> Column:
+    """The number in the fifth and sixth characters, as a person may type it; null if there is none.
+
+    That is two digits, or one after ``+`` or beside white space. The digits may be of any script.
+    """
+    digits, values = _decimal_digits()
+    text = F.translate(ds.substr(5, 2), digits, values)
+    spelling = r"^(?:[0-9+\p{IsWhite_Space}][0-9]|[0-9]\p{IsWhite_Space})\z"
+    return F.when(text.rlike(spelling), F.regexp_extract(text, "[0-9]+", 0).try_cast("int"))
+
 
-def run_date_error(ds: Column) -> Column:
+def padded_month(ds: Column) -> Column:
+    """The number in the fifth and sixth characters if they are two ASCII digits, as the publisher writes it."""
+    return F.when(is_digits(ds.substr(5, 2), 2), ds.substr(5, 2).try_cast("int"))
+
+
+def run_date_error(ds: Column, month: MonthReader = typed_month) -> Column:
     """Why a run date is refused, or null if it is valid.
 
     Only length and month are checked, as they decide the address; the publisher knows which days exist.
@@ -19,37 +42,56 @@ def run_date_error(ds: Column) -> Column:
     return (
         F.when(ds.isNull(), "missing")
         .when(F.length(ds) != 8, "bad_length")
-        .when(~ds.substr(5, 2).rlike("0[1-9]|1[0-2]"), "bad_month")
+        .when(~F.zeroifnull(month(ds)).between(1, 12), "bad_month")
     )
 
 
-def manifest(requests: DataFrame, base_url: str) -> DataFrame:
+def manifest(requests: DataFrame, base_url: str, month: MonthReader = typed_month) -> DataFrame:
     """Add ``error`` to each request's ``ds`` and, where there is none, ``quarter``, ``url`` and ``object_key``."""
     ds, valid = F.col("ds"), F.col("error").isNull()
-    quarter = F.ceil(ds.substr(5, 2).try_cast("int") / 3).cast("int")
+    quarter = F.ceil(month(ds) / 3).cast("int")
     url = F.format_string(URL_FORMAT, F.lit(base_url.rstrip("/")), ds.substr(1, 4), quarter, ds)
-    return requests.withColumn("error", run_date_error(ds)).withColumns(
+    return requests.withColumn("error", run_date_error(ds, month)).withColumns(
         {"quarter": F.when(valid, quarter), "url": F.when(valid, url), "object_key": F.when(valid, object_key(ds))}
     )
 
 
-def presence(requests: DataFrame, archive: Archive) -> DataFrame:
+def presence(requests: DataFrame, archive: Archive, month: MonthReader = typed_month) -> DataFrame:
     """For each valid requested date, whether its object is in the archive and how large it is."""
     ds = F.col("ds")
-    wanted = requests.where(run_date_error(ds).isNull()).select(ds, object_key(ds).alias("object_key")).distinct()
-    found = wanted.join(archive.objects(), "object_key", "left")
+    wanted = requests.where(run_date_error(ds, month).isNull()).select(ds, object_key(ds).alias("object_key"))
+    found = wanted.distinct().join(archive.objects(), "object_key", "left")
     return found.select("ds", "object_key", F.col("n_bytes").isNotNull().alias("present"), "n_bytes")
 
 
-def fetch(requests: DataFrame, publisher: Publisher, archive: FolderArchive) -> DataFrame:
+def fetch(
+    requests: DataFrame, publisher: Publisher, archive: FolderArchive, month: MonthReader = typed_month
+) -> DataFrame:
     """Copy each requested date's file into the archive, byte for byte, in place of any older copy.
 
-    Returns one row per distinct ``ds`` with ``status`` (fetched, failed or invalid), ``attempts`` and the
-    ``n_bytes`` and ``sha256`` of the stored file. The outcomes are stored, so reading them fetches nothing again.
+    Returns one row per distinct ``ds`` with its ``url``, ``status`` (fetched, failed or invalid), ``attempts`` and
+    their ``attempt_log``, and either the ``n_bytes`` and ``sha256`` of the stored file or the ``last_error``. The
+    outcomes are stored, so reading them fetches nothing again.
     """
-    dates = manifest(requests.select("ds").distinct(), publisher.base_url)
+    dates = manifest(requests.select("ds").distinct(), publisher.base_url, month)
     wanted = dates.where(F.col("error").isNull()).withColumn("target", archive.target(F.col("object_key")))
     refused = dates.where(F.col("error").isNotNull()).select(
-        "ds", F.lit("invalid").alias("status"), F.lit(0).alias("attempts")
+        "ds", F.lit("invalid").alias("status"), F.lit(0).alias("attempts"), F.col("error").alias("last_error")
     )
-    return materialize(publisher.download(wanted).unionByName(refused, allowMissingColumns=True))
+    downloads = publisher.download(wanted, task_storage(archive.folder))
+    return materialize(downloads.unionByName(refused, allowMissingColumns=True))
+
+
+def attempts(outcomes: DataFrame) -> DataFrame:
+    """One row per request that ``fetch`` made, so that a missing file, a refusal and a timeout can be told apart."""
+    made = outcomes.select("*", F.posexplode("attempt_log").alias("index", "attempt"))
+    attempt_no = F.col("index") + 1
+    gave_up = (F.col("status") == "failed") & (attempt_no == F.col("attempts"))
+    return made.select("ds", attempt_no.alias("attempt_no"), "url", "attempt.*", gave_up.alias("gave_up"))
+
+
+@cache
+def _decimal_digits() -> tuple[str, str]:
+    """The decimal digits of all scripts, and their values."""
+    digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))
+    return digits, "".join(str(int(digit)) for digit in digits)

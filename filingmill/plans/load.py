@@ -13,7 +13,7 @@ from filingmill.functions.filings import DOCUMENT_PREFIX
 from filingmill.quality.presets import record_rules
 from filingmill.quality.rules import broken_rules
 from filingmill.sources.archive import Archive, MissingFiles
-from filingmill.sources.frames import date_frame, local_frame
+from filingmill.sources.frames import date_frame, distinct_dates, local_frame
 from filingmill.sources.index_format import with_load_time
 from filingmill.sources.tables import RawTable
 from filingmill.sources.warehouse import Warehouse
@@ -42,11 +42,6 @@ class LoadResult:
         return self
 
 
-def requested_dates(requests: DataFrame) -> list[str | None]:
-    """The distinct run dates of a table of requests."""
-    return [row.ds for row in requests.select("ds").distinct().collect()]
-
-
 def load_dates(
     archive: Archive, table: RawTable, dates: Collection[str | None] | None = None, loaded_at: datetime | None = None
 ) -> LoadResult:
@@ -70,7 +65,7 @@ def reload_requested(
     archive: Archive, table: RawTable, requests: DataFrame, loaded_at: datetime | None = None
 ) -> LoadResult:
     """Replace every requested date that has a file. The others are reported as errors, but hold nothing up."""
-    result = load_dates(archive, table, requested_dates(requests), loaded_at)
+    result = load_dates(archive, table, distinct_dates(requests), loaded_at)
     if result.without_file:
         log.error("%s", MissingFiles(result.without_file))
     return result

@@ -21,7 +21,7 @@ TEXT_COLUMNS = (*RECORD_FIELDS, "index_file_date")
 
 # An optional eighth column that sorts the records of one file in line order.
 POSITION = "source_position"
-POSITION_TYPE = "struct<part: bigint, seq: bigint>"
+POSITION_TYPE = StructType().add("part", LongType()).add("seq", LongType())
 
 BLOCK_SCHEMA = StructType().add("block_id", LongType()).add("object_key", StringType()).add("content", BinaryType())
 REQUEST_SCHEMA = (

@@ -4,7 +4,7 @@ import codecs
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ INDEX_SUFFIX = ".idx"
 _FILE_KEY = rf"{INDEX_FOLDER}/([0-9]{{8}}){re.escape(INDEX_SUFFIX)}"
 _FILE_GLOB = "[0-9]" * 8 + INDEX_SUFFIX
 
+# In a file's name these are written as "%" and two hexadecimal digits, as is a "%" that could be mistaken for that.
+_UNSAFE_IN_NAMES = "/\\\0"
+_ESCAPE_CODES = "|".join(f"{ord(character):02X}" for character in f"%{_UNSAFE_IN_NAMES}")
+
 _STRETCH_SCHEMA = "ds string, part bigint, content string"
 
 
@@ -45,6 +49,12 @@ def file_date(key: Column) -> Column:
     return F.nullif(F.regexp_extract(key, rf"^{_FILE_KEY}\z", 1), F.lit(""))
 
 
+def task_storage(location: Location) -> transfer.Storage:
+    """Access to a location from inside tasks, with the endpoint, region and credentials that Spark itself uses."""
+    options = {option: location.s3_setting(setting) for setting, option in transfer.S3_OPTIONS.items()}
+    return transfer.Storage({option: value for option, value in options.items() if value})
+
+
 class Archive(ABC):
     """Index files by date. Methods that take ``dates`` read all files when it is None."""
 
@@ -113,9 +123,11 @@ class FolderArchive(Archive):
         self.folder = Location(spark, uri) / INDEX_FOLDER
 
     def target(self, key: Column) -> Column:
-        """Where an object of the index folder is stored. Its name is escaped, so it cannot leave the folder."""
-        name = F.substr(key, F.lit(len(INDEX_FOLDER) + 2))
-        return F.concat(F.lit(f"{self.folder.uri}/"), F.url_encode(name))
+        """Where an object of the index folder is stored: under its key, unless that could leave the folder."""
+        name = F.regexp_replace(F.substr(key, F.lit(len(INDEX_FOLDER) + 2)), f"%(?={_ESCAPE_CODES})", "%25")
+        for character in _UNSAFE_IN_NAMES:
+            name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+        return F.concat(F.lit(f"{self.folder.uri}/"), name)
 
     def objects(self) -> DataFrame:
         return local_frame(self.spark, self._listing(), "object_key string, n_bytes bigint")
@@ -159,7 +171,8 @@ class FolderArchive(Archive):
         return files.where(in_index_folder).select(_date_from_file_name().alias("ds"))
 
     def _listing(self) -> list[tuple[str, int]]:
-        return [(f"{INDEX_FOLDER}/{entry.name}", entry.n_bytes) for entry in self.folder.entries() if entry.is_file]
+        files = (entry for entry in self.folder.entries() if entry.is_file)
+        return [(f"{INDEX_FOLDER}/{_unescaped(file.name)}", file.n_bytes) for file in files]
 
 
 class BlockArchive(Archive):
@@ -197,7 +210,7 @@ class BlockArchive(Archive):
         plainly_named = key.rlike(rf"^{INDEX_FOLDER}/\w[\w.-]{{0,200}}\z")
         blocks = self.blocks.where(plainly_named).repartition(key).sortWithinPartitions(key, "block_id")
         contents = blocks.select(folder.target(key).alias("target"), "content")
-        contents.mapInArrow(transfer.join_blocks, "target string").count()
+        contents.mapInArrow(partial(transfer.join_blocks, task_storage(folder.folder)), "target string").count()
         return folder
 
     def _blocks_of(self, dates: Collection[str] | None) -> DataFrame:
@@ -212,6 +225,10 @@ class BlockArchive(Archive):
         return sorted(row.ds for row in self.files().select("ds").collect())
 
 
+def _unescaped(name: str) -> str:
+    return re.sub(f"%({_ESCAPE_CODES})", lambda escape: chr(int(escape[1], 16)), name)
+
+
 def _date_from_file_name() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1)
 

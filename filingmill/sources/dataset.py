@@ -7,6 +7,7 @@ The folder of a live warehouse will do too, for the queries that read only the r
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from filingmill import schema
 from filingmill.sources.archive import BlockArchive, FolderArchive
 from filingmill.sources.publisher import RecordedPublisher
+from filingmill.sources.tables import STORED_SCHEMA
 from filingmill.sources.warehouse import RAW_TABLE, Warehouse
 from filingmill.storage.locations import Location
 from filingmill.storage.scratch import ScratchFolder
@@ -34,14 +36,23 @@ class Dataset:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    @cached_property
+    def raw_location(self) -> Location:
+        """Where the raw table lies: in the folder of a live warehouse if this is one, else as a recorded table."""
+        live_table = Location(self.spark, self.folder) / RAW_TABLE
+        return live_table if live_table.exists() else Location(self.spark, self.path(RAW_TABLE))
+
     @property
     def raw_filings(self) -> DataFrame:
-        """The raw table as earlier loads left it."""
-        live_table = Location(self.spark, self.folder) / RAW_TABLE
-        if not live_table.exists():
-            return self._read("raw_filings", schema.RAW_SCHEMA)
-        stored = schema.raw_schema_with(f"{schema.POSITION} {schema.POSITION_TYPE}")
-        return self.spark.read.schema(stored).parquet(live_table.uri).select(*stored.names)
+        """The raw table as earlier loads left it; that of a live warehouse with its rows' positions."""
+        stored = self.stored_filings
+        return stored.select(*(name for name in stored.columns if name in (*schema.RAW_COLUMNS, schema.POSITION)))
+
+    @property
+    def stored_filings(self) -> DataFrame:
+        """As ``raw_filings``, with the partition column if there is one, for ``tables.of_dates``."""
+        is_live = self.raw_location.uri.endswith(RAW_TABLE)
+        return self.spark.read.schema(STORED_SCHEMA if is_live else schema.RAW_SCHEMA).parquet(self.raw_location.uri)
 
     @property
     def run_requests(self) -> DataFrame:

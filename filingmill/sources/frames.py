@@ -22,6 +22,11 @@ def date_frame(spark: SparkSession, dates: Iterable[str | None]) -> DataFrame:
     return local_frame(spark, [(ds,) for ds in dates], "ds string")
 
 
+def distinct_dates(requests: DataFrame) -> list[str | None]:
+    """The distinct run dates ``ds`` of a table of requests."""
+    return [row.ds for row in requests.select("ds").distinct().collect()]
+
+
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """Every date from ``first`` to ``last`` inclusive, as the column ``day``."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)

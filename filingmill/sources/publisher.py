@@ -6,10 +6,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from filingmill.functions.payloads import request_failed
 from filingmill.sources import transfer
-from filingmill.sources.transfer import Retries
+from filingmill.sources.frames import local_frame
+from filingmill.sources.transfer import Retries, Storage
+
+OUTCOME_SCHEMA = from_arrow_schema(transfer.OUTCOME_TYPES)
 
 
 class Publisher(Protocol):
@@ -17,10 +20,10 @@ class Publisher(Protocol):
 
     base_url: str
 
-    def download(self, wanted: DataFrame) -> DataFrame:
+    def download(self, wanted: DataFrame, storage: Storage) -> DataFrame:
         """Plan a copy for each row of ``ds``, ``url``, ``object_key`` and ``target``.
 
-        The result has ``ds``, ``status``, ``attempts``, ``n_bytes`` and ``sha256``. Computing it makes the copies.
+        The result has ``OUTCOME_SCHEMA``. Computing it makes the copies.
         """
 
 
@@ -39,13 +42,13 @@ class HttpPublisher:
     connections: int = 5
     retries: Retries = Retries()
 
-    def download(self, wanted: DataFrame) -> DataFrame:
+    def download(self, wanted: DataFrame, storage: Storage) -> DataFrame:
         if wanted.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise ValueError("Turn spark.speculation off to download from a live publisher")
         pause = self.connections / self.requests_per_second
         get = partial(transfer.http_get, user_agent=self.user_agent, timeout=self.timeout, pause=pause)
         queues = wanted.select("target", "ds", "url").repartition(self.connections, "ds")
-        return queues.mapInArrow(partial(transfer.download_live, get, self.retries), transfer.OUTCOME_SCHEMA)
+        return queues.mapInArrow(partial(transfer.download_live, get, storage, self.retries), OUTCOME_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -59,26 +62,24 @@ class RecordedPublisher:
     base_url: str
     responses: DataFrame
     blocks: DataFrame
-    retries: Retries = Retries(first_wait=0.0)
+    retries: Retries = Retries(really_wait=False)
 
-    def download(self, wanted: DataFrame) -> DataFrame:
-        requests = wanted.join(self._successes(), "url", "left").select(
-            "object_key", "target", "ds", F.coalesce("successes", F.array()).alias("successes")
-        )
-        # One key per requested date, so the list is short, and it lets the scan skip the other objects.
-        served = [row.object_key for row in requests.where(F.array_contains("successes", True)).collect()]
-        bodies = self.blocks.where(F.col("object_key").isin(served))
+    def download(self, wanted: DataFrame, storage: Storage) -> DataFrame:
+        # One request per date, so the list is short, and it lets the scan skip the other objects.
+        planned = wanted.join(self._statuses(), "url", "left").collect()
+        requests = {row.object_key: (row.target, row.ds, row.url, row.statuses or []) for row in planned}
         rows = (
-            requests.unionByName(bodies, allowMissingColumns=True)
+            local_frame(wanted.sparkSession, [(key,) for key in requests], "object_key string")
+            .unionByName(self.blocks.where(F.col("object_key").isin(list(requests))), allowMissingColumns=True)
             .repartition("object_key")
             .sortWithinPartitions("object_key", F.asc_nulls_first("block_id"))
-            .select("object_key", "content", "target", "ds", "successes")
+            .select("object_key", "content")
         )
-        return rows.mapInArrow(partial(transfer.download_recorded, self.retries), transfer.OUTCOME_SCHEMA)
+        return rows.mapInArrow(partial(transfer.download_recorded, requests, storage, self.retries), OUTCOME_SCHEMA)
 
-    def _successes(self) -> DataFrame:
-        """Per url, whether each of the attempts that can be made succeeds."""
+    def _statuses(self) -> DataFrame:
+        """Per url, the status that each of the attempts that can be made gets."""
         attempt = F.row_number().over(Window.partitionBy("url").orderBy("response_id"))
         answers = self.responses.withColumn("attempt", attempt).where(F.col("attempt") <= self.retries.attempts)
-        answer = F.struct("attempt", (~request_failed(F.col("status_code"))).alias("success"))
-        return answers.groupBy("url").agg(F.sort_array(F.collect_list(answer))["success"].alias("successes"))
+        in_order = F.sort_array(F.collect_list(F.struct("attempt", "status_code")))
+        return answers.groupBy("url").agg(in_order["status_code"].alias("statuses"))

@@ -9,10 +9,20 @@ from pyspark.sql.types import StructType
 
 from filingmill.functions.text import is_digits
 from filingmill.operators.layout import gather_for_write
-from filingmill.schema import POSITION, POSITION_TYPE, RAW_COLUMNS, raw_schema_with
-from filingmill.storage.locations import Location
+from filingmill.schema import POSITION, POSITION_TYPE, RAW_COLUMNS, RAW_SCHEMA
+from filingmill.storage.locations import Location, Versions
 
 _PARTITION = "date_partition"
+_UNDATED = "undated"
+STORED_SCHEMA = StructType([*RAW_SCHEMA]).add(POSITION, POSITION_TYPE).add(_PARTITION, "string")
+
+
+def of_dates(rows: DataFrame, dates: Collection[str]) -> DataFrame:
+    """The raw rows of some index dates. If the rows have their partition column, no other partition is read."""
+    if _PARTITION in rows.columns:
+        partitions = {ds if re.fullmatch("[0-9]{8}", ds) else _UNDATED for ds in dates}
+        rows = rows.where(F.col(_PARTITION).isin(partitions))
+    return rows.where(F.col("index_file_date").isin(set(dates)))
 
 
 class RawTable:
@@ -32,9 +42,8 @@ class RawTable:
         if self.spark.catalog.tableExists(self.name):
             self._require_same_folder()
             return self
-        columns = raw_schema_with(f"{POSITION} {POSITION_TYPE}, {_PARTITION} string").toDDL()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({STORED_SCHEMA.toDDL()}) "
             f"USING parquet PARTITIONED BY ({_PARTITION}) LOCATION {{folder}}",
             folder=self.location.create_folder().uri,
         )
@@ -48,9 +57,7 @@ class RawTable:
     def read_with_positions(self, dates: Collection[str] | None = None) -> DataFrame:
         """As ``read``, with each row's position in its source file; null for rows that came without one."""
         rows = self.spark.table(self.name)
-        if dates is not None:
-            rows = rows.where(F.col(_PARTITION).isin(list(dates)))
-        return rows.select(*RAW_COLUMNS, POSITION)
+        return (rows if dates is None else of_dates(rows, dates)).select(*RAW_COLUMNS, POSITION)
 
     def loaded_dates(self, among: Collection[str]) -> set[str]:
         """Those of the given dates that have at least one row."""
@@ -99,7 +106,7 @@ class RawTable:
         return rows.select(
             *RAW_COLUMNS,
             position.cast(POSITION_TYPE).alias(POSITION),
-            F.when(is_digits(ds, 8), ds).otherwise("undated").alias(_PARTITION),
+            F.when(is_digits(ds, 8), ds).otherwise(_UNDATED).alias(_PARTITION),
         )
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -118,36 +125,21 @@ class RawTable:
         self.spark.catalog.refreshTable(self.name)
 
 
-class SnapshotTable:
-    """A table that is replaced as a whole, by writing a new version folder beside the old ones.
-
-    Readers take the newest complete version, so a write that stops halfway harms nobody, and a new version can
-    be computed from the current one. Old versions are left to the storage's retention rules.
-    """
+class SnapshotTable(Versions):
+    """A table that is replaced as a whole."""
 
     def __init__(self, location: Location, schema: StructType | str, partition_by: Sequence[str] = ()):
-        self.location = location
+        super().__init__(location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
 
-    def current(self) -> Location | None:
-        """The folder of the newest complete version, or None before the first."""
-        folders = (self.location / f"version={version}" for version in sorted(self._versions(), reverse=True))
-        return next((folder for folder in folders if (folder / "_SUCCESS").exists()), None)
-
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        folder = self.current()
-        if folder is None:
-            raise FileNotFoundError(f"No version of {self.location} has been written")
+    def read(self, version: Location | None = None) -> DataFrame:
+        """The rows of the current version, or of the one in the given folder."""
+        folder = version or self.require_current()
         return self.location.spark.read.schema(self.schema).parquet(folder.uri).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next version and return them read back."""
-        folder = self.location / f"version={max(self._versions(), default=0) + 1}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.uri)
-        return self.read()
-
-    def _versions(self) -> list[int]:
-        return [int(version) for version in self.location.partition_values("version")]
+        with self.new_version() as folder:
+            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder.uri)
+        return self.read(folder)

@@ -8,14 +8,16 @@ import hashlib
 import http.client
 import sys
 import time
+import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,125 +29,196 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 2**20
 
-OUTCOME_SCHEMA = "ds string, status string, attempts int, n_bytes bigint, sha256 string"
-_OUTCOME_TYPES = pa.schema(
-    {"ds": pa.string(), "status": pa.string(), "attempts": pa.int32(), "n_bytes": pa.int64(), "sha256": pa.string()}
+OUTCOME_TYPES = pa.schema(
+    {
+        "ds": pa.string(),
+        "url": pa.string(),
+        "status": pa.string(),
+        "attempts": pa.int32(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "last_error": pa.string(),
+        "attempt_log": pa.list_(
+            pa.struct({"status_code": pa.int32(), "outcome": pa.string(), "wait_seconds": pa.float64()})
+        ),
+    }
 )
 
+# The settings of Hadoop's S3 connector, after "fs.s3a.", and what PyArrow calls them.
+S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+}
+
 Batches = Iterable[pa.RecordBatch]
 
 
+class Answer(NamedTuple):
+    """The status of a successful request, and its body, which may still break off with ``RequestFailed``."""
+
+    status_code: int | None
+    body: Iterable[bytes]
+
+
 class RequestFailed(Exception):
-    """One attempt to get a file from the publisher failed; another may succeed."""
+    """One attempt to get a file from the publisher failed; another may succeed.
+
+    The ``outcome`` is client_error, server_error, timeout, no_answer or broken_off.
+    """
+
+    def __init__(self, outcome: str, status_code: int | None = None, detail: object = None):
+        super().__init__(" ".join(str(part) for part in (outcome, status_code, detail) if part))
+        self.outcome = outcome
+        self.status_code = status_code
+
+    @classmethod
+    def with_status(cls, status_code: int) -> "RequestFailed":
+        """The failure that an error status stands for."""
+        return cls("server_error" if status_code >= 500 else "client_error", status_code)
 
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a download is tried, and the wait in seconds, which doubles after each failure."""
+    """How often a download is tried, and the seconds to wait: doubling after each failure, and short after a success.
+
+    Without ``really_wait``, the waits are only reported.
+    """
 
     attempts: int = 5
     first_wait: float = 0.5
     longest_wait: float = 5.0
+    wait_after_success: float = 0.2
+    really_wait: bool = True
 
     def wait_after(self, attempt: int) -> float:
+        """The wait after a failed attempt, counted from 1."""
         return min(self.longest_wait, self.first_wait * 2 ** (attempt - 1))
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-def read_chunks(uri: str) -> Iterator[bytes]:
-    """The bytes of a file, a chunk at a time."""
-    files, path = _resolve(uri)
-    with files.open_input_stream(path, compression=None) as stream:
-        yield from iter(partial(stream.read, CHUNK_BYTES), b"")
-
-
-def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
-    """Write a file under a hidden name and rename it, so that readers see the old file or all of the new one."""
-    files, path = _resolve(uri)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
-    try:
-        with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        files.move(draft, path)
-    except BaseException:
-        with suppress(OSError):
-            files.delete_file(draft)
-        raise
+@dataclass(frozen=True)
+class Storage:
+    """Files as a task reaches them. ``s3_options`` are the values of ``S3_OPTIONS``, by PyArrow's names."""
+
+    s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a URI, and the path within it."""
+        scheme, _, rest = uri.partition(":")
+        if scheme in ("s3", "s3a") and self.s3_options:
+            return fs.S3FileSystem(**self.s3_options), rest.lstrip("/")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+    def read_chunks(self, uri: str) -> Iterator[bytes]:
+        """The bytes of a file, a chunk at a time."""
+        files, path = self.resolve(uri)
+        with files.open_input_stream(path, compression=None) as stream:
+            yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+
+    def write_whole(self, uri: str, chunks: Iterable[bytes]) -> None:
+        """Write a file under a hidden name and rename it, so that readers see the old file or all of the new one."""
+        files, path = self.resolve(uri)
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        files.create_dir(folder)
+        try:
+            with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+            files.move(draft, path)
+        except BaseException:
+            with suppress(OSError):
+                files.delete_file(draft)
+            raise
 
 
-def download(
-    request: Callable[[], Iterable[bytes]], uri: str, retries: Retries
-) -> tuple[str, int, int | None, str | None]:
-    """Store the first successful answer; return status, attempts, and size and SHA-256 of the file read back.
+def download(url: str, request: Callable[[], Answer], target: str, storage: Storage, retries: Retries) -> dict:
+    """Store the first successful answer and return the outcome, with the size and SHA-256 of the file read back.
 
     A failed request is tried again. A storage error is not: it fails the task.
     """
-    for attempt in range(1, retries.attempts + 1):
+    result, log = {"url": url, "status": "failed"}, []
+    while result["status"] == "failed" and len(log) < retries.attempts:
         try:
-            write_whole(uri, request())
-        except RequestFailed:
-            if attempt < retries.attempts:
-                time.sleep(retries.wait_after(attempt))
+            status_code, body = request()
+            storage.write_whole(target, body)
+        except RequestFailed as failure:
+            status_code, outcome, wait = failure.status_code, failure.outcome, retries.wait_after(len(log) + 1)
+            result["last_error"] = f"{url}: {failure}"
         else:
-            return "fetched", attempt, *_size_and_digest(uri)
-    return "failed", retries.attempts, None, None
+            outcome, wait = "ok", retries.wait_after_success
+            result |= {"status": "fetched", "last_error": None, **_size_and_digest(storage.read_chunks(target))}
+        log.append({"status_code": status_code, "outcome": outcome, "wait_seconds": wait})
+        if retries.really_wait:
+            time.sleep(wait)
+    return result | {"attempts": len(log), "attempt_log": log}
 
 
-def http_get(url: str, user_agent: str, timeout: float, pause: float) -> Iterator[bytes]:
-    """Wait ``pause`` seconds and stream an answer. An error status or a body that breaks off is a failure."""
+def http_get(url: str, user_agent: str, timeout: float, pause: float) -> Answer:
+    """Wait ``pause`` seconds and make a request. An error status or a body that breaks off is a failure."""
     time.sleep(pause)
     request = urllib.request.Request(quote(url, safe="/:@%"), headers={"User-Agent": user_agent})
-    received = 0
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            announced = response.headers.get("Content-Length")
-            while chunk := response.read(CHUNK_BYTES):
-                received += len(chunk)
-                yield chunk
+        response = urllib.request.urlopen(request, timeout=timeout)
+    except urllib.error.HTTPError as error:
+        raise RequestFailed.with_status(error.code) from error
     except (OSError, http.client.HTTPException) as error:
-        raise RequestFailed(f"{url}: {error}") from error
-    if announced is not None and received < int(announced):
-        raise RequestFailed(f"{url}: got {received} of {announced} bytes")
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        raise RequestFailed("timeout" if timed_out else "no_answer", detail=error) from error
+    return Answer(response.status, _stream_body(response))
 
 
-def download_live(get: Callable[[str], Iterable[bytes]], retries: Retries, batches: Batches) -> Batches:
+def download_live(get: Callable[[str], Answer], storage: Storage, retries: Retries, batches: Batches) -> Batches:
     """Task: download each ``(target, ds, url)`` row, one at a time."""
     for target, ds, url in _rows(batches):
-        yield _outcome(ds, *download(partial(get, url), target, retries))
+        yield _outcome(ds, download(url, partial(get, url), target, storage, retries))
 
 
-def download_recorded(retries: Retries, batches: Batches) -> Batches:
-    """Task: replay downloads from sorted ``(object_key, content, target, ds, successes)`` rows.
+def download_recorded(
+    requests: Mapping[str, tuple[str, str, str, list[int | None]]], storage: Storage, retries: Retries, batches: Batches
+) -> Batches:
+    """Task: replay downloads from sorted ``(object_key, content)`` rows.
 
-    An object's first row is the request and says which attempts succeed; the rest are the blocks of the body.
+    An object's first row stands for its request, and the rest are the blocks of the body. ``requests`` has each
+    object's target, date, url and recorded statuses.
     """
-    for _, rows in groupby(_rows(batches), itemgetter(0)):
-        *_, target, ds, successes = next(rows)
-        request = partial(_recorded_answer, iter(successes), map(itemgetter(1), rows))
-        yield _outcome(ds, *download(request, target, retries))
+    for key, rows in groupby(_rows(batches), itemgetter(0)):
+        target, ds, url, statuses = requests[key]
+        request = partial(_recorded_answer, iter(statuses), map(itemgetter(1), islice(rows, 1, None)))
+        yield _outcome(ds, download(url, request, target, storage, retries))
 
 
-def join_blocks(batches: Batches) -> Batches:
+def join_blocks(storage: Storage, batches: Batches) -> Batches:
     """Task: write sorted ``(target, content)`` rows as files, with one LF between neighbouring blocks."""
     for target, rows in groupby(_rows(batches), itemgetter(0)):
-        write_whole(target, _with_line_feeds(map(itemgetter(1), rows)))
+        storage.write_whole(target, _with_line_feeds(map(itemgetter(1), rows)))
         yield pa.record_batch({"target": [target]})
 
 
-def join_parts(header: bytes, batches: Batches) -> Batches:
+def join_parts(header: bytes, source: Storage, destination: Storage, batches: Batches) -> Batches:
     """Task: write each target of sorted ``(target, part)`` rows as the header followed by its part files."""
     for target, rows in groupby(_rows(batches), itemgetter(0)):
-        write_whole(target, chain([header], chain.from_iterable(read_chunks(part) for _, part in rows)))
+        chunks = chain.from_iterable(source.read_chunks(part) for _, part in rows)
+        destination.write_whole(target, chain([header], chunks))
         yield pa.record_batch({"target": [target]})
 
 
+def _stream_body(response: http.client.HTTPResponse) -> Iterator[bytes]:
+    announced, received = response.headers.get("Content-Length"), 0
+    try:
+        with response:
+            while chunk := response.read(CHUNK_BYTES):
+                received += len(chunk)
+                yield chunk
+    except (OSError, http.client.HTTPException) as error:
+        raise RequestFailed("broken_off", response.status, error) from error
+    if announced is not None and received < int(announced):
+        raise RequestFailed("broken_off", response.status, f"after {received} of {announced} bytes")
+
+
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
@@ -156,19 +229,23 @@ def _with_line_feeds(blocks: Iterable[bytes]) -> Iterator[bytes]:
         yield b"\n" + block if index else block
 
 
-def _recorded_answer(successes: Iterator[bool], blocks: Iterable[bytes]) -> Iterator[bytes]:
-    if not next(successes, False):
-        raise RequestFailed("The recorded answer is a failure, or none is left")
-    return _with_line_feeds(blocks)
+def _recorded_answer(statuses: Iterator[int | None], blocks: Iterable[bytes]) -> Answer:
+    for status_code in statuses:
+        if status_code is None:
+            raise RequestFailed("timeout")
+        if 400 <= status_code <= 599:
+            raise RequestFailed.with_status(status_code)
+        return Answer(status_code, _with_line_feeds(blocks))
+    raise RequestFailed("no_answer")
 
 
-def _size_and_digest(uri: str) -> tuple[int, str]:
+def _size_and_digest(chunks: Iterable[bytes]) -> dict:
     n_bytes, digest = 0, hashlib.sha256()
-    for chunk in read_chunks(uri):
+    for chunk in chunks:
         n_bytes += len(chunk)
         digest.update(chunk)
-    return n_bytes, digest.hexdigest()
+    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
-def _outcome(*values: object) -> pa.RecordBatch:
-    return pa.record_batch([[value] for value in values], schema=_OUTCOME_TYPES)
+def _outcome(ds: str, result: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"ds": ds, **result}], OUTCOME_TYPES)

@@ -22,6 +22,7 @@ class Warehouse:
     """Folder, namespace and tables are created on first use.
 
     All state lies in the folder, so a session with an empty catalog picks up where the last one stopped.
+    Checks read ``raw_location``, which creates nothing.
     """
 
     def __init__(self, spark: SparkSession, uri: str, namespace: str = "filings"):
@@ -29,6 +30,7 @@ class Warehouse:
             raise ValueError(f"{namespace!r} is not a plain namespace name")
         self.spark = spark
         self.location = Location(spark, uri)
+        self.raw_location = self.location / RAW_TABLE
         self.namespace = namespace
 
     @classmethod
@@ -61,10 +63,12 @@ class Warehouse:
         """A table that is replaced as a whole."""
         return SnapshotTable(self.location / name, schema, partition_by)
 
-    def attach(self, name: str, uri: str) -> str:
+    def attach(self, name: str, location: Location) -> str:
         """Give Parquet data that lies elsewhere a table name, with the schema it really has. Nothing is copied."""
         table_name = self.table_name(name)
-        self.spark.catalog.createTable(table_name, path=Location(self.spark, uri).uri, source="parquet")
+        self.spark.catalog.createTable(table_name, path=location.uri, source="parquet")
+        if any(not entry.is_file and "=" in entry.name for entry in location.entries()):
+            self.spark.catalog.recoverPartitions(table_name)
         return table_name
 
 

@@ -1,5 +1,7 @@
 """Folder operations on any file system that the cluster's Hadoop configuration can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -38,6 +40,11 @@ class Location:
     def __repr__(self) -> str:
         return self.uri
 
+    def s3_setting(self, name: str) -> str | None:
+        """The session's Hadoop setting ``fs.s3a.NAME``, or the one for this location's bucket if there is one."""
+        settings, bucket = self.spark._jsc.hadoopConfiguration(), self._path.toUri().getAuthority()
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+
     def exists(self) -> bool:
         """False only for not-found; any other storage error is raised."""
         return self._files.exists(self._path)
@@ -70,3 +77,39 @@ class Location:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
         return self
+
+    def create_empty_file(self) -> None:
+        """Create this file unless it exists."""
+        self._files.createNewFile(self._path)
+
+
+class Versions:
+    """Something that is replaced as a whole, by writing a new ``version=N`` folder beside the old ones.
+
+    Readers take the newest complete version, so a write that stops halfway harms nobody, and a new version can
+    be computed from the current one. Old versions are left to the storage's retention rules.
+    """
+
+    def __init__(self, location: Location):
+        self.location = location
+
+    def current(self) -> Location | None:
+        """The folder of the newest complete version, or None before the first."""
+        folders = (self.location / f"version={version}" for version in sorted(self._numbers(), reverse=True))
+        return next((folder for folder in folders if (folder / "_SUCCESS").exists()), None)
+
+    def require_current(self) -> Location:
+        """As ``current``, but raising ``FileNotFoundError`` before the first version."""
+        if folder := self.current():
+            return folder
+        raise FileNotFoundError(f"No version of {self.location} has been written")
+
+    @contextmanager
+    def new_version(self) -> Iterator[Location]:
+        """The folder of the next version, which becomes the current one if the block ends without an error."""
+        folder = self.location / f"version={max(self._numbers(), default=0) + 1}"
+        yield folder
+        (folder / "_SUCCESS").create_empty_file()
+
+    def _numbers(self) -> list[int]:
+        return [int(version) for version in self.location.partition_values("version")]

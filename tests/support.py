@@ -86,7 +86,8 @@ def mirror(root: Path, files: Mapping[str, bytes], requests_per_second: float =
         path = root / ds[:4] / f"QTR{(int(ds[4:6]) + 2) // 3}" / f"master.{ds}.idx"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    return HttpPublisher(root.as_uri(), "tests", requests_per_second=requests_per_second, retries=Retries(first_wait=0))
+    retries = Retries(really_wait=False)
+    return HttpPublisher(root.as_uri(), "tests", requests_per_second=requests_per_second, retries=retries)
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
@@ -102,6 +103,23 @@ def documents(rows: DataFrame) -> dict[str | None, list[str]]:
     return dict(names)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, a line for each operator of the final plans that ran in it."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_id() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    operators, first = [], last_id() + 1
+    yield operators
+    for execution in range(first, last_id()):
+        nodes = store.planGraph(execution).allNodes()
+        operators += [nodes.apply(index).desc() for index in range(nodes.size())]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,19 +5,24 @@ import io
 import time
 import urllib.error
 import urllib.request
+from contextlib import suppress
 
 import pytest
 
 from filingmill.plans.fetch import fetch, manifest, presence
+from filingmill.schema import BLOCK_SCHEMA
 from filingmill.sources import transfer
-from filingmill.sources.archive import INDEX_FOLDER, FolderArchive
+from filingmill.sources.archive import INDEX_FOLDER, FolderArchive, task_storage
 from filingmill.sources.dataset import Dataset
-from filingmill.sources.frames import date_frame
-from filingmill.sources.transfer import RequestFailed, Retries
+from filingmill.sources.frames import date_frame, local_frame
+from filingmill.sources.publisher import RecordedPublisher
+from filingmill.sources.transfer import Answer, RequestFailed, Retries, Storage
 from tests.support import mirror, write_archive
 
 
-class Answer(io.BytesIO):
+class Response(io.BytesIO):
+    status = 200
+
     def __init__(self, body, announced=None):
         super().__init__(body)
         self.headers = {"Content-Length": announced or len(body)}
@@ -30,17 +35,17 @@ def waits(monkeypatch):
     return waited
 
 
-def scripted(*bodies):
-    """A request that gives each body in turn. None is an answer that breaks off halfway."""
+def download(target, *bodies):
+    """Download from a publisher that gives each body in turn. None is an answer that breaks off halfway."""
     remaining = iter(bodies)
 
-    def request():
+    def chunks():
         body = next(remaining)
         yield body or b"half a "
         if body is None:
-            raise RequestFailed("broke off")
+            raise RequestFailed("broken_off", 200)
 
-    return request
+    return transfer.download("url", lambda: Answer(200, chunks()), f"file:{target}", Storage(), Retries())
 
 
 def test_dates_are_checked_for_length_and_month_only(spark):
@@ -52,17 +57,30 @@ def test_dates_are_checked_for_length_and_month_only(spark):
     assert rows[0].object_key == "raw/master_index/20240131.idx"
 
 
+def test_a_month_is_read_as_python_reads_an_integer(spark):
+    symbols = "012+-_ x\t\n\x1c\x85\xa0\u2003\u0661\uff19\U0001d7d0\xb2"
+    months = [first + second for first in symbols for second in symbols]
+
+    def quarter(month):
+        with suppress(ValueError):
+            return (int(month) + 2) // 3 if 1 <= int(month) <= 12 else None
+
+    rows = manifest(date_frame(spark, [f"2024{month}07" for month in months]), "base").collect()
+    assert [row.quarter for row in rows] == list(map(quarter, months))
+
+
 def test_a_download_succeeds_on_the_third_try(tmp_path, waits):
-    outcome = transfer.download(scripted(None, None, b"OK"), f"file:{tmp_path}/a.idx", Retries())
-    assert outcome == ("fetched", 3, 2, hashlib.sha256(b"OK").hexdigest())
-    assert waits == [0.5, 1]
+    outcome = download(tmp_path / "a.idx", None, None, b"OK")
+    expected = {"status": "fetched", "attempts": 3, "n_bytes": 2, "sha256": hashlib.sha256(b"OK").hexdigest()}
+    assert outcome.items() >= expected.items()
+    assert waits == [attempt["wait_seconds"] for attempt in outcome["attempt_log"]] == [0.5, 1, 0.2]
 
 
 def test_five_failures_leave_the_old_file_and_nothing_else(tmp_path, waits):
     (tmp_path / "a.idx").write_bytes(b"old")
-    outcome = transfer.download(scripted(*[None] * 5, b"too late"), f"file:{tmp_path}/a.idx", Retries())
-    assert outcome == ("failed", 5, None, None)
-    assert waits == [0.5, 1, 2, 4]
+    outcome = download(tmp_path / "a.idx", *[None] * 5, b"too late")
+    assert outcome.items() >= {"status": "failed", "attempts": 5, "last_error": "url: broken_off 200"}.items()
+    assert waits == [0.5, 1, 2, 4, 5]
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a.idx": b"old"}
 
 
@@ -73,7 +91,7 @@ def test_waits_stop_growing_at_five_seconds():
 def test_a_storage_error_is_not_retried(tmp_path, waits):
     (tmp_path / "file").write_bytes(b"")
     with pytest.raises(OSError):
-        transfer.download(scripted(b"OK"), f"file:{tmp_path}/file/a.idx", Retries())
+        download(tmp_path / "file/a.idx", b"OK")
     assert waits == []
 
 
@@ -82,25 +100,33 @@ def test_requests_carry_identity_and_timeout(monkeypatch):
 
     def urlopen(request, timeout):
         sent.append((request.full_url, request.get_header("User-agent"), timeout))
-        return Answer(b"body")
+        return Response(b"body")
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert list(transfer.http_get("https://index.example/a b.idx", "tests", timeout=30, pause=0)) == [b"body"]
+    assert list(transfer.http_get("https://index.example/a b.idx", "tests", timeout=30, pause=0).body) == [b"body"]
     assert sent == [("https://index.example/a%20b.idx", "tests", 30)]
 
 
 @pytest.mark.parametrize(
-    "answer", [urllib.error.HTTPError("url", 404, "gone", {}, None), TimeoutError(), Answer(b"cut", announced=99)]
+    ("answer", "reason"),
+    [
+        (urllib.error.HTTPError("url", 404, "gone", {}, None), "client_error 404"),
+        (urllib.error.HTTPError("url", 503, "busy", {}, None), "server_error 503"),
+        (TimeoutError(), "timeout"),
+        (urllib.error.URLError(TimeoutError()), "timeout"),
+        (urllib.error.URLError(ConnectionRefusedError()), "no_answer"),
+        (Response(b"cut", announced=99), "broken_off 200 after 3 of 99 bytes"),
+    ],
 )
-def test_errors_timeouts_and_short_bodies_are_failures(monkeypatch, answer):
+def test_errors_timeouts_and_short_bodies_are_told_apart(monkeypatch, answer, reason):
     def urlopen(request, timeout):
         if isinstance(answer, Exception):
             raise answer
         return answer
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    with pytest.raises(RequestFailed):
-        list(transfer.http_get("https://index.example/a.idx", "tests", timeout=30, pause=0))
+    with pytest.raises(RequestFailed, match=reason):
+        list(transfer.http_get("https://index.example/a.idx", "tests", timeout=30, pause=0).body)
 
 
 def test_files_are_archived_byte_for_byte_over_older_copies(spark, tmp_path):
@@ -108,8 +134,9 @@ def test_files_are_archived_byte_for_byte_over_older_copies(spark, tmp_path):
     publisher = mirror(tmp_path / "site", {"20240131": body, "20240201": b""})
     archive = write_archive(spark, tmp_path / "my archive", {"20240131": b"older copy"})
     requests = date_frame(spark, ["20240131", "20240131", "20240201", "20240202", "bad"])
-    outcomes = {row.ds: row[1:] for row in fetch(requests, publisher, archive).collect()}
-    assert outcomes == {
+    outcomes = {row.ds: row for row in fetch(requests, publisher, archive).collect()}
+    assert "QTR1/master.20240202.idx: no_answer" in outcomes["20240202"].last_error
+    assert {ds: (row.status, row.attempts, row.n_bytes, row.sha256) for ds, row in outcomes.items()} == {
         "20240131": ("fetched", 1, len(body), hashlib.sha256(body).hexdigest()),
         "20240201": ("fetched", 1, 0, hashlib.sha256().hexdigest()),
         "20240202": ("failed", 5, None, None),
@@ -135,3 +162,29 @@ def test_no_requested_date_can_write_outside_the_index_folder(spark, datasets, t
     outcomes = fetch(data.run_requests, data.publisher, FolderArchive(spark, str(tmp_path)))
     assert outcomes.where("ds = '../.01/.'").first().status == "fetched"
     assert {path.parent for path in tmp_path.rglob("*") if path.is_file()} == {tmp_path / INDEX_FOLDER}
+
+
+def test_every_fetched_date_is_stored_under_its_key_and_reported_present(spark, tmp_path):
+    dates = date_frame(spark, ["202402 7", "2024+107", "é:?#01*%", "20/401/7", "%2F/0177", "%25F01\\\0"])
+    answers = manifest(dates, "base").selectExpr("1L AS response_id", "url", "200 AS status_code")
+    archive = FolderArchive(spark, str(tmp_path))
+    fetch(dates, RecordedPublisher("base", answers, local_frame(spark, [], BLOCK_SCHEMA)), archive)
+    assert [row.present for row in presence(dates, archive).collect()] == [True] * 6
+    assert (tmp_path / INDEX_FOLDER / "202402 7.idx").exists()
+
+
+def test_tasks_open_an_object_store_with_the_settings_of_the_session(spark, tmp_path, monkeypatch):
+    # The keys are made up for the test.
+    given = {"endpoint.region": "eu-north-1", "access.key": "made-up-id", "secret.key": "made-up-secret"}
+    hadoop = spark._jsc.hadoopConfiguration()
+    try:
+        for name, value in given.items():
+            hadoop.set(f"fs.s3a.{name}", value)
+        storage = task_storage(FolderArchive(spark, str(tmp_path)).folder)
+    finally:
+        for name in given:
+            hadoop.unset(f"fs.s3a.{name}")
+    monkeypatch.setattr(transfer.fs, "S3FileSystem", dict)
+    options = {"region": "eu-north-1", "access_key": "made-up-id", "secret_key": "made-up-secret"}
+    assert storage.resolve("s3a://bucket/raw/a b.idx") == (options, "bucket/raw/a b.idx")
+    assert "made-up" not in repr(storage)
