@@ -14,10 +14,11 @@ from filingmill.functions.text import is_digits
 from filingmill.quality.rules import RowRule, broken_rules
 from filingmill.schema import RAW_SCHEMA, raw_schema_with
 from filingmill.sources import transfer
-from filingmill.sources.archive import FolderArchive, object_key
+from filingmill.sources.archive import FolderArchive, object_key, task_storage
 from filingmill.sources.index_format import HEADER, render_record
 from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.locations import Location, Versions
 from filingmill.storage.scratch import ScratchFolder, materialized
 
 log = logging.getLogger(__name__)
@@ -76,9 +77,15 @@ def export_typed(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return typed_table(warehouse).replace(typed.withColumn("filed_year", F.year("filed_on")))
 
 
-def export_index_files(staged: DataFrame, destination: FolderArchive) -> ExportResult:
-    """Write staged rows as one index file per date, in filename order, in place of those dates' older files.
+def exported_files(destination: Location) -> FolderArchive:
+    """The index files of the last complete export to a location."""
+    return FolderArchive(destination.spark, Versions(destination).require_current().uri)
 
+
+def export_index_files(staged: DataFrame, destination: Location) -> ExportResult:
+    """Write staged rows as one index file per date, in filename order, and make them the ``exported_files``.
+
+    Each export is a new version that replaces the one before as a whole, so a date that has lost its rows has no file.
     Sorting and formatting are spread evenly over the cluster, however large a date is. Only the last step,
     which strings a date's finished parts together, is a sequential copy.
     """
@@ -98,19 +105,21 @@ def export_index_files(staged: DataFrame, destination: FolderArchive) -> ExportR
         .dropna(subset="line")
         .sortWithinPartitions(ds, "filename")
     )
-    with ScratchFolder(spark) as scratch:
+    with ScratchFolder(spark) as scratch, Versions(destination).new_version() as version:
         parts_folder = f"{scratch.uri}/parts"
         ordered.select("ds", "line").write.partitionBy("ds").option("maxRecordsPerFile", 0).text(parts_folder, "none")
         metrics = observation.get
         if metrics["dates"]:
-            _join_parts(spark.read.load(parts_folder, "binaryFile", recursiveFileLookup=True), destination)
+            _join_parts(scratch / "parts", FolderArchive(spark, version.uri))
     log.info("Exported %d rows; %d do not fit the format", metrics["n_written"], metrics["n_left_out"])
     return ExportResult(sorted(metrics["dates"]), metrics["n_written"], metrics["n_left_out"])
 
 
-def _join_parts(part_files: DataFrame, destination: FolderArchive) -> None:
+def _join_parts(folder: Location, destination: FolderArchive) -> None:
+    part_files = folder.spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
     ds, part_no = (F.regexp_extract("path", r"/ds=([0-9]{8})/part-([0-9]+)[^/]*\z", group) for group in (1, 2))
     parts = part_files.select(destination.target(object_key(ds)).alias("target"), "path")
-    in_order = parts.repartition(part_files.sparkSession.sparkContext.defaultParallelism, "target")
+    in_order = parts.repartition(folder.spark.sparkContext.defaultParallelism, "target")
     in_order = in_order.sortWithinPartitions("target", part_no.cast("bigint"))
-    in_order.mapInArrow(partial(transfer.join_parts, f"{HEADER}\n".encode()), "target string").count()
+    task = partial(transfer.join_parts, f"{HEADER}\n".encode(), task_storage(folder), task_storage(destination.folder))
+    in_order.mapInArrow(task, "target string").count()

@@ -1,6 +1,7 @@
 """Staging: the most recently loaded row of each filing, as a transform, a view or a stored table."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from filingmill.functions.dates import real_day
 from filingmill.functions.hashing import sort_lead
 from filingmill.functions.text import is_digits
-from filingmill.operators.joins import fits_broadcast
+from filingmill.operators.joins import fits_broadcast, lookup_join
 from filingmill.operators.latest import latest_per_key
-from filingmill.schema import FILING_VALUES, POSITION, RAW_COLUMNS, RAW_SCHEMA
+from filingmill.schema import FILING_VALUES, POSITION, RAW_COLUMNS, RAW_SCHEMA, raw_schema_with
+from filingmill.sources.tables import SnapshotTable
 from filingmill.sources.warehouse import Warehouse
-from filingmill.storage.scratch import materialize, materialized
+from filingmill.storage.locations import Location
+from filingmill.storage.scratch import ScratchFolder, materialize, materialize_and_count
 
 
 def precedence(columns: Sequence[str]) -> list[str]:
@@ -36,7 +39,8 @@ def valid_filings(raw: DataFrame) -> DataFrame:
 def publish_view(spark: SparkSession, table_name: str, view_name: str) -> DataFrame:
     """Publish ``stage`` of a catalog table as a view, through which later loads show, and return the view."""
     order = ", ".join(precedence(spark.table(table_name).columns))
-    columns = ", ".join(name if name == "filename" else f"latest.{name} AS {name}" for name in RAW_COLUMNS)
+    special = {"filename": "filename", "cik": "CAST(latest.cik AS string)"}
+    columns = ", ".join(f"{special.get(name, f'latest.{name}')} AS {name}" for name in RAW_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {view_name} AS SELECT {columns} "
         f"FROM (SELECT filename, max(struct({order})) AS latest FROM {table_name} GROUP BY hash(filename), filename)"
@@ -53,7 +57,7 @@ def change_feed(raw: DataFrame, new_rows: DataFrame, dates: Collection[str]) ->
     replaced = _is_of(dates)
     touched = materialize(_filename_hashes(raw.where(replaced), new_rows))
     if fits_broadcast(touched):
-        raw = _match_filenames(raw, touched, "left_semi")
+        raw = _with_filenames(raw, touched)
     candidates = raw.withColumns({"before": F.lit(True), "after": ~replaced}).unionByName(
         new_rows.withColumns({"before": F.lit(False), "after": F.lit(True)}), allowMissingColumns=True
     )
@@ -69,41 +73,97 @@ def change_feed(raw: DataFrame, new_rows: DataFrame, dates: Collection[str]) ->
 
 
 class StoredStaging:
-    """Staging as a stored table, for readers who should not pay for deduplication on every query."""
+    """Staging as a stored table, for readers who should not pay for deduplication on every query.
+
+    A merge never rewrites the table. It stores the rows that differ and the filenames that went as pending changes,
+    which readers apply, until ``compact`` folds them in. A write that stops leaves what was there readable.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.raw = warehouse.raw
         self.table = warehouse.snapshot_table("stored_staging", RAW_SCHEMA)
 
+    def read(self) -> DataFrame:
+        """The current row of every filing."""
+        version = self.table.require_current()
+        rows, pending = self.table.read(version), _pending_changes(version)
+        if pending.current() is None:
+            return rows
+        # Wrapped in a struct, a null filename matches itself.
+        changes, key = pending.read(), F.struct("filename").alias("key")
+        untouched = lookup_join(rows.select("*", key), changes.select(key), ["key"], "left_anti")
+        return untouched.select(*RAW_COLUMNS).union(changes.where(~F.col("deleted")).select(*RAW_COLUMNS))
+
     def rebuild(self) -> DataFrame:
         """Stage the whole raw table."""
         return self.table.replace(stage(self.raw.read_with_positions()))
 
-    def merge(self, dates: Collection[str]) -> DataFrame:
-        """Insert, update and delete the filings affected by a finished reload of ``dates``.
+    def compact(self) -> DataFrame:
+        """Fold the pending changes into a new version of the table."""
+        return self.table.replace(self.read())
 
-        Those are the filings that the dates won before or list now; only they are staged again, and nothing
-        else is shuffled. When they are too many to broadcast, a rebuild is the cheaper way to the same rows.
-        """
-        if self.table.current() is None:
+    def merge(self, dates: Collection[str]) -> DataFrame:
+        """Insert, update and delete the filings affected by a finished reload of ``dates``, however many they are."""
+        if (version := self.table.current()) is None:
             return self.rebuild()
-        staged = self.table.read()
-        with materialized(_filename_hashes(staged.where(_is_of(dates)), self.raw.read(dates))) as affected:
-            if not fits_broadcast(affected):
-                return self.rebuild()
-            restaged = stage(_match_filenames(self.raw.read_with_positions(), affected, "left_semi"))
-            return self.table.replace(_match_filenames(staged, affected, "left_anti").unionByName(restaged))
+        pending = _pending_changes(version)
+        with ScratchFolder(version.spark) as scratch:
+            changes = self._changes(dates, scratch)
+            if pending.current():
+                both = changes.withColumn("is_new", F.lit(True)).unionByName(pending.read(), allowMissingColumns=True)
+                changes = latest_per_key(both, ["filename"], ["is_new", "deleted", *precedence(RAW_COLUMNS)])
+            pending.replace(changes)
+        return self.read()
+
+    def _changes(self, dates: Collection[str], scratch: ScratchFolder) -> DataFrame:
+        """Compare the stored and the reloaded row of each filing that the dates won before or list now.
+
+        The stored row beat every row of the other dates, so those are read only for a filing that has lost it
+        and got nothing as recent in its place.
+        """
+        order = precedence(RAW_COLUMNS)
+
+        def as_column(name: str, rows: DataFrame) -> DataFrame:
+            return rows.select("filename", F.struct(*order).alias(name))
+
+        def side_by_side(one: DataFrame, other: DataFrame) -> DataFrame:
+            both = one.unionByName(other, allowMissingColumns=True)
+            sides = [F.max(name).alias(name) for name in both.columns[1:]]
+            return both.groupBy(sort_lead("filename"), "filename").agg(*sides).select(*both.columns)
+
+        def recency(name: str) -> Column:
+            return F.struct(f"{name}.loaded_at", f"{name}.index_file_date")
+
+        stored, reloaded = self.read(), self.raw.read_with_positions(dates)
+        affected = _with_filenames(stored, scratch.store(_filename_hashes(stored.where(_is_of(dates)), reloaded)))
+        old, new = F.col("old"), F.col("new")
+        is_orphan = old["index_file_date"].isin(list(dates)) & (new.isNull() | (recency("new") < recency("old")))
+        pairs = side_by_side(as_column("old", affected), as_column("new", stage(reloaded)))
+        pairs, n_orphans = materialize_and_count(pairs, is_orphan, scratch)
+        contenders = [new, F.when(~F.coalesce(old["index_file_date"].isin(list(dates)), F.lit(False)), old)]
+        if n_orphans:
+            orphans = scratch.store(_filename_hashes(pairs.where(is_orphan)))
+            heirs = stage(_with_filenames(self.raw.read_with_positions(), orphans))
+            pairs, contenders = side_by_side(pairs, as_column("heir", heirs)), [*contenders, F.col("heir")]
+        differing = pairs.withColumn("winner", F.greatest(*contenders)).where(~F.col("winner").eqNullSafe(old))
+        return differing.select("filename", "winner.*", F.col("winner").isNull().alias("deleted"))
+
+
+def _pending_changes(version: Location) -> SnapshotTable:
+    """The changes to one version of the table. Readers of the version skip a folder with this name."""
+    return SnapshotTable(version / "_changes", raw_schema_with("deleted boolean"))
 
 
 def _is_of(dates: Collection[str]) -> Column:
     return F.coalesce(F.col("index_file_date").isin(list(dates)), F.lit(False))
 
 
-def _filename_hashes(first: DataFrame, second: DataFrame) -> DataFrame:
+def _filename_hashes(*tables: DataFrame) -> DataFrame:
     """Eight bytes per filename, null included. A collision only has one more filing looked at."""
-    filenames = first.select("filename").union(second.select("filename"))
+    filenames = reduce(DataFrame.union, (rows.select("filename") for rows in tables))
     return filenames.select(F.xxhash64("filename").alias("filename_hash")).distinct()
 
 
-def _match_filenames(rows: DataFrame, small_hashes: DataFrame, how: str) -> DataFrame:
-    return rows.join(F.broadcast(small_hashes), F.xxhash64("filename") == F.col("filename_hash"), how)
+def _with_filenames(rows: DataFrame, stored_hashes: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("filename_hash", F.xxhash64("filename"))
+    return lookup_join(hashed, stored_hashes, ["filename_hash"], "left_semi").drop("filename_hash")

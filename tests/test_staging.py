@@ -1,6 +1,7 @@
 """Staging as a transform, a view and a stored table, and what is exported from it."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from filingmill.plans.load import load_dates
 from filingmill.plans.staging import StoredStaging, publish_view, stage
 from filingmill.quality.presets import row_rules
 from filingmill.schema import RECORD_FIELDS
-from filingmill.sources.archive import INDEX_FOLDER, FolderArchive
 from filingmill.sources.dataset import AS_OF, Dataset
+from filingmill.storage.locations import Location
 from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, settings, write_archive
 
 LATER = NOW + timedelta(days=1)
@@ -24,9 +25,12 @@ def test_repeats_order_and_partitions_change_nothing(spark, datasets):
     assert bag(stage(stage(raw))) == staged
 
 
-def test_a_numeric_cik_is_staged_as_text(spark):
-    raw = raw_frame(spark, [raw_row(cik="7")]).withColumn("cik", F.col("cik").cast("int"))
-    assert stage(raw).first().cik == "7"
+def test_transform_and_view_agree_and_stage_a_numeric_cik_as_text(spark, datasets, warehouse):
+    raw = Dataset(spark, datasets["awkward"]).raw_filings.withColumn("cik", F.col("cik").try_cast("int"))
+    raw.write.parquet((warehouse.location / "numeric").uri)
+    view = publish_view(spark, warehouse.attach("numeric", warehouse.location / "numeric"), warehouse.staging_view)
+    assert view.dtypes == stage(raw).dtypes and view.dtypes[0] == ("cik", "string")
+    assert bag(view) == bag(stage(raw))
 
 
 def test_the_view_shows_later_loads_and_the_last_line_wins(spark, tmp_path, warehouse):
@@ -62,7 +66,26 @@ def test_a_merge_inserts_updates_deletes_and_brings_back(spark, tmp_path, wareho
             "20240101": ["returns", "still wins", "untouched"],
             "20240102": ["inserted", "updated"],
         }
-    assert bag(merged) == bag(stored.rebuild())
+    assert bag(merged) == bag(stored.compact()) == bag(stored.rebuild())
+
+
+def test_a_large_merge_stores_only_changes_and_survives_a_stop(spark, tmp_path, warehouse, as_if_large, monkeypatch):
+    files = {"20240101": index_file(*map(str, range(50))), "20240102": index_file("1", "old")}
+    load_dates(write_archive(spark, tmp_path, files), warehouse.raw, loaded_at=NOW)
+    stored = StoredStaging(warehouse)
+    before = stored.rebuild()
+    load_dates(write_archive(spark, tmp_path, {"20240102": index_file("2", "new")}), warehouse.raw, ["20240102"], LATER)
+
+    breaking = before.withColumn("deleted", F.raise_error("stop").isNull())
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stop"):
+        patched.setattr(StoredStaging, "_changes", lambda *_: breaking)
+        stored.merge(["20240102"])
+    assert bag(stored.read()) == bag(before)
+
+    merged = stored.merge(["20240102"])
+    assert bag(merged) == bag(stage(warehouse.raw.read_with_positions()))
+    written = spark.read.parquet(*set(merged.inputFiles()) - set(before.inputFiles()))
+    assert documents(written) == {"20240101": ["1"], "20240102": ["2", "new"], None: ["old"]}
 
 
 def test_a_stopped_replacement_leaves_the_old_table_readable(spark, warehouse):
@@ -97,12 +120,14 @@ def test_exported_files_are_sorted_whole_and_parse_back(spark, tmp_path):
     names = [f"{number * 7919 % 1000}\xe9" for number in range(400)]
     fitting = [raw_row(filename=f"filings/data/{name}") for name in names]
     unfit = [raw_row(company_name="A|B"), raw_row(cik=None), raw_row(form_type="4\x85"), raw_row(index_file_date="24")]
-    destination = write_archive(spark, tmp_path, {"20240131": b"an older export"})
+    destination = Location(spark, str(tmp_path))
+    exports.export_index_files(raw_frame(spark, [raw_row(), raw_row(index_file_date="20240130")]), destination)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = exports.export_index_files(raw_frame(spark, fitting + unfit), destination)
 
     assert result == exports.ExportResult(["20240131"], 400, 4)
-    written = {path.name: path.read_bytes() for path in (tmp_path / INDEX_FOLDER).iterdir()}
+    exported = exports.exported_files(destination)
+    written = {path.name: path.read_bytes() for path in Path(exported.folder.uri.removeprefix("file:")).iterdir()}
     assert written == {"20240131.idx": index_file(*sorted(names)) + b"\n"}
-    parsed = FolderArchive(spark, str(tmp_path)).records().select(*RECORD_FIELDS)
+    parsed = exported.records().select(*RECORD_FIELDS)
     assert bag(parsed) == bag(raw_frame(spark, fitting).select(*RECORD_FIELDS))
