@@ -12,9 +12,10 @@ from filingmill.functions.filings import DOCUMENT_PREFIX
 from filingmill.plans.fetch import fetch, run_date_error
 from filingmill.plans.load import load_dates
 from filingmill.plans.staging import publish_view
+from filingmill.quality import census
 from filingmill.quality.gates import QualityError, post_load_gate, smoke_test
 from filingmill.quality.monitors import freshness
-from filingmill.quality.presets import check_filings
+from filingmill.quality.presets import filing_suite
 from filingmill.quality.rules import REPORT_SCHEMA
 from filingmill.sources.archive import Archive, FolderArchive, MissingFiles
 from filingmill.sources.frames import date_frame, local_frame
@@ -65,7 +66,8 @@ class DailyRun:
     """Fetch, load, gate, stage, test and smoke-check one run date, stopping at the first failure.
 
     The checks follow the load, so rows that fail them stay in raw for inspection. Every task replaces what it
-    wrote before, so after a stop at any point the run is simply started again.
+    wrote before, so after a stop at any point the run is simply started again. Gate, stage and test share one census
+    of the table, which is the run's only shuffle of it.
     """
 
     def __init__(
@@ -87,6 +89,7 @@ class DailyRun:
         self.warehouse = warehouse
         self.now = now or utc_now()
         self.document_prefix = document_prefix
+        self._census: DataFrame | None = None
 
     def run(self) -> RunReport:
         """Run the tasks. Bad or missing data fails a task; an error of the storage or the cluster is raised."""
@@ -115,27 +118,29 @@ class DailyRun:
         """Archive the date's file and return its size."""
         outcome = fetch(self.request, self.publisher, self.archive).first()
         if outcome.status != "fetched":
-            raise RunFailed(f"no answer after {outcome.attempts} attempts")
+            raise RunFailed(f"gave up after {outcome.attempts} attempts: {outcome.last_error}")
         return outcome.n_bytes
 
     def load(self) -> int:
         """Replace the date in raw and return the number of records."""
+        self._census = None
         return load_dates(self.archive, self.warehouse.raw, [self.ds], self.now).require_all_files().n_records
 
     def gate(self) -> int:
         """Check that raw holds rows of the date and return its size. A small table only warns."""
-        verdict = _logged_gate(self.warehouse, self.ds)
+        verdict = _logged_gate(self.warehouse, self.ds, self._counts())
         if verdict.status.startswith("fail"):
             raise RunFailed(verdict.status, verdict.total_rows)
         return verdict.total_rows
 
     def stage(self) -> int:
         """Publish the staging view and return its size."""
-        return publish_view(self.spark, self.warehouse.raw.name, self.warehouse.staging_view).count()
+        publish_view(self.spark, self.warehouse.raw.name, self.warehouse.staging_view)
+        return self._counts().first().staged_rows
 
     def test(self) -> int:
         """Run the rule suite, keep its report and return the number of failing rules, which must be 0."""
-        report = run_rule_suite(self.warehouse, self.now, self.document_prefix).collect()
+        report = _store_report(self.warehouse, self._counts()).collect()
         failing = [f"{row.target}.{row.column_name}:{row.rule}" for row in report if row.status == "fail"]
         if failing:
             raise RunFailed(", ".join(failing), len(failing))
@@ -143,10 +148,15 @@ class DailyRun:
 
     def smoke(self) -> int:
         """Check that raw is readable, log its top form types and return how many there are."""
-        top = smoke_test(self.spark, self.warehouse.raw.name).collect()
+        top = smoke_test(self.spark, self.warehouse.raw_location).collect()
         log.info("Top form types: %s", ", ".join(f"{row.form_type} ({row.c})" for row in top))
         return len(top)
 
+    def _counts(self) -> DataFrame:
+        if self._census is None:
+            self._census = _take_census(self.warehouse, self.now, self.document_prefix)
+        return self._census
+
 
 def rule_report_table(warehouse: Warehouse) -> SnapshotTable:
     """The report of the latest run of the rule suite."""
@@ -154,9 +164,8 @@ def rule_report_table(warehouse: Warehouse) -> SnapshotTable:
 
 
 def run_rule_suite(warehouse: Warehouse, now: datetime, document_prefix: str = DOCUMENT_PREFIX) -> DataFrame:
-    """Check the raw table and its published staging view, store the report and return it."""
-    staging = warehouse.spark.table(warehouse.staging_view)
-    return rule_report_table(warehouse).replace(check_filings(warehouse.raw.read(), staging, now, document_prefix))
+    """Check the raw table and its staging, store the report and return it."""
+    return _store_report(warehouse, _take_census(warehouse, now, document_prefix))
 
 
 def rebuild(
@@ -168,13 +177,25 @@ def rebuild(
     """
     spark, now = warehouse.spark, now or utc_now()
     load_dates(archive, warehouse.raw, loaded_at=now)
-    _logged_gate(warehouse, None)
+    counts = _take_census(warehouse, now, document_prefix)
+    _logged_gate(warehouse, None, counts)
     staging = publish_view(spark, warehouse.raw.name, warehouse.staging_view)
-    run_rule_suite(warehouse, now, document_prefix)
+    _store_report(warehouse, counts)
     return staging
 
 
-def _logged_gate(warehouse: Warehouse, ds: str | None) -> Row:
-    verdict = post_load_gate(warehouse.raw.read(), date_frame(warehouse.spark, [ds])).first()
+def _take_census(warehouse: Warehouse, now: datetime, document_prefix: str) -> DataFrame:
+    """The one row of the census, computed now."""
+    counts = census.take(warehouse.raw.read_with_positions(), filing_suite(now, document_prefix))
+    return warehouse.spark.createDataFrame(counts.toArrow())
+
+
+def _store_report(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    return rule_report_table(warehouse).replace(census.rule_report(counts))
+
+
+def _logged_gate(warehouse: Warehouse, ds: str | None, counts: DataFrame) -> Row:
+    spark = warehouse.spark
+    (verdict,) = post_load_gate(spark.table(warehouse.raw.name), date_frame(spark, [ds]), totals=counts).collect()
     log.log(logging.INFO if verdict.status == "pass" else logging.WARNING, "Post-load gate: %s", verdict.asDict())
     return verdict

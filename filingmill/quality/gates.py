@@ -1,12 +1,16 @@
 """Checks on a table as a whole that decide whether a run may go on."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from filingmill.operators.ranking import top_values
 from filingmill.schema import RAW_COLUMNS, RAW_SCHEMA
-from filingmill.sources.frames import local_frame
+from filingmill.sources.frames import date_frame, distinct_dates, local_frame
+from filingmill.sources.tables import of_dates
+from filingmill.storage.locations import Location
 
 # Fewer rows than this are suspicious: a working day lists a thousand filings or more.
 LOW_VOLUME = 100
@@ -35,18 +39,28 @@ def table_totals(raw: DataFrame) -> DataFrame:
 
 
 def rows_per_run_date(raw: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """``date_rows`` for each distinct ``ds``: 0 if nothing was loaded, null if ``ds`` is null or empty."""
-    counts = raw.groupBy(F.col("index_file_date").alias("ds")).count()
-    dates = run_dates.select("ds").distinct().join(counts, "ds", "left")
-    return dates.select("ds", F.when(F.col("ds") != "", F.coalesce("count", F.lit(0))).alias("date_rows"))
+    """``date_rows`` for each distinct ``ds``: 0 if nothing was loaded, null if ``ds`` is null or empty.
+
+    Only those dates are read. Pass the table with its partition column to have the other partitions pruned.
+    """
+    dates = distinct_dates(run_dates)
+    counts = of_dates(raw, list(filter(None, dates))).groupBy(F.col("index_file_date").alias("ds")).count()
+    found = date_frame(raw.sparkSession, dates).join(counts, "ds", "left")
+    return found.select("ds", F.when(F.col("ds") != "", F.coalesce("count", F.lit(0))).alias("date_rows"))
 
 
-def post_load_gate(raw: DataFrame, run_dates: DataFrame, low_volume: int = LOW_VOLUME) -> DataFrame:
+def post_load_gate(
+    raw: DataFrame, run_dates: DataFrame, low_volume: int = LOW_VOLUME, totals: DataFrame | None = None
+) -> DataFrame:
     """Judge the raw table once per run date: it must have rows, and rows of that date if one is given.
 
-    A small table only warns. Repeated filenames are reported for information, since staging removes them.
+    A small table only warns. Repeated filenames are reported for information, since staging removes them. The whole
+    table is scanned once, or not at all if its ``table_totals`` are given.
     """
-    counted = rows_per_run_date(raw, run_dates).withColumn("totals", table_totals(raw).select(F.struct("*")).scalar())
+    totals = table_totals(raw) if totals is None else totals
+    counted = rows_per_run_date(raw, run_dates).withColumn(
+        "totals", totals.select(F.struct("total_rows", "duplicate_surplus")).scalar()
+    )
     status = (
         F.when(F.col("total_rows") == 0, "fail_empty")
         .when(F.col("date_rows") == 0, "fail_no_rows")
@@ -57,10 +71,45 @@ def post_load_gate(raw: DataFrame, run_dates: DataFrame, low_volume: int = LOW_V
     return report.withColumn("status", status)
 
 
-def check_schema(spark: SparkSession, table_name: str, expected: StructType = RAW_SCHEMA) -> DataFrame:
-    """Compare a catalog table with the expected columns. Extra columns, order and nullability don't matter."""
-    exists = spark.catalog.tableExists(table_name)
-    kinds = {field.name: _kind(field.dataType) for field in spark.table(table_name).schema} if exists else {}
+def check_schema(spark: SparkSession, table: str | Location, expected: StructType = RAW_SCHEMA) -> DataFrame:
+    """Compare a table with the expected columns. Extra columns, order and nullability don't matter.
+
+    A name is looked up in the catalog. A location is judged by the columns that its Parquet files really have, and is
+    not created if it is absent; files that disagree on a column's type raise ``QualityError``.
+    """
+    return _compare(spark, _open(spark, table), expected)
+
+
+def smoke_test(spark: SparkSession, table: str | Location, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent form types of a raw table; raises unless it has the right schema and a readable row."""
+    raw = _open(spark, table)
+    enforce(_compare(spark, raw, RAW_SCHEMA))
+    if not sample_row(raw).collect():
+        raise QualityError(f"{table} is empty")
+    return top_values(raw, "form_type", k)
+
+
+def sample_row(raw: DataFrame) -> DataFrame:
+    """All seven columns of any one row."""
+    return raw.select(*RAW_COLUMNS).limit(1)
+
+
+def _open(spark: SparkSession, table: str | Location) -> DataFrame | None:
+    if isinstance(table, str):
+        return spark.table(table) if spark.catalog.tableExists(table) else None
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(table.uri) if table.exists() else None
+    except (AnalysisException, Py4JJavaError) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        if "CANNOT_MERGE" in str(error):
+            raise QualityError(f"The files of {table} disagree on the type of a column") from error
+        raise
+
+
+def _compare(spark: SparkSession, table: DataFrame | None, expected: StructType) -> DataFrame:
+    exists = table is not None
+    kinds = {field.name: _kind(field.dataType) for field in table.schema} if exists else {}
 
     def verdict(name: str, expected_kind: str) -> tuple[str, str, str | None, str]:
         if name in kinds:
@@ -73,14 +122,5 @@ def check_schema(spark: SparkSession, table_name: str, expected: StructType = RA
     return local_frame(spark, verdicts, "column_name string, expected_kind string, actual_kind string, status string")
 
 
-def smoke_test(spark: SparkSession, table_name: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent form types of a raw table; raises unless it has the right schema and a readable row."""
-    enforce(check_schema(spark, table_name))
-    raw = spark.table(table_name)
-    if not raw.select(*RAW_COLUMNS).take(1):
-        raise QualityError(f"{table_name} is empty")
-    return top_values(raw, "form_type", k)
-
-
 def _kind(data_type: DataType) -> str:
     return _KINDS.get(data_type.typeName(), data_type.simpleString())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from filingmill.functions.dates import utc_literal
 from filingmill.functions.filings import DOCUMENT_PREFIX
 from filingmill.functions.text import is_digits
-from filingmill.quality.rules import NoMoreRowsThan, RowRule, Rule, Unique, evaluate, not_empty, not_null
+from filingmill.quality import census
+from filingmill.quality.rules import NoMoreRowsThan, RowRule, Rule, Unique, not_empty, not_null
 from filingmill.schema import RAW_COLUMNS
 
 
@@ -41,8 +42,6 @@ def filing_suite(now: datetime, document_prefix: str = DOCUMENT_PREFIX) -> dict[
     }
 
 
-def check_filings(
-    raw: DataFrame, staging: DataFrame, now: datetime, document_prefix: str = DOCUMENT_PREFIX
-) -> DataFrame:
-    """The report of ``filing_suite``."""
-    return evaluate({"raw": raw, "staging": staging}, filing_suite(now, document_prefix))
+def check_filings(raw: DataFrame, now: datetime, document_prefix: str = DOCUMENT_PREFIX) -> DataFrame:
+    """The report of ``filing_suite`` on a raw table and its staging, from one scan and one shuffle."""
+    return census.rule_report(census.take(raw, filing_suite(now, document_prefix)))

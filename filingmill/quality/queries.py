@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmill.plans.staging import stage
-from filingmill.quality import audit, gates, monitors, presets, profile, rules
-from filingmill.schema import RAW_COLUMNS, TEXT_COLUMNS
+from filingmill.quality import audit, census, gates, monitors, presets, profile, rules
+from filingmill.schema import TEXT_COLUMNS
 from filingmill.sources.dataset import AS_OF, Dataset
 from filingmill.sources.warehouse import Warehouse
 
@@ -25,31 +24,28 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each requested run date has."""
     data = Dataset(spark, data_dir)
-    return gates.rows_per_run_date(data.raw_filings, data.run_requests)
+    return gates.rows_per_run_date(data.stored_filings, data.run_requests)
 
 
 def post_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on the raw table for each requested run date."""
     data = Dataset(spark, data_dir)
-    return gates.post_load_gate(data.raw_filings, data.run_requests)
+    return gates.post_load_gate(data.stored_filings, data.run_requests)
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the raw table has each expected column with the expected type, and how many values it reads."""
-    table_name = _attach_raw(spark, data_dir)
-    raw = spark.table(table_name)
-    counts = raw.agg(*(F.count(name).alias(name) for name in raw.columns)).unpivot([], None, "column_name", "n_values")
-    return gates.check_schema(spark, table_name).join(counts, "column_name", "left")
+    """Whether the raw table's files have each expected column with the expected type."""
+    return gates.check_schema(spark, Dataset(spark, data_dir).raw_location)
 
 
 def sample_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole raw row, always the same: the first in column order. Finding it shows that all are readable."""
-    return Dataset(spark, data_dir).raw_filings.orderBy(*map(F.asc_nulls_last, RAW_COLUMNS)).limit(1)
+    """Any one whole raw row, to show that the table is readable."""
+    return gates.sample_row(Dataset(spark, data_dir).raw_filings)
 
 
 def smoke_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's ten most frequent form types, once its schema and a row have been checked."""
-    return gates.smoke_test(spark, _attach_raw(spark, data_dir))
+    return gates.smoke_test(spark, Dataset(spark, data_dir).raw_location)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +70,13 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether staging has strictly fewer rows than raw, that is, whether deduplication removed anything."""
-    raw = Dataset(spark, data_dir).raw_filings
-    return rules.evaluate({"raw": raw, "staging": stage(raw)}, {"staging": [rules.NoMoreRowsThan("raw", strict=True)]})
+    suite = {"staging": [rules.NoMoreRowsThan("raw", strict=True)]}
+    return census.rule_report(census.take(Dataset(spark, data_dir).raw_filings, suite))
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the 23 rules on raw and staging."""
-    raw = Dataset(spark, data_dir).raw_filings
-    return presets.check_filings(raw, stage(raw), AS_OF)
+    return presets.check_filings(Dataset(spark, data_dir).raw_filings, AS_OF)
 
 
 def quality_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +150,6 @@ def archive_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile(data.archive, data.raw_filings)
 
 
-def _attach_raw(spark: SparkSession, data_dir: str) -> str:
-    return Warehouse.scratch(spark).attach("recorded_filings", Dataset(spark, data_dir).path("raw_filings"))
-
-
 def _check_raw(spark: SparkSession, data_dir: str, *rule_names: str) -> DataFrame:
     chosen = [rule for rule in presets.row_rules(AS_OF) if rule.name in rule_names]
     return rules.evaluate({"raw": Dataset(spark, data_dir).raw_filings}, {"raw": chosen})

@@ -66,8 +66,11 @@ class NoMoreRowsThan:
     name: str = "row_count"
 
     def failures(self, table: DataFrame, tables: Mapping[str, DataFrame]) -> Column:
-        allowed = tables[self.other].agg(F.count("*")).scalar() - int(self.strict)
-        return F.greatest(F.count("*") - allowed, F.lit(0))
+        return self.excess(F.count("*"), tables[self.other].agg(F.count("*")).scalar())
+
+    def excess(self, n_rows: Column, n_other_rows: Column) -> Column:
+        """The failures, given both sizes."""
+        return F.greatest(n_rows - n_other_rows + int(self.strict), F.lit(0))
 
 
 def not_null(column: str) -> RowRule:
@@ -98,21 +101,26 @@ def evaluate(tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Rule]
     ]
     if not reports:
         raise ValueError("The suite has no rules")
-    status = F.when(F.col("failures") > 0, "fail").otherwise("pass")
-    return reduce(DataFrame.unionByName, reports).withColumn("status", status)
+    return with_status(reduce(DataFrame.unionByName, reports))
+
+
+def result(rule: Rule, failures: Column) -> Column:
+    """A rule's line of a report, as a struct."""
+    return F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule"), failures.alias("failures"))
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    """Add ``status``: a rule fails if it has any failures."""
+    return report.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))
 
 
 def failures_by(rows: DataFrame, group: str, rules: Sequence[RowRule]) -> DataFrame:
     """Per value of ``group`` and rule that some row breaks: its ``failures`` and the group's ``n_rows``."""
-    results = F.array(*(_result(rule, F.count_if(rule.is_broken())) for rule in rules))
+    results = F.array(*(result(rule, F.count_if(rule.is_broken())) for rule in rules))
     tallies = rows.groupBy(group).agg(results.alias("results"), F.count("*").alias("n_rows"))
     return tallies.select(group, F.inline("results"), "n_rows").where(F.col("failures") > 0)
 
 
 def _results(table: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
-    results = F.array(*(_result(rule, rule.failures(table, tables)) for rule in rules))
+    results = F.array(*(result(rule, rule.failures(table, tables)) for rule in rules))
     return table.groupBy().agg(results.alias("results")).select(F.inline_outer("results"))
-
-
-def _result(rule: Rule, failures: Column) -> Column:
-    return F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule"), failures.alias("failures"))

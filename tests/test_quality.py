@@ -6,24 +6,34 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from filingmill.cli import main
 from filingmill.plans.staging import stage
-from filingmill.quality import queries
+from filingmill.quality import census, queries
 from filingmill.quality.gates import QualityError, check_schema, enforce, post_load_gate, smoke_test
 from filingmill.quality.monitors import freshness
-from filingmill.quality.presets import check_filings
+from filingmill.quality.presets import check_filings, row_rules
 from filingmill.quality.profile import dedup_balance
 from filingmill.quality.rules import NoMoreRowsThan, RowRule, Unique, evaluate
+from filingmill.sources.dataset import Dataset
 from filingmill.sources.frames import date_frame
-from tests.support import NOW, raw_frame, raw_row
+from filingmill.sources.warehouse import Warehouse
+from tests.support import NOW, bag, raw_frame, raw_row
 
 
 def test_clean_rows_pass_all_23_rules(spark):
     raw = raw_frame(spark, [raw_row(), raw_row(filename="filings/data/b", loaded_at=NOW)])
-    report = check_filings(raw, stage(raw), NOW)
+    report = check_filings(raw, NOW)
     assert [row.status for row in report.collect()] == ["pass"] * 23
     enforce(report)
 
 
+def test_the_census_agrees_with_evaluating_each_table_by_itself(spark, datasets):
+    raw = Dataset(spark, datasets["awkward"]).raw_filings
+    rules = [*row_rules(NOW), Unique("filename"), Unique("cik"), NoMoreRowsThan("raw", True), NoMoreRowsThan("staging")]
+    suite = {"raw": rules, "staging": rules}
+    assert bag(census.rule_report(census.take(raw, suite))) == bag(evaluate({"raw": raw, "staging": stage(raw)}, suite))
+
+
 def test_own_rules_take_columns_or_sql_and_a_scope(spark):
     rows = [raw_row(cik=cik, form_type=form) for cik in ("1", "22", None) for form in ("4", "8-K", None)]
     raw = raw_frame(spark, rows)
@@ -98,6 +108,30 @@ def test_schema_problems_are_named_and_fail_the_smoke_test(spark, columns, probl
         assert smoke_test(spark, "altered").collect() == [(1, "10-K", 2), (2, "10-Q", 1)]
 
 
+def test_checking_a_mistyped_location_fails_and_creates_nothing(spark, tmp_path):
+    missing = Warehouse(spark, str(tmp_path / "typo"), "typo")
+    assert {row.status for row in check_schema(spark, missing.raw_location).collect()} == {"no_table"}
+    assert main(["check", "--warehouse", missing.location.uri, "--namespace", "typo"], spark) == 1
+    assert not list(tmp_path.iterdir()) and not spark.catalog.databaseExists("typo")
+
+
+@pytest.mark.parametrize(
+    ("stored", "problem"),
+    [
+        (["* EXCEPT (filename)"], "missing_column"),
+        (["* EXCEPT (cik), 1 AS cik"], "wrong_type"),
+        (["*", "* EXCEPT (cik), 1 AS cik"], "disagree on the type"),
+    ],
+)
+def test_a_warehouse_is_judged_by_its_files_and_not_by_its_catalog(spark, warehouse, stored, problem):
+    for day, columns in enumerate(stored, 1):
+        rows = spark.sql(f"SELECT {columns} FROM {{usual}}", usual=raw_frame(spark, [raw_row()]))
+        rows.write.parquet(f"{warehouse.raw_location}/date_partition=2024010{day}")
+    enforce(check_schema(spark, warehouse.raw.name))
+    with pytest.raises(QualityError, match=problem):
+        smoke_test(spark, warehouse.raw_location)
+
+
 def test_a_missing_table_fails_the_smoke_test(spark):
     with pytest.raises(QualityError, match="no_table"):
         smoke_test(spark, "nowhere.nothing")
