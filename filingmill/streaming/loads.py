@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingmill.functions.dates import utc_literal
-from filingmill.operators.joins import lookup_join
 from filingmill.operators.latest import latest_per_key
-from filingmill.plans.load import reload_requested, requested_dates
+from filingmill.plans.load import reload_requested
 from filingmill.sources.archive import Archive, FolderArchive
+from filingmill.sources.frames import distinct_dates
 from filingmill.sources.warehouse import Warehouse
 from filingmill.storage.scratch import materialized
 from filingmill.streaming.running import each_batch
@@ -42,27 +42,50 @@ class IndexLoad:
 
 
 class NewFilingAlerts:
-    """Raise one alert for each filename in arriving files that is not among the ``known`` filings."""
+    """Raise one alert for each filename in arriving files that is not among the ``known`` filings.
 
-    def __init__(self, known: DataFrame, warehouse: Warehouse):
+    The known filenames are stored once, with the first batch, in a bucketed table that every alert is added to.
+    So only a batch is ever shuffled, never the history. A restarted job keeps the ``n_buckets`` it began with.
+    """
+
+    def __init__(self, known: DataFrame, warehouse: Warehouse, n_buckets: int | None = None):
         self.known = known
+        self.spark = warehouse.spark
         self.folder = warehouse.location / "streams/new_filings"
         self.alerts = AppendTable(
             self.folder / "alerts", "filename string, cik string, form_type string, index_file_date string"
         )
+        n_buckets = n_buckets or self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.n_buckets = int(next(iter((self.folder / "seen").partition_values("buckets")), n_buckets))
+        self.seen_table = warehouse.table_name("seen_filenames")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.seen_table} (filename string, batch_id bigint) USING parquet "
+            f"CLUSTERED BY (filename) INTO {self.n_buckets} BUCKETS LOCATION {{folder}}",
+            folder=(self.folder / f"seen/buckets={self.n_buckets}").create_folder().uri,
+        )
 
     def writer(self, archive: FolderArchive) -> DataStreamWriter:
         """The job on a watched archive, ready to start."""
         return each_batch(archive.arrivals(), partial(self.alert, archive), self.folder)
 
     def alert(self, archive: FolderArchive, arrivals: DataFrame, batch_id: int) -> None:
-        """Append the alerts of one batch. For a small batch the history is only scanned, not shuffled."""
-        records = archive.records(requested_dates(arrivals)).where(F.col("filename") != "")
-        listings = latest_per_key(records, ["filename"], ["index_file_date", "cik", "form_type"])
-        history = self.known.select("filename").union(self.alerts.read(before=batch_id).select("filename"))
-        with materialized(listings) as candidates:
-            seen = lookup_join(history, candidates.select("filename"), ["filename"], "left_semi").distinct()
-            self.alerts.append(candidates.join(seen, "filename", "left_anti"), batch_id)
+        """Append the alerts of one batch. A second try remembers its filenames twice, which changes nothing."""
+        if batch_id == 0:
+            self._remember(self.known.select("filename").distinct(), batch_id - 1)
+        records = archive.records(distinct_dates(arrivals)).where(F.col("filename") != "")
+        with materialized(latest_per_key(records, ["filename"], ["index_file_date", "cik", "form_type"])) as listed:
+            self.alerts.append(self.unseen(listed, batch_id), batch_id)
+        self._remember(self.alerts.read(batch_id, batch_id + 1), batch_id)
+
+    def unseen(self, listed: DataFrame, batch_id: int) -> DataFrame:
+        """The rows whose filename was neither known nor alerted before a batch."""
+        history = self.spark.table(self.seen_table).where(F.col("batch_id") < batch_id).select("filename")
+        # The batch is dealt out as the buckets are. With any other width Spark could choose to move the history.
+        return listed.repartition(self.n_buckets, "filename").join(history.hint("merge"), "filename", "left_anti")
+
+    def _remember(self, rows: DataFrame, batch_id: int) -> None:
+        entries = rows.select("filename", F.lit(batch_id)).repartition(self.n_buckets, "filename")
+        entries.write.insertInto(self.seen_table)
 
 
 class RequestedReloads:

@@ -7,10 +7,13 @@ import pytest
 from filingmill.plans.load import load_dates
 from filingmill.plans.staging import stage
 from filingmill.quality import queries as quality
+from filingmill.quality.gates import post_load_gate
 from filingmill.reports import queries as reports
 from filingmill.roster.polls import read_polls
 from filingmill.sources.dataset import Dataset
-from tests.support import index_file, write_archive
+from filingmill.sources.frames import date_frame
+from filingmill.streaming.loads import NewFilingAlerts
+from tests.support import executed_plans, index_file, raw_frame, raw_row, reopened, write_archive
 
 
 @pytest.fixture
@@ -50,6 +53,44 @@ def test_row_rules_share_one_scan(spark, data_dir, plan):
     assert plan(quality.quality_by_date(spark, data_dir)).count("FileScan") == 1
 
 
+def test_the_rule_suite_scans_and_deduplicates_once(spark, data_dir, plan):
+    explained = plan(quality.rule_suite(spark, data_dir))
+    assert explained.count("FileScan") == explained.count("Exchange hashpartitioning") == 1
+
+
+def test_the_gate_scans_the_whole_table_once_and_else_only_its_dates(spark, warehouse):
+    warehouse.raw.import_rows(raw_frame(spark, [raw_row(index_file_date=ds) for ds in ("20240130", "20240131", "x")]))
+    with executed_plans(spark) as operators:
+        raw = Dataset(spark, warehouse.location.uri).stored_filings
+        verdicts = post_load_gate(raw, date_frame(spark, ["20240131", "x"])).collect()
+    assert [(row.total_rows, row.date_rows) for row in verdicts] == [(3, 1)] * 2
+    assert sorted("PartitionFilters: []" in line for line in operators if line.startswith("FileScan")) == [False, True]
+
+
+def test_a_sample_is_a_plain_limit_and_a_schema_check_reads_no_rows(spark, data_dir, plan):
+    sample = quality.sample_row(spark, data_dir)
+    assert "CollectLimit 1" in plan(sample) and not re.search("Sort|Ordered|Exchange", plan(sample))
+    assert sample.intersect(Dataset(spark, data_dir).raw_filings).count() == 1
+    assert "FileScan" not in plan(quality.check_schema(spark, data_dir))
+
+
+def test_no_archived_bytes_pass_through_a_window(spark, data_dir):
+    with executed_plans(spark) as operators:
+        quality.duplicate_archive_objects(spark, data_dir).collect()
+    assert any(line.startswith("Window") for line in operators)
+    assert any(line.startswith("FileScan") and "size#" in line and "content#" not in line for line in operators)
+
+
+def test_alerts_shuffle_the_batch_and_not_the_history(spark, data_dir, warehouse, as_if_large, plan):
+    data = Dataset(spark, data_dir)
+    job = NewFilingAlerts(data.raw_filings, warehouse, n_buckets=3)
+    job.alert(data.archive, date_frame(spark, ["20240131"]), 0)
+    restarted = NewFilingAlerts(data.raw_filings, reopened(warehouse))
+    unseen = restarted.unseen(data.archive.records(["20240131"]).where("filename <> ''"), 1)
+    assert plan(unseen).count("Exchange") == 1 and "SelectedBucketsCount: 3" in plan(unseen)
+    assert unseen.count() == 0 < job.alerts.read().count()
+
+
 def test_the_top_ten_reads_one_column_and_sorts_nothing_in_full(spark, data_dir, plan):
     explained = plan(quality.smoke_report(spark, data_dir))
     assert "TakeOrderedAndProject" in explained and "ReadSchema: struct<form_type:string>" in explained
