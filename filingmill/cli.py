@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingmill.functions.dates import day_texts, utc_now
 from filingmill.functions.filings import DOCUMENT_PREFIX
-from filingmill.plans import backfill, daily, exports, fetch, load, staging
+from filingmill.plans import backfill, catch_up, daily, exports, fetch, load, staging
 from filingmill.quality import gates, monitors, presets
 from filingmill.session import get_session
 from filingmill.sources.archive import FolderArchive, MissingFiles
 from filingmill.sources.frames import date_frame
 from filingmill.sources.publisher import HttpPublisher
+from filingmill.sources.transfer import Retries
 from filingmill.sources.warehouse import Warehouse, drop_scratch_warehouses
+from filingmill.storage.locations import Location
 from filingmill.storage.scratch import materialized
 from filingmill.streaming.loads import IndexLoad
 from filingmill.streaming.running import run_until_idle
@@ -71,11 +73,26 @@ def _daily(spark: SparkSession, options: Options) -> None:
     report.raise_on_failure()
 
 
+def _catch_up(spark: SparkSession, options: Options) -> None:
+    """Do the daily run for a range of days in one job, and report where each day stopped."""
+    report = catch_up.run_days(
+        options.first,
+        options.last,
+        _publisher(options),
+        _archive(spark, options),
+        _warehouse(spark, options),
+        document_prefix=options.document_prefix,
+    )
+    _show(report)
+    catch_up.raise_on_failure(report)
+
+
 def _fetch(spark: SparkSession, options: Options) -> None:
-    """Copy the index files of some dates from the publisher into the archive."""
-    outcomes = fetch.fetch(date_frame(spark, options.dates), _publisher(options), _archive(spark, options))
-    _show(outcomes.orderBy("ds"))
-    if unfetched := sorted(row.ds for row in outcomes.where("status <> 'fetched'").collect()):
+    """Copy the index files of some dates, or of a range of days, from the publisher into the archive."""
+    dates = options.dates or day_texts(*options.range)
+    outcomes = fetch.fetch(date_frame(spark, dates), _publisher(options), _archive(spark, options))
+    _show(fetch.attempts(outcomes).orderBy("ds", "attempt_no"))
+    if unfetched := sorted(f"{row.ds} ({row.last_error})" for row in outcomes.where("status <> 'fetched'").collect()):
         raise daily.RunFailed(f"Not fetched: {', '.join(unfetched)}")
 
 
@@ -109,9 +126,9 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 
 
 def _check(spark: SparkSession, options: Options) -> None:
-    """Run the smoke test, the freshness check and the rule suite on what is loaded."""
+    """Run the smoke test, the freshness check and the rule suite on a warehouse, which must exist."""
     warehouse, now = _warehouse(spark, options), utc_now()
-    _show(gates.smoke_test(spark, warehouse.raw.name))
+    _show(gates.smoke_test(spark, warehouse.raw_location))
     _show(monitors.freshness(warehouse.raw.read(), now))
     staging.publish_view(spark, warehouse.raw.name, warehouse.staging_view)
     report = daily.run_rule_suite(warehouse, now, options.document_prefix)
@@ -126,7 +143,7 @@ def _export(spark: SparkSession, options: Options) -> None:
         exports.quarantine(staged, presets.row_rules(utc_now(), options.document_prefix), warehouse)
         exports.export_typed(staged, warehouse)
         if options.index_files:
-            exports.export_index_files(staged, FolderArchive(spark, options.index_files))
+            exports.export_index_files(staged, Location(spark, options.index_files))
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
@@ -151,10 +168,13 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    publisher, archive, warehouse, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    days, publisher, archive, warehouse, rules = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    days.add_argument("first", type=date.fromisoformat, help="first day, YYYYMMDD or YYYY-MM-DD")
+    days.add_argument("last", type=date.fromisoformat, help="last day, included")
     publisher.add_argument("--base-url", required=True, help="address of the publisher's daily index folder")
     publisher.add_argument("--user-agent", required=True, help="who is asking, with a contact address")
     publisher.add_argument("--timeout", type=float, default=HttpPublisher.timeout, help="seconds to wait for an answer")
+    publisher.add_argument("--attempts", type=int, default=Retries.attempts, help="requests per file at most")
     archive.add_argument("--archive", required=True, help="path or URI of the archive")
     warehouse.add_argument("--warehouse", required=True, help="path or URI of the tables")
     warehouse.add_argument("--namespace", default="filings", help="catalog namespace of the tables")
@@ -169,22 +189,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("daily", _daily, publisher, archive, warehouse, rules).add_argument("date", metavar="YYYYMMDD")
-    add("fetch", _fetch, publisher, archive).add_argument("dates", nargs="+", metavar="YYYYMMDD")
+    add("catch-up", _catch_up, days, publisher, archive, warehouse, rules)
+
+    fetching = add("fetch", _fetch, publisher, archive).add_mutually_exclusive_group(required=True)
+    fetching.add_argument("dates", nargs="*", default=[], metavar="YYYYMMDD")
+    fetching.add_argument("--range", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     loading = add("load", _load, archive, warehouse, rules)
     loading.add_argument("dates", nargs="*", metavar="YYYYMMDD")
     loading.add_argument("--gated", action="store_true", help="hold back empty and malformed files")
 
-    filling = add("backfill", _backfill, archive, warehouse)
-    filling.add_argument("first", type=date.fromisoformat, help="first day, YYYYMMDD or YYYY-MM-DD")
-    filling.add_argument("last", type=date.fromisoformat, help="last day, included")
+    filling = add("backfill", _backfill, days, archive, warehouse)
     mode = filling.add_mutually_exclusive_group()
     mode.add_argument("--missing-only", action="store_true", help="leave days that have rows alone")
     mode.add_argument("--resume", metavar="NAME", help="skip the days that a backfill of this name has finished")
 
     add("rebuild", _rebuild, archive, warehouse, rules)
     add("check", _check, warehouse, rules)
-    add("export", _export, warehouse, rules).add_argument("--index-files", metavar="URI", help="folder for the files")
+    add("export", _export, warehouse, rules).add_argument("--index-files", metavar="URI", help="where to publish them")
 
     watching = add("watch", _watch, archive, warehouse)
     watching.add_argument("--every", default="1 minute", help="how often to look for new files")
@@ -198,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _publisher(options: Options) -> HttpPublisher:
-    return HttpPublisher(options.base_url, options.user_agent, options.timeout)
+    return HttpPublisher(options.base_url, options.user_agent, options.timeout, retries=Retries(options.attempts))
 
 
 def _archive(spark: SparkSession, options: Options) -> FolderArchive:

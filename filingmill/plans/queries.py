@@ -7,11 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmill.plans import backfill, daily, exports, fetch, load, staging
+from filingmill.plans import backfill, catch_up, daily, exports, fetch, load, staging
 from filingmill.quality.presets import row_rules
 from filingmill.sources.dataset import AS_OF, BASE_URL, Dataset
+from filingmill.sources.frames import distinct_dates
 from filingmill.sources.index_format import with_load_time
 from filingmill.sources.warehouse import Warehouse
+from filingmill.storage.scratch import ScratchFolder
 
 
 def validate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +31,22 @@ def index_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the file of each valid requested date is archived."""
+    """Whether the file of each requested date with a two-digit month is archived."""
     data = Dataset(spark, data_dir)
-    return fetch.presence(data.run_requests, data.archive)
+    return fetch.presence(data.run_requests, data.archive, fetch.padded_month)
 
 
 def fetch_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every requested date into a new archive folder and report how each went."""
+    """Fetch every requested date with a two-digit month into a new archive folder and report how each went."""
     data = Dataset(spark, data_dir)
-    return fetch.fetch(data.run_requests, data.publisher, data.new_archive_folder())
+    outcomes = fetch.fetch(data.run_requests, data.publisher, data.new_archive_folder(), fetch.padded_month)
+    return outcomes.select("ds", "status", "attempts", "n_bytes", "sha256")
+
+
+def fetch_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every valid requested date, and report each request with its outcome and the wait due after it."""
+    data = Dataset(spark, data_dir)
+    return fetch.attempts(fetch.fetch(data.run_requests, data.publisher, data.new_archive_folder()))
 
 
 def load_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +102,15 @@ def daily_index_run(spark: SparkSession, data_dir: str, ds: str = "20240131") ->
     return new.result().union(existing.result())
 
 
+def backfill_whole_runs(
+    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 1), last: date = date(2024, 4, 30)
+) -> DataFrame:
+    """Fill a new archive and store from the publisher, and report where each day's run stopped."""
+    data = Dataset(spark, data_dir)
+    archive, warehouse = data.new_archive_folder(), Warehouse.scratch(spark)
+    return catch_up.run_days(first, last, data.publisher, archive, warehouse, AS_OF).drop("reason")
+
+
 def archive_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from an archive folder and return the latest record of each filing."""
     with Dataset(spark, data_dir).unpacked_archive() as archive:
@@ -107,7 +125,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over the raw table where it lies, and return the view."""
     warehouse = Warehouse.scratch(spark)
-    raw_name = warehouse.attach("recorded_filings", Dataset(spark, data_dir).path("raw_filings"))
+    raw_name = warehouse.attach("recorded_filings", Dataset(spark, data_dir).raw_location)
     return staging.publish_view(spark, raw_name, warehouse.staging_view)
 
 
@@ -125,7 +143,7 @@ def staging_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that reloading the requested dates inserts, updates or deletes."""
     data = Dataset(spark, data_dir)
     archive = data.archive
-    dates = set(archive.dates()).intersection(load.requested_dates(data.run_requests))
+    dates = set(archive.dates()).intersection(distinct_dates(data.run_requests))
     return staging.change_feed(data.raw_filings, with_load_time(archive.records(dates), AS_OF), dates)
 
 
@@ -142,7 +160,6 @@ def typed_filings_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging out as daily index files and return their numbered lines."""
-    data = Dataset(spark, data_dir)
-    destination = data.new_archive_folder()
-    exports.export_index_files(staging.stage(data.raw_filings), destination)
-    return destination.numbered_lines()
+    destination = ScratchFolder(spark)
+    exports.export_index_files(staging.stage(Dataset(spark, data_dir).raw_filings), destination)
+    return exports.exported_files(destination).numbered_lines()

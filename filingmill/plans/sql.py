@@ -57,18 +57,35 @@ restaged AS (
   QUALIFY row_number() OVER (PARTITION BY filename ORDER BY {_BY_LOAD}, line_no DESC, {_BY_VALUE}) = 1)
 """
 
-_DATE_ERROR = """
+_DIGITS = [digit for digit in map(chr, range(0x20000)) if digit.isdecimal()]
+_MONTH_TEXT = f"translate(ds[5:6], '{''.join(_DIGITS)}', '{''.join(str(int(digit)) for digit in _DIGITS)}')"
+_TYPED_MONTH = rf"""
+CASE WHEN regexp_full_match({_MONTH_TEXT}, '[\d+\t-\r\x{{85}}\pZ]\d|\d[\t-\r\x{{85}}\pZ]')
+     THEN try_cast(regexp_extract({_MONTH_TEXT}, '\d+') AS INTEGER) END
+"""
+_PADDED_MONTH = r"try_cast(regexp_extract(ds[5:6], '\d\d') AS INTEGER)"
+
+
+def _date_error(month: str) -> str:
+    return f"""
 CASE WHEN ds IS NULL THEN 'missing' WHEN length(ds) <> 8 THEN 'bad_length'
-     WHEN NOT regexp_full_match(ds[5:6], '0[1-9]|1[0-2]') THEN 'bad_month' END
+     WHEN coalesce({month}, 0) NOT BETWEEN 1 AND 12 THEN 'bad_month' END
 """
 
-_MANIFEST = f"""
+
+def _manifest(month: str, requests: str = "run_requests") -> str:
+    return f"""
 manifest AS (
-  SELECT request_id, ds, {_DATE_ERROR} AS error,
-         CASE WHEN error IS NULL THEN (ds[5:6]::INTEGER + 2) // 3 END AS quarter,
+  SELECT *, {_date_error(month)} AS error, CASE WHEN error IS NULL THEN ({month} + 2) // 3 END AS quarter,
          'https://index.example/daily-index/' || ds[1:4] || '/QTR' || quarter || '/master.' || ds || '.idx' AS url,
          CASE WHEN error IS NULL THEN 'raw/master_index/' || ds || '.idx' END AS object_key
-  FROM run_requests)
+  FROM {requests})
+"""
+
+
+_ANSWERS = """
+answers AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY response_id) AS n FROM fetch_responses),
+successes AS (SELECT url, min(n) AS n FROM answers WHERE n <= 5 AND status_code NOT BETWEEN 400 AND 599 GROUP BY url)
 """
 
 OBJECTS = """
@@ -76,24 +93,22 @@ objects AS (
   SELECT object_key, unhex(string_agg(hex(content), '0A' ORDER BY block_id)) AS body FROM index_blocks GROUP BY ALL)
 """
 
-REQUEST_MANIFEST = f"WITH {_MANIFEST} SELECT * FROM manifest"
+REQUEST_MANIFEST = f"WITH {_manifest(_TYPED_MONTH)} SELECT * EXCLUDE (requested_at) FROM manifest"
 
 RUN_DATE_ERRORS = f"""
 SELECT ds, (SELECT count(*) FROM raw_filings WHERE index_file_date IS NOT DISTINCT FROM ds) AS raw_rows,
-       {_DATE_ERROR} AS error
+       {_date_error(_TYPED_MONTH)} AS error
 FROM (SELECT ds FROM run_requests UNION SELECT index_file_date FROM raw_filings)
 """
 
 ARCHIVE_PRESENCE = f"""
-WITH {_MANIFEST}, {OBJECTS}
+WITH {_manifest(_PADDED_MONTH)}, {OBJECTS}
 SELECT DISTINCT ds, object_key, body IS NOT NULL AS present, octet_length(body) AS n_bytes
 FROM manifest LEFT JOIN objects USING (object_key) WHERE error IS NULL
 """
 
 FETCH_OUTCOMES = f"""
-WITH {_MANIFEST}, {OBJECTS},
-answers AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY response_id) AS n FROM fetch_responses),
-successes AS (SELECT url, min(n) AS n FROM answers WHERE n <= 5 AND status_code NOT BETWEEN 400 AND 599 GROUP BY url)
+WITH {_manifest(_PADDED_MONTH)}, {OBJECTS}, {_ANSWERS}
 SELECT DISTINCT ds,
        CASE WHEN error IS NOT NULL THEN 'invalid' WHEN n IS NULL THEN 'failed' ELSE 'fetched' END AS status,
        (CASE WHEN error IS NOT NULL THEN 0 ELSE coalesce(n, 5) END)::INTEGER AS attempts,
@@ -102,6 +117,20 @@ SELECT DISTINCT ds,
 FROM manifest LEFT JOIN successes USING (url) LEFT JOIN objects USING (object_key)
 """
 
+FETCH_ATTEMPTS = f"""
+WITH {_manifest(_TYPED_MONTH)}, {_ANSWERS},
+made AS (
+  SELECT DISTINCT ds, url, unnest(generate_series(1, coalesce(n, 5))) AS n
+  FROM manifest LEFT JOIN successes USING (url) WHERE error IS NULL)
+SELECT ds, n::INTEGER AS attempt_no, url, status_code,
+       CASE WHEN response_id IS NULL THEN 'no_answer' WHEN status_code IS NULL THEN 'timeout'
+            WHEN status_code // 100 = 4 THEN 'client_error' WHEN status_code // 100 = 5 THEN 'server_error'
+            ELSE 'ok' END AS outcome,
+       (CASE WHEN outcome = 'ok' THEN 0.2 ELSE [0.5, 1, 2, 4, 5][n] END)::DOUBLE AS wait_seconds,
+       n = 5 AND outcome <> 'ok' AS gave_up
+FROM made LEFT JOIN answers USING (url, n)
+"""
+
 RELOADED_TABLE = f"WITH {_RELOADED} SELECT * EXCLUDE (line_no) FROM reloaded"
 
 GATED_LOAD_VERDICTS = f"""
@@ -174,6 +203,31 @@ SELECT store, task_no, ['fetch', 'load', 'gate', 'stage', 'test', 'smoke'][task_
 FROM tasks
 """
 
+RUNS_DAY_BY_DAY = f"""
+WITH {INDEX_RECORDS}, {_ANSWERS},
+days AS (
+  SELECT strftime(day, '%Y%m%d') AS ds
+  FROM generate_series(DATE '2023-01-01', DATE '2024-04-30', INTERVAL 1 DAY) t(day)),
+{_manifest(_PADDED_MONTH, "days")},
+fetched AS (SELECT ds, n FROM manifest JOIN successes USING (url)),
+stored AS (
+  SELECT *, row_number() OVER (PARTITION BY ds, filename ORDER BY index_file_date DESC, line_no DESC) = 1 AS is_staged
+  FROM fetched JOIN (
+    SELECT *, [rule.key FOR rule IN map_entries({RULE_VERDICTS}) IF rule.value] AS broken
+    FROM records WHERE index_file_date IN (SELECT ds FROM fetched)) ON index_file_date <= ds),
+counts AS (
+  SELECT ds, n, count(*) FILTER (index_file_date = ds) AS date_rows, count(filename) AS total_rows,
+         count(*) FILTER (is_staged) AS n_staged, coalesce(flatten(list(broken) FILTER (is_staged)), []) AS failures
+  FROM fetched LEFT JOIN stored USING (ds, n) GROUP BY ALL)
+SELECT ds, CASE WHEN n IS NULL THEN 'fetch' WHEN date_rows = 0 THEN 'gate' WHEN failures <> [] THEN 'test'
+           END AS failed_task,
+       coalesce(n, 5)::INTEGER AS attempts, date_rows, total_rows,
+       CASE WHEN date_rows > 0 THEN n_staged END AS staged_rows,
+       CASE WHEN date_rows > 0 THEN list_unique(failures)::INTEGER END AS failing_rules,
+       CASE WHEN date_rows > 0 THEN len(failures) END AS rule_failures
+FROM days LEFT JOIN counts USING (ds)
+"""
+
 STAGED_ARCHIVE = f"""
 WITH {INDEX_RECORDS}
 SELECT * EXCLUDE (loaded_at, line_no) FROM records

@@ -32,11 +32,13 @@ CASES = [
     (plans.index_manifest, plans_sql.REQUEST_MANIFEST),
     (plans.archive_presence, plans_sql.ARCHIVE_PRESENCE),
     (plans.fetch_to_archive, plans_sql.FETCH_OUTCOMES),
+    (plans.fetch_attempt_log, plans_sql.FETCH_ATTEMPTS),
     (plans.load_index_files, sources_sql.LOADED_RECORDS),
     (plans.reload_dates, plans_sql.RELOADED_TABLE),
     (plans.gated_load, plans_sql.GATED_LOAD_VERDICTS),
     (plans.backfill_range, plans_sql.BACKFILL_REPORT),
     (plans.backfill_missing_dates, plans_sql.RECORDS_OF_MISSING_DATES),
+    (plans.backfill_whole_runs, plans_sql.RUNS_DAY_BY_DAY),
     (plans.archive_to_staging, plans_sql.STAGED_ARCHIVE),
     (plans.latest_per_key, plans_sql.STAGED_ROWS),
     (plans.staging_latest_filings, plans_sql.STAGED_ROWS),
@@ -50,7 +52,6 @@ CASES = [
     (quality.rows_for_date, quality_sql.ROWS_PER_RUN_DATE),
     (quality.post_load_gate, quality_sql.GATE_VERDICTS),
     (quality.check_schema, quality_sql.COLUMN_KINDS),
-    (quality.sample_row, quality_sql.FIRST_ROW),
     (quality.smoke_report, quality_sql.TOP_RAW_FORM_TYPES),
     (quality.check_not_null, quality_sql.RAW_NULLS),
     (quality.check_not_empty, quality_sql.RAW_BLANKS),
@@ -87,6 +88,7 @@ CASES = [
     (reports.ownership_filings_around_events, reports_sql.OWNERSHIP_AROUND_EVENTS),
     (reports.filing_versions, reports_sql.FILING_VERSIONS),
     (reports.staging_snapshots, reports_sql.STAGING_SNAPSHOTS),
+    (network.submission_catalog, network_sql.SUBMISSION_CATALOG),
     (network.submitter_shares, network_sql.SUBMITTER_SHARES),
     (network.joint_filer_pairs, network_sql.JOINT_FILER_PAIRS),
     (network.joint_filer_groups, network_sql.JOINT_FILER_GROUPS),

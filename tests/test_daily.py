@@ -1,16 +1,30 @@
 """The daily run and the command line, end to end."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from filingmill.cli import main, named_queries
+from filingmill.plans import catch_up
 from filingmill.plans.daily import DailyRun, RunFailed, rule_report_table
+from filingmill.plans.exports import exported_files
 from filingmill.plans.load import load_dates
 from filingmill.sources.archive import FolderArchive
 from filingmill.sources.warehouse import Warehouse
-from tests.support import NOW, documents, index_file, mirror, raw_frame, raw_row, reopened, write_archive
+from filingmill.storage.locations import Location
+from tests.support import (
+    NOW,
+    bag,
+    documents,
+    executed_plans,
+    index_file,
+    mirror,
+    raw_frame,
+    raw_row,
+    reopened,
+    write_archive,
+)
 
 GOOD_FILE = index_file("a", "b", "a")
 
@@ -47,7 +61,7 @@ def test_a_stall_is_warned_of_but_fails_nothing(spark, run_day, warehouse, caplo
 def test_a_failed_fetch_skips_everything(run_day):
     report = run_day({})
     assert outcomes(report) == [("failed", None)]
-    with pytest.raises(RunFailed, match="fetch failed: no answer after 5 attempts"):
+    with pytest.raises(RunFailed, match="fetch failed: gave up after 5 attempts: .*20240131.idx: no_answer"):
         report.raise_on_failure()
 
 
@@ -68,6 +82,36 @@ def test_an_invalid_date_is_refused(run_day, ds):
         run_day({}, ds)
 
 
+def test_a_run_reads_the_whole_table_twice_and_shuffles_it_once(spark, run_day, warehouse):
+    warehouse.raw.import_rows(raw_frame(spark, [raw_row(index_file_date="20240102")]))
+    with executed_plans(spark) as operators:
+        run_day({"20240131": GOOD_FILE}).raise_on_failure()
+    scans = [line for line in operators if line.startswith("FileScan") and warehouse.raw.name in line]
+    assert sum("PartitionFilters: []" in line for line in scans) == 2
+    assert sum(line.startswith("Exchange") and "filename" in line for line in operators) == 1
+
+
+def test_a_range_in_one_job_reports_what_a_run_per_day_would(spark, tmp_path, run_day, warehouse):
+    bad_a = b"X|Acme|4|2024|filings/data/a"
+    files = {"20240101": b"", "20240102": bad_a, "20240104": index_file("b"), "20240105": bad_a + b"\n" + GOOD_FILE}
+    expected = []
+    for day in range(1, 6):
+        tasks = run_day(files, f"2024010{day}").tasks
+        failed = next((task.task for task in tasks if task.status == "failed"), None)
+        expected.append((failed, *(task.observed for task in tasks[1:5])))
+    assert [day[0] for day in expected] == ["gate", "test", "fetch", "test", None]
+
+    other, archive = Warehouse.scratch(spark), FolderArchive(spark, str(tmp_path / "other"))
+    site, figures = mirror(tmp_path / "site", {}), ["date_rows", "total_rows", "staged_rows", "failing_rules"]
+    for _ in range(2):
+        report = catch_up.run_days(date(2024, 1, 1), date(2024, 1, 5), site, archive, other, NOW)
+        assert report.select("failed_task", *figures).collect() == expected
+    assert report.collect()[1].reason == "staging.cik:format, staging.date_filed:format"
+    assert bag(spark.table(other.staging_view)) == bag(spark.table(warehouse.staging_view))
+    with pytest.raises(RunFailed, match=r"20240103 \(fetch\)"):
+        catch_up.raise_on_failure(report)
+
+
 def test_commands_signal_their_outcome(spark, tmp_path, warehouse):
     site = mirror(tmp_path / "site", {"20240130": index_file("c"), "20240131": GOOD_FILE})
     publisher = ["--base-url", site.base_url, "--user-agent", "tests"]
@@ -78,6 +122,9 @@ def test_commands_signal_their_outcome(spark, tmp_path, warehouse):
     assert main(["daily", "2024", *publisher, *archive, *tables], spark) == 2
     assert main(["daily", "20240131", *publisher, *archive, *tables], spark) == 0
     assert main(["fetch", "20240130", "bad", *publisher, *archive], spark) == 1
+    assert main(["fetch", "--range", "20240130", "20240131", *publisher, *archive], spark) == 0
+    assert main(["catch-up", "20240130", "20240131", *publisher, *archive, *tables], spark) == 0
+    assert main(["catch-up", "20240129", "20240130", "--attempts", "1", *publisher, *archive, *tables], spark) == 1
     assert main(["load", "20240129", *archive, *tables], spark) == 1
     for mode in ([], ["--missing-only"], ["--resume", "january"]):
         assert main(["backfill", "2024-01-01", "20240131", *mode, *archive, *tables], spark) == 0
@@ -91,7 +138,7 @@ def test_commands_signal_their_outcome(spark, tmp_path, warehouse):
     assert main(["load", "--gated", *archive, *tables], spark) == 0
     assert main(["rebuild", *archive, *tables], spark) == 0
     assert main(["export", "--index-files", str(tmp_path / "out"), *tables], spark) == 0
-    assert FolderArchive(spark, str(tmp_path / "out")).records().count() == 4
+    assert exported_files(Location(spark, str(tmp_path / "out"))).records().count() == 4
 
 
 def test_the_archive_location_is_required():
@@ -112,6 +159,9 @@ def test_a_report_on_a_live_warehouse_lets_the_last_line_win(spark, tmp_path):
     twice = index_file("a", form_type="Z") + b"\n" + index_file("a", form_type="A")
     load_dates(write_archive(spark, tmp_path, {"20240131": twice}), live.raw)
     assert named_queries()["filer_directory"](spark, live.location.uri).first().main_form == "A"
+    assert named_queries()["staging_latest_filings"](spark, live.location.uri).first().form_type == "A"
+    assert named_queries()["smoke_report"](spark, live.location.uri).count() == 2
+    assert [row.status for row in named_queries()["check_schema"](spark, live.location.uri).collect()] == ["ok"] * 7
 
 
 def test_every_named_query_says_what_it_does():
