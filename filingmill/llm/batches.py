@@ -1,6 +1,9 @@
 """Array helpers for code that runs inside tasks, on Arrow batches."""
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -46,6 +49,16 @@ def text_blocks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], size:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         for first, end in block_bounds(pc.binary_length(texts).to_numpy(), size):
             yield batch[first:end]
+            pa.default_memory_pool().release_unused()
+
+
+def release_memory() -> None:
+    """Give back what a finished task has left. Its Python worker lives on, and counts against the executor's limit."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # The GNU C library keeps freed pages until it is asked for them. Others have no such call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingmill.llm import batches, bin_completion, columns, vocabularies
-from filingmill.llm.token_ids import encoder
+from filingmill.llm.token_ids import Encoder, encoder
 from filingmill.storage.scratch import materialize_and_count
 
 PIECE = "piece int, start long, length long, token_ids binary"
@@ -36,16 +37,8 @@ def tokenize(
     definition = vocabularies.read(docs.sparkSession, tokenizer_path)
 
     def to_pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition)
-        for block in batches.text_blocks(rows, 2 * batches.BLOCK_BYTES):
-            ids, offsets = encode(block["text"])
-            ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
-            n_pieces = -(-n_tokens // max_length)
-            document, piece = batches.owners(n_pieces), batches.ranges(0, n_pieces)
-            length = np.minimum(n_tokens[document] - piece * max_length, max_length)
-            token_ids = batches.binary_array(ids.view(np.uint8), TOKEN_TYPE.itemsize * batches.offsets_of(length))
-            arrays = [block["id"].take(document), piece.astype(np.int32), piece * max_length, length, token_ids]
-            yield pa.record_batch(arrays, names=schema.names)
+        yield from map(partial(_pieces, encoder(definition), max_length, end_id), batches.text_blocks(rows))
+        batches.release_memory()
 
     texts = docs.select(F.col(id_col).alias("id"), columns.readable(text_col).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(PIECE)])
@@ -91,6 +84,23 @@ def assemble(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("token_ids"), parts["offset"].alias("boundaries"))
 
 
+def _pieces(encode: Encoder, max_length: int, end_id: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = encode(block["text"])
+    ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
+    n_pieces = -(-n_tokens // max_length)
+    document, piece = batches.owners(n_pieces), batches.ranges(0, n_pieces)
+    length = np.minimum(n_tokens[document] - piece * max_length, max_length)
+    return pa.record_batch(
+        {
+            "id": block["id"].take(document),
+            "piece": piece.astype(np.int32),
+            "start": piece * max_length,
+            "length": length,
+            "token_ids": batches.binary_array(ids.view(np.uint8), TOKEN_TYPE.itemsize * batches.offsets_of(length)),
+        }
+    )
+
+
 def _pack_shard(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     """A sequence is named after its first piece."""
     shard = shard.sort_by([("length", "ascending"), ("key", "ascending")])

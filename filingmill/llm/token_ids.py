@@ -1,6 +1,7 @@
 """The ids that a tokenizer gives to blocks of texts. Words repeat, so each is encoded once where that is safe."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,11 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 def encoder(definition: bytes) -> Encoder:
     """A function from texts to their concatenated ids and offsets, for a JSON file of the ``tokenizers`` library."""
-    tokenizer, probe = _load(definition), pa.array([PROBE])
-
-    def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return batches.list_values(pa.array([_ids(tokenizer, text) for text in texts.to_pylist()]))
-
-    word_by_word = _WordEncoder(_load(definition))
-    return word_by_word if np.array_equal(word_by_word(probe)[0], whole_texts(probe)[0]) else whole_texts
+    tokenizer = _load(definition)
+    expected = _ids(tokenizer, PROBE)
+    word_by_word = _WordEncoder(tokenizer)
+    is_safe = np.array_equal(word_by_word(pa.array([PROBE]))[0], expected)
+    return word_by_word if is_safe else partial(_encode_whole, _load(definition))
 
 
 class _WordEncoder:
@@ -38,9 +37,9 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.add_special_tokens([SEPARATOR])
         self._tokenizer = tokenizer
-        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
         self._letters = batches.WordCache(self._encode_letters)
         self._others = batches.WordCache(self._encode_anything)
         self._words = batches.WordCache(self._encode_words)
@@ -81,6 +80,10 @@ def _load(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return batches.list_values(pa.array([_ids(tokenizer, text) for text in texts.to_pylist()]))
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
