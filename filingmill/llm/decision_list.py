@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRUNING_SHARE = 1 / 3
+# A rule must gain at least this many rows, after paying for its false alarms.
+MIN_WORTH = 2
 
 
 @dataclass(frozen=True)
@@ -59,42 +61,50 @@ class DecisionList:
         return "\n".join(map(str, self.rules))
 
 
-def learn(statistics: Mapping[str, np.ndarray], marked: np.ndarray, min_support: int = 2) -> DecisionList:
-    """Cover the marked rows rule by rule.
+def learn(statistics: Mapping[str, np.ndarray], marked: np.ndarray, false_alarm_cost: float = 1.0) -> DecisionList:
+    """Cover the marked rows rule by rule. Marking a row wrongly counts as ``false_alarm_cost`` rows missed.
 
-    Each rule is grown on two thirds of the rows that are still uncovered and cut back on the other third. Learning
-    ends with the first rule that is wrong more often than right there, or whose right rows in all do not outnumber
-    its wrong ones by ``min_support``.
+    Each rule is grown on two thirds of the rows that are still uncovered and cut back on the other third, until one
+    does not pay. An early rule tends to stretch over rows that a later one explains better, so each is then learned
+    again on the rows that all the others leave (as in RIPPER; Cohen, 1995).
     """
-    random = np.random.default_rng(0)
-    uncovered, rules = np.ones(len(marked), bool), []
-    while (uncovered & marked).any():
-        pruning = np.zeros(len(marked), bool)
-        for group in (uncovered & marked, uncovered & ~marked):
-            rows = random.permutation(np.flatnonzero(group))
-            pruning[rows[: int(PRUNING_SHARE * len(rows))]] = True
-        conditions = _grow(statistics, marked, uncovered & ~pruning)
-        if not conditions:
-            break
-        rule = _prune(conditions, statistics, marked, pruning)
-        covered = rule.holds(statistics) & uncovered
-        if _surplus(marked[covered & pruning]) < 0 or _surplus(marked[covered]) < min_support:
-            break
-        rules.append(rule)
-        uncovered &= ~covered
-    return DecisionList(tuple(rules))
+    random, worth = np.random.default_rng(0), np.where(marked, 1.0, -false_alarm_cost)
 
+    def left_by(rules: Sequence[Rule | None]) -> np.ndarray:
+        return reduce(and_, (~rule.holds(statistics) for rule in rules if rule), np.ones(len(marked), bool))
 
-def _surplus(marked: np.ndarray) -> int:
-    return 2 * np.count_nonzero(marked) - len(marked)
+    rules: list[Rule | None] = []
+    while rule := _learn_rule(statistics, worth, left_by(rules), random):
+        rules.append(rule)
+    for place, rule in enumerate(rules):
+        rows = left_by(rules[:place] + rules[place + 1 :])
+        options = (None, _learn_rule(statistics, worth, rows, random), rule)
+        rules[place] = max(options, key=lambda option: worth[rows & option.holds(statistics)].sum() if option else 0)
+    return DecisionList(tuple(filter(None, rules)))
+
+
+def _learn_rule(
+    statistics: Mapping[str, np.ndarray], worth: np.ndarray, rows: np.ndarray, random: np.random.Generator
+) -> Rule | None:
+    pruning = np.zeros(len(rows), bool)
+    for group in (rows & (worth > 0), rows & (worth < 0)):
+        members = random.permutation(np.flatnonzero(group))
+        pruning[members[: int(PRUNING_SHARE * len(members))]] = True
+    conditions = _grow(statistics, worth, rows & ~pruning)
+    if not conditions:
+        return None
+    starts = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
+    rule = max(starts, key=lambda start: worth[start.holds(statistics) & pruning].sum())
+    covered = rule.holds(statistics) & rows
+    return rule if worth[covered & pruning].sum() >= 0 and worth[covered].sum() >= MIN_WORTH else None
 
 
-def _grow(statistics: Mapping[str, np.ndarray], marked: np.ndarray, covered: np.ndarray) -> list[Condition]:
+def _grow(statistics: Mapping[str, np.ndarray], worth: np.ndarray, covered: np.ndarray) -> list[Condition]:
     """Add the condition with the greatest information gain until only marked rows are covered."""
     conditions = []
-    while (covered & ~marked).any():
-        offers = [_best_condition(name, values[covered], marked[covered]) for name, values in statistics.items()]
-        gain, condition = max(offers, key=lambda offer: offer[0])
+    while (worth[covered] < 0).any() and (worth[covered] > 0).any():
+        offers = [_best_condition(name, values[covered], worth[covered]) for name, values in statistics.items()]
+        gain, _, condition = max(offers, key=lambda offer: offer[:2])
         if gain <= 0:
             break
         conditions.append(condition)
@@ -102,30 +112,25 @@ def _grow(statistics: Mapping[str, np.ndarray], marked: np.ndarray, covered: np.
     return conditions
 
 
-def _best_condition(name: str, values: np.ndarray, marked: np.ndarray) -> tuple[float, Condition | None]:
-    """The cut of one statistic with the greatest FOIL gain: marked rows kept, times the rise in log precision."""
+def _best_condition(name: str, values: np.ndarray, worth: np.ndarray) -> tuple[float, float, Condition | None]:
+    """The cut of one statistic with the greatest FOIL gain: marked rows kept, times the rise in log precision.
+
+    Also gives the gap at the cut in standard deviations, which settles a tie between statistics.
+    """
     order = np.argsort(values)
     values = values[order]
-    cuts = np.flatnonzero(values[1:] > values[:-1]) + 1
+    cuts = np.flatnonzero(values[1:] > values[:-1])
     if not len(cuts):
-        return 0.0, None
-    marked_below = np.cumsum(marked[order])[cuts - 1]
-    n_marked = np.stack([marked_below, marked.sum() - marked_below])
-    precision = np.maximum(n_marked, 1) / np.stack([cuts, len(values) - cuts])
-    gains = n_marked * np.log2(precision / marked.mean())
-    side, cut = np.unravel_index(gains.argmax(), gains.shape)
-    return gains[side, cut], Condition(name, bool(side), _round_between(values[cuts[cut] - 1], values[cuts[cut]]))
+        return 0.0, 0.0, None
+    n_marked, weight = np.cumsum(worth[order] > 0), np.cumsum(np.abs(worth[order]))
+    kept, kept_weight = (np.stack([sums[cuts], sums[-1] - sums[cuts]]) for sums in (n_marked, weight))
+    gains = (kept * np.log2(np.maximum(kept, 1) / kept_weight * weight[-1] / n_marked[-1])).round(9)
+    side, best = np.unravel_index(gains.argmax(), gains.shape)
+    low, high = values[cuts[best] : cuts[best] + 2]
+    return gains[side, best], (high - low) / values.std(), Condition(name, bool(side), _round_between(low, high))
 
 
 def _round_between(low: float, high: float) -> float:
     """A number with few digits in the middle half of a gap."""
     roundings = (float(f"{(low + high) / 2:.{digits}g}") for digits in range(1, 17))
     return next((value for value in roundings if abs(2 * value - low - high) < (high - low) / 2), float(low))
-
-
-def _prune(
-    conditions: Sequence[Condition], statistics: Mapping[str, np.ndarray], marked: np.ndarray, pruning: np.ndarray
-) -> Rule:
-    """The shortest start of a grown rule that is most accurate on rows it was not grown on."""
-    starts = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
-    return max(starts, key=lambda rule: _surplus(marked[rule.holds(statistics) & pruning]))

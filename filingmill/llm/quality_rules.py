@@ -19,6 +19,7 @@ def learn_rules(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 10_000,
+    false_alarm_cost: float = 5.0,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -26,14 +27,15 @@ def learn_rules(
 ) -> DecisionList:
     """Learn rules that reject the documents labelled 0 and keep those labelled 1.
 
-    Only the statistics of at most ``max_training_rows`` labelled documents are collected. Other labels and null ids
-    are ignored. Without examples of both kinds the list is empty, and rejects nothing.
+    Only the statistics of at most ``max_training_rows`` labelled documents are collected. Rejecting a good one counts
+    as much as keeping ``false_alarm_cost`` bad ones. Other labels and null ids are ignored. Without examples of both
+    kinds the list is empty, and rejects nothing.
     """
     sample = training.labelled_sample(docs, labels, max_training_rows, id_col, text_col, label_col)
     ratios = _ratios()
     measured = columns.add_fields(sample, text_counts(F.col("text"))).select("id", "label", *ratios.values())
     table = np.array([row[1:] for row in sorted(measured.collect())], float).reshape(-1, len(ratios) + 1)
-    return decision_list.learn(dict(zip(ratios, table[:, 1:].T)), marked=table[:, 0] == 0)
+    return decision_list.learn(dict(zip(ratios, table[:, 1:].T)), table[:, 0] == 0, false_alarm_cost)
 
 
 def apply_rules(docs: DataFrame, rules: DecisionList, *, text_col: str = "text") -> DataFrame:
@@ -92,7 +94,8 @@ def _ratios() -> dict[str, Column]:
         "symbols_per_word": per("n_symbols", "n_words"),
         "capital_share": per("n_capitals", "word_chars"),
         "digit_share": per("n_digits", "word_chars"),
-        "distinct_word_share": per("n_distinct_words", "n_words"),
+        # Herdan's C. Unlike the plain share of distinct words, it hardly falls as a good text gets longer.
+        "word_variety": F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1))),
         "repeated_word_share": per("n_repeat_words", "n_words"),
         "repeated_line_share": per("n_dup_lines", "n_lines"),
         "mean_word_length": per("word_chars", "n_words"),

@@ -50,6 +50,14 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     assert sum(len(rule.conditions) for rule in learned.rules) <= 8
 
 
+def test_a_rule_that_stretches_over_what_a_later_one_explains_is_learned_again():
+    rng = np.random.default_rng(0)
+    kind = np.repeat(["good", "repetitive", "littered"], [600, 90, 60])
+    variety = np.select([kind == "good", kind == "littered"], [0.6, 0.55], 0.0) + 0.1 * rng.random(len(kind))
+    learned = decision_list.learn({"variety": variety, "litter": 1.0 * (kind == "littered")}, kind != "good", 5)
+    assert sorted(str(learned).split("\n")) in (["litter > 0.5", f"variety <= {cut}"] for cut in (0.3, 0.4))
+
+
 def test_the_first_rule_that_holds_is_the_reason_and_other_columns_stay(spark):
     shouting, symbols = (Rule((Condition(name, True, 0.5),)) for name in ("capital_share", "symbols_per_word"))
     good = prose(1, 40)
