@@ -10,11 +10,11 @@ Weights = dict[str, np.ndarray]
 
 
 def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of some columns and so the same however they are partitioned."""
+    """At most ``max_rows`` distinct rows, chosen by a hash of some columns and so the same under any partitioning."""
     draw = F.xxhash64(*keys) / 2.0**64 + 0.5
     # Thinning first keeps every partition from offering ``max_rows`` rows of its own.
     share = (1.2 * max_rows + 100) / max(rows.count(), 1)
-    return rows.where(draw <= share).orderBy(draw).limit(max_rows)
+    return rows.where(draw <= share).distinct().orderBy(draw).limit(max_rows)
 
 
 def labelled_sample(
