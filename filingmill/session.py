@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles more than the hundred classes that Spark keeps by default, and loops use them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
