@@ -77,28 +77,27 @@ class _Partition:
         self.state = folder.store(state)
         self._penalty = resolution / total_weight
         self._placed = lookup_join(members, self.state, ["node"])
-        expected, inside = Observation(), Observation()
         volumes = self.state.groupBy("label").agg(F.round(F.sum("strength"), 6).alias("volume"))
-        volumes = folder.store(volumes.observe(expected, F.sum(F.col("volume") ** 2).alias("sum")))
         totals = self._placed.groupBy("group", "weight", "tie", "label").agg(F.sum("n").alias("total"))
-        totals = lookup_join(totals, volumes, ["label"])
-        self._totals = folder.store(totals.observe(inside, F.sum(F.col("tie") * F.col("total") ** 2).alias("sum")))
-        surplus = (inside.get["sum"] or 0) - self._penalty * (expected.get["sum"] or 0)
-        self.modularity = round(surplus / total_weight, 9)
+        # How much more a member of the group is tied to the community than chance would have it.
+        draw = F.round(F.col("tie") * F.col("total") - self._penalty * F.col("weight") * F.col("volume"), 9)
+        surplus = Observation()
+        totals = lookup_join(totals, volumes, ["label"]).withColumn("draw", draw).drop("weight", "tie")
+        self._totals = folder.store(totals.observe(surplus, F.sum(F.col("draw") * F.col("total")).alias("sum")))
+        self.modularity = round((surplus.get["sum"] or 0) / total_weight, 8)
 
     def moved(self, to_heavier: bool) -> DataFrame:
         """The state after every node's best move. Moves go only to heavier or only to lighter ones, so none swap.
 
         A group offers each member the community, other than its own, that draws most there. So it needs its first two.
         """
-        draw = F.round(F.col("tie") * F.col("total") - self._penalty * F.col("weight") * F.col("volume"), 9)
-        strongest_first = Window.partitionBy("group").orderBy(-draw, "label")
+        strongest_first = Window.partitionBy("group").orderBy(F.desc("draw"), "label")
         ranked = self._totals.withColumn("rank", F.row_number().over(strongest_first))
         own = F.struct("volume", "label", "total")
         leading = F.sort_array(F.collect_list(F.struct("rank", own.alias("option"))))["option"]
         leaders = ranked.where(F.col("rank") <= 2).groupBy("group").agg(leading.alias("leaders"))
-        informed = lookup_join(self._placed, self._totals.drop("weight", "tie"), ["group", "label"])
-        informed = lookup_join(informed, self.folder.store(leaders), ["group"])
+        informed = lookup_join(self._placed, self._totals, ["group", "label"])
+        informed = lookup_join(informed, leaders, ["group"])
         offers = informed.withColumn("option", F.explode(F.slice(F.array_union(F.array(own), "leaders"), 1, 2)))
 
         is_home, strength = F.col("option.label") == F.col("label"), F.col("strength")
