@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from filingmill.operators import joins
-from filingmill.session import local_session
+from filingmill.session import local_session, settings
 from filingmill.sources.warehouse import Warehouse
 from tests import awkward_data
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

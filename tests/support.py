@@ -120,19 +120,6 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         operators += [nodes.apply(index).desc() for index in range(nodes.size())]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

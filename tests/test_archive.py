@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from filingmill.quality import audit
 from filingmill.schema import BLOCK_SCHEMA, POSITION, RECORD_FIELDS
+from filingmill.session import settings
 from filingmill.sources.archive import INDEX_FOLDER, BlockArchive, FolderArchive, MissingFiles
 from filingmill.sources.dataset import Dataset
 from filingmill.sources.frames import local_frame
-from tests.support import bag, index_file, settings, write_archive
+from tests.support import bag, index_file, write_archive
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from filingmill.functions.dates import utc_now
 from filingmill.plans.backfill import ResumableBackfill, backfill_missing, backfill_range
 from filingmill.plans.load import LoadResult, gated_load, held_table, load_dates
+from filingmill.session import settings
 from filingmill.sources.archive import FolderArchive, MissingFiles
 from filingmill.sources.warehouse import Warehouse
-from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, reopened, settings, write_archive
+from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, reopened, write_archive
 
 LATER = NOW + timedelta(days=1)
 

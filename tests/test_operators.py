@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from filingmill.operators import joins, similarity
 from filingmill.operators.layout import gather_for_write
 from filingmill.operators.sequences import long_value_periods, running_offset, value_periods
+from filingmill.session import settings
 from filingmill.sources.frames import local_frame
 from filingmill.storage.scratch import materialize, materialized, shared_root
-from tests.support import bag, settings
+from tests.support import bag
 
 
 @pytest.fixture

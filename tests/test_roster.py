@@ -2,9 +2,9 @@
 
 from filingmill.roster import polls
 from filingmill.schema import POLL_SCHEMA, SEAT_SCHEMA
-from filingmill.session import JSON_SETTINGS
+from filingmill.session import JSON_SETTINGS, settings
 from filingmill.sources.frames import local_frame
-from tests.support import NOW, settings
+from tests.support import NOW
 
 
 def test_greeting_and_default_roster_are_settings_and_head_counts_are_handed_on(spark, warehouse):

@@ -11,9 +11,10 @@ from filingmill.plans.load import load_dates
 from filingmill.plans.staging import StoredStaging, publish_view, stage
 from filingmill.quality.presets import row_rules
 from filingmill.schema import RECORD_FIELDS
+from filingmill.session import settings
 from filingmill.sources.dataset import AS_OF, Dataset
 from filingmill.storage.locations import Location
-from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, settings, write_archive
+from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, write_archive
 
 LATER = NOW + timedelta(days=1)
 
