@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 # Tasks work on about this much text at a time, which bounds their memory whatever the size of a batch.
 BLOCK_BYTES = 2 * 2**20
+# Spark's own batches are far larger, and a task holds several copies of one outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": BLOCK_BYTES}
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

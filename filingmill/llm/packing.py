@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from filingmill.llm import batches, bin_completion, columns, vocabularies
 from filingmill.llm.token_ids import Encoder, encoder
+from filingmill.session import settings
 from filingmill.storage.scratch import materialize_and_count
 
 PIECE = "piece int, start long, length long, token_ids binary"
@@ -58,7 +59,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_000, st
     unfit = F.raise_error(F.lit(f"Every piece must have 1 to {capacity} tokens"))
     numbering = F.when(length.between(1, capacity), F.monotonically_increasing_id()).otherwise(unfit)
     # Storing the rows fixes their numbers, whichever tasks run again later.
-    stored, n_short = materialize_and_count(pieces.withColumn(number, numbering), length < capacity)
+    with settings(pieces.sparkSession, batches.SMALL_BATCHES):
+        stored, n_short = materialize_and_count(pieces.withColumn(number, numbering), length < capacity)
     n_shards = max(math.ceil(n_short / shard_pieces), 1)
     shard = F.pmod(F.xxhash64(number), F.lit(n_shards))
     short = stored.where(length < capacity).select(F.col(number).alias("key"), length, shard.alias("shard"))

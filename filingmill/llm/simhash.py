@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from filingmill.llm import batches, columns
 from filingmill.llm.linking import spanning_links, with_components
 from filingmill.operators.joins import lookup_join
+from filingmill.session import settings
 from filingmill.storage.scratch import materialize, materialize_and_count
 
 # No more fingerprints than this are compared with each other. A fuller bucket is split, which loses no link.
@@ -90,7 +91,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _group(docs: DataFrame, max_distance: int, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     """``key``, ``fingerprint`` and ``component`` per row. Equal fingerprints enter the search only once."""
     texts = docs.select(columns.row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    rows = materialize(with_fingerprints(texts, shingle_words).drop("text"))
+    with settings(docs.sparkSession, batches.SMALL_BATCHES):
+        rows = materialize(with_fingerprints(texts, shingle_words).drop("text"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("node")))
     components = with_components(distinct, close_links(distinct, max_distance))
     return lookup_join(rows, materialize(components.drop("node")), ["fingerprint"])
