@@ -1,13 +1,13 @@
 """Near-duplicate texts by SimHash (Charikar, 2002), searched in pigeonhole blocks (Manku, Jain and Das Sarma, 2007)."""
 
-import string
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from filingmill.storage.scratch import materialize, materialize_and_count
 # No more fingerprints than this are compared with each other. A fuller bucket is split, which loses no link.
 BUCKET_SIZE = 1024
 HASHES_AT_ONCE = 2**15
+HASH_SEED = 42
 BUCKET = ("mask", "bits")
 
 
@@ -29,17 +30,14 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3, *, text_col: str
     A to Z are lower-cased and repeated shingles count each time. A text with too few words is one shingle, and
     one that is null or has no words gets zero.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
 
-    def hashes(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words))))
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-        n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(columns.indices(F.lit(0), n_shingles), shingle)
-
-    words = columns.words(F.translate(text_col, string.ascii_uppercase, string.ascii_lowercase))
-    hashed = columns.add_fields(docs, F.struct(columns.let(words, hashes).alias("fingerprint")))
-    return hashed.withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")("fingerprint"))
+    return docs.withColumn("fingerprint", fingerprints(columns.or_empty(text_col).cast("binary")))
 
 
 def near_duplicate_groups(
@@ -140,11 +138,13 @@ def _verify(buckets: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         yield pa.record_batch({"a": nodes.take(linked), "b": nodes.take(roots[linked])})
 
 
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    hashes, offsets = batches.list_values(hash_lists)
-    votes = np.zeros((len(hash_lists), 64), np.int64)
-    for row, (first, end) in enumerate(pairwise(offsets.tolist())):
-        for start in range(first, end, HASHES_AT_ONCE):
-            bits = np.unpackbits(hashes[start : min(start + HASHES_AT_ONCE, end)].view(np.uint8))
-            votes[row] += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * votes > np.diff(offsets)[:, None]).view(np.int64))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """On bytes, ``lower`` and ``split`` know only ASCII letters and white space, as the definition asks."""
+    words = text.lower().split()
+    shingles = zip(*(islice(words, step, None) for step in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()

@@ -45,6 +45,14 @@ def test_near_copies_and_odd_rows_match_brute_force(spark):
     assert Counter((row[0], row[1] % 2**64, row[2]) for row in found) == brute_force(drifting_copies())
 
 
+def test_only_ascii_case_and_white_space_are_ignored(spark):
+    texts = ["a b c d", "A\tB\x0bC\x0c\r\n D ", "a\x1fb c d", "a\x85b c d", "a\xa0b c d", "ä b c d", "Ä b c d", "a b"]
+    found = simhash.with_fingerprints(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    prints = [row.fingerprint % 2**64 for row in found]
+    assert prints == [fingerprint(text) for text in texts]
+    assert prints[0] == prints[1] and len(set(prints)) == len(texts) - 1
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     docs = corpus(spark, drifting_copies())
     kept = simhash.drop_near_duplicates(docs)
