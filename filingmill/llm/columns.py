@@ -21,8 +21,8 @@ def readable(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The stretches between ASCII white space."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The stretches between ASCII white space. A split at one plain character needs no pattern matching."""
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def count_characters(text: Column, pattern: str) -> Column:

@@ -13,6 +13,7 @@ from filingmill.llm.decision_list import DecisionList
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+CHARACTER_CLASSES = {"n_symbols": "#*$%&|<>", "n_capitals": r"\p{Lu}", "n_digits": "0-9"}
 
 
 def learn_rules(
@@ -66,22 +67,23 @@ def text_counts(text: Column) -> Column:
     """
     text = columns.or_empty(text)
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, marks: Column) -> Column:
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": count_characters(text, "[#*$%&|<>]+"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": count_characters(text, r"\p{Lu}+"),
-            "n_digits": count_characters(text, "[0-9]+"),
+            **{name: count_characters(marks, f"[{members}]+") for name, members in CHARACTER_CLASSES.items()},
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(columns.WORD))
-    return let(columns.words(text), lambda words: let(filled_lines, lambda lines: counts(words, lines)))
+    # One pass over the text leaves the few characters that any class counts.
+    marks = F.regexp_replace(text, f"[^{''.join(CHARACTER_CLASSES.values())}]+", "")
+    parts = F.struct(columns.words(text).alias("words"), filled_lines.alias("lines"), marks.alias("marks"))
+    return let(parts, lambda part: counts(part["words"], part["lines"], part["marks"]))
 
 
 def _ratios() -> dict[str, Column]:

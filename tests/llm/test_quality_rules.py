@@ -94,4 +94,4 @@ def test_the_query_matches_brute_force_in_one_native_pass(spark, datasets):
     texts = table(datasets["sf0.01"], "documents", "text")
     assert bag(found.select(*BASE)) == Counter(brute_force(*row) for row in texts.items())
     plan = physical_plan(found.where("kept"))
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("array_remove") == 1
