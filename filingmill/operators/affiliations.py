@@ -2,11 +2,11 @@
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmill.operators.components import both_directions, connected_components, stars
-from filingmill.operators.joins import find_hot_keys, lookup_join, salted_join, tiled_join
+from filingmill.operators.joins import find_hot_keys, lookup_join, salted_join, tiled_join, without_hot_keys
 from filingmill.storage.scratch import Rolling, ScratchFolder, materialize, materialize_and_count
 
 # A group with more members than this is a crowd, and its members are not linked pair by pair.
@@ -26,13 +26,10 @@ class Affiliations:
     """
 
     def __init__(self, memberships: DataFrame, crowd_size: int = CROWD_SIZE):
-        self.memberships = materialize(memberships.select("group", "node").distinct())
         self._is_crowd = F.col("size") > crowd_size
-        groups = self.memberships.groupBy("group").agg(F.count("*").alias("size"))
-        shared = materialize(groups.where(F.col("size") > 1))
-        self._joint, self._n_crowded = materialize_and_count(
-            lookup_join(self.memberships, shared, ["group"]), self._is_crowd
-        )
+        sized, self._n_crowded = materialize_and_count(_with_sizes(memberships.select("group", "node")), self._is_crowd)
+        self.memberships = sized.drop("size")
+        self._joint = sized.where(F.col("size") > 1)
 
     def pairs(self) -> DataFrame:
         """Every pair of partners, ``a`` before ``b``, with the number of groups they share as ``count``."""
@@ -43,7 +40,7 @@ class Affiliations:
 
     def distinct_groups(self) -> DataFrame:
         """``group``, ``node``, ``size`` and ``count``, where the ``count`` groups with the same members are one."""
-        member_sets = materialize(self._joint.groupBy("group").agg(_set_fingerprint("node").alias("members")))
+        member_sets = self._joint.groupBy("group").agg(_set_fingerprint("node").alias("members"))
         firsts = member_sets.groupBy("members").agg(F.min("group").alias("group"), F.count("*").alias("count"))
         return lookup_join(self._joint, materialize(firsts.drop("members")), ["group"])
 
@@ -156,6 +153,17 @@ class Affiliations:
         return materialize(pairs.union(members.select("node", "node")).distinct())
 
 
+def _with_sizes(memberships: DataFrame) -> DataFrame:
+    """The distinct memberships with their group's ``size``, in one shuffle. Only huge groups are counted apart."""
+    is_huge, size = find_hot_keys(memberships, ["group"]), F.count("group")
+    ordinary = without_hot_keys(memberships, is_huge).repartition("group").distinct()
+    sized = ordinary.withColumn("size", size.over(Window.partitionBy("group")))
+    if is_huge is None:
+        return sized
+    huge = materialize(memberships.where(is_huge).distinct())
+    return sized.unionByName(huge.join(F.broadcast(huge.groupBy("group").agg(size.alias("size"))), "group", "left"))
+
+
 def _crowd_pairs(members: DataFrame) -> DataFrame:
     sides = (members.select("group", "size", F.col("node").alias(end)) for end in "ab")
     matches = tiled_join(*sides, ["group", "size"], F.ceil(F.col("size") / TILE_SIZE))

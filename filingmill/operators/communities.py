@@ -4,17 +4,25 @@ A group of n members and weight w ties every two of them by w / (n - 1). Those t
 tie to a community is a sum over its groups of how many members the community has there.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from filingmill.operators.components import connected_components, relabel, stars
-from filingmill.operators.joins import lookup_join
+from filingmill.operators.joins import find_hot_keys, lookup_join, without_hot_keys
 from filingmill.storage.scratch import Rolling, ScratchFolder
 
 # The search has converged when modularity, which is at most 1, rises by less than this.
 MIN_GAIN = 1e-3
+# A large network is dealt out so that one task holds about this many memberships.
+MEMBERSHIPS_PER_TASK = 500_000
+
+# A node's strength is the weight of its groups, and its reach the sum of its ties to other nodes.
+_STATE = ("node", "strength", "reach", "label")
 
 
 def communities(memberships: DataFrame, resolution: float = 1.0, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -25,9 +33,8 @@ def communities(memberships: DataFrame, resolution: float = 1.0, min_gain: float
     Last, a community that has fallen apart is split. A lower ``resolution`` gives larger communities.
     """
     spark = memberships.sparkSession
-    tie = (F.col("weight") / (F.col("size") - 1)).alias("tie")
     with ScratchFolder(spark) as scratch, Rolling(spark) as levels, Rolling(spark) as assignments:
-        members = original = scratch.store(memberships.select("group", "node", "weight", tie, F.lit(1).alias("n")))
+        members = original = scratch.store(memberships.select("group", "node", "weight", "size", F.lit(1).alias("n")))
         total_weight = members.agg(F.sum("weight")).first()[0] or 1.0
         labels = members.select("node", F.col("node").alias("label")).distinct()
         while True:
@@ -36,10 +43,10 @@ def communities(memberships: DataFrame, resolution: float = 1.0, min_gain: float
                 labels = assignments.store(relabel(labels, "label", moves))
                 if gain < min_gain:
                     break
-                merged = relabel(members, "node", moves).groupBy("group", "node", "weight", "tie")
+                merged = relabel(members, "node", moves).groupBy("group", "node", "weight", "size")
                 members = levels.store(merged.agg(F.sum("n").alias("n")))
         inside = lookup_join(original, labels, ["node"]).select(F.struct("group", "label").alias("group"), "node")
-        return connected_components(labels.select("node"), stars(inside, scratch))
+        return connected_components(labels.select("node"), stars(scratch.store(inside), scratch))
 
 
 def _move_nodes(
@@ -49,68 +56,156 @@ def _move_nodes(
 
     Nodes move at once and can get in each other's way, so a sweep that lowers modularity is taken back.
     """
-    spark = members.sparkSession
-    strengths = members.groupBy("node").agg(F.sum(F.col("weight") * F.col("n")).alias("strength"))
-    proposal, best, history = strengths.withColumn("label", F.col("node")), None, []
-    for sweep in count():
-        trial = _Partition(members, proposal, total_weight, resolution, ScratchFolder(spark))
-        if best is None or trial.modularity > best.modularity:
-            best, trial = trial, best
-        if trial:
-            trial.folder.remove()
-        history.append(best.modularity)
-        if len(history) > 2 and history[-1] - history[-3] < min_gain:
-            break
-        # Among single nodes the lightest draws most, so starting that way gathers a group of any size in one sweep.
-        proposal = best.moved(to_heavier=sweep % 2 == 1)
+    n = F.col("n")
+    nodes = members.groupBy("node").agg(
+        F.sum(F.col("weight") * n).alias("strength"), F.sum(_tie() * (F.col("size") - n)).alias("reach")
+    )
+    proposal, best, history = into.store(nodes).withColumn("label", F.col("node")), None, []
+    with _Level(members, total_weight, resolution) as level:
+        for sweep in count():
+            trial = level.appraise(proposal)
+            if best is None or trial.modularity > best.modularity:
+                best, trial = trial, best
+            if trial:
+                trial.folder.remove()
+            history.append(best.modularity)
+            if len(history) > 2 and history[-1] - history[-3] < min_gain:
+                break
+            # Among single nodes the lightest draws most, so starting that way gathers a group of any size in one sweep.
+            proposal = best.moved(to_heavier=sweep % 2 == 1)
     with best.folder:
-        return into.store(best.state), history[-1] - history[0]
+        return into.store(best.state.select("node", "label")), history[-1] - history[0]
 
 
+@dataclass(frozen=True)
 class _Partition:
-    """Nodes with labels, the totals per group and label, and their modularity up to a constant."""
+    """Nodes with their labels and best moves, and their modularity up to a constant."""
 
-    def __init__(
-        self, members: DataFrame, state: DataFrame, total_weight: float, resolution: float, folder: ScratchFolder
-    ):
-        self.folder = folder
-        self.state = folder.store(state)
-        self._penalty = resolution / total_weight
-        self._placed = lookup_join(members, self.state, ["node"])
-        volumes = self.state.groupBy("label").agg(F.round(F.sum("strength"), 6).alias("volume"))
-        totals = self._placed.groupBy("group", "weight", "tie", "label").agg(F.sum("n").alias("total"))
-        # How much more a member of the group is tied to the community than chance would have it.
-        draw = F.round(F.col("tie") * F.col("total") - self._penalty * F.col("weight") * F.col("volume"), 9)
-        surplus = Observation()
-        totals = lookup_join(totals, volumes, ["label"]).withColumn("draw", draw).drop("weight", "tie")
-        self._totals = folder.store(totals.observe(surplus, F.sum(F.col("draw") * F.col("total")).alias("sum")))
-        self.modularity = round((surplus.get["sum"] or 0) / total_weight, 8)
+    state: DataFrame
+    modularity: float
+    folder: ScratchFolder
 
     def moved(self, to_heavier: bool) -> DataFrame:
-        """The state after every node's best move. Moves go only to heavier or only to lighter ones, so none swap.
+        """The state after every node's best move. Moves go only to heavier or only to lighter ones, so none swap."""
+        label = F.when(F.col("is_heavier") == to_heavier, F.col("destination")).otherwise(F.col("label"))
+        return self.state.withColumn("label", label).select(*_STATE)
+
+
+class _Level:
+    """The memberships of one level, dealt out by node once and cached for the length of a ``with`` block.
 
-        A group offers each member the community, other than its own, that draws most there. So it needs its first two.
+    A sweep then shuffles them once, to their groups, and only the groups that span several communities answer.
+    Hubs (nodes in very many groups) and crowds (groups of very many nodes) stay spread over all tasks.
+    """
+
+    def __init__(self, members: DataFrame, total_weight: float, resolution: float):
+        self._total_weight = total_weight
+        self._penalty = resolution / total_weight
+        n_cores = members.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = max(n_cores, members.count() // MEMBERSHIPS_PER_TASK)
+        # A group that lies within one node adds to its strength, but ties it to no other.
+        self._members = members.where(F.col("n") < F.col("size"))
+        self._hubs, self._crowds = (find_hot_keys(self._members, [key]) for key in ("node", "group"))
+        self._by_node = self._dealt(without_hot_keys(self._members, self._hubs), "node").sortWithinPartitions("node")
+
+    def __enter__(self) -> "_Level":
+        self._by_node.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._by_node.unpersist()
+
+    def appraise(self, state: DataFrame) -> _Partition:
+        """Find the modularity of a stored state and every node's best move, in one pass."""
+        folder = ScratchFolder(state.sparkSession)
+        volumes = folder.store(state.groupBy("label").agg(F.round(F.sum("strength"), 6).alias("volume")))
+        with _cached(self._dealt(lookup_join(state, volumes, ["label"]), "node")) as nodes:
+            offers = self._offers(self._placed(nodes), folder)
+            received = self._dealt(without_hot_keys(offers, self._hubs), "node").hint("merge")
+            moves = self._best_moves(without_hot_keys(nodes, self._hubs).join(received, "node", "left"))
+            if self._hubs is not None:
+                hubs = nodes.where(self._hubs)
+                offered = offers.join(F.broadcast(hubs), "node").unionByName(hubs, allowMissingColumns=True)
+                moves = moves.union(self._best_moves(offered))
+            loss = Observation()
+            moves = folder.store(moves.observe(loss, F.sum("loss").alias("sum")).drop("loss"))
+        return _Partition(moves, round(-(loss.get["sum"] or 0) / self._total_weight, 8), folder)
+
+    def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(self._n_tasks, key)
+
+    def _placed(self, nodes: DataFrame) -> DataFrame:
+        """The memberships with the ``label`` and ``volume`` of their node's community."""
+        placed = self._by_node.join(nodes.hint("merge"), "node")
+        if self._hubs is not None:
+            placed = placed.unionByName(self._members.join(F.broadcast(nodes.where(self._hubs)), "node"))
+        return placed.select("group", "weight", "size", "n", "volume", "label", "node")
+
+    def _offers(self, placed: DataFrame, folder: ScratchFolder) -> DataFrame:
+        """A group offers each member the ``community``, other than its own, that draws most there.
+
+        ``tie`` binds the member to that community and ``away`` to all but its own; ``cut`` counts in modularity.
         """
-        strongest_first = Window.partitionBy("group").orderBy(F.desc("draw"), "label")
-        ranked = self._totals.withColumn("rank", F.row_number().over(strongest_first))
-        own = F.struct("volume", "label", "total")
-        leading = F.sort_array(F.collect_list(F.struct("rank", own.alias("option"))))["option"]
-        leaders = ranked.where(F.col("rank") <= 2).groupBy("group").agg(leading.alias("leaders"))
-        informed = lookup_join(self._placed, self._totals, ["group", "label"])
-        informed = lookup_join(informed, leaders, ["group"])
-        offers = informed.withColumn("option", F.explode(F.slice(F.array_union(F.array(own), "leaders"), 1, 2)))
-
-        is_home, strength = F.col("option.label") == F.col("label"), F.col("strength")
-        others = F.col("option.total") - F.when(is_home, F.col("n")).otherwise(0)
-        community = F.struct("option.volume", "option.label").alias("community")
-        options = offers.groupBy("node", "strength", is_home.alias("is_home"), community).agg(
-            F.sum(F.col("tie") * others).alias("tie")
+        # How much more a member of the group is tied to the community than chance would have it.
+        draw = F.round(_tie() * F.col("total") - self._penalty * F.col("weight") * F.col("volume"), 9)
+        option = F.struct((-draw).alias("order"), "label", "volume", "total")
+        informed = _with_leaders(self._dealt(without_hot_keys(placed, self._crowds), "group"), option)
+        if self._crowds is not None:
+            informed = informed.unionByName(_with_crowd_leaders(placed.where(self._crowds), option, folder))
+        offer = F.when(F.col("first.label") == F.col("label"), F.col("second")).otherwise(F.col("first"))
+        away = _tie() * (F.col("size") - F.col("total"))
+        return informed.select(
+            "node",
+            F.struct(offer["volume"].alias("volume"), offer["label"].alias("label")).alias("community"),
+            (_tie() * offer["total"]).alias("tie"),
+            away.alias("away"),
+            (away * F.col("n")).alias("cut"),
         )
-        others_volume = F.col("community.volume") - F.when(F.col("is_home"), strength).otherwise(0.0)
-        gain = F.round(F.col("tie") - self._penalty * strength * others_volume, 9)
-        choices = options.groupBy("node", "strength").agg(
-            F.max(F.struct(gain, "is_home", "community"))["community"].alias("best"),
-            F.max(F.when(F.col("is_home"), F.col("community"))).alias("home"),
+
+    def _best_moves(self, offered: DataFrame) -> DataFrame:
+        """From nodes beside their offers, if any: each node's best move and its share of modularity's ``loss``."""
+        strength, volume, home = F.col("strength"), F.col("volume"), F.struct("volume", "label")
+        tie, away, cut = (F.zeroifnull(F.sum(name)).alias(name) for name in ("tie", "away", "cut"))
+        options = offered.groupBy(*_STATE, "volume", "community").agg(tie, away, cut)
+        gain = F.round(F.col("tie") - self._penalty * strength * F.col("community.volume"), 9).alias("gain")
+        choices = options.groupBy(*_STATE, "volume").agg(F.max(F.struct(gain, "community")).alias("best"), away, cut)
+        gain_at_home = F.round(F.col("reach") - F.col("away") - self._penalty * strength * (volume - strength), 9)
+        better = F.when(F.col("best.gain") > gain_at_home, F.col("best.community"))
+        return choices.select(
+            *_STATE,
+            better["label"].alias("destination"),
+            (better > home).alias("is_heavier"),
+            (F.col("cut") + self._penalty * strength * volume).alias("loss"),
         )
-        destination = F.greatest("best", "home") if to_heavier else F.least("best", "home")
-        return choices.select("node", "strength", destination["label"].alias("label"))
+
+
+def _with_leaders(placed: DataFrame, option: Column) -> DataFrame:
+    """The members of divided groups, with their community's ``total`` there and the ``first`` and ``second`` option."""
+    total = F.sum("n").over(Window.partitionBy("group", "label"))
+    divided = placed.withColumn("total", total).where(F.col("total") < F.col("size")).withColumn("option", option)
+    in_group = Window.partitionBy("group")
+    second = F.min(F.when(F.col("label") != F.col("first.label"), F.col("option"))).over(in_group)
+    return divided.withColumn("first", F.min("option").over(in_group)).withColumn("second", second).drop("option")
+
+
+def _with_crowd_leaders(placed: DataFrame, option: Column, folder: ScratchFolder) -> DataFrame:
+    """As ``_with_leaders``, by aggregates and lookups, so that no task gets a whole group."""
+    totals = placed.groupBy("group", "weight", "size", "label", "volume").agg(F.sum("n").alias("total"))
+    totals = totals.where(F.col("total") < F.col("size"))
+    totals = folder.store(totals.select("group", "label", "total", option.alias("option")))
+    ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("option")))
+    leaders = ranked.where(F.col("rank") <= 2).groupBy("group")
+    leaders = folder.store(leaders.agg(F.min("option").alias("first"), F.max("option").alias("second")))
+    return lookup_join(lookup_join(placed, totals.drop("option"), ["group", "label"]), leaders, ["group"])
+
+
+def _tie() -> Column:
+    return F.col("weight") / (F.col("size") - 1)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

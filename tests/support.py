@@ -1,6 +1,7 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
 import math
+import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -106,6 +107,28 @@ def documents(rows: DataFrame) -> dict[str | None, list[str]]:
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that holds, after the block, a line for each operator of the final plans that ran in it."""
+    store, operators = spark._jsparkSession.sharedState().statusStore(), []
+    with _executions(spark) as executions:
+        yield operators
+    for execution in executions:
+        nodes = store.planGraph(execution).allNodes()
+        operators += [nodes.apply(index).desc() for index in range(nodes.size())]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the number of rows of each shuffle that ran in it."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    with _executions(spark) as executions:
+        yield counts
+    for execution in executions:
+        ids = re.findall(r"shuffle records written,(\d+)", store.execution(execution).get().metrics().mkString())
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(";")))
+        counts += [int(values[metric].replace(",", "")) for metric in values.keys() & ids]
+
+
+@contextmanager
+def _executions(spark: SparkSession) -> Iterator[list[int]]:
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
 
     def last_id() -> int:
@@ -113,11 +136,9 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         bus.waitUntilEmpty()
         return store.executionsList().last().executionId()
 
-    operators, first = [], last_id() + 1
-    yield operators
-    for execution in range(first, last_id()):
-        nodes = store.planGraph(execution).allNodes()
-        operators += [nodes.apply(index).desc() for index in range(nodes.size())]
+    executions, first = [], last_id() + 1
+    yield executions
+    executions += range(first, last_id())
 
 
 def _exact_part(row: tuple) -> str:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingmill.network import queries
+from filingmill.operators import joins
 from filingmill.operators.affiliations import Affiliations
 from filingmill.operators.communities import communities
 from filingmill.operators.components import connected_components
 from filingmill.sources.frames import local_frame
 from filingmill.storage import scratch
+from tests.support import shuffled_rows
 
 
 def search(partners, sources):
@@ -90,6 +92,22 @@ def test_a_group_counts_alike_whatever_its_size(spark):
     assert communities_of(spark, crowds) == {node: crowd[0] for crowd in crowds for node in crowd}
 
 
+def test_sweeps_over_a_large_network_shuffle_its_memberships_sparingly(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100_000)
+    groups = [range(start, start + 3) for start in range(0, 60, 3)] * 20
+    with shuffled_rows(spark) as counts:
+        assert communities_of(spark, groups) == {node: group[0] for group in groups for node in group}
+    assert 0 < sum(counts) < 18 * sum(map(len, groups))
+
+
+def test_hubs_and_crowds_that_are_spread_over_tasks_find_their_communities(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    groups = [range(6), range(10, 16), (0, 10), *((20, node) for node in range(21, 26))]
+    # 0 and 10 have the strongest tie, so they pair up first and then join one of their two crowds together.
+    expected = [range(1, 6), [0, *range(10, 16)], range(20, 26)]
+    assert communities_of(spark, groups) == {node: members[0] for members in expected for node in members}
+
+
 def test_loops_keep_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
     assert len(communities_of(spark, [(1, 2), (2, 3), (4, 5)])) == 5
