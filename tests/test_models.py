@@ -13,7 +13,7 @@ from filingmill.plans.staging import valid_filings
 from filingmill.sources.dataset import Dataset
 from filingmill.sources.frames import local_frame
 from filingmill.storage.scratch import materialize
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, shuffled_rows
 
 TEST_FROM = date(2023, 10, 1)
 
@@ -131,6 +131,16 @@ def test_a_switch_between_two_rare_forms_is_flagged_and_quiet_months_are_scored(
     assert sorted(row.n_filings for row in scored if row.cik == "once") == [0, 0, 0, 0, 0, 1]
 
 
+def test_silent_months_are_all_scored_but_never_shuffled(spark, as_if_large):
+    calendar = [date(year, month, 1) for year in range(2000, 2020) for month in range(1, 13)]
+    rows = [(f"filer {number}", "4", month) for number, month in enumerate(calendar)]
+    with shuffled_rows(spark) as counts:
+        scored = anomalies.unusual_months(local_frame(spark, rows, "cik string, form_type string, day date"))
+        found = scored.select("cik", "month_start", "n_filings").collect()
+    assert sorted(found) == sorted((cik, month, int(month == day)) for cik, _, day in rows for month in calendar)
+    assert 0 < sum(counts) < len(found) / 4
+
+
 def test_every_month_of_awkward_data_gets_one_finite_score(spark, datasets):
     rows = queries.unusual_filer_activity(spark, datasets["awkward"]).collect()
     assert len({(row.cik, row.month_start) for row in rows}) == len(rows)
