@@ -16,6 +16,8 @@ FILTER_SCHEMA = "word bigint, bits bigint, n_words bigint"
 # Six bits for each of four values in a word give about 0.4% false positives.
 VALUES_PER_WORD = 4
 BITS_PER_VALUE = 6
+# A filter that is sent to every executor has at most this many words, or 8 MiB of bits.
+MAX_BROADCAST_WORDS = 2**20
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
@@ -23,8 +25,7 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
     values = rows.select(column).dropna()
     n_distinct = values.agg(F.approx_count_distinct(column)).first()[0]
     n_words = n_distinct // VALUES_PER_WORD + 1
-    words = values.groupBy(_word(column, n_words).alias("word")).agg(F.bit_or(_mask(column)).alias("bits"))
-    return words.withColumn("n_words", F.lit(n_words).cast("bigint"))
+    return _words(values, column, n_words).withColumn("n_words", F.lit(n_words).cast("bigint"))
 
 
 def probe_filter(rows: DataFrame, column: str, stored_filter: DataFrame, output: str) -> DataFrame:
@@ -35,8 +36,25 @@ def probe_filter(rows: DataFrame, column: str, stored_filter: DataFrame, output:
     any_word = stored_filter.first()
     if any_word is None:
         return rows.withColumn(output, F.lit(False))
-    probes = rows.withColumn("word", _word(column, any_word.n_words))
-    found = probes.join(stored_filter, "word", "left")
+    return _probe(rows, column, stored_filter, any_word.n_words, output)
+
+
+def screen(rows: DataFrame, column: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose ``column`` may be among that of ``values`` and the rest.
+
+    An exact join is then needed only for the first part. More values than the filter is made for enlarge that part.
+    """
+    n_words = min(values.count() // VALUES_PER_WORD + 1, MAX_BROADCAST_WORDS)
+    probed = _probe(rows, column, F.broadcast(_words(values, column, n_words)), n_words, "_may_match")
+    return probed.where("_may_match").drop("_may_match"), probed.where("NOT _may_match").drop("_may_match")
+
+
+def _words(values: DataFrame, column: str, n_words: int) -> DataFrame:
+    return values.groupBy(_word(column, n_words).alias("word")).agg(F.bit_or(_mask(column)).alias("bits"))
+
+
+def _probe(rows: DataFrame, column: str, words: DataFrame, n_words: int, output: str) -> DataFrame:
+    found = rows.withColumn("word", _word(column, n_words)).join(words, "word", "left")
     return found.select(*rows.columns, F.col("bits").bitwiseAND(_mask(column)).eqNullSafe(_mask(column)).alias(output))
 
 

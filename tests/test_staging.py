@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from filingmill.operators import bloom
 from filingmill.plans import exports
 from filingmill.plans.load import load_dates
 from filingmill.plans.staging import StoredStaging, publish_view, stage
@@ -14,7 +15,7 @@ from filingmill.schema import RECORD_FIELDS
 from filingmill.session import settings
 from filingmill.sources.dataset import AS_OF, Dataset
 from filingmill.storage.locations import Location
-from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, write_archive
+from tests.support import NOW, bag, documents, index_file, raw_frame, raw_row, shuffled_rows, write_archive
 
 LATER = NOW + timedelta(days=1)
 
@@ -89,6 +90,35 @@ def test_a_large_merge_stores_only_changes_and_survives_a_stop(spark, tmp_path,
     assert documents(written) == {"20240101": ["1"], "20240102": ["2", "new"], None: ["old"]}
 
 
+def test_a_large_merge_shuffles_only_a_hash_of_each_untouched_row(spark, tmp_path, warehouse, as_if_large):
+    n_rows = 3000
+    files = {"20240101": index_file(*map(str, range(n_rows))), "20240102": index_file("1", "old")}
+    load_dates(write_archive(spark, tmp_path, files), warehouse.raw, loaded_at=NOW)
+    stored = StoredStaging(warehouse)
+    stored.rebuild()
+    load_dates(write_archive(spark, tmp_path, {"20240102": index_file("2", "new")}), warehouse.raw, ["20240102"], LATER)
+
+    with shuffled_rows(spark) as in_merge:
+        stored.merge(["20240102"])
+    with shuffled_rows(spark) as in_read:
+        merged = bag(stored.read())
+    assert merged == bag(stage(warehouse.raw.read_with_positions()))
+    assert 0 < sum(in_merge) < 1.1 * n_rows and sum(in_read) < 0.1 * n_rows
+
+
+def test_filings_can_go_and_return_between_compactions_even_if_the_filter_is_full(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", 1)
+    listed = [None, *(f"listed {number}" for number in range(100))]
+    others = [raw_row(filename=f"other {number}", index_file_date="20240130") for number in range(20)]
+    warehouse.raw.import_rows(raw_frame(spark, [*others, *(raw_row(filename=name) for name in listed)]))
+    stored = StoredStaging(warehouse)
+    stored.rebuild()
+    for days, names in enumerate([["new"], [*listed, "other 1"], ["new", None]]):
+        rows = [raw_row(filename=name, loaded_at=NOW + timedelta(days)) for name in names]
+        warehouse.raw.replace_dates(raw_frame(spark, rows), ["20240131"])
+        assert bag(stored.merge(["20240131"])) == bag(stage(warehouse.raw.read_with_positions()))
+
+
 def test_a_stopped_replacement_leaves_the_old_table_readable(spark, warehouse):
     table = warehouse.snapshot_table("numbers", "id bigint")
     with pytest.raises(FileNotFoundError):
